@@ -24,16 +24,21 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def equivalent_sql() -> dict[str, str]:
     """DuckDB SQL for every query whose result can be stated exactly, written for clarity and not for scale.
 
-    The statements lie in each package's `sql` folder and read the tables by name. `$name` in one of them stands
-    for the statement of that name, as a subquery.
+    Each file in a package's `sql` folder defines a view of its name, over the tables and the other views. The
+    text returned for a query is self-contained: it begins with the views that it needs.
     """
-    statements = {
+    views = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in PACKAGES
         for file in (resources.files(f"courtside.{package}") / "sql").iterdir()
     }
 
-    def expanded(name: str) -> str:
-        return re.sub(r"\$([a-z_0-9]+)", lambda use: f"(\n{expanded(use[1])})", statements[name])
+    def needed_by(name: str) -> list[str]:
+        used = [view for view in re.findall(r"(?:FROM|JOIN) (\w+)", views[name]) if view in views]
+        return [*(needed for view in used for needed in needed_by(view)), name]
 
-    return {name: expanded(name) for name in all_queries() if name in statements}
+    def statement(name: str) -> str:
+        definitions = ",\n".join(f"{view} AS (\n{views[view]})" for view in dict.fromkeys(needed_by(name)))
+        return f"WITH {definitions}\nSELECT * FROM {name}"
+
+    return {name: statement(name) for name in all_queries() if name in views}

@@ -70,6 +70,6 @@ def _match(rows: DataFrame, reach: int) -> DataFrame:
         best=highest_before("figures"),
     )
     best = F.max("best")
-    return swept.groupBy("api_game_id", "line.row_ordinal", "player_id", "line.points").agg(
+    return swept.where(is_line).groupBy("api_game_id", "line.row_ordinal", "player_id", "line.points").agg(
         best.isNotNull().alias("matched"), best.usage_rate.alias("usage_rate"), best.offensive_rating.alias("offensive_rating")
     )

@@ -18,7 +18,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this filter reaches the Parquet scan."""
-    return all_of(F.isnotnull(column) for column in columns)
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:

@@ -1,64 +1,71 @@
 """Text to typed values.
 
 Each parser checks the spelling before it casts, because Spark's casts accept much more ("1e3", "NaN",
-"2023-1") than a delivery may hold.
+"2023-1") than a delivery may hold. White space around a number is ignored.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import round_half_even
-from courtside.functions.text import stripped
 
 # The ways in which the feeds say that a listed player did not play.
 NO_PLAYING_TIME = ("", "0", "0:00", "PT00M00.00S")
 
+_SPACE = r"\p{IsWhite_Space}*+"
+_INTEGER = rf"{_SPACE}([+-]?\d++){_SPACE}"
+_NUMBER = rf"{_SPACE}([+-]?(?:\d++\.?\d*+|\.\d++)){_SPACE}"
+# Captures the digits before the point or, of a number such as ".0", the zeros after it.
+_WHOLE_NUMBER = rf"{_SPACE}(?:[+-]?\.(?=0++{_SPACE}\z))?([+-]?\d++)(?:\.0*+)?{_SPACE}"
+_MEASUREMENT = rf"{_SPACE}([+-]?\d{{1,9}}){_SPACE}"
+
 
-def _cast_if(text: Column, pattern: str, sql_type: str) -> Column:
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(sql_type))
+def _captured(text: Column, pattern: str, sql_type: str) -> Column:
+    """The pattern's first group as a typed value; null unless the pattern matches the whole text."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"(?s)\A{pattern}\z")), 0).try_cast(sql_type)
 
 
 def to_number(text: Column) -> Column:
     """Digits with an optional sign and decimal point as a double, else null."""
-    return _cast_if(stripped(text), r"[+-]?(?:\d++\.?\d*+|\.\d++)", "double")
+    return _captured(text, _NUMBER, "double")
 
 
 def to_whole_number(text: Column) -> Column:
     """A number without a fraction ("12", "12.0") as a bigint; null if it has one or needs over 64 bits."""
-    return _cast_if(stripped(text), r"[+-]?(?:\d++\.?0*+|\.0++)", "decimal(19, 0)").try_cast("bigint")
+    return _captured(text, _WHOLE_NUMBER, "bigint")
 
 
 def to_date(text: Column) -> Column:
     """A real calendar day written as yyyy-mm-dd, else null."""
-    return _cast_if(text, r"(?!0000)\d{4}-\d\d-\d\d", "date")
+    return _captured(text, r"(?!0000)(\d{4}-\d\d-\d\d)", "date")
 
 
-def to_type(text: Column, sql_type: str) -> Column:
-    """Text as one of the types that league tables use; null if it does not fit."""
-    if sql_type == "string":
-        return text
-    return {"bigint": to_whole_number, "double": to_number, "date": to_date}[sql_type](text)
+# The types that league tables use besides string.
+PARSERS = {"bigint": to_whole_number, "double": to_number, "date": to_date}
 
 
 def to_game_id(api_game_id: Column) -> Column:
     """A feed's zero-padded game id as an integer; null for a placeholder such as "TMP001"."""
-    return _cast_if(api_game_id, r"\d{1,18}", "bigint")
+    return _captured(api_game_id, r"(\d{1,18})", "bigint")
 
 
-def to_measurement(text: Column) -> Column:
-    """A whole number of pounds, feet or inches, else null."""
-    return _cast_if(stripped(text), r"[+-]?\d{1,9}", "bigint")
+def to_pounds(weight: Column) -> Column:
+    """A weight written as a bare integer, else null."""
+    return _captured(weight, _MEASUREMENT, "bigint")
 
 
 def to_inches(height: Column) -> Column:
     """A height written as feet-inches ("6-8") in inches, else null."""
-    parts = F.split(height, "-", 2)
-    return 12 * to_measurement(F.get(parts, 0)) + to_measurement(F.get(parts, 1))
+    feet = _captured(F.substring_index(height, "-", 1), _MEASUREMENT, "bigint")
+    return 12 * feet + _captured(height, f"[^-]*+-{_MEASUREMENT}", "bigint")
 
 
 def has_playing_time(minutes_text: Column) -> Column:
-    """Whether a box-score row is of someone who played. Any other text, even "DNP", says so."""
-    return minutes_text.isNotNull() & ~stripped(minutes_text).isin(*NO_PLAYING_TIME)
+    """Whether a box-score row is of someone who played. Any text that does not deny it, even "DNP", will do."""
+    denials = "|".join(map(re.escape, NO_PLAYING_TIME))
+    return F.isnotnull(minutes_text) & ~minutes_text.rlike(rf"\A{_SPACE}(?:{denials}){_SPACE}\z")
 
 
 def to_minutes(text: Column) -> Column:
@@ -67,19 +74,15 @@ def to_minutes(text: Column) -> Column:
     Durations and clocks are rounded to hundredths. Missing or unreadable text gives 0, except that a
     malformed clock gives null, which makes validation refuse the line.
     """
-    iso_minutes = _to_integer(F.regexp_extract(text, r"\APT([^M]*)", 1))
-    iso_seconds = F.when(text.contains("S"), to_number(F.regexp_extract(text, r"M([^S]*)", 1))).otherwise(0)
-    duration = round_half_even(iso_minutes + iso_seconds / 60, 2)
 
-    hands = F.split(text, ":", 2)
-    clock = round_half_even(_to_integer(F.get(hands, 0)) + _to_integer(F.get(hands, 1)) / 60, 2)
+    def part(pattern: str) -> Column:
+        return _captured(text, pattern, "double")
 
+    iso_seconds = F.when(text.contains("S"), part(f"[^M]*+M{_NUMBER}S.*")).otherwise(0)
+    duration = part(f"PT{_INTEGER}M.*") + iso_seconds / 60
+    clock = part(f"{_INTEGER}:.*") + part(f"[^:]*+:{_INTEGER}") / 60
     return (
-        F.when(text.startswith("PT") & text.contains("M"), F.zeroifnull(duration))
-        .when(text.contains(":"), clock)
+        F.when(text.startswith("PT") & text.contains("M"), F.zeroifnull(round_half_even(duration, 2)))
+        .when(text.contains(":"), round_half_even(clock, 2))
         .otherwise(F.zeroifnull(to_number(text)))
     )
-
-
-def _to_integer(text: Column) -> Column:
-    return _cast_if(stripped(text), r"[+-]?\d++", "double")

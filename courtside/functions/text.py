@@ -1,22 +1,14 @@
-"""White space, names and CSV records."""
+"""Names, dates as text, and CSV records."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every Unicode white-space character; the ideographic space, U+3000, is the last of them.
-WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
-
 # Possessive quantifiers keep matching iterative, so a long quoted text cannot overflow the stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'\G,((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
 
 
-def stripped(text: Column) -> Column:
-    """Text without surrounding white space. Spark's `trim` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
 def display_name() -> Column:
     """`first_name`, a space and `last_name`; null if either is."""
     return F.concat("first_name", F.lit(" "), "last_name")
@@ -24,7 +16,7 @@ def display_name() -> Column:
 
 def split_name(full_name: Column) -> tuple[Column, Column]:
     """The first word of a name, and its other words joined by single spaces. Both null without a word."""
-    words = F.regexp_extract_all(full_name, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    words = F.regexp_extract_all(full_name, F.lit(r"\P{IsWhite_Space}+"), 0)
     others = F.when(F.size(words) > 0, F.array_join(F.slice(words, 2, F.size(words)), " "))
     return F.get(words, 0), others
 

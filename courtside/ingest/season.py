@@ -1,10 +1,10 @@
 """A season's lines, players, metrics and injuries, from the box scores of its games."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import exact_ratio
-from courtside.functions.parsing import to_inches, to_measurement, to_minutes
+from courtside.functions.parsing import to_inches, to_minutes, to_pounds
 from courtside.ingest.box_scores import ADVANCED, in_chosen_layout, is_played_row, is_player_row, whole_counts
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import earliest, latest
@@ -58,7 +58,7 @@ def build_players(rows: DataFrame, profiles: DataFrame | None = None) -> DataFra
         details = {
             "position": F.coalesce(F.nullif("position", F.lit("")), F.lit(UNKNOWN)),
             "height_inches": to_inches(F.col("height")),
-            "weight_lbs": to_measurement(F.col("weight")),
+            "weight_lbs": to_pounds(F.col("weight")),
         }
     return players.withColumns(details).select(*PLAYERS.columns)
 
@@ -74,7 +74,7 @@ def build_metrics(rows: DataFrame, season: str) -> DataFrame:
     last_advanced = latest(advanced, game_player, "row_ordinal").drop("row_ordinal")
     lines = rows.where(is_played_row()).select("player_id", *_LINE_ORDER).distinct()
 
-    def mean(metric: str):
+    def mean(metric: str) -> Column:
         exact = exact_ratio(F.sum(F.zeroifnull(metric).cast("decimal(18, 6)")), F.count("*"))
         return F.bround(exact, _METRIC_PLACES[metric]).cast("double").alias(metric)
 

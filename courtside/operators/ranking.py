@@ -7,34 +7,25 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+_ROW_NO = "_row_no"
 _TRIAL_ROWS_PER_PLACE = 20
 
 
 def latest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
-    """Per key, the row that is greatest in `order`. Rows that tie must be copies of each other."""
-    return _one_per_key(rows, key, order, F.max_by)
+    """Per key, the row that is greatest in `order`, where null is least. Rows that tie must be copies."""
+    return _first_rows(rows, [F.desc(column) for column in order], 1, key).drop(_ROW_NO)
 
 
 def earliest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
-    """Per key, the row that is least in `order`. Rows that tie must be copies of each other."""
-    return _one_per_key(rows, key, order, F.min_by)
-
-
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
-    # Picking column by column, not as a struct, lets Spark prune unused ones and hash-aggregate numbers.
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picks = [pick(column, rank).alias(column) for column in rows.columns if column not in key]
-    return rows.groupBy(*key).agg(*picks).select(*rows.columns)
+    """Per key, the row that is least in `order`, where null is least. Rows that tie must be copies."""
+    return _first_rows(rows, order, 1, key).drop(_ROW_NO)
 
 
 def top(rows: DataFrame, order: Order, limit: int, per: Sequence[str] = ()) -> DataFrame:
     """The first `limit` rows, overall or per group, with their `place` counted from 1."""
     if not per:
         rows = rows.orderBy(*order).limit(limit)
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    # Spark prunes before the shuffle only if the filter is on the bare row number, so the cast comes last.
-    placed = rows.withColumn("place", place).where(F.col("place") <= limit)
-    return placed.withColumn("place", F.col("place").cast("bigint"))
+    return _first_rows(rows, order, limit, per).withColumn("place", F.col(_ROW_NO).cast("bigint")).drop(_ROW_NO)
 
 
 def top_after_joins(
@@ -50,3 +41,9 @@ def top_after_joins(
     survivors = joined(rows.orderBy(*order).limit(limit * _TRIAL_ROWS_PER_PLACE)).orderBy(*order).limit(limit)
     bar = survivors.agg(F.when(F.count(score) == limit, F.min(score))).scalar()
     return top(joined(rows.where(F.coalesce(F.col(score) >= bar, F.lit(True)))), order, limit)
+
+
+def _first_rows(rows: DataFrame, order: Order, limit: int, per: Sequence[str]) -> DataFrame:
+    # Spark turns a filter on the bare row number into a limit on both sides of the shuffle.
+    row_no = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    return rows.withColumn(_ROW_NO, row_no).where(f"{_ROW_NO} <= {limit:d}")

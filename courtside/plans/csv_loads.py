@@ -21,7 +21,7 @@ from courtside.plans.loading import (
 from courtside.quality.rules import violations
 from courtside.quality.screening import first_claim_wins, is_loaded, screen
 from courtside.schema import LeagueTable
-from courtside.sources.csv_files import TYPE_FAILURES, read_csv
+from courtside.sources.csv_files import read_csv
 from courtside.sources.deliveries import RECORD_COLUMNS, decode
 from courtside.sources.scratch import materialize
 from courtside.sources.store import Store
@@ -65,7 +65,7 @@ def quarantine_deliveries(records: DataFrame, store: Store) -> DataFrame:
     """
 
     def screened(table: LeagueTable, parents: League) -> DataFrame:
-        rows = materialize(screen(table, decode(records, table), parents, DELIVERY).drop(TYPE_FAILURES))
+        rows = materialize(screen(table, decode(records, table), parents, DELIVERY))
         return first_claim_wins(table, rows, F.col("record_no"), DELIVERY)
 
     with store.publishing() as draft:

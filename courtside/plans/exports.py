@@ -31,7 +31,7 @@ def export_csv(results: Mapping[str, DataFrame], store: Store) -> dict[str, str]
 def export_analysis(league: League, store: Store) -> DataFrame:
     """Export the nine results of the standard analysis, and return each one's header and records as written."""
     teams, players, games, lines, injuries, metrics = (league[table.name] for table in LEAGUE_TABLES)
-    measured = reports.player_game_lines(lines, players, teams)
+    measured = reports.member_lines(lines, players, teams)
     results = {
         "roster": reports.roster(players, teams),
         "top_scoring": reports.top_scoring(lines, players, teams, games),

@@ -10,9 +10,9 @@ from courtside.operators.ranking import latest
 from courtside.operators.sequences import run_number, running
 from courtside.quality.rules import PRIMARY_KEY, REQUIRED, TYPE
 from courtside.quality.screening import first_claim_wins, is_loaded, screen
-from courtside.reports.totals import AVERAGED, TOTALS, added_totals, average, field_goal_pct, team_totals
+from courtside.reports.totals import AVERAGED, SUMMED, TOTALS, added_totals, average, field_goal_pct, team_totals
 from courtside.schema import GAMES, LINES, PLAYERS, TEAMS
-from courtside.sources.csv_files import TYPE_FAILURES
+from courtside.sources.csv_files import FAILED_FIELDS
 from courtside.sources.deliveries import RECORD_COLUMNS, decode
 from courtside.sources.keyed_table import WRITTEN_IN, KeyedTable
 from courtside.sources.scratch import materialize
@@ -39,7 +39,7 @@ def append_delivered_games(records: DataFrame, teams: DataFrame, store: Store) -
     Stored rows are neither judged nor rewritten. A game that is delivered several times is taken from its first
     sound record. All other records are stored in `refused_games` with the rule that they break.
     """
-    offered = screen(GAMES, decode(records, GAMES), {TEAMS.name: teams}).drop(TYPE_FAILURES)
+    offered = screen(GAMES, decode(records, GAMES), {TEAMS.name: teams})
     offered = with_match_flag(offered, store.read(GAMES.name).select("game_id").distinct(), "stored")
     outcome = F.when(is_loaded() & F.col("stored"), PRIMARY_KEY).otherwise(F.col("outcome"))
     offered = materialize(offered.withColumn("outcome", outcome))
@@ -71,7 +71,7 @@ def merge_delivered_lines(records: DataFrame, store: Store) -> DataFrame:
     # Narrowing the large table to the delivered keys first spares it the shuffle that an outer join would force.
     affected = MERGED_LINES.read(store).join(newest, key, "left_semi").select(*key, whole_line.alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(whole_line == F.col("stored"), "unchanged").otherwise("updated")
-    reason = F.when(F.size(TYPE_FAILURES) > 0, TYPE).otherwise(REQUIRED)
+    reason = F.when(F.size(FAILED_FIELDS) > 0, TYPE).otherwise(REQUIRED)
 
     with store.publishing() as draft:
         draft.replace(UNUSABLE_LINES, delivered.where(~complete).select(*RECORD_COLUMNS, reason.alias("reason")))
@@ -136,14 +136,8 @@ def refresh_summary(lines: DataFrame, games: DataFrame, players: DataFrame, team
     seasons = sorted(row.season for row in new_games.select("season").distinct().collect())
     if seasons:
         # Lines do not name their season, so they are dealt out once and each step reads only its own share.
-        dealt = with_game(lines, new_games, "season").select(
-            "player_id",
-            *AVERAGED,
-            "field_goals_made",
-            "field_goals_attempted",
-            F.array_position(F.lit(seasons), F.col("season")).alias("turn"),
-        )
-        dealt = materialize(dealt, partition_by="turn")
+        turns = new_games.withColumn("turn", F.array_position(F.lit(seasons), F.col("season")))
+        dealt = materialize(with_game(lines, turns, "turn").select("player_id", *SUMMED, "turn"), partition_by="turn")
         for turn, season in enumerate(seasons, start=1):
             add_season_to_summary(season, dealt.where(dealt.turn == turn), players, teams, store)
 

@@ -27,7 +27,7 @@ from courtside.schema import (
     SEASON_METRICS,
     TEAMS,
 )
-from courtside.sources.csv_files import TYPE_FAILURES, read_csv
+from courtside.sources.csv_files import FAILED_FIELDS, read_csv
 from courtside.sources.deliveries import decode
 from courtside.sources.store import Store
 from courtside.sources.tables import read_league, read_table, read_tables, stored_league
@@ -58,7 +58,7 @@ def csv_load_quarantine(spark: SparkSession, source: str, destination: str | Non
 def csv_read_stat_lines(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Store the delivered box-score records as typed lines, counting each one's fields that do not fit."""
     lines = decode(read_table(spark, source, CSV_RECORDS), LINES)
-    failed = F.size(TYPE_FAILURES).cast("bigint").alias("failed_fields")
+    failed = F.size(FAILED_FIELDS).cast("bigint").alias("failed_fields")
     with Store(spark, destination).publishing() as draft:
         return draft.replace("delivered_lines", lines.select("delivery_id", "record_no", *LINES.columns, failed))
 

@@ -9,7 +9,7 @@ from courtside.operators.frames import union_all
 from courtside.operators.joins import lookup
 from courtside.quality.rules import bad_values
 from courtside.schema import COUNTS, LEAGUE_TABLES, LeagueTable
-from courtside.sources.csv_files import TYPE_FAILURES
+from courtside.sources.csv_files import FAILED_FIELDS
 from courtside.sources.deliveries import decode
 from courtside.sources.tables import League
 
@@ -88,10 +88,17 @@ def missing_parents(league: League) -> DataFrame:
 
 def mistyped_fields(records: DataFrame) -> DataFrame:
     """One row per delivered CSV field whose text does not fit its column's type."""
-    return union_all(
-        decode(records, table).select("delivery_id", _name(table), "record_no", F.inline_outer(TYPE_FAILURES))
-        for table in LEAGUE_TABLES
-    ).where(F.isnotnull("column_name"))
+
+    def of_table(table: LeagueTable) -> DataFrame:
+        # From a plain `inline`, Spark would infer a filter that parses every record many times over.
+        failures = decode(records, table).select("delivery_id", "record_no", F.inline_outer(FAILED_FIELDS))
+        types = F.map_from_arrays(F.lit(table.columns), F.lit(list(table.types.values())))
+        expected_type = types[failures.column_name].alias("expected_type")
+        return failures.where(F.isnotnull("column_name")).select(
+            "delivery_id", _name(table), "record_no", "column_name", expected_type, "raw_text"
+        )
+
+    return union_all(map(of_table, LEAGUE_TABLES))
 
 
 def impossible_lines(lines: DataFrame) -> DataFrame:
@@ -99,7 +106,7 @@ def impossible_lines(lines: DataFrame) -> DataFrame:
     shots = ("field_goals", "three_points", "free_throws")
     scored = 2 * lines.field_goals_made + lines.three_points_made + lines.free_throws_made
     faults = {
-        "negative": F.least("minutes_played", *COUNTS) < 0,
+        "negative": (lines.minutes_played < 0) | (F.least(*COUNTS) < 0),
         "made_over_attempted": any_of(lines[f"{shot}_made"] > lines[f"{shot}_attempted"] for shot in shots),
         "threes_over_field_goals": any_of(
             lines[f"three_points_{result}"] > lines[f"field_goals_{result}"] for result in ("made", "attempted")

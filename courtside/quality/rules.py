@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.logic import names_that_hold, present
+from courtside.functions.logic import any_of, names_that_hold, present
 from courtside.operators.frames import union_all
 from courtside.operators.joins import with_match_flag
 from courtside.schema import LEAGUE_TABLES, LeagueTable
-from courtside.sources.csv_files import TYPE_FAILURES
+from courtside.sources.csv_files import FAILED_FIELDS
 from courtside.sources.tables import League
 
 TYPE = "type"
@@ -51,7 +51,7 @@ def bad_values(table: LeagueTable) -> dict[str, Column]:
 
 def row_faults(table: LeagueTable, rows: DataFrame) -> dict[str, Column]:
     """Conditions for the rules that a row breaks on its own. Rows read from text can also fail their types."""
-    faults = {TYPE: F.size(TYPE_FAILURES) > 0} if TYPE_FAILURES in rows.columns else {}
+    faults = {TYPE: F.size(FAILED_FIELDS) > 0} if FAILED_FIELDS in rows.columns else {}
     faults[REQUIRED] = ~present(*table.required)
     return faults | {rule: value.isNotNull() for rule, value in bad_values(table).items()}
 
@@ -92,7 +92,7 @@ def violations(league: League, scope: Sequence[str] = (), locate_by: Sequence[st
             PRIMARY_KEY: F.isnull(table.primary_key) | F.col("shares_id"),
             UNIQUE: F.col("shares_unique_key"),
         }
-        return rows.select(
+        return rows.where(any_of(faults.values())).select(
             *scope,
             F.lit(table.name).alias("table_name"),
             *locate_by,

@@ -16,6 +16,7 @@ from courtside.operators.ranking import top, top_after_joins
 from courtside.operators.sequences import number_rows
 from courtside.reports.totals import AVERAGED, team_totals
 from courtside.schema import AVAILABLE, MEASURES, METRICS
+from courtside.sources.scratch import materialize
 from courtside.sources.tables import League
 
 _SCORING_COLUMNS = ("game_date", "points", "rebounds", "assists")
@@ -55,10 +56,16 @@ def top_scoring(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """The best single-game scoring performances. The line entered first wins a tie."""
-    dates = games.select(*scope, "game_id", "game_date")
+    details = {
+        "player_id": players.select(*scope, "player_id", "team_id", display_name().alias("player")),
+        "team_id": teams.select(*scope, "team_id", F.col("abbreviation").alias("team")),
+        "game_id": games.select(*scope, "game_id", "game_date"),
+    }
 
     def joined(rows: DataFrame) -> DataFrame:
-        return lookup(with_player_and_team(rows, players, teams, scope), dates, [*scope, "game_id"])
+        for key, table in details.items():
+            rows = rows.join(table, [*scope, key])
+        return rows
 
     if scope:
         best = top(joined(lines), _most_points(), limit, per=scope)
@@ -114,8 +121,16 @@ def offensive_leaders(
 
 
 def player_game_lines(lines: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
-    """The data set of the statistical reports: every line with its player, team and five measures."""
-    return with_player_and_team(lines, players, teams).select("player", "team", *MEASURES)
+    """Every line with its player, team and five measures, as a data set for further analysis."""
+    # Spark cannot guess the size of a join's result, and would shuffle the lines even for a few thousand names.
+    names = materialize(team_members(players, teams).select("player_id", "player", "team"))
+    return lookup(lines, names, ["player_id"]).select("player", "team", *MEASURES)
+
+
+def member_lines(lines: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+    """The rows of `player_game_lines` without the names, which the statistical reports do not need."""
+    members = lookup(players, teams.select("team_id"), ["team_id"], "left_semi")
+    return lookup(lines, members.select("player_id"), ["player_id"], "left_semi").select(*MEASURES)
 
 
 def headline_reports(league: League, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,13 +1,14 @@
 """Descriptive statistics, with the definitions and the rounding that pandas users expect."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import round_half_even
-from courtside.functions.statistics import correlation, sample_deviation, varies
+from courtside.functions.logic import present
+from courtside.functions.statistics import correlation, sample_deviation
 from courtside.operators.distributions import distribution, quantile, standard_deviation
 from courtside.reports.league import team_members
 from courtside.reports.totals import added_totals, average, line_totals
@@ -40,16 +41,23 @@ def describe(rows: DataFrame, measures: Sequence[str], places: int | None = 2) -
 
 def correlation_matrix(rows: DataFrame, measures: Sequence[str], places: int | None = 3) -> DataFrame:
     """Pearson's correlation of every two measures over the rows that have both, in one pass."""
-    cells = {(one, one): F.when(varies(F.col(one), F.col(one)), 1.0) for one in measures}
-    cells |= {(one, other): correlation(F.col(one), F.col(other)) for one, other in combinations(measures, 2)}
-    names = {frozenset(pair): f"cell_{number}" for number, pair in enumerate(cells)}
-    computed = rows.agg(*(_rounded(cell, places).alias(names[frozenset(pair)]) for pair, cell in cells.items()))
+    # Each row is dealt to one group per pair. A single aggregate over all pairs would generate more code than
+    # the JVM is willing to compile, and run many times slower.
+    pairs = list(combinations_with_replacement(measures, 2))
+    dealt = (f"struct({no} AS pair, double(`{x}`) AS x, double(`{y}`) AS y)" for no, (x, y) in enumerate(pairs))
+    by_pair = (
+        rows.selectExpr(f"inline(array({', '.join(dealt)}))")
+        .where(present("x", "y"))
+        .groupBy("pair")
+        .agg(_rounded(correlation(F.col("x"), F.col("y")), places).alias("correlation"))
+    )
+    cells = by_pair.agg(F.map_from_entries(F.collect_list(F.struct("pair", "correlation"))).alias("by_pair"))
 
     def matrix_row(one: str) -> Column:
-        others = (F.col(names[frozenset((one, other))]).alias(other) for other in measures)
-        return F.struct(F.lit(one).alias("measure"), *others)
+        numbers = (pairs.index((one, other) if (one, other) in pairs else (other, one)) for other in measures)
+        return F.struct(F.lit(one), *(cells.by_pair[number] for number in numbers))
 
-    return computed.select(F.inline(F.array(*map(matrix_row, measures))))
+    return cells.select(F.inline(F.array(*map(matrix_row, measures)))).toDF("measure", *measures)
 
 
 def player_consistency(lines: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:

@@ -10,21 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AVERAGED = ("points", "rebounds", "assists")
-TOTALS = (
-    "lines",
-    *AVERAGED,
-    *(f"lines_with_{count}" for count in AVERAGED),
-    "squared_points",
-    "field_goals_made",
-    "field_goals_attempted",
-)
+SUMMED = (*AVERAGED, "field_goals_made", "field_goals_attempted")
+TOTALS = ("lines", *SUMMED, *(f"lines_with_{count}" for count in AVERAGED), "squared_points")
 
 
 def line_totals(lines: DataFrame, per: Sequence[str]) -> DataFrame:
     """The `TOTALS` of each group of lines. Every sum skips its own nulls."""
     return lines.groupBy(*per).agg(
         F.count("*").alias("lines"),
-        *(F.sum(count).alias(count) for count in (*AVERAGED, "field_goals_made", "field_goals_attempted")),
+        *(F.sum(count).alias(count) for count in SUMMED),
         *(F.count(count).alias(f"lines_with_{count}") for count in AVERAGED),
         F.sum(F.col("points") * F.col("points")).alias("squared_points"),
     )

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.parsing import to_type
+from courtside.functions.parsing import PARSERS
 from courtside.schema import Table
 
-# The column in which typed rows list their fields that did not fit: (column_name, expected_type, raw_text).
-TYPE_FAILURES = "type_failures"
+FAILED_FIELDS = "failed_fields"
 
 # Quotes are escaped by doubling them, which leaves a backslash plain text, and nothing is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -37,20 +36,21 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def with_declared_types(texts: DataFrame, table: Table) -> DataFrame:
-    """Convert a table's text columns. A field that fails becomes null and is listed in `type_failures`."""
-    typed = {column: sql_type for column, sql_type in table.types.items() if sql_type != "string"}
-    converted = texts.withColumns(
-        {"_raw": F.struct(*typed), **{column: to_type(F.col(column), typed[column]) for column in typed}}
+    """Convert a table's text columns. A field that does not fit becomes null.
+
+    The array `failed_fields` lists those fields, each as its `column_name` and `raw_text`.
+    """
+    # The columns of a type are parsed as one array. A parser per column would generate more code than the JVM
+    # is willing to compile, and run several times slower.
+    arrays, values = {}, {}
+    for sql_type, parser in PARSERS.items():
+        if columns := [column for column in table.columns if table.types[column] == sql_type]:
+            arrays[f"_{sql_type}s"] = F.transform(F.expr(f"array({', '.join(columns)})"), parser)
+            values |= {column: f"_{sql_type}s[{place}]" for place, column in enumerate(columns)}
+
+    failures = ", ".join(
+        f"if({column} IS NOT NULL AND {value} IS NULL, struct('{column}' AS column_name, {column} AS raw_text), NULL)"
+        for column, value in values.items()
     )
-    failures = [
-        F.when(
-            F.isnull(column) & F.isnotnull(f"_raw.{column}"),
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.lit(sql_type).alias("expected_type"),
-                F.col(f"_raw.{column}").alias("raw_text"),
-            ),
-        )
-        for column, sql_type in typed.items()
-    ]
-    return converted.withColumn(TYPE_FAILURES, F.array_compact(F.array(*failures))).drop("_raw")
+    converted = {**values, FAILED_FIELDS: f"array_compact(array({failures}))"}
+    return texts.withColumns(arrays).withColumns({name: F.expr(sql) for name, sql in converted.items()}).drop(*arrays)

@@ -13,20 +13,23 @@ RECORD_COLUMNS = ("delivery_id", "file_name", "record_no", "record_text")
 
 
 def decode(records: DataFrame, table: Table) -> DataFrame:
-    """The delivered records of one table as typed rows, with `RECORD_COLUMNS` and `type_failures`.
+    """The delivered records of one table as typed rows, with `RECORD_COLUMNS` and `failed_fields`.
 
     Every file names its columns in its own header (record 0), in any order. Empty and missing fields are
     null, and unknown columns are ignored. Records are decoded one by one, so a huge file spreads over tasks.
     """
-    split = records.where(F.col("file_name") == f"{table.name}.csv").select(
-        *RECORD_COLUMNS, csv_fields(F.col("record_text")).alias("fields")
-    )
+    files = records.where(F.col("file_name") == f"{table.name}.csv")
+    fields = csv_fields(F.col("record_text"))
     # A column that the header lacks gets index -1, at which `get` finds nothing.
-    indexes = F.transform(F.lit(table.columns), lambda name: (F.array_position("fields", name) - 1).cast("int"))
-    headers = split.where(F.col("record_no") == 0).select("delivery_id", indexes.alias("indexes"))
-    bound = lookup(split.where(F.col("record_no") != 0), headers, ["delivery_id"], "left")
-    texts = [
-        F.nullif(F.get("fields", F.get("indexes", place)), F.lit("")).alias(column)
-        for place, column in enumerate(table.columns)
-    ]
-    return with_declared_types(bound.select(*RECORD_COLUMNS, *texts), table)
+    indexes = (f"int(array_position(fields, '{column}')) - 1 AS {column}_index" for column in table.columns)
+    headers = files.where("record_no = 0").withColumn("fields", fields).selectExpr("delivery_id", *indexes)
+
+    body = _on_all_cores(files.where("record_no <> 0")).withColumn("fields", fields)
+    texts = (f"nullif(get(fields, {column}_index), '') AS {column}" for column in table.columns)
+    return with_declared_types(lookup(body, headers, ["delivery_id"], "left").selectExpr(*RECORD_COLUMNS, *texts), table)
+
+
+def _on_all_cores(records: DataFrame) -> DataFrame:
+    """Parsing costs far more than a shuffle, so records that have landed in few files are dealt out first."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores, "delivery_id", "record_no") if len(records.inputFiles()) < cores else records

@@ -17,10 +17,15 @@ _FOLDERS_PER_MERGE = 8
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key. Changes are added as folders, and the newest row wins."""
+    """A table with one row per non-null key. Changes are added as folders and merged when it is read.
+
+    The row written last wins, unless `precedence` names columns: then the row that is greatest in those does,
+    whenever it was written, so that a writer need not look up what is stored.
+    """
 
     name: str
     key: tuple[str, ...]
+    precedence: tuple[str, ...] = ()
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
         """Store `changes`, which have one row per key."""
@@ -31,7 +36,7 @@ class KeyedTable:
         folders = draft.folders(self.name)
         merged = folders[len(folders) - _folders_to_merge(upserts[self.name]) :]
         if merged:
-            rows = latest(rows.unionByName(draft.read(self.name, merged)), self.key, WRITTEN_IN)
+            rows = self._winners(rows.unionByName(draft.read(self.name, merged)))
         draft.append(self.name, rows.sortWithinPartitions(*self.key), superseding=merged)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
@@ -42,12 +47,17 @@ class KeyedTable:
         """The current row of every key, with the version that wrote it."""
         folders = snapshot.folders(self.name)
         rows = snapshot.read(self.name, folders[:1])
-        if len(folders) > 1:
+        if len(folders) > 1 and self.precedence:
+            rows = self._winners(snapshot.read(self.name))
+        elif len(folders) > 1:
             # The oldest folder is the large one; it is not shuffled while the changes are small.
-            changes = latest(snapshot.read(self.name, folders[1:]), self.key, WRITTEN_IN)
+            changes = self._winners(snapshot.read(self.name, folders[1:]))
             rows = rows.join(changes, list(self.key), "left_anti").unionByName(changes).select(*rows.columns)
         return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
 
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, *self.precedence, WRITTEN_IN)
+
 
 def _folders_to_merge(upsert_no: int) -> int:
     """Folders merge like the digits of a counter carry, so their number grows with the log of the upserts."""

@@ -1,8 +1,9 @@
 """The live tables. Each job takes a stream and the root of a store, and returns a writer to start.
 
-Corrections arrive weeks late and must still count, so no job has a watermark. Every job merges rows in a way that
-does not depend on their order, which makes its table independent of arrival order and batch boundaries. State is
-one small row per key, and a batch writes only the keys that it changes.
+Corrections arrive weeks late and must still count, so no job has a watermark and nothing that it remembers can
+expire. Whatever grows with the number of lines is therefore kept in the store's tables, not in Spark's state store.
+A batch writes only the keys that it changes, and rows merge in a way that does not depend on their order, so the
+tables are independent of arrival order and batch boundaries.
 """
 
 from pyspark.sql import DataFrame
@@ -19,20 +20,20 @@ from courtside.ingest.games import MAIN_LEAGUE, gather_sides
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import latest, top
 from courtside.reports.league import team_members
-from courtside.reports.totals import average, line_totals
+from courtside.reports.totals import SUMMED, added_totals, average, line_totals
 from courtside.sources.keyed_table import WITHDRAWN, KeyedTable
-from courtside.sources.scratch import materialize
 from courtside.sources.store import Draft
 from courtside.streaming.runner import publish_batches
 
 LIVE_GAMES = KeyedTable("live_games", ("league_id", "season", "season_type", "api_game_id"))
-LIVE_LINES = KeyedTable("live_lines", ("api_game_id", "player_id"))
+LIVE_LINES = KeyedTable("live_lines", ("api_game_id", "player_id"), precedence=("row_ordinal",))
 PLAYER_AVERAGES = KeyedTable("player_averages", ("player_id",))
 INJURY_STATUSES = KeyedTable("injury_statuses", ("player_id",))
 UNUSABLE_REPORTS = "unusable_reports"
 LEADERBOARD = "leaderboard"
 WEEKLY_SCORING = KeyedTable("weekly_scoring", ("team_id", "week_start"))
-_TEAM_SCORES = KeyedTable("team_scores", ("week_start", "team_id", "game_date", "api_game_id"))
+_TEAM_SCORES = KeyedTable("team_scores", ("week_start", "team_id", "game_date", "api_game_id"), precedence=("landed_at", "score"))
+_COUNTED_LINES = "counted_lines"
 
 
 def pair_games(game_log: DataFrame, root: str) -> DataStreamWriter:
@@ -53,31 +54,46 @@ def pair_games(game_log: DataFrame, root: str) -> DataStreamWriter:
 def upsert_box_lines(box_v3: DataFrame, root: str) -> DataStreamWriter:
     """Keep `LIVE_LINES`: a player's row with the highest ordinal stands, and removes the line if it has no time."""
     rows = aligned_v3(box_v3).where(is_player_row(TRADITIONAL))
-    rows = rows.select(*LIVE_LINES.key, "row_ordinal", "team_id", "minutes_text", *whole_counts())
-    lines = latest(rows, LIVE_LINES.key, "row_ordinal").withColumn(WITHDRAWN, ~has_playing_time(F.col("minutes_text")))
-    return publish_batches(lines, root, lambda changed, draft: LIVE_LINES.upsert(draft, changed))
+    benched = (~has_playing_time(rows.minutes_text)).alias(WITHDRAWN)
+    lines = rows.select(*LIVE_LINES.key, "row_ordinal", "team_id", "minutes_text", *whole_counts(), benched)
+
+    def apply(arrived: DataFrame, draft: Draft) -> None:
+        LIVE_LINES.upsert(draft, latest(arrived, LIVE_LINES.key, *LIVE_LINES.precedence))
+
+    return publish_batches(lines, root, apply)
 
 
 def track_player_averages(lines: DataFrame, root: str, players: DataFrame, teams: DataFrame) -> DataStreamWriter:
-    """Keep `PLAYER_AVERAGES` for the players of known teams. A redelivered `stat_id` counts once."""
+    """Keep `PLAYER_AVERAGES`, and the totals behind them, for the players of known teams. A `stat_id` counts once."""
     members = team_members(players, teams).select("player_id", "team")
+    deviation = sample_deviation(F.col("lines_with_points"), F.col("points"), F.col("squared_points"))
+    figures = {
+        "games": F.col("lines_with_points"),
+        "average_points": average("points"),
+        "points_standard_deviation": deviation,
+        "average_rebounds": average("rebounds"),
+        "average_assists": average("assists"),
+    }
 
-    def apply(totals: DataFrame, draft: Draft) -> None:
-        deviation = sample_deviation(totals.lines_with_points, totals.points, totals.squared_points)
-        # A left join, because Spark may skip an inner join with no members, and with it the update of the state.
-        averages = totals.join(members.withColumn("known", F.lit(True)), "player_id", "left").select(
-            *members.columns,
-            totals.lines_with_points.alias("games"),
-            average("points").alias("average_points"),
-            deviation.alias("points_standard_deviation"),
-            average("rebounds").alias("average_rebounds"),
-            average("assists").alias("average_assists"),
-            F.isnull("known").alias(WITHDRAWN),
-        )
-        PLAYER_AVERAGES.upsert(draft, averages)
+    def apply(arrived: DataFrame, draft: Draft) -> None:
+        totals = line_totals(_first_arrivals(arrived, draft), ["player_id"])
+        if PLAYER_AVERAGES.name in draft:
+            known = PLAYER_AVERAGES.read(draft).join(totals, "player_id", "left_semi").select(*totals.columns)
+            totals = totals.unionByName(known).groupBy("player_id").agg(*added_totals())
+        PLAYER_AVERAGES.upsert(draft, totals.join(members, "player_id").withColumns(figures))
+
+    return publish_batches(lines.select("stat_id", "player_id", *SUMMED), root, apply)
 
-    first_arrivals = lines.where(F.isnotnull("player_id")).dropDuplicates(["stat_id"])
-    return publish_batches(line_totals(first_arrivals, ["player_id"]), root, apply)
+
+def _first_arrivals(lines: DataFrame, draft: Draft) -> DataFrame:
+    """Record and return the lines whose `stat_id` has not been counted yet, once each."""
+    new = lines.distinct()
+    if _COUNTED_LINES in draft:
+        # Ids rise with time, so their range lets the scan skip most of the history.
+        lowest, highest = lines.agg(F.min("stat_id"), F.max("stat_id")).first()
+        counted = draft.read(_COUNTED_LINES).where(F.col("stat_id").between(lowest, highest))
+        new = new.join(counted, "stat_id", "left_anti")
+    return draft.append(_COUNTED_LINES, new)
 
 
 def track_injury_status(injuries: DataFrame, root: str) -> DataStreamWriter:
@@ -121,16 +137,15 @@ def track_weekly_scoring(game_log: DataFrame, root: str) -> DataStreamWriter:
         .select(*_TEAM_SCORES.key, "landed_at", "score")
     )
 
-    def apply(changed: DataFrame, draft: Draft) -> None:
-        changed = materialize(changed)
-        _TEAM_SCORES.upsert(draft, changed)
+    def apply(arrived: DataFrame, draft: Draft) -> None:
+        _TEAM_SCORES.upsert(draft, latest(arrived, _TEAM_SCORES.key, *_TEAM_SCORES.precedence))
         # A correction can lower a week's best score, so the weeks it touches are totalled again from their games.
-        weeks = [row.week_start for row in changed.select("week_start").distinct().collect()]
+        weeks = [row.week_start for row in arrived.select("week_start").distinct().collect()]
         scores = _TEAM_SCORES.read(draft).where(F.col("week_start").isin(weeks))
         totals = scores.groupBy(*WEEKLY_SCORING.key).agg(
             F.count("*").alias("games"), F.sum("score").alias("points"), F.max("score").alias("best_points")
         )
-        touched = changed.select(*WEEKLY_SCORING.key).distinct()
+        touched = arrived.select(*WEEKLY_SCORING.key).distinct()
         WEEKLY_SCORING.upsert(draft, totals.join(touched, touched.columns, "left_semi"))
 
-    return publish_batches(latest(reported, _TEAM_SCORES.key, "landed_at", "score"), root, apply)
+    return publish_batches(reported, root, apply)

@@ -2,12 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from courtside.functions.arithmetic import microseconds
 from courtside.ingest.box_scores import ADVANCED, TRADITIONAL
+from courtside.reports.totals import TOTALS
 from courtside.schema import BOX_V3, GAME_LOG, GAMES, INJURIES, LINES, PLAYERS, TEAMS
 from courtside.sources.tables import read_table, read_tables
 from courtside.streaming import jobs
@@ -18,39 +17,39 @@ from courtside.streaming.runner import replay
 def stream_game_pairing(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """The games whose two sides have landed, whenever each did."""
     game_log = read_table(spark, source, GAME_LOG)
-    return jobs.LIVE_GAMES.read(replay(game_log, GAME_LOG, _landing_time(), jobs.pair_games, destination))
+    return jobs.LIVE_GAMES.read(replay(game_log, GAME_LOG, "landed_at", jobs.pair_games, destination))
 
 
 def stream_box_upsert(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """The V3 box-score lines, with corrections replacing earlier figures."""
     box = read_table(spark, source, BOX_V3)
-    return jobs.LIVE_LINES.read(replay(box, BOX_V3, _landing_time(), jobs.upsert_box_lines, destination))
+    return jobs.LIVE_LINES.read(replay(box, BOX_V3, "landed_at", jobs.upsert_box_lines, destination))
 
 
 def stream_player_averages(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Every player's running averages and scoring spread, without redelivered lines."""
     lines, players, teams = read_tables(spark, source, LINES, PLAYERS, TEAMS)
     job = partial(jobs.track_player_averages, players=players, teams=teams)
-    return jobs.PLAYER_AVERAGES.read(replay(lines, LINES, F.col("stat_id"), job, destination))
+    return jobs.PLAYER_AVERAGES.read(replay(lines, LINES, "stat_id", job, destination)).drop(*TOTALS)
 
 
 def stream_injury_status(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Each player's latest injury status, from reports that arrive out of order."""
     injuries = read_table(spark, source, INJURIES)
-    return jobs.INJURY_STATUSES.read(replay(injuries, INJURIES, F.col("injury_id"), jobs.track_injury_status, destination))
+    return jobs.INJURY_STATUSES.read(replay(injuries, INJURIES, "injury_id", jobs.track_injury_status, destination))
 
 
 def stream_top_lines(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Each season's five best scoring performances."""
     lines, games = read_tables(spark, source, LINES, GAMES)
     job = partial(jobs.track_top_lines, games=games)
-    return replay(lines, LINES, F.col("stat_id"), job, destination).read(jobs.LEADERBOARD)
+    return replay(lines, LINES, "stat_id", job, destination).read(jobs.LEADERBOARD)
 
 
 def stream_weekly_scoring(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Each team's scoring by week, with late rows and corrections in the week of their game."""
     game_log = read_table(spark, source, GAME_LOG)
-    return jobs.WEEKLY_SCORING.read(replay(game_log, GAME_LOG, _landing_time(), jobs.track_weekly_scoring, destination))
+    return jobs.WEEKLY_SCORING.read(replay(game_log, GAME_LOG, "landed_at", jobs.track_weekly_scoring, destination))
 
 
 def stream_advanced_match(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
@@ -59,8 +58,4 @@ def stream_advanced_match(spark: SparkSession, source: str, destination: str | N
     def job(box: DataFrame, root: str) -> DataStreamWriter:
         return match_advanced_rows(box.where(box.feed == TRADITIONAL), box.where(box.feed == ADVANCED), root)
 
-    return MATCHED_LINES.read(replay(read_table(spark, source, BOX_V3), BOX_V3, _landing_time(), job, destination))
-
-
-def _landing_time() -> Column:
-    return microseconds(F.col("landed_at"))
+    return MATCHED_LINES.read(replay(read_table(spark, source, BOX_V3), BOX_V3, "landed_at", job, destination))

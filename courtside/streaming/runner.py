@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -42,12 +43,12 @@ def publish_batches(stream: DataFrame, root: str, apply: Callable[[DataFrame, Dr
 def replay(
     rows: DataFrame,
     table: Table,
-    arrival: Column,
+    arrival: str,
     job: Callable[[DataFrame, str], DataStreamWriter],
     destination: str | None = None,
     instalments: int = 3,
 ) -> Store:
-    """Build a live table from history by running its `job` over `rows`, in order of a numeric `arrival`.
+    """Build a live table from history by running its `job` over `rows`, in the order of their `arrival` column.
 
     The rows land in `<destination>/replayed` in instalments. After each, the job resumes from its checkpoint,
     catches up and stops, as it would under a scheduler. A stopped replay of the same rows carries on where it was.
@@ -57,15 +58,15 @@ def replay(
     landing = Folder(spark, f"{root}/replayed")
     if not landing.contains("cuts.json"):
         shares = [number / instalments for number in range(1, instalments)]
-        cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, relativeError=0.01)
-        landing.create_text("cuts.json", json.dumps(cuts))
-    cuts = json.loads(landing.read_text("cuts.json"))
-    instalment = F.zeroifnull(sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0)))
+        (cuts,) = rows.agg(F.percentile_approx(arrival, shares, accuracy=100).cast("array<string>")).first()
+        landing.create_text("cuts.json", json.dumps(cuts or []))
+    cuts = [F.lit(cut).cast(table.types[arrival]) for cut in json.loads(landing.read_text("cuts.json"))]
+    arrived_by = [F.lit(False), *(F.isnull(arrival) | (F.col(arrival) <= cut) for cut in cuts), F.lit(True)]
 
-    for number in range(len(cuts) + 1):
+    for number, (before, now) in enumerate(pairwise(arrived_by)):
         if not landing.contains(f"instalment-{number}"):
             with landing.creating(f"instalment-{number}") as path:
-                rows.where(instalment == number).write.parquet(path)
+                rows.where(now & ~before).write.parquet(path)
         stream = read_landing(spark, f"{root}/replayed/instalment-*", table)
         job(stream, root).trigger(availableNow=True).start().awaitTermination()
     return Store(spark, root)

@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -22,23 +23,26 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def equivalent_sql() -> dict[str, str]:
-    """DuckDB SQL for every query whose result can be stated exactly, written for clarity and not for scale.
+    """DuckDB SQL for every query whose result can be stated exactly, written for clarity and not for scale."""
+    return {name: sql_over_views(f"SELECT * FROM {name}") for name in all_queries() if name in _views()}
 
-    Each file in a package's `sql` folder defines a view of its name, over the tables and the other views. The
-    text returned for a query is self-contained: it begins with the views that it needs.
+
+def sql_over_views(select: str) -> str:
+    """A DuckDB statement that needs only the tables: `select`, preceded by the views that it uses.
+
+    Each file in a package's `sql` folder defines the view of its name, over the tables and the other views.
     """
-    views = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for package in PACKAGES
-        for file in (resources.files(f"courtside.{package}") / "sql").iterdir()
-    }
+    definitions = ",\n".join(f"{view} AS (\n{_views()[view]})" for view in dict.fromkeys(_views_used_by(select)))
+    return f"WITH {definitions}\n{select}" if definitions else select
+
 
-    def needed_by(name: str) -> list[str]:
-        used = [view for view in re.findall(r"(?:FROM|JOIN) (\w+)", views[name]) if view in views]
-        return [*(needed for view in used for needed in needed_by(view)), name]
+def _views_used_by(select: str) -> list[str]:
+    named = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", select) if name in _views()]
+    return [view for name in named for view in (*_views_used_by(_views()[name]), name)]
 
-    def statement(name: str) -> str:
-        definitions = ",\n".join(f"{view} AS (\n{views[view]})" for view in dict.fromkeys(needed_by(name)))
-        return f"WITH {definitions}\nSELECT * FROM {name}"
 
-    return {name: statement(name) for name in all_queries() if name in views}
+@cache
+def _views() -> dict[str, str]:
+    folders = (resources.files(f"courtside.{package}") / "sql" for package in PACKAGES)
+    files = (file for folder in folders if folder.is_dir() for file in folder.iterdir())
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}

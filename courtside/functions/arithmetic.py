@@ -19,11 +19,6 @@ def count_or_zero(figure: Column) -> Column:
     return F.zeroifnull(truncated(figure))
 
 
-def figure_or_zero(figure: Column) -> Column:
-    """A feed's figure as it is; 0 if it is missing."""
-    return F.zeroifnull(without_nan(figure))
-
-
 def round_half_even(value: Column, places: int) -> Column:
     """Scale a double, take the nearest integer (the even one on a tie) and scale back, as NumPy does."""
     scale = 10.0**places

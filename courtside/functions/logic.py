@@ -8,10 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

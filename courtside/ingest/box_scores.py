@@ -13,6 +13,7 @@ from courtside.functions.text import split_name
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import latest
 from courtside.schema import COUNTS, UNKNOWN, V2_NAMES, V3_NAMES
+from courtside.sources.scratch import materialize
 
 TRADITIONAL = "traditional"
 ADVANCED = "advanced"
@@ -60,22 +61,29 @@ def both_layouts(box_v3: DataFrame, box_v2: DataFrame) -> DataFrame:
     return aligned_v3(box_v3).unionByName(aligned_v2(box_v2)).drop("landed_at")
 
 
-def in_chosen_layout(box: DataFrame, games: DataFrame | None = None) -> DataFrame:
-    """Each game's rows in one layout: V3 if both its feeds have landed, otherwise V2.
+def in_chosen_layout(box: DataFrame) -> DataFrame:
+    """Each game's rows in one layout: V3 if both its feeds have landed, otherwise V2."""
+    rows = lookup(box, _v3_completeness(box), ["api_game_id"], "left")
+    return rows.where(F.col("layout") == _chosen_layout()).drop("v3_complete")
 
-    Given `games`, one row per `api_game_id`, only their box rows are kept, and gain their columns. The choice
-    is made per game first, so the box rows take part in a single join either way.
+
+def rows_of_games(box: DataFrame, games: DataFrame) -> DataFrame:
+    """The chosen layout's rows of some games, given as one row per `api_game_id`, with those games' columns.
+
+    The layout is settled per game first. The box rows then take part in a single join, with a table whose size
+    Spark knows, however many times the result is used.
     """
-    complete = (
-        box.where(F.col("layout") == "v3")
-        .groupBy("api_game_id")
-        .agg((F.bool_or(F.col("feed") == TRADITIONAL) & F.bool_or(F.col("feed") == ADVANCED)).alias("use_v3"))
-    )
-    if games is None:
-        rows = lookup(box, complete, ["api_game_id"], "left")
-    else:
-        rows = lookup(box, games.join(complete, "api_game_id", "left"), ["api_game_id"])
-    return rows.where(F.col("layout") == F.when(F.col("use_v3"), "v3").otherwise("v2")).drop("use_v3")
+    settled = games.join(_v3_completeness(box), "api_game_id", "left").select(*games.columns, _chosen_layout())
+    return lookup(box, materialize(settled), ["api_game_id", "layout"])
+
+
+def _v3_completeness(box: DataFrame) -> DataFrame:
+    both_feeds = F.bool_or(F.col("feed") == TRADITIONAL) & F.bool_or(F.col("feed") == ADVANCED)
+    return box.where(F.col("layout") == "v3").groupBy("api_game_id").agg(both_feeds.alias("v3_complete"))
+
+
+def _chosen_layout() -> Column:
+    return F.when(F.col("v3_complete"), "v3").otherwise("v2").alias("layout")
 
 
 def is_player_row(feed: str) -> Column:
@@ -103,7 +111,7 @@ def playing_times(box: DataFrame) -> DataFrame:
 def corrected_lines(chosen: DataFrame, *keep: str) -> DataFrame:
     """Per game and player, the team and counts of the last traditional row, if it shows playing time.
 
-    `chosen` comes from `in_chosen_layout`; `keep` names further columns of it to carry along.
+    `chosen` has each game in one layout only; `keep` names further columns of it to carry along.
     """
     rows = chosen.where(is_player_row(TRADITIONAL)).select(
         "api_game_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import exact_ratio
 from courtside.functions.parsing import to_inches, to_minutes, to_pounds
-from courtside.ingest.box_scores import ADVANCED, in_chosen_layout, is_played_row, is_player_row, whole_counts
+from courtside.ingest.box_scores import ADVANCED, is_played_row, is_player_row, rows_of_games, whole_counts
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import earliest, latest
 from courtside.operators.sequences import number_rows
@@ -28,7 +28,7 @@ _METRIC_PLACES = {
 def season_rows(games: DataFrame, box: DataFrame) -> DataFrame:
     """The box rows of the built games, each game in its chosen layout. The builders below take these."""
     age = F.coalesce(-F.unix_date("game_date"), F.lit(_AGE_OF_UNDATED))
-    return in_chosen_layout(box, games.select("api_game_id", "game_id", age.alias("age")))
+    return rows_of_games(box, games.select("api_game_id", "game_id", age.alias("age")))
 
 
 def unnumbered_lines(rows: DataFrame) -> DataFrame:

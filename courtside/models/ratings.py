@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.analysis.facts import appearances
-from courtside.ingest.box_scores import corrected_lines, in_chosen_layout
+from courtside.ingest.box_scores import corrected_lines, rows_of_games
 from courtside.ingest.games import gather_sides
 from courtside.operators.frames import union_all
 from courtside.operators.joins import lookup
@@ -62,7 +62,7 @@ def player_impact(game_log: DataFrame, box: DataFrame, penalty: float = 20) -> D
         .select("api_game_id", "home_team_id", "away_team_id", "margin")
     )
     side = F.when(F.col("team_id") == F.col("home_team_id"), 1).when(F.col("team_id") == F.col("away_team_id"), -1)
-    lines = corrected_lines(in_chosen_layout(box, games).withColumn("sign", side), "sign", "margin")
+    lines = corrected_lines(rows_of_games(box, games).withColumn("sign", side), "sign", "margin")
     sides = materialize(lines.where(F.isnotnull("sign")).select("api_game_id", "player_id", "sign", "margin"))
     equations = sides.groupBy("player_id").agg(
         F.count("*").alias("games"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.logic import all_of, present
+from courtside.functions.logic import present
 
 
 def lookup(
@@ -21,7 +21,7 @@ def lookup(
     if not match_nulls:
         table = table.where(present(*key))
     renamed = {column: f"_looked_up_{column}" for column in key}
-    same_key = all_of(F.equal_null(column, other) for column, other in renamed.items())
+    same_key = F.expr(" AND ".join(f"`{column}` <=> `{other}`" for column, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

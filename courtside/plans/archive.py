@@ -30,16 +30,17 @@ def read_archived(store: Store, league_id: str, season: str, season_type: str) -
     wanted = dict(zip(_LEVELS, (league_id, season, season_type)))
     for edition in reversed(store.folders(ARCHIVE)):
         if folder := _find_partition(store, edition, wanted):
-            reader = store.spark.read.schema(GAME_LOG.schema).options(basePath=edition, mode="FAILFAST", **_JSON_OPTIONS)
-            return reader.json(folder).select(*GAME_LOG.columns)
+            reader = store.spark.read.schema(GAME_LOG.schema).options(mode="FAILFAST", **_JSON_OPTIONS)
+            return reader.json(folder).withColumns({column: F.lit(value) for column, value in wanted.items()})
     return small_frame(store.spark, [], GAME_LOG.schema)
 
 
 def _find_partition(store: Store, folder: str, values: dict[str, str]) -> str | None:
     for column, value in values.items():
-        # Spark percent-encodes the characters of a value that do not belong in a path.
+        # Spark percent-encodes the characters that do not belong in a path, and has a name for empty text.
         names = {unquote(name): name for name in Folder(store.spark, folder).names(f"{column}=*")}
-        if f"{column}={value}" not in names:
+        name = names.get(f"{column}={value or '__HIVE_DEFAULT_PARTITION__'}")
+        if name is None:
             return None
-        folder = f"{folder}/{names[f'{column}={value}']}"
+        folder = f"{folder}/{name}"
     return folder

@@ -64,7 +64,7 @@ def build_league(feeds: Feeds, season: str, max_games: int | None = None) -> Lea
     spark = feeds.game_log.sparkSession
     games = build_games(feeds.game_log, season)
     games = materialize(games if max_games is None else newest_games(games, max_games))
-    rows = materialize(season_rows(games, feeds.box))
+    rows = season_rows(games, feeds.box)
     builders = {
         TEAMS: lambda: materialize(build_teams(feeds.directory, feeds.alignment)),
         PLAYERS: lambda: materialize(build_players(rows, feeds.profiles)),

@@ -37,9 +37,9 @@ def active_players(lines: DataFrame, games: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("player_id", _SKETCH_BITS).alias("sketch"))
     )
     periods = {"month": F.date_format("month", "yyyy-MM"), "season": F.col("season"), "all": F.lit("all")}
-    grains = F.array(*(F.struct(F.lit(grain).alias("grain"), period.alias("period")) for grain, period in periods.items()))
     return (
-        months.select(F.inline(grains), "lines", "sketch")
+        months.withColumns(periods)
+        .unpivot(["lines", "sketch"], list(periods), "grain", "period")
         .groupBy("grain", "period")
         .agg(F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players"))
     )

@@ -71,7 +71,8 @@ def spells(injuries: DataFrame, players: DataFrame, games: DataFrame) -> DataFra
     ends = F.array(edge(F.col("start_date"), -1), edge(F.coalesce("end_date", F.lit(datetime.date.max)), 1))
     on_teams = lookup(absences, players.select("player_id", "team_id"), ["player_id"], "left")
     counted = as_of(on_teams.select("*", F.inline(ends)), _games_so_far(games), "team_id", day="day", since="morning")
-    return counted.groupBy(*absences.columns).agg(F.sum(counted.sign * F.zeroifnull("games_so_far")).alias("team_games"))
+    team_games = F.sum(counted.sign * F.zeroifnull("games_so_far")).alias("team_games")
+    return counted.groupBy(*absences.columns).agg(team_games)
 
 
 def lines_while_injured(lines: DataFrame, games: DataFrame, injuries: DataFrame) -> DataFrame:

@@ -25,9 +25,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _add_arguments(subcommands.add_parser(name, help=summary, description=summary), function)
 
     options = vars(parser.parse_args(arguments))
-    name, shown_rows, export_to = (options.pop(option) for option in ("command", "show", "export"))
+    name, shown_rows, export_to, explain = map(options.pop, ("command", "show", "export", "explain"))
     spark = start_session()
     result = commands[name](spark, **options)
+    if explain:
+        result.explain("formatted")
     if export_to:
         print(export_csv({name: result}, Store(spark, export_to))[name])
     else:
@@ -53,3 +55,4 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
         )
     parser.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many rows of the result to print")
     parser.add_argument("--export", metavar="STORE", help="publish the whole result there as CSV and print its folder")
+    parser.add_argument("--explain", action="store_true", help="also print the physical plan of the result")

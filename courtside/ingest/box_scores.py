@@ -21,7 +21,7 @@ ADVANCED = "advanced"
 
 def aligned_v3(box_v3: DataFrame) -> DataFrame:
     """V3 rows under the league tables' column names, with NaN as null."""
-    return box_v3.where(F.col("feed").isin(TRADITIONAL, ADVANCED)).select(
+    return box_v3.select(
         "api_game_id",
         "feed",
         "row_ordinal",
@@ -40,7 +40,7 @@ def aligned_v3(box_v3: DataFrame) -> DataFrame:
 def aligned_v2(box_v2: DataFrame) -> DataFrame:
     """V2 rows in the columns of `aligned_v3`. This layout has one name field and no position."""
     first_name, last_name = split_name(F.col("player_name"))
-    return box_v2.where(F.col("feed").isin(TRADITIONAL, ADVANCED)).select(
+    return box_v2.select(
         "api_game_id",
         "feed",
         "row_ordinal",
@@ -62,8 +62,8 @@ def both_layouts(box_v3: DataFrame, box_v2: DataFrame) -> DataFrame:
 
 
 def in_chosen_layout(box: DataFrame) -> DataFrame:
-    """Each game's rows in one layout: V3 if both its feeds have landed, otherwise V2."""
-    rows = lookup(box, _v3_completeness(box), ["api_game_id"], "left")
+    """Each game's rows of the two feeds in one layout: V3 if both have landed in it, otherwise V2."""
+    rows = lookup(box.where(F.col("feed").isin(TRADITIONAL, ADVANCED)), _v3_completeness(box), ["api_game_id"], "left")
     return rows.where(F.col("layout") == _chosen_layout()).drop("v3_complete")
 
 

@@ -128,7 +128,8 @@ def _fitted_days(known: DataFrame) -> Column:
     if not vocabulary:
         return F.lit(0.0)
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    model = LinearRegression(regParam=_PENALTY).fit(vectors.transform(known).withColumn("label", F.log1p("stated_days")))
+    examples = vectors.transform(known).withColumn("label", F.log1p("stated_days"))
+    model = LinearRegression(regParam=_PENALTY).fit(examples)
 
     intercept, *weights = _stable([model.intercept, *model.coefficients])
     weight_of = F.map_from_arrays(F.lit(vocabulary), F.lit(weights))

@@ -59,9 +59,8 @@ def archetypes(lines: DataFrame, styles: int = 5, min_games: int = 10) -> DataFr
         .sortWithinPartitions("player_id")
         .withColumn("features", array_to_vector("scores"))
     )
-    fits = concurrently(
-        lines.sparkSession, lambda seed: KMeans(k=styles, seed=seed, initSteps=5, maxIter=50, tol=0.01).fit(players), _SEEDS
-    )
+    starts = [KMeans(k=styles, seed=seed, initSteps=5, maxIter=50, tol=0.01) for seed in _SEEDS]
+    fits = concurrently(lines.sparkSession, lambda start: start.fit(players), starts)
     grouped = min(fits, key=_looseness).transform(players)
 
     sizes = grouped.groupBy("prediction").agg(F.count("*").alias("size"), F.min("player_id").alias("lowest_id"))

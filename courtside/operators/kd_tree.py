@@ -2,8 +2,8 @@
 
 import numpy as np
 
-_POINTS_PER_LEAF = 256
-_PROBES_PER_BLOCK = 8192
+_POINTS_PER_LEAF = 128
+_PROBES_PER_BLOCK = 1024
 
 
 class KdTree:
@@ -49,33 +49,38 @@ class KdTree:
         return tuple(map(np.concatenate, zip(*found)))
 
 
-def nearest(
-    points: np.ndarray, probes: np.ndarray, count: int, radii: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per probe, the distances and indexes of its `count` nearest points; ties go to the lower index.
+def search_radii(points: np.ndarray, probes: np.ndarray, count: int) -> np.ndarray:
+    """Per probe, a distance within which at least `count` points lie; infinite if there are not so many."""
+    radii = np.full(len(probes), -1.0)
+    # The probe's own leaf gives a first radius, and the leaves which that touches give the tightest.
+    for _ in range(2):
+        which, _, distances, places = nearest(points, probes, radii, count)
+        radii = np.full(len(probes), np.inf)
+        radii[which[places == count]] = distances[places == count]
+    return radii
 
-    Points beyond a probe's radius may be left out. Places that stay empty have an infinite distance.
+
+def nearest(points: np.ndarray, probes: np.ndarray, radii: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Each probe's `count` nearest points among the leaves that its radius touches; ties go to the lower index.
+
+    Returns four arrays with an entry per find: the probe's index, the point's index, the distance and the place.
     """
     tree = KdTree(points, _POINTS_PER_LEAF)
     members = _grouped(np.arange(len(points)), tree.leaf_of(points))
+    finds = []
+    for leaf, visitors in _grouped(*tree.leaves_within(probes, radii)).items():
+        inside = members[leaf]
+        last = min(count, len(inside)) - 1
+        for block in np.array_split(visitors, 1 + len(visitors) // _PROBES_PER_BLOCK):
+            apart = np.sqrt(sum(np.subtract.outer(*axis) ** 2 for axis in zip(probes[block].T, points[inside].T)))
+            rows, columns = np.nonzero(apart <= np.partition(apart, last)[:, [last]])
+            finds.append((block[rows], inside[columns], apart[rows, columns]))
 
-    def search(radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distances, indexes = np.full((len(probes), count), np.inf), np.zeros((len(probes), count), dtype=int)
-        for leaf, visitors in _grouped(*tree.leaves_within(probes, radii)).items():
-            inside = members[leaf]
-            for block in np.array_split(visitors, 1 + len(visitors) // _PROBES_PER_BLOCK):
-                apart = np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(probes[block].T, points[inside].T)))
-                closest = np.argsort(apart, axis=1, kind="stable")[:, :count]
-                far = np.hstack([distances[block], np.take_along_axis(apart, closest, axis=1)])
-                who = np.hstack([indexes[block], inside[closest]])
-                best = np.lexsort((who, far))[:, :count]
-                distances[block] = np.take_along_axis(far, best, axis=1)
-                indexes[block] = np.take_along_axis(who, best, axis=1)
-        return distances, indexes
-
-    if radii is None:
-        radii = search(np.full(len(probes), -1.0))[0][:, -1]
-    return search(radii)
+    which, indexes, distances = map(np.concatenate, zip(*finds))
+    order = np.lexsort((indexes, distances, which))
+    places = 1 + np.arange(len(order)) - np.searchsorted(which[order], which[order])
+    kept = order[places <= count]
+    return which[kept], indexes[kept], distances[kept], places[places <= count]
 
 
 def _grouped(items: np.ndarray, labels: np.ndarray) -> dict[int, np.ndarray]:

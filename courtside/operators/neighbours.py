@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import kd_tree
 from courtside.operators.joins import lookup
-from courtside.operators.kd_tree import KdTree, nearest
+from courtside.operators.kd_tree import KdTree, nearest, search_radii
 from courtside.operators.ranking import top
 from courtside.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 400
     def send_out(cell: pd.DataFrame) -> pd.DataFrame:
         searchers = cell[cell.place == 1]
         positions = np.stack(searchers.position)
-        radii = nearest(np.stack(cell.position), positions, wanted)[0][:, -1]
+        radii = search_radii(np.stack(cell.position), positions, wanted)
         which, cells = trees.get(cell.group.iloc[0], one_cell).leaves_within(positions, radii)
         return searchers[["group", "position"]].iloc[which].assign(cell=cells, radius=radii[which])
 
@@ -57,9 +57,9 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 400
         if visitors.empty or cell.empty:
             return pd.DataFrame()
         cell, radii = cell.sort_values("id"), visitors.radius.to_numpy()
-        distances, indexes = nearest(np.stack(cell.position), np.stack(visitors.position), wanted, radii)
-        hits = np.nonzero(np.isfinite(distances) & (distances <= radii[:, None]))
-        found = visitors[["group", "position"]].iloc[hits[0]]
+        which, indexes, distances, _ = nearest(np.stack(cell.position), np.stack(visitors.position), radii, wanted)
+        hits = distances <= radii[which]
+        found = visitors[["group", "position"]].iloc[which[hits]]
         return found.assign(other_id=cell.id.to_numpy()[indexes[hits]], distance=distances[hits])
 
     site = "group string, position array<double>"

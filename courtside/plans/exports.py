@@ -10,7 +10,17 @@ from courtside.operators.joins import lookup
 from courtside.operators.sequences import number_rows
 from courtside.reports import league as reports
 from courtside.reports import statistics
-from courtside.schema import GAMES, INJURIES, LEAGUE_TABLES, LINES, MEASURES, PLAYERS, SEASON_METRICS, TEAMS, LeagueTable
+from courtside.schema import (
+    GAMES,
+    INJURIES,
+    LEAGUE_TABLES,
+    LINES,
+    MEASURES,
+    PLAYERS,
+    SEASON_METRICS,
+    TEAMS,
+    LeagueTable,
+)
 from courtside.session import concurrently
 from courtside.sources.csv_files import read_csv_text, write_csv
 from courtside.sources.store import Store

@@ -70,7 +70,8 @@ def merge_delivered_lines(records: DataFrame, store: Store) -> DataFrame:
     newest = latest(delivered.where(complete), key, "delivery_id", "record_no").select(*LINES.columns)
     # Narrowing the large table to the delivered keys first spares it the shuffle that an outer join would force.
     affected = MERGED_LINES.read(store).join(newest, key, "left_semi").select(*key, whole_line.alias("stored"))
-    action = F.when(F.isnull("stored"), "inserted").when(whole_line == F.col("stored"), "unchanged").otherwise("updated")
+    stored = F.col("stored")
+    action = F.when(stored.isNull(), "inserted").when(whole_line == stored, "unchanged").otherwise("updated")
     reason = F.when(F.size(FAILED_FIELDS) > 0, TYPE).otherwise(REQUIRED)
 
     with store.publishing() as draft:
@@ -130,7 +131,9 @@ def add_season_to_summary(season: str, lines: DataFrame, players: DataFrame, tea
         draft.notes["summarised_seasons"] = [*applied, season]
 
 
-def refresh_summary(lines: DataFrame, games: DataFrame, players: DataFrame, teams: DataFrame, store: Store) -> DataFrame:
+def refresh_summary(
+    lines: DataFrame, games: DataFrame, players: DataFrame, teams: DataFrame, store: Store
+) -> DataFrame:
     """Add every season that the stored summary lacks, in order, and return the summary after each season."""
     new_games = games.where(F.isnotnull("season") & ~F.col("season").isin(store.notes.get("summarised_seasons", [])))
     seasons = sorted(row.season for row in new_games.select("season").distinct().collect())

@@ -51,10 +51,10 @@ def disagreements(box: DataFrame) -> DataFrame:
     game_player = ["api_game_id", "player_id"]
 
     def of_feed(feed: str, figures: dict[str, Column]) -> DataFrame:
-        rows = box.where(is_player_row(feed)).withColumns(figures).select(*game_player, "layout", "row_ordinal", *figures)
+        rows = box.where(is_player_row(feed)).withColumns(figures)
 
         def last_rows(layout: str) -> DataFrame:
-            last = latest(rows.where(F.col("layout") == layout).drop("layout"), game_player, "row_ordinal")
+            last = latest(rows.where(F.col("layout") == layout), game_player, "row_ordinal")
             return last.select(*game_player, F.array(*figures).cast("array<double>").alias(f"{layout}_value"))
 
         return (

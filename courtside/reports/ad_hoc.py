@@ -1,9 +1,14 @@
 """Asking questions of the league tables in Spark SQL."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.sources.tables import read_league
 
+# Views belong to the whole session, so one thread must not repoint them while another resolves its text.
+_VIEWS_IN_USE = threading.Lock()
+
 # A question that spans five tables: each line with its team, the game's outcome and the season's efficiency.
 # Joining with <=> lets Spark split a hot key, as `courtside.operators.joins.lookup` explains.
 PLAYER_GAME_CONTEXT = """
@@ -42,5 +47,6 @@ def register_views(spark: SparkSession, folder: str) -> None:
 
 def run_sql(spark: SparkSession, folder: str, text: str, **parameters: object) -> DataFrame:
     """Run SQL over the league tables of a folder. Keywords fill the text's `:name` parameters."""
-    register_views(spark, folder)
-    return spark.sql(text, args=parameters)
+    with _VIEWS_IN_USE:
+        register_views(spark, folder)
+        return spark.sql(text, args=parameters)

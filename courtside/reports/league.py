@@ -91,7 +91,8 @@ def team_summary(lines: DataFrame, players: DataFrame, teams: DataFrame) -> Data
 
 def injury_report(injuries: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Every report that is not "Available", newest first. A later report does not clear an earlier one."""
-    listed = _listed_injuries(injuries, players, teams).orderBy(*_newest_report())
+    # The last key only lets the sort spread a flood of copies over several tasks.
+    listed = _listed_injuries(injuries, players, teams).orderBy(*_newest_report(), F.spark_partition_id())
     return listed.select("player", "team", "report_date", *_INJURY_COLUMNS)
 
 

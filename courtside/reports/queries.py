@@ -55,12 +55,14 @@ def player_game_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stat_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptive statistics of minutes, points, rebounds, assists and turnovers."""
-    return statistics.describe(league.member_lines(*read_tables(spark, folder, LINES, PLAYERS, TEAMS)), MEASURES)
+    lines = league.member_lines(*read_tables(spark, folder, LINES, PLAYERS, TEAMS))
+    return statistics.describe(lines, MEASURES)
 
 
 def stat_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix of minutes, points, rebounds, assists and turnovers."""
-    return statistics.correlation_matrix(league.member_lines(*read_tables(spark, folder, LINES, PLAYERS, TEAMS)), MEASURES)
+    lines = league.member_lines(*read_tables(spark, folder, LINES, PLAYERS, TEAMS))
+    return statistics.correlation_matrix(lines, MEASURES)
 
 
 def player_consistency(spark: SparkSession, folder: str) -> DataFrame:

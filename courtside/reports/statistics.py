@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import round_half_even
 from courtside.functions.logic import present
-from courtside.functions.statistics import correlation, sample_deviation
+from courtside.functions.statistics import correlation
 from courtside.operators.distributions import distribution, quantile, standard_deviation
 from courtside.reports.league import team_members
-from courtside.reports.totals import added_totals, average, line_totals
+from courtside.reports.totals import added_totals, consistency_figures, line_totals
 
 
 def describe(rows: DataFrame, measures: Sequence[str], places: int | None = 2) -> DataFrame:
@@ -64,16 +64,10 @@ def player_consistency(lines: DataFrame, players: DataFrame, teams: DataFrame) -
     """Games, averages and scoring spread per display name, best scorers first. Namesakes are merged."""
     names = team_members(players, teams).where(F.isnotnull("player")).select("player_id", "player")
     by_name = line_totals(lines, ["player_id"]).join(names, "player_id").groupBy("player").agg(*added_totals())
-    figures = {
-        "average_points": average("points"),
-        "points_standard_deviation": sample_deviation(by_name.lines_with_points, by_name.points, by_name.squared_points),
-        "average_rebounds": average("rebounds"),
-        "average_assists": average("assists"),
-    }
     return by_name.select(
         "player",
         F.col("lines_with_points").alias("games"),
-        *(round_half_even(figure, 2).alias(name) for name, figure in figures.items()),
+        *(round_half_even(figure, 2).alias(name) for name, figure in consistency_figures().items()),
     ).orderBy(F.desc("average_points"), "player")
 
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.statistics import sample_deviation
+
 AVERAGED = ("points", "rebounds", "assists")
 SUMMED = (*AVERAGED, "field_goals_made", "field_goals_attempted")
 TOTALS = ("lines", *SUMMED, *(f"lines_with_{count}" for count in AVERAGED), "squared_points")
@@ -44,3 +46,14 @@ def average(count: str) -> Column:
 def field_goal_pct() -> Column:
     """From totals: the share of field goals made, null without attempts."""
     return F.try_divide("field_goals_made", "field_goals_attempted")
+
+
+def consistency_figures() -> dict[str, Column]:
+    """From totals: the three averages and the sample standard deviation of points, by column name."""
+    spread = sample_deviation(F.col("lines_with_points"), F.col("points"), F.col("squared_points"))
+    return {
+        "average_points": average("points"),
+        "points_standard_deviation": spread,
+        "average_rebounds": average("rebounds"),
+        "average_assists": average("assists"),
+    }

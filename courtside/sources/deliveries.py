@@ -26,10 +26,11 @@ def decode(records: DataFrame, table: Table) -> DataFrame:
 
     body = _on_all_cores(files.where("record_no <> 0")).withColumn("fields", fields)
     texts = (f"nullif(get(fields, {column}_index), '') AS {column}" for column in table.columns)
-    return with_declared_types(lookup(body, headers, ["delivery_id"], "left").selectExpr(*RECORD_COLUMNS, *texts), table)
+    bound = lookup(body, headers, ["delivery_id"], "left").selectExpr(*RECORD_COLUMNS, *texts)
+    return with_declared_types(bound, table)
 
 
 def _on_all_cores(records: DataFrame) -> DataFrame:
     """Parsing costs far more than a shuffle, so records that have landed in few files are dealt out first."""
     cores = records.sparkSession.sparkContext.defaultParallelism
-    return records.repartition(cores, "delivery_id", "record_no") if len(records.inputFiles()) < cores else records
+    return records.repartition("delivery_id", "record_no") if len(records.inputFiles()) < cores else records

@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import re
 import tempfile
 from pathlib import Path
 
@@ -21,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="courtside-")).as_uri())
     return context.getCheckpointDir()

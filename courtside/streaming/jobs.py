@@ -14,13 +14,12 @@ from courtside.analysis.injuries import is_usable_report, latest_statuses
 from courtside.functions.arithmetic import truncated
 from courtside.functions.logic import present
 from courtside.functions.parsing import has_playing_time, to_date
-from courtside.functions.statistics import sample_deviation
 from courtside.ingest.box_scores import TRADITIONAL, aligned_v3, is_player_row, whole_counts
 from courtside.ingest.games import MAIN_LEAGUE, gather_sides
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import latest, top
 from courtside.reports.league import team_members
-from courtside.reports.totals import SUMMED, added_totals, average, line_totals
+from courtside.reports.totals import SUMMED, added_totals, consistency_figures, line_totals
 from courtside.sources.keyed_table import WITHDRAWN, KeyedTable
 from courtside.sources.store import Draft
 from courtside.streaming.runner import publish_batches
@@ -32,7 +31,9 @@ INJURY_STATUSES = KeyedTable("injury_statuses", ("player_id",))
 UNUSABLE_REPORTS = "unusable_reports"
 LEADERBOARD = "leaderboard"
 WEEKLY_SCORING = KeyedTable("weekly_scoring", ("team_id", "week_start"))
-_TEAM_SCORES = KeyedTable("team_scores", ("week_start", "team_id", "game_date", "api_game_id"), precedence=("landed_at", "score"))
+_TEAM_SCORES = KeyedTable(
+    "team_scores", ("week_start", "team_id", "game_date", "api_game_id"), precedence=("landed_at", "score")
+)
 _COUNTED_LINES = "counted_lines"
 
 
@@ -66,14 +67,7 @@ def upsert_box_lines(box_v3: DataFrame, root: str) -> DataStreamWriter:
 def track_player_averages(lines: DataFrame, root: str, players: DataFrame, teams: DataFrame) -> DataStreamWriter:
     """Keep `PLAYER_AVERAGES`, and the totals behind them, for the players of known teams. A `stat_id` counts once."""
     members = team_members(players, teams).select("player_id", "team")
-    deviation = sample_deviation(F.col("lines_with_points"), F.col("points"), F.col("squared_points"))
-    figures = {
-        "games": F.col("lines_with_points"),
-        "average_points": average("points"),
-        "points_standard_deviation": deviation,
-        "average_rebounds": average("rebounds"),
-        "average_assists": average("assists"),
-    }
+    figures = {"games": F.col("lines_with_points"), **consistency_figures()}
 
     def apply(arrived: DataFrame, draft: Draft) -> None:
         totals = line_totals(_first_arrivals(arrived, draft), ["player_id"])

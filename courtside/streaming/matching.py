@@ -21,6 +21,7 @@ from courtside.streaming.runner import publish_batches
 
 MATCHED_LINES = KeyedTable("matched_lines", ("api_game_id", "row_ordinal"))
 _ARRIVALS = "box_arrivals"
+_FIGURES = ("usage_rate", "offensive_rating")
 _GAME_PLAYER = ["api_game_id", "player_id"]
 
 
@@ -31,7 +32,7 @@ def match_advanced_rows(
     reach = within // datetime.timedelta(microseconds=1)
     landed = microseconds(F.col("landed_at")).alias("landed")
     line = F.struct("row_ordinal", count_or_zero(F.col("points")).alias("points"))
-    figures = F.struct("row_ordinal", *(F.zeroifnull(name).alias(name) for name in ("usage_rate", "offensive_rating")))
+    figures = F.struct("row_ordinal", *(F.zeroifnull(name).alias(name) for name in _FIGURES))
     lines = aligned_v3(traditional).where(is_played_row()).select(*_GAME_PLAYER, landed, line.alias("line"))
     offers = aligned_v3(advanced).where(is_player_row(ADVANCED)).select(*_GAME_PLAYER, landed, figures.alias("figures"))
 
@@ -71,5 +72,5 @@ def _match(rows: DataFrame, reach: int) -> DataFrame:
     )
     best = F.max("best")
     return swept.where(is_line).groupBy("api_game_id", "line.row_ordinal", "player_id", "line.points").agg(
-        best.isNotNull().alias("matched"), best.usage_rate.alias("usage_rate"), best.offensive_rating.alias("offensive_rating")
+        best.isNotNull().alias("matched"), *(best[figure].alias(figure) for figure in _FIGURES)
     )

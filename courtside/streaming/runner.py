@@ -37,7 +37,8 @@ def publish_batches(stream: DataFrame, root: str, apply: Callable[[DataFrame, Dr
             apply(batch, draft)
             draft.notes[_LAST_BATCH] = batch_no
 
-    return stream.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{root}/_checkpoint")
+    writer = stream.writeStream.outputMode("update").foreachBatch(publish)
+    return writer.option("checkpointLocation", f"{root}/_checkpoint")
 
 
 def replay(

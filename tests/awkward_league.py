@@ -35,7 +35,8 @@ class Dice(random.Random):
 
     def landing(self) -> datetime:
         """Around a change of the clocks, at whole multiples of twelve hours give or take a microsecond."""
-        return datetime(2024, 3, 9, 2, 30) + timedelta(hours=12 * self.randrange(7), microseconds=self.choice([0, 0, 1]))
+        delay = timedelta(hours=12 * self.randrange(7), microseconds=self.choice([0, 0, 1]))
+        return datetime(2024, 3, 9, 2, 30) + delay
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.choices(rows, k=len(rows) // 12)
@@ -62,14 +63,19 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
 
 def _league(dice: Dice) -> dict[Table, list[dict]]:
     teams, players, games = [*TEAM_IDS, TEAM_IDS[0], 9], [*PLAYER_IDS, *PLAYER_IDS[:1] * 10, 9], [*GAME_IDS, 9]
-    placements = [("East", "North"), ("East", "North"), ("West", "North"), ("West", "Guests"), ("west", None)]
+    clubs = [
+        ("A", "Club", "East", "North"),
+        ("B", "Club", "East", "North"),
+        ("C", None, "West", "North"),
+        ("D", "Club", "West", "Guests"),
+        ("E", "Club", "west", None),
+        ("F", "Club", "East", ""),
+        (None, "Club", None, None),
+        ("A", "Folded", None, None),
+        (None, None, None, None),
+    ]
     rows = {
-        schema.TEAMS: [
-            [team_id, abbreviation, dice.maybe(["Club"], 0.2), *placement]
-            for team_id, abbreviation, placement in zip(
-                [*TEAM_IDS, 2**40, 2**41], [*"ABCDEF", None, "A", None], [*placements, *[("East", "")], *[(None, None)] * 3]
-            )
-        ],
+        schema.TEAMS: [[team_id, *club] for team_id, club in zip([*TEAM_IDS, 2**40, 2**41], clubs)],
         schema.PLAYERS: [
             [
                 player_id,
@@ -196,7 +202,8 @@ def _log_rows(dice: Dice, game: int) -> list[dict]:
 def _box_rows(dice: Dice, game: int, names: dict[str, str]) -> list[dict]:
     """A game's rows under the column names of both layouts; each table keeps those that it declares."""
     rows = []
-    for feed in dice.choice([["traditional", "advanced"]] * 4 + [["traditional", "hustle"], ["advanced"], []]):
+    landed = dice.choice([["traditional", "advanced"]] * 4 + [["traditional", "hustle"], ["advanced"], []])
+    for feed in ["hustle"] if game == 41 else landed:
         for ordinal in range(16):
             player_id, minutes = dice.maybe(PLAYER_IDS[: 8 + game % 16]), dice.maybe(MINUTES)
             rows.append(

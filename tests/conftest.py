@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def many_slices(spark):
     """Keeps even a few rows in several partitions, so that groups are cut across tasks as large ones are."""
-    with settings(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    uncoalesced = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, uncoalesced):
         yield
 
 

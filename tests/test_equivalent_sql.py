@@ -1,5 +1,7 @@
 """Every query with an exact result gives the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from courtside.catalog import all_queries, equivalent_sql
@@ -7,14 +9,30 @@ from tests.support import ask_duckdb, assert_same_rows, rows_of
 
 QUERIES = all_queries()
 STATEMENTS = equivalent_sql()
+DATA_SETS = ["awkward_folder", "small_folder", pytest.param("empty_folder", marks=pytest.mark.slow)]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results, computed a few at a time because one small query cannot keep Spark busy."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["small_folder", "awkward_folder", pytest.param("empty_folder", marks=pytest.mark.slow)])
+@pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    result = QUERIES[name](spark, folder).toArrow()
-    expected = ask_duckdb(folder, STATEMENTS[name])
+def test_query_equals_its_sql(request, results, name, data):
+    result = results[name, data].result()
+    expected = ask_duckdb(request.getfixturevalue(data), STATEMENTS[name])
 
     assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(result), rows_of(expected))

@@ -60,7 +60,8 @@ def test_archiving_a_season_again_replaces_only_that_season(spark, tmp_path):
     assert read(seasons[2]).toArrow().to_pylist() == [rows[2] | {"pts": None}]
     assert read("1999-00").isEmpty()
     assert len(read(seasons[1]).inputFiles()) == 1
-    assert all("pts" not in json.loads(path.read_text()) for path in Path(store.folders(archive.ARCHIVE)[0]).rglob("*.json"))
+    first_edition = Path(store.folders(archive.ARCHIVE)[0]).rglob("*.json")
+    assert ["pts" in json.loads(path.read_text()) for path in first_edition] == [False] * 3
 
 
 def test_the_files_of_a_sorted_copy_cover_separate_ranges(spark, many_slices, awkward_folder, tmp_path):

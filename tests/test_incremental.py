@@ -16,7 +16,7 @@ def test_only_sound_new_games_are_appended_and_old_files_stay(spark, tmp_path):
     tables, store = league(), Store(spark, tmp_path)
     old = tables[GAMES][0]
     # The faults are made up for the test.
-    changes = [{}, {"game_id": 7, "home_score": "n/a"}, {"game_id": 7}, {"game_id": 7}, {"game_id": 8, "home_team_id": 9}]
+    changes = [{}, {"game_id": 7, "home_score": "n/a"}, *[{"game_id": 7}] * 2, {"game_id": 8, "home_team_id": 9}]
     records = frame(spark, CSV_RECORDS, delivery(1, {GAMES: [old | change for change in changes]}))
     teams = frame(spark, TEAMS, tables[TEAMS])
     incremental.start_games(frame(spark, GAMES, tables[GAMES]), store)
@@ -43,7 +43,8 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path):
     assert sorted(rows_of(incremental.MERGED_LINES.read(Store(spark, tmp_path)), "stat_id")) == [(1,), (2,), (3,), (4,)]
 
     first = incremental.merge_delivered_lines(records, store)
-    assert dict(rows_of(first, "stat_id", "action")) == {1: "unchanged", 3: "kept", 4: "kept", 7: "updated", 9: "inserted"}
+    actions = dict(rows_of(first, "stat_id", "action"))
+    assert actions == {1: "unchanged", 3: "kept", 4: "kept", 7: "updated", 9: "inserted"}
     assert rows_of(store.read(incremental.UNUSABLE_LINES), "delivery_id", "record_no", "reason") == [(2, 3, "type")]
     second = incremental.merge_delivered_lines(records, store)
     assert sorted(rows_of(second, *LINES.columns)) == sorted(rows_of(first, *LINES.columns))
@@ -56,7 +57,8 @@ def test_a_late_roster_splits_a_version(spark, tmp_path):
 
     def applied(*delivery_ids):
         records = [record for number in delivery_ids for record in delivery(number, {PLAYERS: rosters[number]})]
-        return sorted(rows_of(incremental.extend_roster_history(frame(spark, CSV_RECORDS, records), Store(spark, tmp_path))))
+        history = incremental.extend_roster_history(frame(spark, CSV_RECORDS, records), Store(spark, tmp_path))
+        return sorted(rows_of(history))
 
     untouched = (11, 1, 1, "C", 1, None, 1)
     assert applied(1, 3) == [(10, 1, 1, "G", 1, None, 2), untouched]

@@ -51,7 +51,7 @@ def test_a_reset_league_is_empty_and_typed(spark, tmp_path):
 def test_a_csv_folder_loads_whole_and_a_faulty_one_changes_nothing(spark, tmp_path):
     destination, tables = str(tmp_path / "store"), tidy_league.league() | {SEASON_METRICS: []}
     report = queries.csv_folder_load(spark, csv_folder(tmp_path / "good", tables), destination)
-    assert dict(rows_of(report, "table_name", "rows_loaded")) == {table.name: len(rows) for table, rows in tables.items()}
+    assert dict(rows_of(report, "table_name", "rows_loaded")) == {table.name: len(tables[table]) for table in tables}
     assert contents(read_league(spark, destination)) == tables
     assert top_scoring(spark, destination).first().player == "Ira Vance"
 
@@ -116,8 +116,9 @@ def test_an_import_follows_its_options_and_a_refused_one_keeps_the_last(spark, t
     source, destination = write_tables(tmp_path / "feeds", tidy_league.feeds()), str(tmp_path / "store")
 
     def loaded(**options):
-        report = dict(rows_of(queries.import_season(spark, source, destination, **options), "table_name", "rows_loaded"))
-        return [report[table.name] for table in LEAGUE_TABLES]
+        report = queries.import_season(spark, source, destination, **options)
+        counts = dict(rows_of(report, "table_name", "rows_loaded"))
+        return [counts[table.name] for table in LEAGUE_TABLES]
 
     def first_player():
         return contents(read_league(spark, destination))[PLAYERS][0]
@@ -130,7 +131,7 @@ def test_an_import_follows_its_options_and_a_refused_one_keeps_the_last(spark, t
 
 
 def test_a_first_import_places_teams_by_the_built_in_alignment(spark, tmp_path):
-    directory = [{"id": 1, "abbreviation": "TOR", "full_name": "One"}, {"id": 2, "abbreviation": "UTA", "full_name": "Two"}]
+    directory = [dict(zip(TEAM_DIRECTORY.columns, club)) for club in [(1, "TOR", "One"), (2, "UTA", "Two")]]
     feeds = tidy_league.feeds() | {TEAM_DIRECTORY: directory, BOX_V2: []}
     for table in (TEAM_DIRECTORY, GAME_LOG, BOX_V3, BOX_V2):
         write_file(tmp_path / f"{table.name}.parquet", table, feeds[table])

@@ -58,7 +58,8 @@ def test_adjusted_margins_equal_the_dense_solution(spark, folder):
 def test_player_impact_equals_the_dense_solution(spark, folder):
     entries = table(
         folder,
-        """SELECT api_game_id AS game, player_id AS term, if(l.team_id = h.team_id, 1, -1) AS sign, h.pts - a.pts AS margin
+        """SELECT api_game_id AS game, player_id AS term, if(l.team_id = h.team_id, 1, -1) AS sign,
+                  h.pts - a.pts AS margin
            FROM corrected_box_lines l JOIN log_sides h USING (api_game_id) JOIN log_sides a USING (api_game_id)
            WHERE h.side = 'home' AND a.side = 'away' AND h.team_id <> a.team_id AND margin IS NOT NULL
              AND l.team_id IN (h.team_id, a.team_id)
@@ -88,14 +89,18 @@ def test_the_regression_equals_least_squares(spark, folder):
     lines = table(folder, "FROM player_game_stats")[list(MEASURES)].dropna().assign(intercept=1.0)
     expected = []
     for model, terms in regression.MODELS.items():
-        weights, (error,), *_ = np.linalg.lstsq(lines[["intercept", *terms]], lines.points)
+        design = lines[["intercept", *terms]]
+        weights, (error,), *_ = np.linalg.lstsq(design, lines.points)
         explained = 1 - error / (len(lines) * lines.points.var(ddof=0))
-        expected += [(model, term, weight, len(lines), explained) for term, weight in zip(["intercept", *terms], weights)]
+        expected += [(model, term, weight, len(lines), explained) for term, weight in zip(design, weights)]
     assert_same_rows(rows_of(queries.points_regression(spark, folder)), expected)
 
 
 def test_a_regression_without_a_unique_solution_is_null(spark):
-    lines = [line(n, n, n, 7, minutes_played=n / 10, rebounds=n % 3, assists=n % 5, turnovers=n % 3 + n % 5) for n in range(40)]
+    lines = [
+        line(n, n, n, 7, minutes_played=n / 10, rebounds=n % 3, assists=n % 5, turnovers=n % 3 + n % 5)
+        for n in range(40)
+    ]
     fitted = rows_of(regression.points_regression(frame(spark, LINES, lines)), "model", "coefficient", "r_squared")
     assert fitted == [("minutes", 7.0, None), ("minutes", 0.0, None), *[("all", None, None)] * 5]
 
@@ -154,7 +159,8 @@ def test_point_forecasts_beat_the_mean(spark, medium_folder):
 
     assert len(scored) == len(later)
     assert scored.predicted_points.between(0, 100).all()
-    assert np.linalg.norm(scored.predicted_points - scored.points) <= 0.9 * np.linalg.norm(earlier.points.mean() - later.points)
+    error = np.linalg.norm(scored.predicted_points - scored.points)
+    assert error <= 0.9 * np.linalg.norm(earlier.points.mean() - later.points)
 
 
 def test_forecasts_use_nothing_from_their_own_day_or_later(spark, awkward_folder):
@@ -165,7 +171,8 @@ def test_forecasts_use_nothing_from_their_own_day_or_later(spark, awkward_folder
     assert not games.where(games.game_date == day).isEmpty()
 
     def changed(rows, figure):
-        return rows.withColumn(figure, rows[figure] + F.when(rows.game_id.isin(from_then), 50).otherwise(0)).repartition(3)
+        bonus = F.when(rows.game_id.isin(from_then), 50).otherwise(0)
+        return rows.withColumn(figure, rows[figure] + bonus).repartition(3)
 
     def predictions(lines, games):
         chances = forecasts.home_wins(games).join(until_then, "game_id")
@@ -177,11 +184,12 @@ def test_forecasts_use_nothing_from_their_own_day_or_later(spark, awkward_folder
 
 def test_forecasts_without_a_past_or_with_a_uniform_one_are_still_defined(spark):
     games, lines, injuries = (frame(spark, table, league()[table]) for table in (GAMES, LINES, INJURIES))
+    scoreless = lines.withColumn("points", F.lit(0))
     for cutoff in (date(2000, 1, 1), date(2024, 1, 3)):
         predictions = [
             *rows_of(forecasts.home_wins(games, cutoff), "probability"),
             *rows_of(forecasts.next_game_points(lines, games, cutoff), "predicted_points"),
-            *rows_of(forecasts.next_game_points(lines.withColumn("points", F.lit(0)), games, cutoff), "predicted_points"),
+            *rows_of(forecasts.next_game_points(scoreless, games, cutoff), "predicted_points"),
             *rows_of(forecasts.days_out(injuries, cutoff), "predicted_days"),
         ]
         assert len(predictions) >= 6

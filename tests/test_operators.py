@@ -14,7 +14,7 @@ from courtside.operators.components import connected_components
 from courtside.operators.distributions import distribution, quantile, standard_deviation
 from courtside.operators.frames import small_frame
 from courtside.operators.joins import as_of, lookup
-from courtside.operators.kd_tree import nearest
+from courtside.operators.kd_tree import nearest, search_radii
 from courtside.operators.neighbours import nearest_neighbours
 from courtside.operators.ranking import earliest, latest, top, top_after_joins
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
@@ -25,7 +25,8 @@ pytestmark = pytest.mark.usefixtures("many_slices")
 @pytest.mark.parametrize("size", [9, 300])
 def test_running_figures_carry_across_slices(spark, size):
     dice = random.Random(size)
-    rows = [(dice.choice(["hot"] * 6 + ["a", "z", None]), turn, dice.choice([-3, 4, 4, 4, turn])) for turn in range(size)]
+    keys = ["hot"] * 6 + ["a", "z", None]
+    rows = [(dice.choice(keys), turn, dice.choice([-3, 4, 4, 4, turn])) for turn in range(size)]
     result = sequences.running(
         small_frame(spark, rows, "key string, turn int, value bigint"),
         ["key"],
@@ -140,9 +141,9 @@ def test_the_tree_search_equals_brute_force_on_a_grid_full_of_ties():
     dice = np.random.default_rng(2)
     points, probes = dice.integers(0, 6, (3000, 4)).astype(float), dice.integers(-1, 7, (300, 4)).astype(float)
     apart = np.linalg.norm(probes[:, None] - points, axis=2)
-    distances, indexes = nearest(points, probes, 7)
-    assert (indexes == np.argsort(apart, kind="stable")[:, :7]).all()
-    assert np.allclose(distances, np.sort(apart)[:, :7])
+    _, indexes, distances, _ = nearest(points, probes, search_radii(points, probes, 7), 7)
+    assert np.array_equal(indexes, np.argsort(apart, kind="stable")[:, :7].ravel())
+    assert np.allclose(distances, np.sort(apart)[:, :7].ravel())
 
 
 def test_neighbours_are_exact_across_cells_copies_and_tiny_groups(spark):

@@ -83,7 +83,8 @@ def test_undefined_statistics_are_null(spark):
     described = {row.statistic: row for row in statistics.describe(lines, MEASURES).collect()}
     assert (described["count"].turnovers, described["mean"].turnovers, described["std"].rebounds) == (0, None, None)
     matrix = statistics.correlation_matrix(lines, MEASURES).collect()
-    assert [(row.measure, other) for row in matrix for other in MEASURES if row[other] is not None] == [("assists",) * 2]
+    defined = [(row.measure, other) for row in matrix for other in MEASURES if row[other] is not None]
+    assert defined == [("assists", "assists")]
 
 
 def test_the_top_lines_need_no_shuffle_and_read_four_columns(spark, small_folder):
@@ -96,7 +97,11 @@ def test_the_top_lines_need_no_shuffle_and_read_four_columns(spark, small_folder
 def test_a_game_at_exactly_three_deviations_is_no_standout(spark):
     exactly_three = [13, 7, *[10] * 17]
     careers = {1: exactly_three, 2: [*exactly_three, 10]}
-    lines = [tidy_league.line(game, game, player, points) for player in careers for game, points in enumerate(careers[player])]
+    lines = [
+        tidy_league.line(game, game, player, points)
+        for player, career in careers.items()
+        for game, points in enumerate(career)
+    ]
     standouts = players.standout_games(frame(spark, LINES, lines))
     assert sorted(rows_of(standouts, "player_id", "points")) == [(2, 7), (2, 13)]
 
@@ -104,5 +109,6 @@ def test_a_game_at_exactly_three_deviations_is_no_standout(spark):
 def test_best_pairs_cope_with_a_huge_line_up_of_equals(spark):
     """Twenty thousand players in one line-up make 200 million pairs, which must not be formed."""
     rows = [tidy_league.box_row("1", "traditional", player, player, team_id=1) for player in range(20_000)]
-    box = both_layouts(frame(spark, BOX_V3, [*rows, tidy_league.box_row("1", "advanced", 0, 0)]), frame(spark, BOX_V2, []))
+    rows.append(tidy_league.box_row("1", "advanced", 0, 0))
+    box = both_layouts(frame(spark, BOX_V3, rows), frame(spark, BOX_V2, []))
     assert sorted(rows_of(teammates.best_pairs(box))) == [(1, place, 0, place, 1, 2) for place in range(1, 6)]

@@ -77,14 +77,15 @@ def test_a_keyed_table_stays_right_and_compact_over_many_upserts(spark, tmp_path
         for key, *change in changes:
             expected[key] = max(change, expected.get(key, change)) if precedence else change
         if turn in (0, 6, 7, 8, 17):
-            assert dict(rows_of(table.read(store))) == {key: value for key, (value, gone) in expected.items() if not gone}
+            standing = {key: value for key, (value, gone) in expected.items() if not gone}
+            assert dict(rows_of(table.read(store))) == standing
     assert len(store.folders("scores")) == 4
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    assert files
-    assert all(Path(file.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert {Path(file.removeprefix("file:")).is_relative_to(shared) for file in files} == {True}
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():

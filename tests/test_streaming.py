@@ -114,10 +114,11 @@ def test_a_late_correction_revises_its_own_week(spark, tmp_path):
     live = LiveJob(spark, tmp_path, GAME_LOG, jobs.track_weekly_scoring)
 
     def after(*rows):
-        return sorted(rows_of(jobs.WEEKLY_SCORING.read(live.land(*rows)), "week_start", "games", "points", "best_points"))
+        return sorted(rows_of(jobs.WEEKLY_SCORING.read(live.land(*rows)).drop("team_id")))
 
     thursday, sunday, monday = (
-        log_row(day, "home", 1, points, game_date=f"2024-01-{day}") for day, points in (("04", 120), ("07", 90), ("08", 70))
+        log_row(day, "home", 1, points, game_date=f"2024-01-{day}")
+        for day, points in (("04", 120), ("07", 90), ("08", 70))
     )
     next_week = (date(2024, 1, 8), 1, 70, 70)
     assert after(thursday, sunday, monday) == [(date(2024, 1, 1), 2, 210, 120), next_week]

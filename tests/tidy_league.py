@@ -22,7 +22,10 @@ def league() -> dict[Table, list[dict]]:
             (11, 1, "Jo", "Abara", "C", None, None),
             (20, 2, "Kit", "Moss", "F", 79, 220),
         ],
-        schema.GAMES: [(100, date(2024, 1, 4), "2023-24", 1, 2, 90, 80), (101, date(2024, 1, 2), "2023-24", 2, 1, 85, 85)],
+        schema.GAMES: [
+            (100, date(2024, 1, 4), "2023-24", 1, 2, 90, 80),
+            (101, date(2024, 1, 2), "2023-24", 2, 1, 85, 85),
+        ],
         schema.INJURIES: [
             (1, 20, date(2024, 1, 2), "Out", 'Ankle, "mild"\nrest', date(2024, 1, 9)),
             (2, 20, date(2024, 1, 8), "Available", "Cleared", None),
@@ -34,7 +37,8 @@ def league() -> dict[Table, list[dict]]:
         ],
     }
     tables = {table: [dict(zip(table.columns, row, strict=True)) for row in rows[table]] for table in rows}
-    return tables | {schema.LINES: [line(1, 100, 10, 31), line(2, 100, 20, 18), line(3, 101, 11, 31), line(4, 101, 10, 9)]}
+    tables[schema.LINES] = [line(1, 100, 10, 31), line(2, 100, 20, 18), line(3, 101, 11, 31), line(4, 101, 10, 9)]
+    return tables
 
 
 def csv_lines(table: Table, rows: list[dict]) -> list[str]:
@@ -61,7 +65,8 @@ def log_row(api_game_id: str, side: str, team_id: int, pts: float, **others: obj
 def box_row(api_game_id: str, feed: str, row_ordinal: int, person_id: int, **others: object) -> dict:
     identity = {"api_game_id": api_game_id, "feed": feed, "row_ordinal": row_ordinal, "person_id": person_id}
     player = {"team_id": person_id // 10, "first_name": "No.", "family_name": str(person_id), "position": "G"}
-    return identity | player | {"minutes_text": "30:00", "landed_at": LANDED} | dict.fromkeys(V3_NAMES.values(), 1.0) | others
+    figures = {"minutes_text": "30:00", **dict.fromkeys(V3_NAMES.values(), 1.0)}
+    return identity | player | figures | {"landed_at": LANDED} | others
 
 
 def feeds() -> dict[Table, list[dict]]:
@@ -83,5 +88,5 @@ def feeds() -> dict[Table, list[dict]]:
             for row in tables[schema.LINES]
             for feed in ("traditional", "advanced")
         ],
-        schema.PLAYER_PROFILES: [{"player_id": 10, "row_ordinal": 1, "position": "Guard", "height": "6-2", "weight": "190"}],
+        schema.PLAYER_PROFILES: [dict(zip(schema.PLAYER_PROFILES.columns, [10, 1, "Guard", "6-2", "190"]))],
     }

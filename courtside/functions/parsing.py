@@ -42,8 +42,13 @@ def to_date(text: Column) -> Column:
     return _captured(text, r"(?!0000)(\d{4}-\d\d-\d\d)", "date")
 
 
-# The types that league tables use besides string.
-PARSERS = {"bigint": to_whole_number, "double": to_number, "date": to_date}
+def to_moment(text: Column) -> Column:
+    """An ISO date and time of day without a zone as a timestamp, else null."""
+    return _captured(text, r"(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?)", "timestamp_ntz")
+
+
+# The types that tables declare besides string.
+PARSERS = {"bigint": to_whole_number, "double": to_number, "date": to_date, "timestamp_ntz": to_moment}
 
 
 def to_game_id(api_game_id: Column) -> Column:

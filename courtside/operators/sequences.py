@@ -5,7 +5,7 @@ which cuts a large group into consecutive slices. A window runs inside each slic
 sums it up, and those summaries tell every slice what came before it. Only a slice's first group can have
 begun earlier, so at most one row per shuffle partition is carried over.
 
-`order` must tell the rows of a group apart. The slices are written to scratch space, because their bounds
+`order` must tell the rows of a group apart. The slices are written to shared storage, because their bounds
 come from sampling and would move if they were computed again.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from courtside.operators.frames import small_frame
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import Order
-from courtside.sources.scratch import materialize
+from courtside.sources.scratch import checkpoint, materialize
 
 _SLICE = "_slice"
 _ENDS_SLICE = "_ends_slice"
@@ -111,12 +111,12 @@ def running(rows: DataFrame, group: Sequence[str], order: Order, **figures: Runn
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, per: Sequence[str] = ()) -> DataFrame:
-    """Add a column that counts the rows from 1 without gaps, overall or per group."""
+    """Add a column that counts the rows from 1 without gaps: per group, or overall, which also sorts them."""
     if per:
         return running(rows, per, order, **{name: total(F.lit(1))})
 
     # Without groups no window is needed: within a sorted slice, these ids are consecutive already.
-    sliced = materialize(
+    sliced = checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})

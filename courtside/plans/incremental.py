@@ -93,7 +93,7 @@ def extend_roster_history(records: DataFrame, store: Store) -> DataFrame:
     if ROSTER_SIGHTINGS in store:
         new = new.join(store.read(ROSTER_SIGHTINGS), sighting, "left_anti")
     with store.publishing() as draft:
-        affected = draft.append(ROSTER_SIGHTINGS, new).select("player_id").distinct()
+        affected = draft.append_batch(ROSTER_SIGHTINGS, new).select("player_id").distinct()
         sightings = lookup(draft.read(ROSTER_SIGHTINGS), affected, ["player_id"], "left_semi")
         ROSTER_HISTORY.upsert(draft, _roster_versions(sightings))
     return ROSTER_HISTORY.read(store)

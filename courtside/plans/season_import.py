@@ -27,10 +27,9 @@ from courtside.schema import (
     TEAMS,
     LeagueTable,
 )
-from courtside.sources.filesystem import Folder
 from courtside.sources.scratch import materialize
 from courtside.sources.store import Store
-from courtside.sources.tables import League, for_each_table, read_table, read_tables, stored_league
+from courtside.sources.tables import League, for_each_table, has_table, read_table, read_tables, stored_league
 
 
 @dataclass(frozen=True)
@@ -48,10 +47,9 @@ class Feeds:
 def read_feeds(spark: SparkSession, folder: str, injuries: bool = True, profiles: bool = True) -> Feeds:
     """Open the feeds of a folder. Its teams table is the alignment list; without one, the major league's is."""
     directory, game_log, box_v3, box_v2 = read_tables(spark, folder, TEAM_DIRECTORY, GAME_LOG, BOX_V3, BOX_V2)
-    has_teams = Folder(spark, folder).contains(f"{TEAMS.name}.parquet")
     return Feeds(
         directory,
-        read_table(spark, folder, TEAMS) if has_teams else major_league_alignment(spark),
+        read_table(spark, folder, TEAMS) if has_table(spark, folder, TEAMS) else major_league_alignment(spark),
         game_log,
         both_layouts(box_v3, box_v2),
         read_table(spark, folder, INJURIES) if injuries else None,

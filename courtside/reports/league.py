@@ -109,8 +109,9 @@ def game_results(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 def advanced_leaders(metrics: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """All player seasons, placed by offensive rating."""
-    placed = number_rows(with_player_and_team(metrics, players, teams), _best_offense(), "place")
-    return placed.select("place", "player", "team", *METRICS).orderBy("place")
+    shown = ["player", "team", *METRICS]
+    seasons = with_player_and_team(metrics, players, teams).select("metric_id", *shown)
+    return number_rows(seasons, _best_offense(), "place").select("place", *shown)
 
 
 def offensive_leaders(

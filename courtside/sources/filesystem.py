@@ -11,8 +11,9 @@ class Folder:
     """A folder on any file system that Spark can reach: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
+        self._path = self._hadoop_path(self.path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def contains(self, name: str) -> bool:
@@ -53,15 +54,22 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary_folder(self, prefix: str) -> str:
-        """Make a folder with a fresh name inside this one. It alone is removed when the application ends."""
-        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return made.toString()
-
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
 
     def _matching(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made here, under a fresh name inside `parent`. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/courtside-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

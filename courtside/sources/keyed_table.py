@@ -12,7 +12,6 @@ from courtside.sources.store import Draft, Snapshot
 WRITTEN_IN = "_written_in"
 # A change may have this boolean column; where it is true, the key is removed.
 WITHDRAWN = "_withdrawn"
-_FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -31,13 +30,7 @@ class KeyedTable:
         """Store `changes`, which have one row per key."""
         withdrawn = F.col(WITHDRAWN) if WITHDRAWN in changes.columns else F.lit(False)
         rows = changes.withColumns({WITHDRAWN: withdrawn, WRITTEN_IN: F.lit(draft.version).cast("bigint")})
-        upserts = draft.notes.setdefault("upserts", {})
-        upserts[self.name] = upserts.get(self.name, 0) + 1
-        folders = draft.folders(self.name)
-        merged = folders[len(folders) - _folders_to_merge(upserts[self.name]) :]
-        if merged:
-            rows = self._winners(rows.unionByName(draft.read(self.name, merged)))
-        draft.append(self.name, rows.sortWithinPartitions(*self.key), superseding=merged)
+        draft.append_batch(self.name, rows, condense=self._winners)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current row of every key."""
@@ -57,10 +50,3 @@ class KeyedTable:
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, *self.precedence, WRITTEN_IN)
-
-
-def _folders_to_merge(upsert_no: int) -> int:
-    """Folders merge like the digits of a counter carry, so their number grows with the log of the upserts."""
-    if upsert_no % _FOLDERS_PER_MERGE:
-        return 0
-    return _FOLDERS_PER_MERGE - 1 + _folders_to_merge(upsert_no // _FOLDERS_PER_MERGE)

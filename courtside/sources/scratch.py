@@ -1,14 +1,19 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.sources.filesystem import Folder
+from courtside.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -27,17 +32,40 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary_folder("courtside")
+    """A new, empty folder on shared storage. It lasts until the application, or a `passing_scratch` block, ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made_in_block.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that an endless job does not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, with its lineage cut.
 
-    A Parquet table is used rather than `checkpoint()` because later steps can prune its columns and
-    partitions, and because Spark then picks joins by its true size instead of by a compounding estimate.
+    Later steps can prune a Parquet table's columns and partitions, and Spark picks their joins by its true size.
+    A checkpoint would pass on an estimate instead, which compounds with every step of a loop.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder. Unlike `materialize`, this keeps their partitions and order."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()

@@ -11,7 +11,7 @@ job that failed or is still running, and a rerun replaces earlier output without
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from courtside.sources.filesystem import Folder
 from courtside.sources.scratch import scratch_folder
 
+_FOLDERS_PER_MERGE = 8
+
 
 class Snapshot:
     """The tables of one version, and the notes that jobs keep about their progress."""
@@ -68,6 +70,24 @@ class Draft(Snapshot):
         rows.write.parquet(folder)
         return self.read(name, [folder])
 
+    def append_batch(
+        self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Like `append`, for a table that grows without end: older folders are merged, through `condense`.
+
+        They merge as the digits of a counter carry, so both their number and the times that a row is rewritten grow
+        only with the logarithm of the number of batches.
+        """
+        batches = self.notes.setdefault("batches", {})
+        earlier, carries = batches.get(name, 0), 0
+        while earlier and earlier % _FOLDERS_PER_MERGE ** (carries + 1) == 0:
+            carries += 1
+        if carries:
+            merged = self.folders(name)[-1 - carries * (_FOLDERS_PER_MERGE - 1) :]
+            self.append(name, condense(self.read(name, merged)), superseding=merged)
+        batches[name] = earlier + 1
+        return self.append(name, rows)
+
     def add_folder(self, name: str, schema: StructType, superseding: Sequence[str] = ()) -> str:
         """Give a table one more folder, in place of those it supersedes, for the caller to write."""
         kept = [folder.rpartition("/")[2] for folder in self.folders(name) if folder not in superseding]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.schema import LEAGUE_TABLES, TEAMS, LeagueTable, Table
 from courtside.session import concurrently
+from courtside.sources.csv_files import read_csv
+from courtside.sources.filesystem import Folder
 from courtside.sources.store import Snapshot, Store
 
 # The league tables by name.
@@ -15,12 +17,13 @@ League = Mapping[str, DataFrame]
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Open tables with their declared schemas.
 
-    `folder` either holds one `<name>.parquet` per table, or is a store that a load has published, in which
-    case all the tables come from the same version.
+    `folder` either holds a `<name>.parquet`, `<name>.json` or `<name>.csv` (a file, or a folder of them) per table,
+    or is a store that a load has published, in which case all the tables come from the same version.
     """
     store = Store(spark, folder)
     if not store.version:
-        return [spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet") for table in tables]
+        files = Folder(spark, folder)
+        return [_read_files(spark, files, table) for table in tables]
     stored = [store.read(table.name) for table in tables]
     if TEAMS.name in store and "delivery_id" in store.read(TEAMS.name).columns:
         raise ValueError(f"{folder} holds one league per delivery; open one of them with read_delivery")
@@ -31,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_tables(spark, folder, table)[0]
 
 
+def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether a folder of files holds the table in any format."""
+    return _format_of(Folder(spark, folder), table) is not None
+
+
 def read_league(spark: SparkSession, folder: str, tables: Sequence[LeagueTable] = LEAGUE_TABLES) -> League:
     return dict(zip((table.name for table in tables), read_tables(spark, folder, *tables)))
 
@@ -53,3 +61,17 @@ def for_each_table(
 ) -> League:
     """Run an action on several league tables at once and return its results by table name."""
     return dict(zip((table.name for table in tables), concurrently(spark, action, tables)))
+
+
+def _format_of(folder: Folder, table: Table) -> str | None:
+    return next((kind for kind in ("parquet", "json", "csv") if folder.contains(f"{table.name}.{kind}")), None)
+
+
+def _read_files(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
+    kind = _format_of(folder, table)
+    if kind is None:
+        raise FileNotFoundError(f"{folder.path} has no {table.name}.parquet, .json or .csv")
+    path = f"{folder.path}/{table.name}.{kind}"
+    if kind == "csv":
+        return read_csv(spark, path, table).select(*table.columns)
+    return spark.read.load(path, format=kind, schema=table.schema, mode="FAILFAST")

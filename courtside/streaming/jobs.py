@@ -87,7 +87,7 @@ def _first_arrivals(lines: DataFrame, draft: Draft) -> DataFrame:
         lowest, highest = lines.agg(F.min("stat_id"), F.max("stat_id")).first()
         counted = draft.read(_COUNTED_LINES).where(F.col("stat_id").between(lowest, highest))
         new = new.join(counted, "stat_id", "left_anti")
-    return draft.append(_COUNTED_LINES, new)
+    return draft.append_batch(_COUNTED_LINES, new)
 
 
 def track_injury_status(injuries: DataFrame, root: str) -> DataStreamWriter:
@@ -98,7 +98,7 @@ def track_injury_status(injuries: DataFrame, root: str) -> DataStreamWriter:
         if INJURY_STATUSES.name in draft:
             known = INJURY_STATUSES.read(draft).join(reports.select("player_id").distinct(), "player_id", "left_semi")
         INJURY_STATUSES.upsert(draft, latest_statuses(reports, known))
-        draft.append(UNUSABLE_REPORTS, reports.where(~is_usable_report()))
+        draft.append_batch(UNUSABLE_REPORTS, reports.where(~is_usable_report()))
 
     return publish_batches(injuries, root, apply)
 

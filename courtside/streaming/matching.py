@@ -37,7 +37,7 @@ def match_advanced_rows(
     offers = aligned_v3(advanced).where(is_player_row(ADVANCED)).select(*_GAME_PLAYER, landed, figures.alias("figures"))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append(_ARRIVALS, batch)
+        arrived = draft.append_batch(_ARRIVALS, batch)
         first, last = arrived.agg(F.zeroifnull(F.min("landed")), F.zeroifnull(F.max("landed"))).first()
 
         def near(distance: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from courtside.schema import Table
 from courtside.sources.filesystem import Folder
+from courtside.sources.scratch import passing_scratch
 from courtside.sources.store import Draft, Store
 
 _LAST_BATCH = "last_batch"
@@ -33,7 +34,7 @@ def publish_batches(stream: DataFrame, root: str, apply: Callable[[DataFrame, Dr
             # The batch must still run, or its stateful operators would not save their state.
             batch.write.format("noop").mode("append").save()
             return
-        with store.publishing() as draft:
+        with passing_scratch(), store.publishing() as draft:
             apply(batch, draft)
             draft.notes[_LAST_BATCH] = batch_no
 

@@ -25,7 +25,7 @@ from courtside.schema import (
     TEAMS,
 )
 from courtside.sources.store import Store
-from courtside.sources.tables import read_delivery, read_league, read_tables
+from courtside.sources.tables import read_delivery, read_league, read_table, read_tables
 from tests import tidy_league
 from tests.support import frame, rows_of, stopped_before_writing, write_file, write_tables
 
@@ -130,6 +130,17 @@ def test_an_import_follows_its_options_and_a_refused_one_keeps_the_last(spark, t
     assert (first_player()["position"], first_player()["height_inches"]) == ("Guard", 74)
 
 
+def test_feeds_may_land_as_json_or_csv(spark, tmp_path):
+    feeds = tidy_league.feeds()
+    folder = csv_folder(tmp_path / "feeds", {table: feeds[table] for table in (GAME_LOG, INJURIES)})
+    (tmp_path / "feeds" / "team_directory.json").write_text("\n".join(map(json.dumps, feeds[TEAM_DIRECTORY])))
+
+    for table in (GAME_LOG, INJURIES, TEAM_DIRECTORY):
+        assert read_table(spark, folder, table).toArrow().to_pylist() == feeds[table]
+    with pytest.raises(FileNotFoundError, match="box_v3"):
+        read_table(spark, folder, BOX_V3)
+
+
 def test_a_first_import_places_teams_by_the_built_in_alignment(spark, tmp_path):
     directory = [dict(zip(TEAM_DIRECTORY.columns, club)) for club in [(1, "TOR", "One"), (2, "UTA", "Two")]]
     feeds = tidy_league.feeds() | {TEAM_DIRECTORY: directory, BOX_V2: []}

@@ -7,7 +7,7 @@ import pytest
 
 from courtside.operators.frames import small_frame
 from courtside.sources.keyed_table import WITHDRAWN, KeyedTable
-from courtside.sources.scratch import materialize, shared_folder
+from courtside.sources.scratch import materialize, passing_scratch, scratch_folder, shared_folder
 from courtside.sources.store import Store
 from tests.support import rows_of
 
@@ -88,6 +88,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert {Path(file.removeprefix("file:")).is_relative_to(shared) for file in files} == {True}
 
 
+def test_a_passing_block_removes_only_its_own_scratch_folders(spark):
+    lasting = Path(scratch_folder(spark))
+    with passing_scratch():
+        passing = Path(scratch_folder(spark))
+        assert passing.exists()
+    assert (lasting.exists(), passing.exists()) == (True, False)
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

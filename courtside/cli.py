@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -26,6 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     options = vars(parser.parse_args(arguments))
     name, shown_rows, export_to, explain = map(options.pop, ("command", "show", "export", "explain"))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("courtside").setLevel(logging.INFO)
     spark = start_session()
     result = commands[name](spark, **options)
     if explain:

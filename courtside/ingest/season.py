@@ -72,14 +72,22 @@ def build_metrics(rows: DataFrame, season: str) -> DataFrame:
     game_player = ["api_game_id", "player_id"]
     advanced = rows.where(is_player_row(ADVANCED)).select(*game_player, "row_ordinal", *METRICS)
     last_advanced = latest(advanced, game_player, "row_ordinal").drop("row_ordinal")
-    lines = rows.where(is_played_row()).select("player_id", *_LINE_ORDER).distinct()
+    appearances = (
+        rows.where(is_played_row())
+        .groupBy(*game_player)
+        .agg(
+            F.count_distinct("row_ordinal").alias("lines"),
+            F.min("row_ordinal").alias("row_ordinal"),
+            F.min("age").alias("age"),
+        )
+    )
 
     def mean(metric: str) -> Column:
-        exact = exact_ratio(F.sum(F.zeroifnull(metric).cast("decimal(18, 6)")), F.count("*"))
+        exact = exact_ratio(F.sum(F.zeroifnull(metric).cast("decimal(17, 6)") * F.col("lines")), F.sum("lines"))
         return F.bround(exact, _METRIC_PLACES[metric]).cast("double").alias(metric)
 
     means = (
-        lookup(lines, last_advanced, game_player)
+        appearances.join(last_advanced, game_player)
         .groupBy("player_id")
         .agg(F.min(F.struct(*_LINE_ORDER)).alias("first_line"), *map(mean, METRICS))
         .select("player_id", F.lit(season).alias("season"), *METRICS, "first_line.*")

@@ -42,18 +42,19 @@ def export_analysis(league: League, store: Store) -> DataFrame:
     """Export the nine results of the standard analysis, and return each one's header and records as written."""
     teams, players, games, lines, injuries, metrics = (league[table.name] for table in LEAGUE_TABLES)
     measured = reports.member_lines(lines, players, teams)
-    results = {
-        "roster": reports.roster(players, teams),
-        "top_scoring": reports.top_scoring(lines, players, teams, games),
-        "team_summary": reports.team_summary(lines, players, teams),
-        "injury_report": reports.injury_report(injuries, players, teams),
-        "game_results": reports.game_results(games, teams),
-        "advanced_leaders": reports.advanced_leaders(metrics, players, teams),
-        "stat_summary": statistics.describe(measured, MEASURES),
-        "player_consistency": statistics.player_consistency(lines, players, teams),
-        "stat_correlations": statistics.correlation_matrix(measured, MEASURES),
+    builders = {
+        "roster": lambda: reports.roster(players, teams),
+        "top_scoring": lambda: reports.top_scoring(lines, players, teams, games),
+        "team_summary": lambda: reports.team_summary(lines, players, teams),
+        "injury_report": lambda: reports.injury_report(injuries, players, teams),
+        "game_results": lambda: reports.game_results(games, teams),
+        "advanced_leaders": lambda: reports.advanced_leaders(metrics, players, teams),
+        "stat_summary": lambda: statistics.describe(measured, MEASURES),
+        "player_consistency": lambda: statistics.player_consistency(lines, players, teams),
+        "stat_correlations": lambda: statistics.correlation_matrix(measured, MEASURES),
     }
-    folders = export_csv(results, store)
+    results = concurrently(store.spark, lambda name: builders[name](), list(builders))
+    folders = export_csv(dict(zip(builders, results)), store)
 
     def read_back(name: str) -> tuple[str, str, int]:
         records = read_csv_text(store.spark, folders[name])

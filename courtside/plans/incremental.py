@@ -1,5 +1,7 @@
 """Keeping stored tables up to date as deliveries and seasons arrive. Applying the same input twice is harmless."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,18 @@ from courtside.functions.logic import present
 from courtside.operators.joins import lookup, with_match_flag
 from courtside.operators.ranking import latest
 from courtside.operators.sequences import run_number, running
-from courtside.quality.rules import PRIMARY_KEY, REQUIRED, TYPE
+from courtside.quality.rules import PRIMARY_KEY, REQUIRED, TYPE, violations
 from courtside.quality.screening import first_claim_wins, is_loaded, screen
 from courtside.reports.totals import AVERAGED, SUMMED, TOTALS, added_totals, average, field_goal_pct, team_totals
-from courtside.schema import GAMES, LINES, PLAYERS, TEAMS
+from courtside.schema import GAMES, LINES, PLAYERS, TEAMS, LeagueTable
 from courtside.sources.csv_files import FAILED_FIELDS
 from courtside.sources.deliveries import RECORD_COLUMNS, decode
 from courtside.sources.keyed_table import WRITTEN_IN, KeyedTable
 from courtside.sources.scratch import materialize
 from courtside.sources.store import Store
+from courtside.sources.tables import stored_league
+
+log = logging.getLogger(__name__)
 
 REFUSED_GAMES = "refused_games"
 UNUSABLE_LINES = "unusable_lines"
@@ -26,6 +31,20 @@ ROSTER_HISTORY = KeyedTable("roster_history", ("player_id", "version_no"))
 TEAM_TOTALS = "team_totals"
 
 
+def append_rows(table: LeagueTable, rows: DataFrame, store: Store) -> int:
+    """Append rows to one table of a stored league, and return their number.
+
+    Raises ValueError, and appends nothing, if the old and new rows together would break a rule.
+    """
+    if rows.isEmpty():
+        return 0
+    with store.publishing() as draft:
+        appended = draft.append(table.name, rows.to(draft.read(table.name).schema))
+        if examples := violations(stored_league(draft), tables=[table]).select("row_id", "rule").take(5):
+            raise ValueError(f"rows of {table.name} would break rules, for example {list(map(tuple, examples))}")
+    return appended.count()
+
+
 def start_games(games: DataFrame, store: Store) -> None:
     """Store a copy of `games` to append to, unless the store has one already."""
     if GAMES.name not in store:
@@ -48,6 +67,7 @@ def append_delivered_games(records: DataFrame, teams: DataFrame, store: Store) -
         draft.replace(REFUSED_GAMES, judged.where(~is_loaded()).select(*RECORD_COLUMNS, judged.outcome.alias("reason")))
         appended = draft.append(GAMES.name, judged.where(is_loaded()).select(*GAMES.columns, "delivery_id"))
         draft.notes["games_appended"] = appended.count()
+    log.info("appended %d games", store.notes["games_appended"])
     return store.notes["games_appended"]
 
 

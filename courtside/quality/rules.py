@@ -78,8 +78,13 @@ def with_shared_key_flags(table: LeagueTable, rows: DataFrame, scope: Sequence[s
     return with_match_flag(flagged, repeated(*table.unique_key), "shares_unique_key")
 
 
-def violations(league: League, scope: Sequence[str] = (), locate_by: Sequence[str] = ()) -> DataFrame:
-    """One row per row of the six tables and rule that it breaks: `table_name`, `row_id` and `rule`.
+def violations(
+    league: League,
+    scope: Sequence[str] = (),
+    locate_by: Sequence[str] = (),
+    tables: Sequence[LeagueTable] = LEAGUE_TABLES,
+) -> DataFrame:
+    """One row per row of the `tables` and rule that it breaks: `table_name`, `row_id` and `rule`.
 
     `first_of_row` is true on one violation of each bad row, for counting rows. All the rows that share a key
     are bad, and a parent counts as present even if it is bad. `locate_by` names more columns to report.
@@ -100,4 +105,4 @@ def violations(league: League, scope: Sequence[str] = (), locate_by: Sequence[st
             F.posexplode(names_that_hold(faults)).alias("rule_no", "rule"),
         )
 
-    return union_all(map(of_table, LEAGUE_TABLES)).withColumn("first_of_row", F.col("rule_no") == 0).drop("rule_no")
+    return union_all(map(of_table, tables)).withColumn("first_of_row", F.col("rule_no") == 0).drop("rule_no")

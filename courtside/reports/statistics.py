@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import round_half_even
-from courtside.functions.logic import present
-from courtside.functions.statistics import correlation
+from courtside.operators.correlations import pairwise_correlations
 from courtside.operators.distributions import distribution, quantile, standard_deviation
 from courtside.reports.league import team_members
 from courtside.reports.totals import added_totals, consistency_figures, line_totals
@@ -41,16 +40,8 @@ def describe(rows: DataFrame, measures: Sequence[str], places: int | None = 2) -
 
 def correlation_matrix(rows: DataFrame, measures: Sequence[str], places: int | None = 3) -> DataFrame:
     """Pearson's correlation of every two measures over the rows that have both, in one pass."""
-    # Each row is dealt to one group per pair. A single aggregate over all pairs would generate more code than
-    # the JVM is willing to compile, and run many times slower.
     pairs = list(combinations_with_replacement(measures, 2))
-    dealt = (f"struct({no} AS pair, double(`{x}`) AS x, double(`{y}`) AS y)" for no, (x, y) in enumerate(pairs))
-    by_pair = (
-        rows.selectExpr(f"inline(array({', '.join(dealt)}))")
-        .where(present("x", "y"))
-        .groupBy("pair")
-        .agg(_rounded(correlation(F.col("x"), F.col("y")), places).alias("correlation"))
-    )
+    by_pair = pairwise_correlations(rows, pairs).withColumn("correlation", _rounded(F.col("correlation"), places))
     cells = by_pair.agg(F.map_from_entries(F.collect_list(F.struct("pair", "correlation"))).alias("by_pair"))
 
     def matrix_row(one: str) -> Column:

@@ -10,6 +10,7 @@ job that failed or is still running, and a rerun replaces earlier output without
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from courtside.sources.filesystem import Folder
 from courtside.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _FOLDERS_PER_MERGE = 8
 
 
@@ -116,6 +119,7 @@ class Store(Snapshot):
         yield Draft(self.spark, self.root, manifest)
         self._versions.create_text(f"{manifest['version']:010d}.json", json.dumps(manifest))
         self._manifest = manifest
+        log.info("published version %d of %s: %s", self.version, self.root, ", ".join(sorted(manifest["tables"])))
 
     def superseded_folders(self) -> list[str]:
         """Folders of older versions and stopped jobs that no table uses any more, for a retention policy."""

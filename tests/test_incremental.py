@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.catalog import equivalent_sql
 from courtside.plans import incremental
+from courtside.plans.loading import reset_league
 from courtside.schema import CSV_RECORDS, GAMES, LINES, PLAYERS, TEAMS
 from courtside.sources.store import Store
 from courtside.sources.tables import read_tables
@@ -12,6 +13,21 @@ from tests.support import ask_duckdb, assert_same_rows, frame, rows_of, stopped_
 from tests.tidy_league import delivery, league, line
 
 
+def test_rows_are_appended_only_if_old_and_new_together_keep_the_rules(spark, tmp_path):
+    tables, store = league(), Store(spark, tmp_path)
+    reset_league(store)
+
+    def append(table, rows):
+        return incremental.append_rows(table, frame(spark, table, rows), store)
+
+    with pytest.raises(ValueError, match="foreign_key"):
+        append(PLAYERS, tables[PLAYERS])
+    assert (append(TEAMS, tables[TEAMS]), append(PLAYERS, tables[PLAYERS]), append(PLAYERS, [])) == (2, 3, 0)
+    with pytest.raises(ValueError, match="unique"):
+        append(TEAMS, [tables[TEAMS][0] | {"team_id": 3}])
+    assert (store.version, store.read(TEAMS.name).count(), store.read(PLAYERS.name).count()) == (3, 2, 3)
+
+
 def test_only_sound_new_games_are_appended_and_old_files_stay(spark, tmp_path):
     tables, store = league(), Store(spark, tmp_path)
     old = tables[GAMES][0]

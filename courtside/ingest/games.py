@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.arithmetic import truncated, without_nan
@@ -48,7 +48,7 @@ def gather_sides(game_log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def build_games(game_log: DataFrame, season: str) -> DataFrame:
     """The paired regular-season games of a season, with the feed's `api_game_id` beside the table's columns.
 
-    Unreadable ids, dates and scores become null; such games stay, for validation to judge.
+    Unreadable ids, dates and scores become null; such games stay, for validation to refuse.
     """
     sides = gather_sides(regular_season(game_log).where(F.col("season") == season), ["season"])
     return sides.where("paired").select(

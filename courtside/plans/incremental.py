@@ -55,17 +55,18 @@ def start_games(games: DataFrame, store: Store) -> None:
 def append_delivered_games(records: DataFrame, teams: DataFrame, store: Store) -> int:
     """Append the delivered games that are sound and new, and return their number.
 
-    Stored rows are neither judged nor rewritten. A game that is delivered several times is taken from its first
+    Stored rows are neither checked nor rewritten. A game that is delivered several times is taken from its first
     sound record. All other records are stored in `refused_games` with the rule that they break.
     """
     offered = screen(GAMES, decode(records, GAMES), {TEAMS.name: teams})
     offered = with_match_flag(offered, store.read(GAMES.name).select("game_id").distinct(), "stored")
     outcome = F.when(is_loaded() & F.col("stored"), PRIMARY_KEY).otherwise(F.col("outcome"))
     offered = materialize(offered.withColumn("outcome", outcome))
-    judged = first_claim_wins(GAMES, offered, F.struct("delivery_id", "record_no"))
+    settled = first_claim_wins(GAMES, offered, F.struct("delivery_id", "record_no"))
     with store.publishing() as draft:
-        draft.replace(REFUSED_GAMES, judged.where(~is_loaded()).select(*RECORD_COLUMNS, judged.outcome.alias("reason")))
-        appended = draft.append(GAMES.name, judged.where(is_loaded()).select(*GAMES.columns, "delivery_id"))
+        refused = settled.where(~is_loaded()).select(*RECORD_COLUMNS, settled.outcome.alias("reason"))
+        draft.replace(REFUSED_GAMES, refused)
+        appended = draft.append(GAMES.name, settled.where(is_loaded()).select(*GAMES.columns, "delivery_id"))
         draft.notes["games_appended"] = appended.count()
     log.info("appended %d games", store.notes["games_appended"])
     return store.notes["games_appended"]

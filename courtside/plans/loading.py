@@ -50,7 +50,7 @@ def load_sound_rows(
 ) -> League:
     """Write the loaded rows of the six tables, parents first, and return all rows with their outcomes.
 
-    `screened` gives a table's rows with an `outcome`, judged against the tables that are loaded so far.
+    `screened` gives a table's rows with an `outcome`, decided against the tables that are loaded so far.
     """
     outcomes = {}
     for generation in GENERATIONS:

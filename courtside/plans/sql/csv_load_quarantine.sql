@@ -1,4 +1,4 @@
--- Each pass judges every record against what the previous pass loaded. Three passes settle three generations.
+-- Each pass checks every record against what the previous pass loaded. Three passes settle three generations.
 WITH RECURSIVE passes AS (
     SELECT 0 AS pass, delivery_id, table_name, id, 'loaded' AS outcome FROM delivered_rows
     UNION ALL

@@ -1,7 +1,7 @@
 WITH present AS (
     SELECT delivery_id, list(table_name || ' ' || id) AS ids FROM delivered_rows GROUP BY delivery_id
 ),
-judged AS (
+checked AS (
     SELECT delivery_id, table_name,
            own_fault IS NOT NULL OR NOT list_has_all(ids, parents)
                OR count(id) OVER (PARTITION BY delivery_id, table_name, id) > 1
@@ -17,7 +17,7 @@ expected AS (
 counted AS (
     SELECT delivery_id, table_name, count(bad) AS records, count(*) FILTER (bad) AS bad_records
     FROM expected
-    LEFT JOIN judged USING (delivery_id, table_name)
+    LEFT JOIN checked USING (delivery_id, table_name)
     GROUP BY ALL
 )
 SELECT *, sum(bad_records) OVER (PARTITION BY delivery_id) = 0 AS accepted, if(accepted, records, 0) AS rows_loaded

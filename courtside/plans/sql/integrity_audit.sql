@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT 'teams' AS table_name, count(team_id) OVER (PARTITION BY team_id) <> 1 AS primary_key,
            abbreviation || team_name || conference || division IS NULL AS required,
            count(abbreviation) OVER (PARTITION BY abbreviation) > 1 AS "unique",
@@ -43,7 +43,7 @@ rules(table_name, others) AS (
            ('injuries', ['allowed_value', 'foreign_key']), ('advanced_player_metrics', ['unique', 'foreign_key'])
 ),
 verdicts AS (
-    UNPIVOT (SELECT table_name, coalesce(COLUMNS(* EXCLUDE (table_name)), false) AS '\0' FROM judged)
+    UNPIVOT (SELECT table_name, coalesce(COLUMNS(* EXCLUDE (table_name)), false) AS '\0' FROM checked)
     ON COLUMNS(* EXCLUDE (table_name)) INTO NAME rule VALUE broken
 )
 SELECT table_name, rule, count(broken) AS rows_checked, count(*) FILTER (broken) AS bad_rows

@@ -1,4 +1,4 @@
--- The ids that the import with quarantine loads. Each of three passes judges against what the last one loaded.
+-- The ids that the import with quarantine loads. Each of three passes checks against what the last one loaded.
 WITH RECURSIVE sound AS (
     SELECT DISTINCT * FROM built_rows WHERE NOT faulty
 ),

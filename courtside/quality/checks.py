@@ -11,6 +11,7 @@ from courtside.quality.rules import bad_values
 from courtside.schema import COUNTS, LEAGUE_TABLES, LeagueTable
 from courtside.sources.csv_files import FAILED_FIELDS
 from courtside.sources.deliveries import decode
+from courtside.sources.scratch import materialize
 from courtside.sources.tables import League
 
 
@@ -27,16 +28,18 @@ def missing_values(league: League) -> DataFrame:
 
 def bad_primary_keys(league: League) -> DataFrame:
     """One row per repeated or null id. `versions` counts its different rows, so 1 means harmless copies."""
-
-    def of_table(table: LeagueTable) -> DataFrame:
-        rows = league[table.name].withColumn("key_value", F.col(table.primary_key))
-        counts = rows.groupBy("key_value").agg(F.count("*").alias("row_count"))
-        bad_keys = counts.where((F.col("row_count") > 1) | F.isnull("key_value"))
-        # Whole rows are compared only for the bad keys, which were found from the id column alone.
-        versions = lookup(rows, bad_keys, ["key_value"], match_nulls=True).distinct()
-        return versions.groupBy(_name(table), "key_value", "row_count").agg(F.count("*").alias("versions"))
-
-    return union_all(map(of_table, LEAGUE_TABLES))
+    key = ["table_name", "key_value"]
+    keyed = [
+        league[table.name].select(_name(table), F.col(table.primary_key).alias("key_value"), "*")
+        for table in LEAGUE_TABLES
+    ]
+    counts = union_all(rows.groupBy(*key).agg(F.count("*").alias("row_count")) for rows in keyed)
+    # The bad keys are found from the ids alone. While they are few, only their own rows are shuffled whole.
+    bad_keys = materialize(counts.where((F.col("row_count") > 1) | F.isnull("key_value")))
+    versions = union_all(
+        lookup(rows, bad_keys, key, match_nulls=True).distinct().select(*bad_keys.columns) for rows in keyed
+    )
+    return versions.groupBy(*bad_keys.columns).agg(F.count("*").alias("versions"))
 
 
 def repeated_unique_keys(league: League) -> DataFrame:

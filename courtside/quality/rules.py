@@ -1,4 +1,4 @@
-"""Judging rows by the rules that `courtside.schema` declares.
+"""Checking rows against the rules that `courtside.schema` declares.
 
 `scope` names columns that divide the tables into leagues of their own, such as `delivery_id`: keys need be
 unique, and parents present, only within a scope. A null breaks no rule but `required` and `primary_key`.
@@ -91,8 +91,11 @@ def violations(
     """
 
     def of_table(table: LeagueTable) -> DataFrame:
-        rows = with_orphan_flag(table, with_shared_key_flags(table, league[table.name], scope), league, scope)
-        faults = row_faults(table, rows) | {
+        # A row's own faults are found first, so that only its keys and these flags go through the joins.
+        own = row_faults(table, league[table.name])
+        rows = league[table.name].withColumns(own)
+        rows = with_orphan_flag(table, with_shared_key_flags(table, rows, scope), league, scope)
+        faults = {rule: F.col(rule) for rule in own} | {
             FOREIGN_KEY: F.col("orphan"),
             PRIMARY_KEY: F.isnull(table.primary_key) | F.col("shares_id"),
             UNIQUE: F.col("shares_unique_key"),

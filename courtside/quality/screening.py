@@ -21,6 +21,7 @@ from courtside.quality.rules import (
     with_shared_key_flags,
 )
 from courtside.schema import LeagueTable
+from courtside.sources.scratch import materialize
 from courtside.sources.tables import League
 
 LOADED = "loaded"
@@ -46,8 +47,8 @@ def first_claim_wins(table: LeagueTable, screened: DataFrame, turn: Column, scop
             continue
         key = [*scope, *columns]
         claims = screened.where(is_loaded()).groupBy(*key).agg(F.min("_turn").alias("_first"), F.count("*").alias("_n"))
-        # Only contested keys are joined back. They are usually few, which spares the rows a shuffle.
-        contested = claims.where(F.col("_n") > 1).drop("_n")
+        # Only contested keys are joined back. Once Spark can see how few they are, it spares the rows a shuffle.
+        contested = materialize(claims.where(F.col("_n") > 1).drop("_n"))
         outcome = F.when(is_loaded() & (F.col("_turn") > F.col("_first")), rule).otherwise(F.col("outcome"))
         screened = lookup(screened, contested, key, "left").withColumn("outcome", outcome).drop("_first")
     return screened.drop("_turn")

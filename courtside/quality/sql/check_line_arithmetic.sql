@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT stat_id, game_id, player_id,
            least(*COLUMNS(* EXCLUDE (stat_id, game_id, player_id))) < 0 AS negative,
            field_goals_made > field_goals_attempted OR three_points_made > three_points_attempted
@@ -9,5 +9,5 @@ WITH judged AS (
     FROM player_game_stats
 )
 SELECT stat_id, rule, game_id, player_id
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (stat_id, game_id, player_id)) INTO NAME rule VALUE broken)
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (stat_id, game_id, player_id)) INTO NAME rule VALUE broken)
 WHERE broken

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.analysis.facts import appearances
 from courtside.ingest.box_scores import corrected_lines, rows_of_games
 from courtside.ingest.games import gather_sides
-from courtside.operators.frames import union_all
+from courtside.operators.frames import small_frame, union_all
 from courtside.operators.joins import lookup
 from courtside.operators.linear_systems import solve
 from courtside.sources.scratch import materialize
@@ -94,25 +94,23 @@ def monthly_elo(games: DataFrame) -> DataFrame:
         partition_by="month_start",
     )
     months = sorted(row.month_start for row in meetings.select("month_start").distinct().collect())
-    unrated = meetings.select("team_id", "month_start", "games", "wins", F.lit(_FIRST_ELO).alias("rating")).limit(0)
-
-    history = [unrated]
-    for month in months:
-        ratings = history[-1].select("team_id", "rating")
-        history.append(materialize(_rate_month(meetings.where(F.col("month_start") == month), ratings)))
-    return union_all(history).where(F.isnotnull("games"))
-
-
-def _rate_month(meetings: DataFrame, ratings: DataFrame) -> DataFrame:
-    """All ratings after a month, with that month's games and wins for the teams that played."""
-    opponents = ratings.toDF("opponent_id", "opponent_rating")
-    rated = lookup(lookup(meetings, ratings, ["team_id"], "left"), opponents, ["opponent_id"], "left")
-    everyone = rated.fillna(_FIRST_ELO, ["rating", "opponent_rating"]).unionByName(ratings, allowMissingColumns=True)
-    expected = everyone.games / (1 + F.pow(10, (everyone.opponent_rating - everyone.rating) / _ELO_SCALE))
+    own, other = (F.coalesce(rating, F.lit(_FIRST_ELO)) for rating in ("rating", "opponent_rating"))
+    expected_wins = F.sum(F.col("games") / (1 + F.pow(10, (other - own) / _ELO_SCALE)))
     stake = F.least(F.lit(_ELO_PER_GAME), _ELO_PER_MONTH / F.sum("games"))
-    return everyone.groupBy("team_id").agg(
+    after_month = [
         F.max("month_start").alias("month_start"),
         F.sum("games").alias("games"),
         F.sum("wins").alias("wins"),
-        (F.max("rating") + F.zeroifnull(stake * (F.sum("wins") - F.sum(expected)))).alias("rating"),
-    )
+        (F.max(own) + F.zeroifnull(stake * (F.sum("wins") - expected_wins))).alias("rating"),
+    ]
+
+    columns = "team_id bigint, month_start date, games bigint, wins bigint, rating double"
+    history = [small_frame(games.sparkSession, [], columns)]
+    for month in months:
+        ratings = history[-1].select("team_id", "rating")
+        played = lookup(meetings.where(meetings.month_start == month), ratings, ["team_id"], "left")
+        played = lookup(played, ratings.toDF("opponent_id", "opponent_rating"), ["opponent_id"], "left")
+        # The old ratings join in as rows without games, which carries idle teams forward in the same shuffle.
+        everyone = played.unionByName(ratings, allowMissingColumns=True)
+        history.append(materialize(everyone.groupBy("team_id").agg(*after_month)))
+    return union_all(history).where(F.isnotnull("games"))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from courtside.operators import kd_tree
@@ -24,7 +24,7 @@ from courtside.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(kd_tree)
 
 _SAMPLES_PER_CELL = 16
-_MAX_SAMPLE = 500_000
+_MAX_CELLS = 32_768
 
 
 def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 4000) -> DataFrame:
@@ -38,7 +38,9 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 400
     # needed because each will strike itself from the list. Only their lowest ids can be anyone's neighbours.
     wanted = count + 1
     sites = materialize(top(points, ["id"], wanted, per=["group", "position"]))
-    trees = _cell_trees(sites, points_per_cell)
+    size = sites.count()
+    cell_count = min(1 + size // points_per_cell, _MAX_CELLS)
+    trees = _cell_trees(sites.sample(min(cell_count * _SAMPLES_PER_CELL / (size + 1), 1.0), seed=0))
     one_cell = KdTree(np.empty((0, 0)), _SAMPLES_PER_CELL)
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,10 +64,14 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 400
         found = visitors[["group", "position"]].iloc[which[hits]]
         return found.assign(other_id=cell.id.to_numpy()[indexes[hits]], distance=distances[hits])
 
+    def by_cell(rows: DataFrame) -> GroupedData:
+        # Searching costs far more than its bytes suggest, so the partitions are not left to be merged by size.
+        return rows.repartition(cell_count, "group", "cell").groupBy("group", "cell")
+
     site = "group string, position array<double>"
     located = sites.mapInPandas(locate, f"{site}, id bigint, place bigint, cell bigint")
-    cells = located.groupBy("group", "cell")
-    visits = cells.applyInPandas(send_out, f"{site}, cell bigint, radius double").groupBy("group", "cell")
+    cells = by_cell(located)
+    visits = by_cell(cells.applyInPandas(send_out, f"{site}, cell bigint, radius double"))
     found = visits.cogroup(cells).applyInPandas(search, f"{site}, other_id bigint, distance double")
 
     # Both lists are bounded: `top` has left at most `wanted` rows per position.
@@ -78,10 +84,9 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 400
     return listed.select("group", "id", (listed.pos + 1).cast("bigint").alias("place"), "col.other_id", "col.distance")
 
 
-def _cell_trees(sites: DataFrame, points_per_cell: int) -> dict[str, KdTree]:
+def _cell_trees(sample: DataFrame) -> dict[str, KdTree]:
     """A tree per group. The sample only balances the cells; the neighbours found do not depend on it."""
-    share = min(_SAMPLES_PER_CELL / points_per_cell, _MAX_SAMPLE / max(sites.count(), 1), 1.0)
-    samples = defaultdict(list)
-    for group, position in sites.select("group", "position").sample(share, seed=0).collect():
-        samples[group].append(position)
-    return {group: KdTree(np.array(sample), _SAMPLES_PER_CELL) for group, sample in samples.items()}
+    positions = defaultdict(list)
+    for group, position in sample.select("group", "position").collect():
+        positions[group].append(position)
+    return {group: KdTree(np.array(positions[group]), _SAMPLES_PER_CELL) for group in positions}

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from courtside.functions.arithmetic import count_or_zero, microseconds
 from courtside.ingest.box_scores import ADVANCED, aligned_v3, is_played_row, is_player_row
 from courtside.operators.joins import lookup
+from courtside.operators.ranking import latest
 from courtside.operators.sequences import highest_before, running
 from courtside.sources.keyed_table import KeyedTable
 from courtside.sources.store import Draft
@@ -23,6 +24,8 @@ MATCHED_LINES = KeyedTable("matched_lines", ("api_game_id", "row_ordinal"))
 _ARRIVALS = "box_arrivals"
 _FIGURES = ("usage_rate", "offensive_rating")
 _GAME_PLAYER = ["api_game_id", "player_id"]
+# Up to this many advanced rows of one player and game are simply tried against each of their lines.
+_FEW_ADVANCED_ROWS = 8
 
 
 def match_advanced_rows(
@@ -46,13 +49,40 @@ def match_advanced_rows(
         # The batch can affect lines within reach of it, and their matches lie within reach of those.
         nearby = draft.read(_ARRIVALS).where(near(2 * reach) & (F.isnull("line") | near(reach)))
         affected = lookup(nearby, arrived.select(*_GAME_PLAYER).distinct(), _GAME_PLAYER, "left_semi")
-        MATCHED_LINES.upsert(draft, _match(affected.distinct(), reach))
+        MATCHED_LINES.upsert(draft, _match(affected, reach))
 
     return publish_batches(lines.unionByName(offers, allowMissingColumns=True), root, apply)
 
 
 def _match(rows: DataFrame, reach: int) -> DataFrame:
-    """Each line with the best advanced row in reach, without pairing all of a player's rows with each other.
+    """Each line with the last of the player's advanced rows in reach."""
+    offers = rows.where(F.isnotnull("figures")).groupBy(*_GAME_PLAYER).count()
+    crowded = offers.where(F.col("count") > _FEW_ADVANCED_ROWS).select(*_GAME_PLAYER)
+    if crowded.isEmpty():
+        candidates = _by_joining(rows, reach)
+    else:
+        calm, busy = (lookup(rows, crowded, _GAME_PLAYER, how) for how in ("left_anti", "left_semi"))
+        candidates = _by_joining(calm, reach).unionByName(_by_sweeping(busy.distinct(), reach))
+    best = latest(candidates, MATCHED_LINES.key, "figures.row_ordinal")
+    return best.select(
+        *MATCHED_LINES.key,
+        "player_id",
+        "points",
+        F.isnotnull("figures").alias("matched"),
+        *(f"figures.{figure}" for figure in _FIGURES),
+    )
+
+
+def _by_joining(rows: DataFrame, reach: int) -> DataFrame:
+    """Each line with every advanced row in reach, or with none."""
+    lines = rows.where(F.isnotnull("line")).select(*_GAME_PLAYER, "line", "landed")
+    offers = rows.where(F.isnotnull("figures")).select(*_GAME_PLAYER, "figures", F.col("landed").alias("offered"))
+    in_reach = F.when(F.abs(F.col("offered") - F.col("landed")) <= reach, F.col("figures"))
+    return lookup(lines, offers, _GAME_PLAYER, "left").select(*_GAME_PLAYER, "line.*", in_reach.alias("figures"))
+
+
+def _by_sweeping(rows: DataFrame, reach: int) -> DataFrame:
+    """Each line with two candidates, for players with so many rows in a game that pairing them would not do.
 
     Time is cut into blocks as long as a line's window. The window then is the end of one block and the start of
     the next, so a running maximum backward through the first and one forward through the second cover it.
@@ -70,7 +100,4 @@ def _match(rows: DataFrame, reach: int) -> DataFrame:
         ["turn", "line.row_ordinal", "figures.row_ordinal"],
         best=highest_before("figures"),
     )
-    best = F.max("best")
-    return swept.where(is_line).groupBy("api_game_id", "line.row_ordinal", "player_id", "line.points").agg(
-        best.isNotNull().alias("matched"), *(best[figure].alias(figure) for figure in _FIGURES)
-    )
+    return swept.where(is_line).select(*_GAME_PLAYER, "line.*", F.col("best").alias("figures"))

@@ -13,7 +13,8 @@ from courtside.sources.store import Store
 from courtside.streaming import jobs, queries
 from courtside.streaming.matching import MATCHED_LINES, match_advanced_rows
 from courtside.streaming.runner import read_landing
-from tests.support import ask_duckdb, assert_same_rows, frame, rows_of, write_file
+from tests.awkward_league import Dice
+from tests.support import ask_duckdb, assert_same_rows, frame, rows_of, write_file, write_tables
 from tests.tidy_league import LANDED, box_row, league, line, log_row
 
 
@@ -145,6 +146,19 @@ def test_a_line_is_shown_at_once_and_matched_when_its_advanced_row_turns_up(spar
     assert after(advanced(4, 10, -day), box_row("1", "traditional", 12, 12)) == {10: 5.0, 11: None, 12: 7.0}
 
 
+def test_a_player_with_hundreds_of_rows_in_one_game_is_matched_exactly(spark, many_slices, tmp_path):
+    dice = Dice(4)
+    rows = [
+        box_row("1", feed, ordinal, player, usage_percentage=float(ordinal), landed_at=dice.landing() + delay)
+        for feed in ("traditional", "advanced")
+        for ordinal, player in enumerate([10] * 300 + [11, 12])
+        for delay in [timedelta(days=dice.randrange(120 if player == 10 else 1))]
+    ]
+    folder = write_tables(tmp_path, {BOX_V3: dice.with_copies(rows)})
+    expected = ask_duckdb(folder, equivalent_sql()["stream_advanced_match"])
+    assert_same_rows(rows_of(queries.stream_advanced_match(spark, folder)), rows_of(expected))
+
+
 def test_a_replay_runs_in_several_batches_and_a_second_one_adds_nothing(spark, awkward_folder, tmp_path):
     expected = rows_of(ask_duckdb(awkward_folder, equivalent_sql()["stream_game_pairing"]))
     for _ in range(2):

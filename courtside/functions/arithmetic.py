@@ -26,6 +26,16 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+def exact_sum(figure: Column, times: Column) -> Column:
+    """Aggregate: the sum of doubles taken to six places, each counted `times`, as a decimal.
+
+    The millionths are added as two halves, which cannot overflow 64 bits and is much faster than adding decimals.
+    """
+    millionths = F.rint(figure * 1e6).cast("bigint") * times
+    upper, lower = F.sum(F.shiftright(millionths, 16)), F.sum(millionths.bitwiseAND(2**16 - 1))
+    return (upper.cast("decimal(19, 0)") * 2**16 + lower) / 1_000_000
+
+
 def exact_ratio(total: Column, count: Column) -> Column:
     """`total / count` as a decimal with 20 places, or null for a count of 0.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.arithmetic import exact_ratio
+from courtside.functions.arithmetic import exact_ratio, exact_sum
 from courtside.functions.parsing import to_inches, to_minutes, to_pounds
 from courtside.ingest.box_scores import ADVANCED, is_played_row, is_player_row, rows_of_games, whole_counts
 from courtside.operators.joins import lookup
@@ -66,7 +66,7 @@ def build_players(rows: DataFrame, profiles: DataFrame | None = None) -> DataFra
 def build_metrics(rows: DataFrame, season: str) -> DataFrame:
     """Each player's advanced figures, averaged over those of their lines that have an advanced row.
 
-    The last advanced row of a game counts, and a missing figure counts as 0. Sums are decimal, so the rounded
+    The last advanced row of a game counts, and a missing figure counts as 0. Sums are exact, so the rounded
     means do not depend on the order in which partitions are added.
     """
     game_player = ["api_game_id", "player_id"]
@@ -83,7 +83,7 @@ def build_metrics(rows: DataFrame, season: str) -> DataFrame:
     )
 
     def mean(metric: str) -> Column:
-        exact = exact_ratio(F.sum(F.zeroifnull(metric).cast("decimal(17, 6)") * F.col("lines")), F.sum("lines"))
+        exact = exact_ratio(exact_sum(F.zeroifnull(metric), F.col("lines")), F.sum("lines"))
         return F.bround(exact, _METRIC_PLACES[metric]).cast("double").alias(metric)
 
     means = (

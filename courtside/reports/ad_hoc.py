@@ -10,32 +10,36 @@ from courtside.sources.tables import read_league
 _VIEWS_IN_USE = threading.Lock()
 
 # A question that spans five tables: each line with its team, the game's outcome and the season's efficiency.
-# Joining with <=> lets Spark split a hot key, as `courtside.operators.joins.lookup` explains.
+# Everything about a player, with one entry per season, is put together first, so the lines join only twice.
 PLAYER_GAME_CONTEXT = """
-WITH members AS (
-    SELECT p.player_id, p.team_id, p.first_name || ' ' || p.last_name AS player, t.abbreviation AS team
-    FROM players p
-    JOIN teams t ON t.team_id = p.team_id
-),
-efficiency AS (
-    SELECT player_id, season,
-           max_by(true_shooting_pct, metric_id) AS true_shooting_pct,
-           max_by(offensive_rating, metric_id) AS offensive_rating
+WITH seasons AS (
+    SELECT player_id, season, max_by(struct(true_shooting_pct, offensive_rating), metric_id) AS efficiency
     FROM advanced_player_metrics
-    WHERE player_id IS NOT NULL AND season IS NOT NULL
+    WHERE season IS NOT NULL
     GROUP BY player_id, season
+),
+careers AS (
+    SELECT player_id, map_from_entries(collect_list(struct(season, efficiency))) AS efficiency
+    FROM seasons
+    GROUP BY player_id
+),
+members AS (
+    SELECT player_id, team_id, first_name || ' ' || last_name AS player, abbreviation AS team, efficiency
+    FROM players
+    LEFT JOIN careers USING (player_id)
+    JOIN teams USING (team_id)
 )
-SELECT l.stat_id, m.player, m.team, g.game_date, g.season, l.points,
+SELECT stat_id, player, team, game_date, season, points,
        CASE
-           WHEN g.home_team_id <> g.away_team_id AND m.team_id IN (g.home_team_id, g.away_team_id)
-                AND g.home_score IS NOT NULL AND g.away_score IS NOT NULL
-           THEN if((m.team_id = g.home_team_id) = (g.home_score > g.away_score), 'win', 'loss')
+           WHEN home_team_id <> away_team_id AND team_id IN (home_team_id, away_team_id)
+                AND home_score IS NOT NULL AND away_score IS NOT NULL
+           THEN if((team_id = home_team_id) = (home_score > away_score), 'win', 'loss')
        END AS outcome,
-       e.true_shooting_pct, e.offensive_rating
-FROM player_game_stats l
-JOIN members m ON m.player_id = l.player_id
-JOIN games g ON g.game_id = l.game_id
-LEFT JOIN efficiency e ON e.player_id <=> l.player_id AND e.season <=> g.season
+       efficiency[season].true_shooting_pct AS true_shooting_pct,
+       efficiency[season].offensive_rating AS offensive_rating
+FROM player_game_stats
+JOIN games USING (game_id)
+JOIN members USING (player_id)
 """
 
 

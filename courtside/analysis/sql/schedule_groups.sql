@@ -2,7 +2,8 @@ WITH RECURSIVE members AS (
     SELECT team_id FROM teams WHERE coalesce(division <> 'Guests', true)
 ),
 links AS (
-    SELECT DISTINCT season, unnest([home_team_id, away_team_id]) AS team_id, unnest([away_team_id, home_team_id]) AS other
+    SELECT DISTINCT season, unnest([home_team_id, away_team_id]) AS team_id,
+           unnest([away_team_id, home_team_id]) AS other
     FROM games
     WHERE season IS NOT NULL AND home_team_id <> away_team_id
       AND home_team_id IN (FROM members) AND away_team_id IN (FROM members)

@@ -9,7 +9,9 @@ scoring AS (
     GROUP BY team_id
 ),
 observed AS (
-    SELECT * FROM (UNPIVOT scoring ON average_points, field_goal_pct INTO NAME measure VALUE x) JOIN shares USING (team_id)
+    SELECT *
+    FROM (UNPIVOT scoring ON average_points, field_goal_pct INTO NAME measure VALUE x)
+    JOIN shares USING (team_id)
 )
 SELECT measure, count(x) AS teams,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlation,

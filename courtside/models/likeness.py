@@ -24,6 +24,7 @@ _STYLE_RATES = {
 }
 # k-means can settle in a poor optimum, so it is started several times and the tightest result is kept.
 _SEEDS = (1, 2, 3)
+_MIN_TASKS = 4
 _PLAYERS_PER_TASK = 200_000
 
 
@@ -52,10 +53,10 @@ def archetypes(lines: DataFrame, styles: int = 5, min_games: int = 10) -> DataFr
     if not regulars:
         return rates.withColumn("archetype", F.lit(None).cast("bigint"))
 
-    # A seed picks starting points by their place in a partition, so reruns need the same arrangement.
+    # A seed picks starting points by their place in a partition, so the arrangement depends on the data alone.
     players = (
         with_standard_scores(rates, list(_STYLE_RATES), "scores")
-        .repartition(1 + regulars // _PLAYERS_PER_TASK, "player_id")
+        .repartition(_MIN_TASKS + regulars // _PLAYERS_PER_TASK, "player_id")
         .sortWithinPartitions("player_id")
         .withColumn("features", array_to_vector("scores"))
     )

@@ -66,7 +66,7 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 400
 
     def by_cell(rows: DataFrame) -> GroupedData:
         # Searching costs far more than its bytes suggest, so the partitions are not left to be merged by size.
-        return rows.repartition(cell_count, "group", "cell").groupBy("group", "cell")
+        return rows.repartition(cell_count + len(trees), "group", "cell").groupBy("group", "cell")
 
     site = "group string, position array<double>"
     located = sites.mapInPandas(locate, f"{site}, id bigint, place bigint, cell bigint")

@@ -24,6 +24,7 @@ def earliest(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
 def top(rows: DataFrame, order: Order, limit: int, per: Sequence[str] = ()) -> DataFrame:
     """The first `limit` rows, overall or per group, with their `place` counted from 1."""
     if not per:
+        # The unpartitioned window, about which Spark logs a warning, then sees only `limit` rows.
         rows = rows.orderBy(*order).limit(limit)
     return _first_rows(rows, order, limit, per).withColumn("place", F.col(_ROW_NO).cast("bigint")).drop(_ROW_NO)
 

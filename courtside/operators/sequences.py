@@ -79,6 +79,7 @@ def run_number(*columns: str) -> RunningFigure:
         return F.struct(F.count_if(starts_run).over(so_far).alias("runs"), F.first(value).over(so_far).alias("head"))
 
     def carry(summary: Column, slices: WindowSpec) -> Column:
+        # A run that crosses into a slice has been counted on both sides of the cut.
         continues_run = summary["head"].eqNullSafe(F.lag(value).over(slices)).cast("bigint")
         return F.sum(summary["runs"] - continues_run).over(_through_current(slices)) - summary["runs"]
 

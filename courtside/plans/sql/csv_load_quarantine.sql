@@ -5,7 +5,8 @@ WITH RECURSIVE passes AS (
     SELECT pass + 1, delivery_id, table_name, id,
            coalesce(late_fault,
                     if(unique_key IS NOT NULL
-                           AND record_no > min(record_no) OVER (PARTITION BY delivery_id, table_name, late_fault, unique_key),
+                           AND record_no > min(record_no) OVER (
+                               PARTITION BY delivery_id, table_name, late_fault, unique_key),
                        'unique', 'loaded'))
     FROM (
         SELECT *, coalesce(own_fault, if(list_has_all(ids, parents), NULL, 'foreign_key')) AS fault,

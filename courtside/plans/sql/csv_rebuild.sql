@@ -11,7 +11,8 @@ checked AS (
 ),
 expected AS (
     SELECT DISTINCT delivery_id,
-           unnest(['teams', 'players', 'games', 'player_game_stats', 'injuries', 'advanced_player_metrics']) AS table_name
+           unnest(['teams', 'players', 'games', 'player_game_stats', 'injuries', 'advanced_player_metrics'])
+               AS table_name
     FROM csv_records
 ),
 counted AS (

@@ -4,8 +4,10 @@ WITH accepted AS (
 named AS (
     SELECT r.*, p.field['first_name'] || ' ' || p.field['last_name'] AS player, t.field['abbreviation'] AS team
     FROM accepted r
-    JOIN accepted p ON p.delivery_id = r.delivery_id AND p.table_name = 'players' AND p.id = r.field['player_id']::BIGINT
-    JOIN accepted t ON t.delivery_id = r.delivery_id AND t.table_name = 'teams' AND t.id = p.field['team_id']::BIGINT
+    JOIN accepted p
+        ON p.delivery_id = r.delivery_id AND p.table_name = 'players' AND p.id = r.field['player_id']::BIGINT
+    JOIN accepted t
+        ON t.delivery_id = r.delivery_id AND t.table_name = 'teams' AND t.id = p.field['team_id']::BIGINT
 )
 SELECT l.delivery_id, 'top_scoring' AS report,
        row_number() OVER (PARTITION BY l.delivery_id ORDER BY l.field['points']::BIGINT DESC, l.id) AS row_no,

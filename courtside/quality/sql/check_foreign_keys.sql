@@ -5,7 +5,8 @@ WITH links(table_name, row_id, column_name, parent_table, missing_id) AS (
     UNION ALL SELECT 'player_game_stats', stat_id, 'game_id', 'games', game_id FROM player_game_stats
     UNION ALL SELECT 'player_game_stats', stat_id, 'player_id', 'players', player_id FROM player_game_stats
     UNION ALL SELECT 'injuries', injury_id, 'player_id', 'players', player_id FROM injuries
-    UNION ALL SELECT 'advanced_player_metrics', metric_id, 'player_id', 'players', player_id FROM advanced_player_metrics
+    UNION ALL SELECT 'advanced_player_metrics', metric_id, 'player_id', 'players', player_id
+              FROM advanced_player_metrics
 ),
 parents(parent_table, missing_id) AS (
     SELECT 'teams', team_id FROM teams

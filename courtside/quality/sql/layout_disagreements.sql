@@ -1,7 +1,7 @@
 WITH last_rows AS (
     SELECT api_game_id, player_id, feed, layout,
-           coalesce(COLUMNS('^(points|rebounds|assists|steals|blocks|turnovers|.*_(made|attempted|rate|pct|rating))$'), 0)
-               AS '\1'
+           coalesce(COLUMNS('^(points|rebounds|assists|steals|blocks|turnovers|.*_(made|attempted|rate|pct|rating))$'),
+                    0) AS '\1'
     FROM aligned_box_rows
     WHERE player_id IS NOT NULL
     QUALIFY row_ordinal = max(row_ordinal) OVER (PARTITION BY layout, api_game_id, feed, player_id)

@@ -15,8 +15,8 @@ from courtside.reports.totals import added_totals, consistency_figures, line_tot
 
 def describe(rows: DataFrame, measures: Sequence[str], places: int | None = 2) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles: a row each, with a column per measure."""
-    values = rows.select(*(F.col(measure).cast("double") for measure in measures))
-    spread = distribution(values.unpivot([], list(measures), "measure", "value"), ["measure"], "value")
+    values = F.array(*(F.col(measure).cast("double") for measure in measures))
+    spread = distribution(rows.select(F.posexplode(values).alias("measure", "value")), ["measure"], "value")
     statistics = {
         "count": F.max("size").cast("double"),
         "mean": F.max("mean"),
@@ -31,7 +31,8 @@ def describe(rows: DataFrame, measures: Sequence[str], places: int | None = 2) -
 
     # A measure without values has no distribution, but still gets its column: a count of 0 and nulls.
     def column(measure: str) -> Column:
-        figures = F.coalesce(F.max(F.when(F.col("measure") == measure, F.col("figures"))), F.lit([0.0]))
+        own = F.when(F.col("measure") == measures.index(measure), F.col("figures"))
+        figures = F.coalesce(F.max(own), F.lit([0.0]))
         return F.transform(figures, lambda figure: _rounded(figure, places)).alias(measure)
 
     columns = by_measure.agg(F.lit(list(statistics)).alias("statistic"), *map(column, measures))

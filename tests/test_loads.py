@@ -130,6 +130,11 @@ def test_an_import_follows_its_options_and_a_refused_one_keeps_the_last(spark, t
     assert (first_player()["position"], first_player()["height_inches"]) == ("Guard", 74)
 
 
+def test_a_report_can_read_csv_files_without_loading_them(spark, tmp_path):
+    folder = csv_folder(tmp_path / "league", tidy_league.league())
+    assert rows_of(top_scoring(spark, folder, limit=1), "player", "team", "points") == [("Ira Vance", "OWL", 31)]
+
+
 def test_feeds_may_land_as_json_or_csv(spark, tmp_path):
     feeds = tidy_league.feeds()
     folder = csv_folder(tmp_path / "feeds", {table: feeds[table] for table in (GAME_LOG, INJURIES)})

@@ -11,7 +11,7 @@ from courtside.operators.distributions import with_standard_scores
 from courtside.operators.neighbours import nearest_neighbours
 from courtside.schema import METRICS
 from courtside.session import concurrently
-from courtside.sources.scratch import materialize
+from courtside.sources.scratch import checkpoint, materialize
 
 # The per-minute rates that describe a style, and the counts behind them.
 _STYLE_RATES = {
@@ -54,13 +54,13 @@ def archetypes(lines: DataFrame, styles: int = 5, min_games: int = 10) -> DataFr
         return rates.withColumn("archetype", F.lit(None).cast("bigint"))
 
     # A seed picks starting points by their place in a partition, so the arrangement depends on the data alone.
-    players = (
+    players = checkpoint(
         with_standard_scores(rates, list(_STYLE_RATES), "scores")
         .repartition(_MIN_TASKS + regulars // _PLAYERS_PER_TASK, "player_id")
         .sortWithinPartitions("player_id")
         .withColumn("features", array_to_vector("scores"))
     )
-    starts = [KMeans(k=styles, seed=seed, initSteps=5, maxIter=50, tol=0.01) for seed in _SEEDS]
+    starts = [KMeans(k=styles, seed=seed, initSteps=5, maxIter=50, tol=0.03) for seed in _SEEDS]
     fits = concurrently(lines.sparkSession, lambda start: start.fit(players), starts)
     grouped = min(fits, key=_looseness).transform(players)
 

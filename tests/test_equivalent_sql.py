@@ -15,7 +15,7 @@ DATA_SETS = ["awkward_folder", "small_folder", pytest.param("empty_folder", mark
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases' results, computed a few at a time because one small query cannot keep Spark busy."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
 
     def run(name, folder):
         return QUERIES[name](spark, folder).toArrow()
@@ -38,3 +38,9 @@ def test_query_equals_its_sql(request, results, name, data):
     assert_same_rows(rows_of(result), rows_of(expected))
     if data == "awkward_folder":
         assert result.num_rows, "the awkward league should give every query something to find"
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"csv_folder_load"}))
+def test_a_query_without_sql_copes_with_empty_tables(spark, empty_folder, name):
+    assert QUERIES[name](spark, empty_folder).count() == (7 if name == "points_regression" else 0)

@@ -12,7 +12,7 @@ import numpy as np
 Pattern = tuple[tuple[int, int], ...]
 
 # A pattern that would lessen the misfit by under this many pieces cannot change the rounded counts much.
-_LEAST_GAIN = 0.25
+_LEAST_GAIN = 0.05
 
 
 def plan_sequences(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
@@ -24,14 +24,13 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     patterns = full_patterns(left)
     chosen, repeats = fit_repeats(patterns, left)
 
-    # Round down first, then up where the pieces last, from the largest fraction on.
-    counts = np.zeros(len(chosen), np.int64)
-    for wanted in (np.floor(repeats + 1e-6), np.rint(repeats)):
-        for at in np.argsort(counts - repeats, kind="stable"):
-            lengths, uses = np.unique(np.trim_zeros(patterns[chosen[at]]), return_counts=True)
-            more = max(0, min(int(wanted[at]) - counts[at], (left[lengths] // uses).min()))
-            counts[at] += more
-            left[lengths] -= more * uses
+    # Rounding down leaves the short pieces that the long residual ones need. A fit that is not exact may also ask for
+    # more pieces than there are.
+    counts = np.floor(repeats + 1e-6).astype(np.int64)
+    for at in np.argsort(-counts, kind="stable"):
+        lengths, uses = np.unique(np.trim_zeros(patterns[chosen[at]]), return_counts=True)
+        counts[at] = min(counts[at], *(left[lengths] // uses))
+        left[lengths] -= counts[at] * uses
 
     contents = (tuple(Counter(np.trim_zeros(pattern).tolist()).items()) for pattern in patterns[chosen])
     return [(pattern, count) for pattern, count in zip(contents, counts.tolist()) if count] + best_fit(left)
@@ -55,6 +54,8 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray
     size = len(histogram)
     target = np.concatenate([[0.0], histogram[1:]])
     columns = np.ascontiguousarray(patterns.T)
+    # Of the many exact fits, one with few pieces per sequence is reached soonest and rounds best.
+    preference = np.count_nonzero(patterns, axis=1) ** -2.0
     gram = _InverseGram(size)
     active, repeats, misfit = np.zeros(0, np.int64), np.zeros(0), np.inf
 
@@ -64,7 +65,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray
 
     while len(patterns):
         residual = target - places(active, repeats)
-        gains = sum(residual.take(lengths) for lengths in columns)
+        gains = preference * sum(residual.take(lengths) for lengths in columns)
         best = gains.argmax(keepdims=True)
         # The misfit falls with every step until rounding errors take over.
         if gains[best] < _LEAST_GAIN or residual @ residual >= misfit:

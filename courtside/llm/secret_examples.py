@@ -51,7 +51,13 @@ _HARMLESS_NAMES = """
     path url host date order serial color class
 """.split()
 _ASSIGNMENTS = ['{} = "|"', "{}='|'", "{}=|", "{}: |", '"{}": "|",', "export {}=|\n", "--{}=|", "{} = |;"]
-_SECRET_FRAMES = ["Authorization: Bearer |\n", "Authorization: Basic |\n", "postgres://<word>:|@<word>.net"]
+_SECRET_FRAMES = [
+    "Authorization: Bearer |\n",
+    "Authorization: Basic |\n",
+    "postgres://<word>:|@localhost",
+    "<word>://<lower:3-8>:|@<word>.net",
+    "https://<word>:|@<lower:2-8>.com",
+]
 _HARMLESS_FRAMES = ["commit |\n", "data:image/png;base64,|", "sha256:|"]
 
 
@@ -75,7 +81,7 @@ def labelled_snippet(rng: Random, words: list[str]) -> tuple[str, str, str, bool
         frame = rng.choice(["|", "|", "|.", "|!!", assignment(names), assignment(plain)])
     else:
         value = rng.choice(_OPAQUE + _PASSWORDS if is_secret else _OPAQUE)
-        frame = rng.choice(frames) if rng.random() < 0.2 else assignment(names)
+        frame = rng.choice(frames) if rng.random() < 0.25 else assignment(names)
 
     opening, closing = _FIELD.sub(fill, frame).split("|")
     before, after = (" ".join(rng.choices(words or plain, k=rng.choice([0, 6, 6, 6]))) for _ in range(2))

@@ -48,8 +48,9 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name)
             continue
-        kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        reading = {"type": datetime.date.fromisoformat if kind is datetime.date else kind}
+        kind, *may_be_none = typing.get_args(parameter.annotation) or [parameter.annotation]
+        parse = datetime.date.fromisoformat if kind is datetime.date else kind
+        reading = {"type": _number_or_none if kind is int and may_be_none else parse}
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             default=parameter.default,
@@ -59,3 +60,7 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
     parser.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many rows of the result to print")
     parser.add_argument("--export", metavar="STORE", help="publish the whole result there as CSV and print its folder")
     parser.add_argument("--explain", action="store_true", help="also print the physical plan of the result")
+
+
+def _number_or_none(text: str) -> int | None:
+    return None if text == "all" else int(text)

@@ -26,14 +26,18 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def exact_sum(figure: Column, times: Column) -> Column:
-    """Aggregate: the sum of doubles taken to six places, each counted `times`, as a decimal.
+def exact_mean(figure: Column, times: Column, places: int) -> Column:
+    """Aggregate: the mean of doubles taken to six places, each counted `times`, rounded half to even.
 
     The millionths are added as two halves, which cannot overflow 64 bits and is much faster than adding decimals.
+    From a billion on a double has no sixth place to speak of, so such terms are added as they are.
     """
-    millionths = F.rint(figure * 1e6).cast("bigint") * times
+    is_huge = F.abs(figure * times) >= 1e9
+    millionths = F.when(is_huge, 0).otherwise(F.rint(figure * 1e6)).cast("bigint") * times
     upper, lower = F.sum(F.shiftright(millionths, 16)), F.sum(millionths.bitwiseAND(2**16 - 1))
-    return (upper.cast("decimal(19, 0)") * 2**16 + lower) / 1_000_000
+    ordinary = exact_ratio((upper.cast("decimal(19, 0)") * 2**16 + lower) / 1_000_000, F.sum(times))
+    huge = F.sum(F.when(is_huge, figure * times)) / F.sum(times)
+    return F.coalesce(F.bround(huge + ordinary.cast("double"), places), F.bround(ordinary, places).cast("double"))
 
 
 def exact_ratio(total: Column, count: Column) -> Column:

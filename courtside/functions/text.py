@@ -1,4 +1,4 @@
-"""Names, dates as text, and CSV records."""
+"""Names, dates and numbers as text, and CSV records."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'\G,((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
+_OPEN_QUOTE = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+# Enough decimal places for the smallest double.
+_ALL_PLACES = "0.0" + "#" * 330
 
 
 def display_name() -> Column:
@@ -31,6 +34,12 @@ def date_or_tbd(day: Column) -> Column:
     return F.coalesce(day.cast("string"), F.lit("TBD"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """A double in as many digits as it needs and without an exponent, which Spark would use for 0.0005."""
+    text = number.cast("string")
+    return F.when(text.contains("E"), F.call_function("format_number", number, F.lit(_ALL_PLACES))).otherwise(text)
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of one CSV record, with quoting undone and every other character kept.
 
@@ -40,6 +49,11 @@ def csv_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 
 
+def ends_in_open_quote(record: Column) -> Column:
+    """Whether the beginning of a CSV record stops inside a quoted field. A quote in mid-field, as in 6'9", is text."""
+    return record.rlike(_OPEN_QUOTE)
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after_closing_quote = F.regexp_extract(field, _QUOTED_FIELD, 2)

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.arithmetic import exact_ratio, exact_sum
+from courtside.functions.arithmetic import exact_mean
+from courtside.functions.logic import present
 from courtside.functions.parsing import to_inches, to_minutes, to_pounds
 from courtside.ingest.box_scores import ADVANCED, is_played_row, is_player_row, rows_of_games, whole_counts
 from courtside.operators.joins import lookup
-from courtside.operators.ranking import earliest, latest
+from courtside.operators.ranking import earliest
 from courtside.operators.sequences import number_rows
 from courtside.schema import LINES, METRICS, PLAYERS, SEASON_METRICS, UNKNOWN
 
@@ -69,25 +70,23 @@ def build_metrics(rows: DataFrame, season: str) -> DataFrame:
     The last advanced row of a game counts, and a missing figure counts as 0. Sums are exact, so the rounded
     means do not depend on the order in which partitions are added.
     """
-    game_player = ["api_game_id", "player_id"]
-    advanced = rows.where(is_player_row(ADVANCED)).select(*game_player, "row_ordinal", *METRICS)
-    last_advanced = latest(advanced, game_player, "row_ordinal").drop("row_ordinal")
+    played, advanced = (F.when(kind, F.col("row_ordinal")) for kind in (is_played_row(), is_player_row(ADVANCED)))
     appearances = (
-        rows.where(is_played_row())
-        .groupBy(*game_player)
+        rows.where(F.isnotnull("player_id"))
+        .withColumns({"played": played, "advanced": advanced})
+        .groupBy("api_game_id", "age", "player_id")
         .agg(
-            F.count_distinct("row_ordinal").alias("lines"),
-            F.min("row_ordinal").alias("row_ordinal"),
-            F.min("age").alias("age"),
+            F.count_distinct("played").alias("lines"),
+            F.min("played").alias("row_ordinal"),
+            *(F.max_by(F.zeroifnull(metric), "advanced").alias(metric) for metric in METRICS),
         )
     )
 
     def mean(metric: str) -> Column:
-        exact = exact_ratio(exact_sum(F.zeroifnull(metric), F.col("lines")), F.sum("lines"))
-        return F.bround(exact, _METRIC_PLACES[metric]).cast("double").alias(metric)
+        return exact_mean(F.col(metric), F.col("lines"), _METRIC_PLACES[metric]).alias(metric)
 
     means = (
-        appearances.join(last_advanced, game_player)
+        appearances.where(present("row_ordinal", *METRICS))
         .groupBy("player_id")
         .agg(F.min(F.struct(*_LINE_ORDER)).alias("first_line"), *map(mean, METRICS))
         .select("player_id", F.lit(season).alias("season"), *METRICS, "first_line.*")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.joins import lookup
-from courtside.sources.scratch import materialize
+from courtside.sources.scratch import LoopState
 
 
 def connected_components(links: DataFrame, one: str, other: str, per: Sequence[str] = ()) -> DataFrame:
@@ -21,8 +21,9 @@ def connected_components(links: DataFrame, one: str, other: str, per: Sequence[s
     proper = links.where(F.col(one) != F.col(other))
     edges = proper.select(*per, F.inline(F.array(_edge(F.greatest(one, other), F.least(one, other))))).distinct()
 
+    states = LoopState()
     while True:
-        edges = materialize(edges)
+        edges = states.store(edges)
         both_ways = edges.select(*per, F.inline(F.array(_edge("node", "neighbour"), _edge("neighbour", "node"))))
         around = both_ways.groupBy(*node).agg(
             F.least(F.min("neighbour"), F.col("node")).alias("lowest"), F.count("*").alias("degree")

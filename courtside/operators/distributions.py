@@ -20,6 +20,11 @@ def distribution(rows: DataFrame, group: Sequence[str], value: str, *extras: Col
     lie `below` it, and the group's `size` and `mean`.
     """
     counts = rows.where(F.isnotnull(value)).groupBy(*group, value).agg(F.count("*").alias("occurrences"), *extras)
+    return counted_distribution(counts, group, value)
+
+
+def counted_distribution(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The `distribution` of values whose `occurrences` have been counted already."""
     ranked = running(counts, group, [value], up_to=total("occurrences"))
     groups = ranked.groupBy(*group).agg(
         F.sum("occurrences").alias("size"),

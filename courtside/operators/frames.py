@@ -1,10 +1,11 @@
 """Putting DataFrames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def columns_or_nulls(rows: DataFrame, types: Mapping[str, str]) -> list[Column]:
+    """The named columns, with a null of the given type for each that the rows lack."""
+    present = set(rows.columns)
+    return [F.col(name) if name in present else F.expr(f"CAST(NULL AS {types[name]}) AS {name}") for name in types]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few literal rows. Going through Arrow tells Spark their size and starts no Python workers."""
     columns = StructType.fromDDL(schema)

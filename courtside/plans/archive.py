@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtside.functions.arithmetic import without_nan
 from courtside.operators.frames import small_frame
 from courtside.schema import GAME_LOG
-from courtside.sources.filesystem import Folder
+from courtside.sources.filesystem import Folder, literal_path
 from courtside.sources.store import Store
 
 ARCHIVE = "game_log_archive"
@@ -31,7 +31,8 @@ def read_archived(store: Store, league_id: str, season: str, season_type: str) -
     for edition in reversed(store.folders(ARCHIVE)):
         if folder := _find_partition(store, edition, wanted):
             reader = store.spark.read.schema(GAME_LOG.schema).options(mode="FAILFAST", **_JSON_OPTIONS)
-            return reader.json(folder).withColumns({column: F.lit(value) for column, value in wanted.items()})
+            levels = {column: F.lit(value) for column, value in wanted.items()}
+            return reader.json(literal_path(folder)).withColumns(levels)
     return small_frame(store.spark, [], GAME_LOG.schema)
 
 

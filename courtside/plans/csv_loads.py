@@ -21,8 +21,7 @@ from courtside.plans.loading import (
 from courtside.quality.rules import violations
 from courtside.quality.screening import first_claim_wins, is_loaded, screen
 from courtside.schema import LeagueTable
-from courtside.sources.csv_files import read_csv
-from courtside.sources.deliveries import RECORD_COLUMNS, decode
+from courtside.sources.deliveries import RECORD_COLUMNS, decode_league, read_league_folder
 from courtside.sources.scratch import materialize
 from courtside.sources.store import Store
 from courtside.sources.tables import League, for_each_table
@@ -32,22 +31,21 @@ DELIVERY = ("delivery_id",)
 
 def load_folder(folder: str, store: Store) -> DataFrame:
     """Replace the stored league with the six files `<table>.csv` of a folder, unless a record is bad."""
+    return load_whole(_typed_league(read_league_folder(store.spark, folder)), store)
 
-    def typed(table: LeagueTable) -> DataFrame:
-        return materialize(read_csv(store.spark, f"{folder}/{table.name}.csv", table))
 
-    return load_whole(for_each_table(store.spark, typed), store)
+def rebuild_deliveries(records: DataFrame, store: Store, deliveries: DataFrame | None = None) -> DataFrame:
+    """Store the deliveries that have no bad record and the violations of the others; report on all.
 
-
-def rebuild_deliveries(records: DataFrame, store: Store) -> DataFrame:
-    """Store the deliveries that have no bad record and the violations of the others; report on all."""
-    decoded = for_each_table(store.spark, lambda table: materialize(decode(records, table).drop("record_text")))
+    `deliveries` lists their ids, which is needed only if some have no record at all.
+    """
+    decoded = _typed_league(records)
     with store.publishing() as draft:
         found = draft.replace(VIOLATIONS, violations(decoded, DELIVERY, locate_by=["record_no"]))
         rejected = found.select(*DELIVERY).distinct()
         accepted = {name: lookup(rows, rejected, DELIVERY, "left_anti") for name, rows in decoded.items()}
         counts = tally(
-            records.select(*DELIVERY).distinct(),
+            records.select(*DELIVERY).distinct() if deliveries is None else deliveries,
             records=tagged_rows(decoded, *DELIVERY),
             bad_records=found.where("first_of_row"),
             rows_loaded=tagged_rows(write_league(draft, accepted, DELIVERY), *DELIVERY),
@@ -63,9 +61,10 @@ def quarantine_deliveries(records: DataFrame, store: Store) -> DataFrame:
 
     Of records that share a key, the one that comes first in its file is loaded.
     """
+    decoded = decode_league(records)
 
     def screened(table: LeagueTable, parents: League) -> DataFrame:
-        rows = materialize(screen(table, decode(records, table), parents, DELIVERY))
+        rows = materialize(screen(table, decoded[table.name], parents, DELIVERY))
         return first_claim_wins(table, rows, F.col("record_no"), DELIVERY)
 
     with store.publishing() as draft:
@@ -73,3 +72,8 @@ def quarantine_deliveries(records: DataFrame, store: Store) -> DataFrame:
         draft.replace(QUARANTINE, outcomes.where(~is_loaded()))
         report = outcomes.groupBy(*DELIVERY, "table_name", "outcome").agg(F.count("*").alias("records"))
         return draft.replace(LOAD_REPORT, report)
+
+
+def _typed_league(records: DataFrame) -> League:
+    decoded = decode_league(records)
+    return for_each_table(records.sparkSession, lambda table: materialize(decoded[table.name].drop("record_text")))

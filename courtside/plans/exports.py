@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.frames import small_frame
 from courtside.operators.joins import lookup
 from courtside.operators.sequences import number_rows
 from courtside.reports import league as reports
@@ -22,7 +21,8 @@ from courtside.schema import (
     LeagueTable,
 )
 from courtside.session import concurrently
-from courtside.sources.csv_files import read_csv_text, write_csv
+from courtside.sources.csv_files import write_csv
+from courtside.sources.csv_records import read_records
 from courtside.sources.store import Store
 from courtside.sources.tables import League, for_each_table
 
@@ -56,12 +56,12 @@ def export_analysis(league: League, store: Store) -> DataFrame:
     results = concurrently(store.spark, lambda name: builders[name](), list(builders))
     folders = export_csv(dict(zip(builders, results)), store)
 
-    def read_back(name: str) -> tuple[str, str, int]:
-        records = read_csv_text(store.spark, folders[name])
-        return name, ",".join(records.columns), records.count()
-
-    written = concurrently(store.spark, read_back, list(folders))
-    return small_frame(store.spark, written, "report string, header string, row_count bigint")
+    report = F.regexp_extract("file", r"/(\w+)/[^/]+/[^/]+$", 1).alias("report")
+    is_header = F.col("record_no") == 0
+    written = read_records(store.spark, *folders.values()).groupBy(report)
+    return written.agg(
+        F.min(F.when(is_header, F.col("record_text"))).alias("header"), F.count_if(~is_header).alias("row_count")
+    )
 
 
 def export_sample(league: League, store: Store, one_in: int = 10, seed: int = 42) -> DataFrame:

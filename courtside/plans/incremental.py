@@ -19,13 +19,13 @@ from courtside.sources.deliveries import RECORD_COLUMNS, decode
 from courtside.sources.keyed_table import WRITTEN_IN, KeyedTable
 from courtside.sources.scratch import materialize
 from courtside.sources.store import Store
-from courtside.sources.tables import stored_league
+from courtside.sources.tables import read_table, stored_league, takes_upserts
 
 log = logging.getLogger(__name__)
 
 REFUSED_GAMES = "refused_games"
 UNUSABLE_LINES = "unusable_lines"
-MERGED_LINES = KeyedTable("merged_lines", LINES.unique_key)
+MERGED_LINES = KeyedTable(LINES.name, LINES.unique_key)
 ROSTER_SIGHTINGS = "roster_sightings"
 ROSTER_HISTORY = KeyedTable("roster_history", ("player_id", "version_no"))
 TEAM_TOTALS = "team_totals"
@@ -39,6 +39,8 @@ def append_rows(table: LeagueTable, rows: DataFrame, store: Store) -> int:
     if rows.isEmpty():
         return 0
     with store.publishing() as draft:
+        if takes_upserts(draft, table):
+            draft.replace(table.name, stored_league(draft)[table.name].select(*table.columns))
         appended = draft.append(table.name, rows.to(draft.read(table.name).schema))
         if examples := violations(stored_league(draft), tables=[table]).select("row_id", "rule").take(5):
             raise ValueError(f"rows of {table.name} would break rules, for example {list(map(tuple, examples))}")
@@ -73,10 +75,12 @@ def append_delivered_games(records: DataFrame, teams: DataFrame, store: Store) -
 
 
 def start_lines(lines: DataFrame, store: Store) -> None:
-    """Store one line per game and player to merge into, unless the store has them already."""
-    if MERGED_LINES.name not in store:
+    """Make the store's lines ready for merging, one per game and player. A store without lines starts from `lines`."""
+    if not takes_upserts(store, LINES):
+        start = read_table(store.spark, store.root, LINES) if LINES.name in store else lines
         with store.publishing() as draft:
-            MERGED_LINES.upsert(draft, current_lines(lines).withColumn("action", F.lit("kept")))
+            draft.drop(LINES.name)
+            MERGED_LINES.upsert(draft, current_lines(start).withColumn("action", F.lit("kept")))
 
 
 def merge_delivered_lines(records: DataFrame, store: Store) -> DataFrame:

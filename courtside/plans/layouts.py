@@ -1,7 +1,7 @@
 """Sorted copies of the tables, which do for Parquet what indexes do for a database.
 
 Each file of a copy covers its own range of the keys, so a filter on them skips the other files by their
-minimum and maximum values.
+minimum and maximum values. `courtside.plans.lookups` reads them.
 """
 
 from dataclasses import dataclass
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from courtside.operators.frames import union_all
 from courtside.schema import GAMES, INJURIES, LINES, PLAYERS, SEASON_METRICS, LeagueTable
 from courtside.session import concurrently
-from courtside.sources.store import Store
+from courtside.sources.store import Snapshot, Store
 from courtside.sources.tables import League
 
+_COPIED_FROM = "copied_from"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -30,15 +32,26 @@ class Layout:
         ranges = ranges.repartitionByRange(*order, self.table.primary_key, "_split")
         return ranges.drop("_split").sortWithinPartitions(*order)
 
+    def is_current(self, snapshot: Snapshot) -> bool:
+        """Whether the store has this copy, and its own table, if it has one, has not been written since."""
+        return self.name in snapshot and snapshot.notes.get(_COPIED_FROM, {}).get(self.name) == self.origin(snapshot)
+
+    def origin(self, snapshot: Snapshot) -> list[str]:
+        return [folder.removeprefix(snapshot.root) for folder in snapshot.folders(self.table.name)]
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        if not self.is_current(snapshot):
+            raise LookupError(f"{snapshot.root} has no current copy {self.name!r}; run clustered_write")
+        return snapshot.read(self.name)
+
 
-LAYOUTS = (
-    Layout("players_by_team", PLAYERS, ("team_id",)),
-    Layout("games_by_date", GAMES, ("game_date",)),
-    Layout("lines_by_player", LINES, ("player_id", "game_id")),
-    Layout("lines_by_points", LINES, ("points",), descending=True),
-    Layout("injuries_by_status", INJURIES, ("status", "report_date")),
-    Layout("metrics_by_rating", SEASON_METRICS, ("offensive_rating",), descending=True),
-)
+PLAYERS_BY_TEAM = Layout("players_by_team", PLAYERS, ("team_id",))
+GAMES_BY_DATE = Layout("games_by_date", GAMES, ("game_date",))
+LINES_BY_PLAYER = Layout("lines_by_player", LINES, ("player_id", "game_id"))
+LINES_BY_POINTS = Layout("lines_by_points", LINES, ("points",), descending=True)
+INJURIES_BY_STATUS = Layout("injuries_by_status", INJURIES, ("status", "report_date"))
+METRICS_BY_RATING = Layout("metrics_by_rating", SEASON_METRICS, ("offensive_rating",), descending=True)
+LAYOUTS = (PLAYERS_BY_TEAM, GAMES_BY_DATE, LINES_BY_PLAYER, LINES_BY_POINTS, INJURIES_BY_STATUS, METRICS_BY_RATING)
 
 
 def write_layouts(league: League, store: Store) -> DataFrame:
@@ -47,6 +60,7 @@ def write_layouts(league: League, store: Store) -> DataFrame:
         concurrently(
             store.spark, lambda layout: draft.replace(layout.name, layout.arrange(league[layout.table.name])), LAYOUTS
         )
+        draft.notes[_COPIED_FROM] = {layout.name: layout.origin(draft) for layout in LAYOUTS}
 
     def profile(layout: Layout) -> DataFrame:
         key = layout.keys[0]

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.frames import small_frame, union_all
 from courtside.quality.rules import violations
 from courtside.quality.screening import is_loaded
+from courtside.reports.league import headline_reports
 from courtside.schema import GENERATIONS, LEAGUE_TABLES, LeagueTable
 from courtside.sources.scratch import materialize
 from courtside.sources.store import Draft, Store
@@ -21,7 +22,11 @@ LOAD_REPORT = "load_report"
 def reset_league(store: Store) -> None:
     """Publish the six tables empty, with their declared schemas."""
     with store.publishing() as draft:
-        write_league(draft, {table.name: small_frame(store.spark, [], table.schema) for table in LEAGUE_TABLES})
+        write_league(draft, empty_league(store.spark))
+
+
+def empty_league(spark: SparkSession) -> League:
+    return {table.name: small_frame(spark, [], table.schema) for table in LEAGUE_TABLES}
 
 
 def write_league(draft: Draft, league: League, scope: Sequence[str] = ()) -> League:
@@ -31,16 +36,22 @@ def write_league(draft: Draft, league: League, scope: Sequence[str] = ()) -> Lea
     )
 
 
-def load_whole(league: League, store: Store, acceptable: bool = True) -> DataFrame:
-    """Publish the six tables if they are `acceptable` and no row breaks a rule; else keep the stored ones.
+def load_whole(league: League, store: Store, objections: DataFrame | None = None) -> DataFrame:
+    """Publish the six tables if no row breaks a rule and there are no `objections`; else keep the stored ones.
 
-    The violations and the returned report (rows built, bad and loaded per table) are published either way.
+    Objections are further violations that the caller has found. Where `first_of_row` is true, one stands for a bad row
+    that could not be put into its table. The violations and the returned report (rows built, bad and loaded per table)
+    are published either way.
     """
+    found, built = violations(league), tagged_rows(league)
+    if objections is not None:
+        found = found.unionByName(objections, allowMissingColumns=True)
+        built = built.union(objections.where("first_of_row").select("table_name"))
     with store.publishing() as draft:
-        found = draft.replace(VIOLATIONS, violations(league))
-        published = acceptable and found.isEmpty()
+        found = draft.replace(VIOLATIONS, found)
+        published = found.isEmpty()
         stored = tagged_rows(write_league(draft, league)) if published else found.limit(0)
-        counts = tally(rows_built=tagged_rows(league), bad_rows=found.where("first_of_row"), rows_loaded=stored)
+        counts = tally(rows_built=built, bad_rows=found.where("first_of_row"), rows_loaded=stored)
         verdict = F.lit(published).alias("published")
         return draft.replace(LOAD_REPORT, counts.select("table_name", "rows_built", "bad_rows", verdict, "rows_loaded"))
 
@@ -65,6 +76,30 @@ def load_sound_rows(
     return outcomes
 
 
+def rejected_rows(outcomes: League) -> DataFrame:
+    """The rows of six screened tables that are not loaded: `table_name`, `reason`, `copies`, `row_id` and the `row`."""
+    return union_all(
+        outcomes[table.name]
+        .where(~is_loaded())
+        .select(
+            F.lit(table.name).alias("table_name"),
+            F.col("outcome").alias("reason"),
+            "copies",
+            F.col(table.primary_key).alias("row_id"),
+            F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("row"),
+        )
+        for table in LEAGUE_TABLES
+    )
+
+
+def with_headline_reports(counts: DataFrame, league: League, scope: Sequence[str] = ()) -> DataFrame:
+    """A load's counts per table as the report `rows_loaded`, followed by the headline reports of a league."""
+    row_no = F.array_position(F.lit([table.name for table in LEAGUE_TABLES]), F.col("table_name")).alias("row_no")
+    figures = [column for column in counts.columns if column not in scope]
+    loaded = counts.select(*scope, F.lit("rows_loaded").alias("report"), row_no, *figures)
+    return loaded.unionByName(headline_reports(league, scope), allowMissingColumns=True)
+
+
 def tagged_rows(league: League, *columns: Column | str) -> DataFrame:
     """The rows of several tables in one frame, reduced to their `table_name` and the given columns."""
     return union_all(rows.select(F.lit(name).alias("table_name"), *columns) for name, rows in league.items())

@@ -3,22 +3,36 @@
 Without a destination a job writes to scratch space, which makes it a trial run that lasts as long as the session.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.ingest.box_scores import both_layouts
-from courtside.ingest.games import DEFAULT_SEASON, MAIN_LEAGUE, REGULAR_SEASON
-from courtside.plans import csv_loads, exports, incremental
+from courtside.ingest.games import DEFAULT_GAME_LIMIT, DEFAULT_SEASON, MAIN_LEAGUE, REGULAR_SEASON
+from courtside.operators.frames import union_all
+from courtside.plans import csv_loads, exports, incremental, layouts, lookups
 from courtside.plans.archive import archive, read_archived
 from courtside.plans.audit import audit
 from courtside.plans.backfill import backfill, backfilled_seasons
-from courtside.plans.layouts import write_layouts
-from courtside.plans.season_import import build_league, import_whole, import_with_quarantine, read_feeds
+from courtside.plans.cleanup import clean_league
+from courtside.plans.loading import QUARANTINE, with_headline_reports
+from courtside.plans.season_import import (
+    build_season,
+    import_and_report,
+    import_whole,
+    import_with_quarantine,
+    read_feeds,
+    read_response_feeds,
+)
+from courtside.plans.season_merge import merge_league, merged_rows
+from courtside.plans.unpacking import unpack, unpacked_rows
 from courtside.reports.league import headline_reports
 from courtside.schema import (
     BOX_V2,
     BOX_V3,
     CSV_RECORDS,
+    FEED_RESPONSES,
     GAME_LOG,
     GAMES,
     INJURIES,
@@ -28,7 +42,7 @@ from courtside.schema import (
     TEAMS,
 )
 from courtside.sources.csv_files import FAILED_FIELDS, read_csv
-from courtside.sources.deliveries import decode
+from courtside.sources.deliveries import decode, read_delivery_folders
 from courtside.sources.store import Store
 from courtside.sources.tables import read_league, read_table, read_tables, stored_league
 
@@ -38,6 +52,14 @@ def csv_folder_load(spark: SparkSession, source: str, destination: str | None =
     return csv_loads.load_folder(source, Store(spark, destination))
 
 
+def csv_folder_reports(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """Load each folder `<delivery id>` of CSV files, all or nothing, and give its rows loaded and headline reports."""
+    store = Store(spark, destination)
+    records, deliveries = read_delivery_folders(spark, source)
+    counts = csv_loads.rebuild_deliveries(records, store, deliveries).drop("accepted")
+    return with_headline_reports(counts, stored_league(store), csv_loads.DELIVERY)
+
+
 def csv_rebuild(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Rebuild the six tables from each CSV delivery, all or nothing, and report the rows loaded."""
     return csv_loads.rebuild_deliveries(read_table(spark, source, CSV_RECORDS), Store(spark, destination))
@@ -85,8 +107,8 @@ def import_season(
     profiles: bool = True,
 ) -> DataFrame:
     """Import a season from the feeds, and publish it only if it has a game and every rule holds."""
-    league = build_league(read_feeds(spark, source, injuries, profiles), season, max_games)
-    return import_whole(league, Store(spark, destination))
+    built = build_season(read_feeds(spark, source, injuries, profiles), season, max_games)
+    return import_whole(built, Store(spark, destination))
 
 
 def import_season_quarantine(
@@ -99,8 +121,8 @@ def import_season_quarantine(
     profiles: bool = True,
 ) -> DataFrame:
     """Import a season from dirty feeds: publish six consistent tables and quarantine what cannot be loaded."""
-    league = build_league(read_feeds(spark, source, injuries, profiles), season, max_games)
-    return import_with_quarantine(league, Store(spark, destination))
+    built = build_season(read_feeds(spark, source, injuries, profiles), season, max_games)
+    return import_with_quarantine(built, Store(spark, destination))
 
 
 def import_season_reports(
@@ -114,10 +136,70 @@ def import_season_reports(
 ) -> DataFrame:
     """Import a season with quarantine, store the load report, and give the stored tables' headline reports."""
     store = Store(spark, destination)
-    import_with_quarantine(build_league(read_feeds(spark, source, injuries, profiles), season, max_games), store)
+    import_with_quarantine(build_season(read_feeds(spark, source, injuries, profiles), season, max_games), store)
     return headline_reports(stored_league(store))
 
 
+def unpack_feed_responses(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """Turn raw JSON responses into the four feed tables, quarantine the broken ones, and list what each gave."""
+    store = Store(spark, destination)
+    unpack(read_table(spark, source, FEED_RESPONSES), store)
+    return unpacked_rows(store)
+
+
+def import_responses(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    season: str = DEFAULT_SEASON,
+    max_games: int | None = DEFAULT_GAME_LIMIT,
+) -> DataFrame:
+    """Import a season's newest games from raw responses, all or nothing, and give rows loaded and headline reports."""
+    return import_and_report(read_response_feeds(spark, source), season, max_games, Store(spark, destination))
+
+
+def import_newest_games(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    season: str = DEFAULT_SEASON,
+    max_games: int = DEFAULT_GAME_LIMIT,
+) -> DataFrame:
+    """Run `import_responses` for the newest games, so that there are reports early, and then for the whole season."""
+    feeds, store = read_response_feeds(spark, source), Store(spark, destination)
+    runs = [
+        import_and_report(feeds, season, limit, store).select(F.lit(run).alias("run"), "*")
+        for run, limit in (("newest", max_games), ("all", None))
+    ]
+    # These imports load no injuries, so that report's columns would stay empty.
+    return union_all(runs).drop("status", "description", "expected_return")
+
+
+def league_cleanup(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """Publish the sound rows of the six league tables, quarantine the rest, and give each row's outcome."""
+    return clean_league(read_league(spark, source), Store(spark, destination))
+
+
+def merge_imported_season(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    season: str = DEFAULT_SEASON,
+    injuries: bool = True,
+    profiles: bool = True,
+) -> DataFrame:
+    """Add a season from the feeds to the league at the destination, and list all its rows with what befell them.
+
+    A destination without a league first gets the sound rows of the source's.
+    """
+    store, staging = Store(spark, destination), Store(spark)
+    if TEAMS.name not in store:
+        clean_league(read_league(spark, source), store)
+    import_with_quarantine(build_season(read_feeds(spark, source, injuries, profiles), season), staging)
+    merge_league(stored_league(staging), store, set_aside=staging.read(QUARANTINE))
+    return merged_rows(store)
+
+
 def import_backfill_restart(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Backfill games and lines: one season as a pilot run, then a second run that resumes with the rest."""
     game_log, box_v3, box_v2 = read_tables(spark, source, GAME_LOG, BOX_V3, BOX_V2)
@@ -158,7 +240,42 @@ def archive_game_log(
 def clustered_write(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Store sorted copies of the tables for the six common ways of looking things up."""
     league = read_league(spark, source, [PLAYERS, GAMES, LINES, INJURIES, SEASON_METRICS])
-    return write_layouts(league, Store(spark, destination))
+    return layouts.write_layouts(league, Store(spark, destination))
+
+
+def clustered_reads(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    division: str = "Guests",
+    games_from: date = date(2021, 1, 1),
+    games_to: date = date(2021, 1, 31),
+    status: str = "Out",
+    report_year: int = 2021,
+    top_lines: int = 5,
+    top_ratings: int = 10,
+) -> DataFrame:
+    """Store the sorted copies and answer one read from each.
+
+    The reads are the top lines, all lines of those scorers, a division's players, the games of some days, a year's
+    injury reports of one status, and the top offensive ratings.
+    """
+    root = Store(spark, destination).root
+    clustered_write(spark, source, root)
+    store = Store(spark, root)
+    best = lookups.highest_scoring_lines(store, top_lines)
+    teams = read_table(spark, source, TEAMS).where(F.col("division") == division)
+    year = date(report_year, 1, 1), date(report_year, 12, 31)
+    return lookups.side_by_side(
+        {
+            layouts.LINES_BY_POINTS: best,
+            layouts.LINES_BY_PLAYER: lookups.lines_of_players(store, best),
+            layouts.PLAYERS_BY_TEAM: lookups.players_of_teams(store, teams),
+            layouts.GAMES_BY_DATE: lookups.games_between(store, games_from, games_to),
+            layouts.INJURIES_BY_STATUS: lookups.injuries_with_status(store, status, *year),
+            layouts.METRICS_BY_RATING: lookups.highest_rated_seasons(store, top_ratings),
+        }
+    )
 
 
 def append_games(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:

@@ -1,24 +1,37 @@
 """Importing one season from the landed feeds into the six league tables."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.ingest.box_scores import both_layouts
-from courtside.ingest.games import build_games, newest_games
+from courtside.ingest.box_scores import ADVANCED, TRADITIONAL, both_layouts
+from courtside.ingest.games import build_games, newest_games, regular_season
 from courtside.ingest.season import build_lines, build_metrics, build_players, injuries_of, season_rows
 from courtside.ingest.teams import build_teams, major_league_alignment
 from courtside.operators.frames import small_frame, union_all
-from courtside.plans.loading import LOAD_REPORT, QUARANTINE, load_sound_rows, load_whole, tagged_rows, tally
-from courtside.quality.screening import agreed_claim_wins, first_claim_wins, is_loaded, screen
+from courtside.operators.joins import lookup
+from courtside.plans.loading import (
+    LOAD_REPORT,
+    QUARANTINE,
+    empty_league,
+    load_sound_rows,
+    load_whole,
+    rejected_rows,
+    tagged_rows,
+    tally,
+    with_headline_reports,
+)
+from courtside.quality.rules import TYPE
+from courtside.quality.screening import agreed_claim_wins, first_claim_wins, screen
 from courtside.schema import (
     BOX_V2,
     BOX_V3,
+    FEED_RESPONSES,
     GAME_LOG,
     GAMES,
     INJURIES,
-    LEAGUE_TABLES,
     LINES,
     PLAYER_PROFILES,
     PLAYERS,
@@ -26,15 +39,26 @@ from courtside.schema import (
     TEAM_DIRECTORY,
     TEAMS,
     LeagueTable,
+    Table,
 )
+from courtside.session import concurrently
+from courtside.sources.csv_files import FAILED_FIELDS
+from courtside.sources.responses import FEED_TABLES, feed_rows, judge_responses
 from courtside.sources.scratch import materialize
 from courtside.sources.store import Store
-from courtside.sources.tables import League, for_each_table, has_table, read_table, read_tables, stored_league
+from courtside.sources.tables import League, for_each_table, has_table, read_table, read_tolerantly, stored_league
+
+# Reasons to refuse a season that are no fault of any one row.
+NO_GAMES = "no_games"
+NO_BOX_SCORE = "no_box_score"
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """What an import reads. Without `injuries` that table stays empty; without `profiles`, sizes do."""
+    """What an import reads. Without `injuries` that table stays empty; without `profiles`, sizes do.
+
+    `mistyped` has, per feed that came as CSV, the records with a field that does not fit. They are not in the feed.
+    """
 
     directory: DataFrame
     alignment: DataFrame
@@ -42,23 +66,47 @@ class Feeds:
     box: DataFrame
     injuries: DataFrame | None = None
     profiles: DataFrame | None = None
+    mistyped: Mapping[Table, DataFrame] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class BuiltSeason:
+    """Six tables before any rule is checked, and the box rows of their games.
+
+    `unreadable` lists the mistyped records that the season would have used. Each counts as a bad row of its
+    `table_name`, and `row` says where it is and what is wrong.
+    """
+
+    league: League
+    box_rows: DataFrame
+    unreadable: DataFrame
 
 
 def read_feeds(spark: SparkSession, folder: str, injuries: bool = True, profiles: bool = True) -> Feeds:
-    """Open the feeds of a folder. Its teams table is the alignment list; without one, the major league's is."""
-    directory, game_log, box_v3, box_v2 = read_tables(spark, folder, TEAM_DIRECTORY, GAME_LOG, BOX_V3, BOX_V2)
+    """Open the feed tables of a folder. Its teams table is the alignment list; without one, the major league's is."""
+    tables = [*FEED_TABLES, *[INJURIES] * injuries, *[PLAYER_PROFILES] * profiles]
+    opened = dict(zip(tables, concurrently(spark, lambda table: read_tolerantly(spark, folder, table), tables)))
+    sound = {table: rows for table, (rows, _) in opened.items()}
     return Feeds(
-        directory,
-        read_table(spark, folder, TEAMS) if has_table(spark, folder, TEAMS) else major_league_alignment(spark),
-        game_log,
-        both_layouts(box_v3, box_v2),
-        read_table(spark, folder, INJURIES) if injuries else None,
-        read_table(spark, folder, PLAYER_PROFILES) if profiles else None,
+        sound[TEAM_DIRECTORY],
+        _alignment(spark, folder),
+        sound[GAME_LOG],
+        both_layouts(sound[BOX_V3], sound[BOX_V2]),
+        sound.get(INJURIES),
+        sound.get(PLAYER_PROFILES),
+        {table: records for table, (_, records) in opened.items() if records is not None},
     )
 
 
-def build_league(feeds: Feeds, season: str, max_games: int | None = None) -> League:
-    """The six tables of a season, or of its newest `max_games` games, before any rule is checked."""
+def read_response_feeds(spark: SparkSession, folder: str) -> Feeds:
+    """Like `read_feeds`, from the folder's raw `feed_responses`, and without injuries or profiles."""
+    judged = judge_responses(read_table(spark, folder, FEED_RESPONSES))
+    directory, game_log, *box = concurrently(spark, lambda table: materialize(feed_rows(judged, table)), FEED_TABLES)
+    return Feeds(directory, _alignment(spark, folder), game_log, both_layouts(*box))
+
+
+def build_season(feeds: Feeds, season: str, max_games: int | None = None) -> BuiltSeason:
+    """Build a whole season, or its newest `max_games` games."""
     spark = feeds.game_log.sparkSession
     games = build_games(feeds.game_log, season)
     games = materialize(games if max_games is None else newest_games(games, max_games))
@@ -72,15 +120,41 @@ def build_league(feeds: Feeds, season: str, max_games: int | None = None) -> Lea
     }
     built = for_each_table(spark, lambda table: builders[table](), list(builders))
     reports = small_frame(spark, [], INJURIES.schema) if feeds.injuries is None else feeds.injuries
-    return {**built, INJURIES.name: injuries_of(built[PLAYERS.name], reports)}
+    players = built[PLAYERS.name]
+    unreadable = [small_frame(spark, [], "table_name string, row string"), *_unreadable(feeds, season, games, players)]
+    return BuiltSeason({**built, INJURIES.name: injuries_of(players, reports)}, rows, union_all(unreadable))
+
+
+def import_whole(built: BuiltSeason, store: Store, need_box_scores: bool = False) -> DataFrame:
+    """Publish a built season if it has a game and nothing is wrong with it, and report on it.
+
+    With `need_box_scores`, a game without rows of both box-score feeds refuses the season too.
+    """
+    games = built.league[GAMES.name]
+
+    def objection(rule: str, row_id: Column) -> list[Column]:
+        values = {"table_name": GAMES.name, "row_id": row_id, "rule": rule, "first_of_row": False, "row": None}
+        return [F.lit(value).alias(name) for name, value in values.items()]
 
+    objections = [
+        built.unreadable.withColumns({"row_id": F.lit(None), "rule": F.lit(TYPE), "first_of_row": F.lit(True)}),
+        games.groupBy().count().where("count = 0").select(*objection(NO_GAMES, F.lit(None))),
+    ]
+    if need_box_scores:
+        both_feeds = F.bool_or(F.col("feed") == TRADITIONAL) & F.bool_or(F.col("feed") == ADVANCED)
+        covered = built.box_rows.groupBy("game_id").agg(both_feeds.alias("covered")).where("covered")
+        objections.append(games.join(covered, "game_id", "left_anti").select(*objection(NO_BOX_SCORE, F.col("game_id"))))
+    return load_whole(built.league, store, union_all(objections))
 
-def import_whole(league: League, store: Store) -> DataFrame:
-    """Publish a built season if it has a game and breaks no rule, and report on it."""
-    return load_whole(league, store, acceptable=not league[GAMES.name].isEmpty())
 
+def import_and_report(feeds: Feeds, season: str, max_games: int | None, store: Store) -> DataFrame:
+    """Import games with complete box scores, all or nothing; give the rows loaded and, if any were, their reports."""
+    report = import_whole(build_season(feeds, season, max_games), store, need_box_scores=True)
+    loaded = stored_league(store) if report.first().published else empty_league(store.spark)
+    return with_headline_reports(report.drop("published"), loaded)
 
-def import_with_quarantine(league: League, store: Store) -> DataFrame:
+
+def import_with_quarantine(built: BuiltSeason, store: Store) -> DataFrame:
     """Publish the sound rows of a built season, quarantine the others with their reason, and report on both.
 
     Loaded rows keep their ids and figures. Where a player has two lines in a game the later one, a correction,
@@ -88,25 +162,39 @@ def import_with_quarantine(league: League, store: Store) -> DataFrame:
     """
 
     def screened(table: LeagueTable, parents: League) -> DataFrame:
-        rows = screen(table, league[table.name], parents)
+        rows = screen(table, built.league[table.name], parents)
         if table is not LINES:
             return agreed_claim_wins(table, rows)
         return first_claim_wins(table, materialize(rows), -F.col("stat_id")).withColumn("copies", F.lit(1))
 
-    def rejected(table: LeagueTable, rows: DataFrame) -> DataFrame:
-        return rows.where(~is_loaded()).select(
-            F.lit(table.name).alias("table_name"),
-            F.col("outcome").alias("reason"),
-            "copies",
-            F.to_json(F.struct(*table.columns)).alias("row"),
-        )
-
+    unreadable = built.unreadable.withColumns({"reason": F.lit(TYPE), "copies": F.lit(1), "row_id": F.lit(None)})
     with store.publishing() as draft:
         outcomes = load_sound_rows(draft, screened)
-        quarantine = union_all(rejected(table, outcomes[table.name]) for table in LEAGUE_TABLES)
         report = tally(
-            rows_built=tagged_rows(outcomes, "copies"),
-            rows_rejected=draft.replace(QUARANTINE, quarantine),
+            rows_built=tagged_rows(outcomes, "copies").union(unreadable.select("table_name", "copies")),
+            rows_rejected=draft.replace(QUARANTINE, rejected_rows(outcomes).unionByName(unreadable)),
             rows_loaded=tagged_rows(stored_league(draft)),
         )
         return draft.replace(LOAD_REPORT, report)
+
+
+def _alignment(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, TEAMS) if has_table(spark, folder, TEAMS) else major_league_alignment(spark)
+
+
+def _unreadable(feeds: Feeds, season: str, games: DataFrame, players: DataFrame) -> Iterator[DataFrame]:
+    """Per feed, the mistyped records that concern the season, its games or its players, or that may do so."""
+    for feed, records in feeds.mistyped.items():
+        if feed is TEAM_DIRECTORY:
+            fills = TEAMS.name
+        elif feed is GAME_LOG:
+            fills, records = GAMES.name, regular_season(records).where(records.season == season)
+        elif feed in (BOX_V3, BOX_V2):
+            fills = F.when(records.feed == TRADITIONAL, LINES.name).when(records.feed == ADVANCED, SEASON_METRICS.name)
+            records = lookup(records.where(F.isnotnull(fills)), games.select("api_game_id"), ["api_game_id"], "left_semi")
+        else:
+            fills = INJURIES.name if feed is INJURIES else PLAYERS.name
+            of_players = lookup(records, players.select("player_id"), ["player_id"], "left_semi")
+            records = of_players.union(records.where(F.isnull("player_id")))
+        whereabouts = F.to_json(F.struct("file", "record_no", "record_text", FAILED_FIELDS))
+        yield records.select(F.lit(fills).alias("table_name"), whereabouts.alias("row"))

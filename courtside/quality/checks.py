@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.logic import any_of, names_that_hold, present
-from courtside.functions.text import display_name, name_key
+from courtside.functions.parsing import PARSERS
+from courtside.functions.text import csv_fields, display_name, name_key
 from courtside.operators.frames import union_all
 from courtside.operators.joins import lookup
 from courtside.quality.rules import bad_values
 from courtside.schema import COUNTS, LEAGUE_TABLES, LeagueTable
-from courtside.sources.csv_files import FAILED_FIELDS
-from courtside.sources.deliveries import decode
+from courtside.sources.csv_files import for_file_name, with_field_indexes
 from courtside.sources.scratch import materialize
 from courtside.sources.tables import League
 
@@ -91,17 +91,18 @@ def missing_parents(league: League) -> DataFrame:
 
 def mistyped_fields(records: DataFrame) -> DataFrame:
     """One row per delivered CSV field whose text does not fit its column's type."""
-
-    def of_table(table: LeagueTable) -> DataFrame:
-        # From a plain `inline`, Spark would infer a filter that parses every record many times over.
-        failures = decode(records, table).select("delivery_id", "record_no", F.inline_outer(FAILED_FIELDS))
-        types = F.map_from_arrays(F.lit(table.columns), F.lit(list(table.types.values())))
-        expected_type = types[failures.column_name].alias("expected_type")
-        return failures.where(F.isnotnull("column_name")).select(
-            "delivery_id", _name(table), "record_no", "column_name", expected_type, "raw_text"
-        )
-
-    return union_all(map(of_table, LEAGUE_TABLES))
+    fields = F.arrays_zip(
+        for_file_name(LEAGUE_TABLES, lambda table: table.columns).alias("column_name"),
+        for_file_name(LEAGUE_TABLES, lambda table: list(table.types.values())).alias("expected_type"),
+        F.col("indexes").alias("index"),
+    )
+    split = with_field_indexes(records, LEAGUE_TABLES).withColumn("texts", csv_fields(F.col("record_text")))
+    cells = split.select("*", F.inline_outer(fields)).withColumn("raw_text", F.get("texts", "index"))
+    fails = any_of((cells.expected_type == kind) & F.isnull(parse(cells.raw_text)) for kind, parse in PARSERS.items())
+    table_name = F.substring_index("file_name", ".", 1).alias("table_name")
+    return cells.where((cells.raw_text != "") & fails).select(
+        "delivery_id", table_name, "record_no", "column_name", "expected_type", "raw_text"
+    )
 
 
 def impossible_lines(lines: DataFrame) -> DataFrame:

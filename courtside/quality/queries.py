@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.ingest.box_scores import both_layouts
 from courtside.quality import checks, feeds
+from courtside.quality.profile import profile_columns
 from courtside.schema import (
     BOX_V2,
     BOX_V3,
@@ -19,6 +20,11 @@ from courtside.schema import (
 from courtside.sources.tables import read_league, read_table, read_tables
 
 
+def league_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, distinct values and unrounded statistics of every column of the six league tables."""
+    return profile_columns(read_league(spark, folder))
+
+
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
     """Every missing required value in the league tables."""
     return checks.missing_values(read_league(spark, folder))

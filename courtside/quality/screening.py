@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.logic import first_that_holds
-from courtside.operators.joins import lookup
+from courtside.operators.joins import lookup, with_match_flag
 from courtside.quality.rules import (
     FOREIGN_KEY,
     PRIMARY_KEY,
@@ -25,6 +25,7 @@ from courtside.sources.scratch import materialize
 from courtside.sources.tables import League
 
 LOADED = "loaded"
+COPY = "copy"
 
 
 def is_loaded() -> Column:
@@ -41,17 +42,26 @@ def screen(table: LeagueTable, rows: DataFrame, parents: League, scope: Sequence
 
 def first_claim_wins(table: LeagueTable, screened: DataFrame, turn: Column, scope: Sequence[str] = ()) -> DataFrame:
     """Of passing rows that share an id, and then of those sharing a unique key, load the lowest `turn` only."""
-    screened = screened.withColumn("_turn", turn)
-    for rule, columns in ((PRIMARY_KEY, [table.primary_key]), (UNIQUE, table.unique_key)):
-        if not columns:
-            continue
-        key = [*scope, *columns]
-        claims = screened.where(is_loaded()).groupBy(*key).agg(F.min("_turn").alias("_first"), F.count("*").alias("_n"))
-        # Only contested keys are joined back. Once Spark can see how few they are, it spares the rows a shuffle.
-        contested = materialize(claims.where(F.col("_n") > 1).drop("_n"))
-        outcome = F.when(is_loaded() & (F.col("_turn") > F.col("_first")), rule).otherwise(F.col("outcome"))
-        screened = lookup(screened, contested, key, "left").withColumn("outcome", outcome).drop("_first")
-    return screened.drop("_turn")
+    screened = _lowest_turn_wins(screened, [*scope, table.primary_key], turn, PRIMARY_KEY)
+    return _lowest_turn_wins(screened, [*scope, *table.unique_key], turn, UNIQUE) if table.unique_key else screened
+
+
+def later_entry_wins(table: LeagueTable, screened: DataFrame, reverse: bool = False) -> DataFrame:
+    """Load identical passing rows once, none of those that still share an id, and the highest id of a unique key.
+
+    With `reverse` the lowest id wins. Identical rows come back as one row per outcome, with their number in `copies`.
+    """
+    versions = materialize(screened.groupBy(*screened.columns).agg(F.count("*").alias("copies")))
+    passing = versions.where(is_loaded())
+    shared_ids = passing.groupBy(table.primary_key).count().where("count > 1").drop("count")
+    outcome = F.when(F.col("shares_id"), PRIMARY_KEY).otherwise(LOADED)
+    originals = with_match_flag(passing, materialize(shared_ids), "shares_id")
+    originals = originals.withColumns({"outcome": outcome, "copies": F.lit(1)}).drop("shares_id")
+    if table.unique_key:
+        turn = F.col(table.primary_key) if reverse else F.bitwise_not(table.primary_key)
+        originals = _lowest_turn_wins(originals, table.unique_key, turn, UNIQUE)
+    repeats = passing.where("copies > 1").withColumns({"outcome": F.lit(COPY), "copies": F.col("copies") - 1})
+    return originals.unionByName(repeats).unionByName(versions.where(~is_loaded()))
 
 
 def agreed_claim_wins(table: LeagueTable, screened: DataFrame) -> DataFrame:
@@ -69,3 +79,11 @@ def agreed_claim_wins(table: LeagueTable, screened: DataFrame) -> DataFrame:
         .where(F.col("copies") > 0)
     )
     return settled.unionByName(versions.where(~is_loaded()))
+
+
+def _lowest_turn_wins(screened: DataFrame, key: Sequence[str], turn: Column, rule: str) -> DataFrame:
+    claims = screened.where(is_loaded()).groupBy(*key).agg(F.min(turn).alias("_first"), F.count("*").alias("_n"))
+    # Only contested keys are joined back. Once Spark can see how few they are, it spares the rows a shuffle.
+    contested = materialize(claims.where(F.col("_n") > 1).drop("_n"))
+    outcome = F.when(is_loaded() & (turn > F.col("_first")), rule).otherwise(F.col("outcome"))
+    return lookup(screened, contested, key, "left").withColumn("outcome", outcome).drop("_first")

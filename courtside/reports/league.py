@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtside.functions.arithmetic import exact_ratio
 from courtside.functions.text import date_or_tbd, display_name
 from courtside.operators.joins import lookup
-from courtside.operators.ranking import top, top_after_joins
+from courtside.operators.ranking import top
 from courtside.operators.sequences import number_rows
 from courtside.reports.totals import AVERAGED, team_totals
 from courtside.schema import AVAILABLE, MEASURES, METRICS
@@ -61,16 +61,9 @@ def top_scoring(
         "team_id": teams.select(*scope, "team_id", F.col("abbreviation").alias("team")),
         "game_id": games.select(*scope, "game_id", "game_date"),
     }
-
-    def joined(rows: DataFrame) -> DataFrame:
-        for key, table in details.items():
-            rows = rows.join(table, [*scope, key])
-        return rows
-
-    if scope:
-        best = top(joined(lines), _most_points(), limit, per=scope)
-    else:
-        best = top_after_joins(lines, joined, "points", "stat_id", limit)
+    for key, table in details.items():
+        lines = lines.join(table, [*scope, key])
+    best = top(lines, _most_points(), limit, per=scope)
     return best.select(*scope, "place", "player", "team", *_SCORING_COLUMNS)
 
 

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.plans.layouts import LINES_BY_POINTS
+from courtside.plans.lookups import highest_scoring_lines
 from courtside.reports import league, statistics
 from courtside.reports.ad_hoc import PLAYER_GAME_CONTEXT, run_sql
 from courtside.schema import GAMES, INJURIES, LINES, MEASURES, PLAYERS, SEASON_METRICS, TEAMS
+from courtside.sources.store import Store
 from courtside.sources.tables import read_table, read_tables
 
 
@@ -14,8 +17,10 @@ def top_scoring(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
 
 
 def top_point_lines(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
-    """The lines with the most points, by id and without any join."""
-    return league.top_point_lines(read_table(spark, folder, LINES), limit)
+    """The lines with the most points, by id and without any join. A store's copy sorted by points is used if current."""
+    store = Store(spark, folder)
+    lines = highest_scoring_lines(store, limit) if LINES_BY_POINTS.is_current(store) else read_table(spark, folder, LINES)
+    return league.top_point_lines(lines, limit)
 
 
 def team_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,16 +58,16 @@ def player_game_lines(spark: SparkSession, folder: str) -> DataFrame:
     return league.player_game_lines(*read_tables(spark, folder, LINES, PLAYERS, TEAMS))
 
 
-def stat_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Descriptive statistics of minutes, points, rebounds, assists and turnovers."""
+def stat_summary(spark: SparkSession, folder: str, places: int | None = 2) -> DataFrame:
+    """Descriptive statistics of minutes, points, rebounds, assists and turnovers; unrounded without `places`."""
     lines = league.member_lines(*read_tables(spark, folder, LINES, PLAYERS, TEAMS))
-    return statistics.describe(lines, MEASURES)
+    return statistics.describe(lines, MEASURES, places)
 
 
-def stat_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """The correlation matrix of minutes, points, rebounds, assists and turnovers."""
+def stat_correlations(spark: SparkSession, folder: str, places: int | None = 3) -> DataFrame:
+    """The correlation matrix of minutes, points, rebounds, assists and turnovers; unrounded without `places`."""
     lines = league.member_lines(*read_tables(spark, folder, LINES, PLAYERS, TEAMS))
-    return statistics.correlation_matrix(lines, MEASURES)
+    return statistics.correlation_matrix(lines, MEASURES, places)
 
 
 def player_consistency(spark: SparkSession, folder: str) -> DataFrame:

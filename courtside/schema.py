@@ -180,6 +180,18 @@ CSV_RECORDS = Table(
         "landed_at": "timestamp_ntz",
     },
 )
+FEED_RESPONSES = Table(
+    "feed_responses",
+    {
+        "response_id": "bigint",
+        "endpoint": "string",
+        "league_id": "string",
+        "season": "string",
+        "season_type": "string",
+        "api_game_id": "string",
+        "body": "string",
+    },
+)
 TEAM_DIRECTORY = Table("team_directory", {"id": "bigint", "abbreviation": "string", "full_name": "string"})
 GAME_LOG = Table(
     "game_log",

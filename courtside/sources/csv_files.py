@@ -1,38 +1,63 @@
 """CSV files with headers: reading them by column name into declared types, and writing them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.parsing import PARSERS
+from courtside.functions.text import csv_fields, plain_decimal
+from courtside.operators.joins import lookup
 from courtside.schema import Table
+from courtside.sources.csv_records import read_records
 
 FAILED_FIELDS = "failed_fields"
 
 # Quotes are escaped by doubling them, which leaves a backslash plain text, and nothing is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Records tell which file they are from by some of these columns.
+_FILE_COLUMNS = ("delivery_id", "file_name", "file")
+
+
+def file_name_of(table: Table) -> str:
+    return f"{table.name}.csv"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write UTF-8 files with a header each. Null and empty text both become an empty field."""
-    rows.write.csv(folder, emptyValue="", **_DIALECT)
+    """Write UTF-8 files with a header each, and numbers without exponents. Null and empty text become an empty field."""
+    numbers = {name: plain_decimal(rows[f"`{name}`"]) for name, sql_type in rows.dtypes if sql_type == "double"}
+    rows.withColumns(numbers).write.csv(folder, emptyValue="", **_DIALECT)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a file, or a folder of files with the same header, as text columns named by that header.
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a file, or a folder of files with a header each, as `typed_rows`. Files of any size are split."""
+    records = read_records(spark, path).withColumn("file_name", F.lit(file_name_of(table)))
+    return typed_rows(with_field_indexes(records, [table]), table)
+
 
-    Files whose quoted fields may hold line breaks are read by one task each. Pass `multi_line=False` for
-    very large files without any, which Spark can then split.
+def for_file_name(tables: Sequence[Table], value: Callable[[Table], list[str]]) -> Column:
+    """The `value` of the table that a record's `file_name` stands for."""
+    return F.coalesce(*(F.when(F.col("file_name") == file_name_of(table), F.lit(value(table))) for table in tables))
+
+
+def with_field_indexes(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The tables' records below their headers, with `indexes`: where the own file has each declared column, or -1.
+
+    The join is a shuffle at every size, which also deals the costly parsing that follows out over the tasks.
     """
-    return spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    file = [column for column in _FILE_COLUMNS if column in records.columns]
+    own = records.where(F.col("file_name").isin(*map(file_name_of, tables))).select(*file, "record_no", "record_text")
+    declared = for_file_name(tables, lambda table: table.columns)
+    indexes = F.transform(declared, lambda name: F.array_position(csv_fields(F.col("record_text")), name) - 1)
+    headers = own.where("record_no = 0").select(*file, indexes.cast("array<int>").alias("indexes"))
+    return lookup(own.where("record_no <> 0").hint("merge"), headers, file, "left")
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read CSV into a table's declared columns by header name. Columns that the header lacks are null."""
-    # A table without text has no use for line breaks in a field, so its files may be split.
-    fields = read_csv_text(spark, path, multi_line="string" in table.types.values())
-    header = fields.columns
-    texts = [column if column in header else F.lit(None).cast("string").alias(column) for column in table.columns]
-    return with_declared_types(fields.select(*texts), table)
+def typed_rows(indexed: DataFrame, table: Table) -> DataFrame:
+    """Records with their `indexes` as rows of a table, by `with_declared_types`. An empty or absent field is null."""
+    texts = (f"nullif(get(fields, indexes[{at}]), '') AS {column}" for at, column in enumerate(table.columns))
+    split = indexed.withColumn("fields", csv_fields(F.col("record_text")))
+    return with_declared_types(split.selectExpr("*", *texts).drop("fields", "indexes"), table)
 
 
 def with_declared_types(texts: DataFrame, table: Table) -> DataFrame:

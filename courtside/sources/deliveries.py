@@ -1,36 +1,53 @@
-"""CSV deliveries that have landed as a table with one row per record of each file."""
+"""CSV deliveries: sets of six files, each set a league of its own, as one row per record of each file."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.text import csv_fields
-from courtside.operators.joins import lookup
-from courtside.schema import Table
-from courtside.sources.csv_files import with_declared_types
+from courtside.operators.frames import small_frame
+from courtside.schema import LEAGUE_TABLES, Table
+from courtside.sources.csv_files import file_name_of, typed_rows, with_field_indexes
+from courtside.sources.csv_records import read_records
+from courtside.sources.filesystem import Folder
+from courtside.sources.scratch import materialize
 
 # What identifies a record and lets someone repair it.
 RECORD_COLUMNS = ("delivery_id", "file_name", "record_no", "record_text")
 
+# The end of the path of a league table's file, or of a part in a folder of that name.
+_TABLE_FILE = f"/({'|'.join(re.escape(file_name_of(table)) for table in LEAGUE_TABLES)})(?:/[^/]+)?$"
+_DELIVERY_FOLDER = r"-?\d{1,19}"
+
+
+def read_league_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the six files `<table>.csv` of one folder, all of which must exist."""
+    records = read_records(spark, *(f"{folder}/{file_name_of(table)}" for table in LEAGUE_TABLES))
+    return records.withColumn("file_name", F.regexp_extract("file", _TABLE_FILE, 1))
+
+
+def read_delivery_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The records of all files `<delivery id>/<table>.csv`, and the ids, with those of deliveries without a record."""
+    pattern = f"/({_DELIVERY_FOLDER}){_TABLE_FILE}"
+    parts = {"delivery_id": F.regexp_extract("file", pattern, 1).try_cast("bigint")}
+    records = read_records(spark, root, matching=pattern).withColumns(parts)
+    ids = {(int(name),) for name in Folder(spark, root).names("*") if re.fullmatch(_DELIVERY_FOLDER, name)}
+    return (
+        records.withColumn("file_name", F.regexp_extract("file", pattern, 2)),
+        small_frame(spark, ids, "delivery_id bigint"),
+    )
+
 
 def decode(records: DataFrame, table: Table) -> DataFrame:
-    """The delivered records of one table as typed rows, with `RECORD_COLUMNS` and `failed_fields`.
+    """The delivered records of one table as typed rows, with the records' own columns and `failed_fields`.
 
     Every file names its columns in its own header (record 0), in any order. Empty and missing fields are
     null, and unknown columns are ignored. Records are decoded one by one, so a huge file spreads over tasks.
     """
-    files = records.where(F.col("file_name") == f"{table.name}.csv")
-    fields = csv_fields(F.col("record_text"))
-    # A column that the header lacks gets index -1, at which `get` finds nothing.
-    indexes = (f"int(array_position(fields, '{column}')) - 1 AS {column}_index" for column in table.columns)
-    headers = files.where("record_no = 0").withColumn("fields", fields).selectExpr("delivery_id", *indexes)
-
-    body = _on_all_cores(files.where("record_no <> 0")).withColumn("fields", fields)
-    texts = (f"nullif(get(fields, {column}_index), '') AS {column}" for column in table.columns)
-    bound = lookup(body, headers, ["delivery_id"], "left").selectExpr(*RECORD_COLUMNS, *texts)
-    return with_declared_types(bound, table)
-
-
-def _on_all_cores(records: DataFrame) -> DataFrame:
-    """Parsing costs far more than a shuffle, so records that have landed in few files are dealt out first."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    return records.repartition("delivery_id", "record_no") if len(records.inputFiles()) < cores else records
+    return typed_rows(with_field_indexes(records, [table]), table)
+
+
+def decode_league(records: DataFrame) -> dict[str, DataFrame]:
+    """`decode` for all six tables, from one pass over the headers and one that deals the other records out."""
+    dealt = materialize(with_field_indexes(records, LEAGUE_TABLES), partition_by="file_name")
+    return {table.name: typed_rows(dealt.where(dealt.file_name == file_name_of(table)), table) for table in LEAGUE_TABLES}

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in the form that Spark's readers need, as they take brackets, braces and asterisks for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder on any file system that Spark can reach: local, HDFS or an object store."""
 
@@ -47,7 +53,8 @@ class Folder:
     def creating(self, name: str) -> Iterator[str]:
         """Give the block a path to write a file or folder at, which takes its `name` only once it is whole.
 
-        Raises FileExistsError if the name is taken by then.
+        Raises FileExistsError if the name is taken by then. Of two writers that finish at the same instant, one is
+        refused only where a rename never replaces its target, as on HDFS.
         """
         pending, target = self._child(f"pending-{uuid.uuid4().hex}"), self._child(name)
         yield pending.toString()
@@ -58,7 +65,7 @@ class Folder:
         return self._hadoop_path(self._path, name)
 
     def _matching(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
+        return self._files.globStatus(self._hadoop_path(literal_path(self.path), pattern)) or []
 
 
 class TemporaryFolder(Folder):

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.sources.filesystem import TemporaryFolder
+from courtside.sources.filesystem import TemporaryFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,9 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage. It lasts until the application, or a `passing_scratch` block, ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    _made_in_block.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -57,10 +55,21 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Later steps can prune a Parquet table's columns and partitions, and Spark picks their joins by its true size.
     A checkpoint would pass on an estimate instead, which compounds with every step of a loop.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+class LoopState:
+    """Like `materialize`, for the successive states of a loop: once a state is stored, the one before it is removed."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        superseded, self._folder = self._folder, _new_folder(rows.sparkSession)
+        stored = _written(rows, self._folder.path)
+        if superseded:
+            superseded.remove()
+        return stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -69,3 +78,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))

@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from courtside.sources.filesystem import Folder
+from courtside.sources.filesystem import Folder, literal_path
 from courtside.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,9 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._manifest["tables"])
+
     @property
     def version(self) -> int:
         """How many times the store has been published; 0 for a new one."""
@@ -57,7 +60,7 @@ class Snapshot:
         if name not in self:
             raise LookupError(f"no table {name!r} has been published in {self.root}")
         schema = StructType.fromJson(self._manifest["tables"][name]["schema"])
-        return self.spark.read.schema(schema).parquet(*(folders or self.folders(name)))
+        return self.spark.read.schema(schema).parquet(*map(literal_path, folders or self.folders(name)))
 
 
 class Draft(Snapshot):
@@ -67,6 +70,11 @@ class Draft(Snapshot):
         """Make `rows` the whole table, and return them as written."""
         return self.append(name, rows, superseding=self.folders(name))
 
+    def drop(self, name: str) -> None:
+        """Leave a table out of this version, if there is one. Its files stay."""
+        self._manifest["tables"].pop(name, None)
+        self.notes.get("batches", {}).pop(name, None)
+
     def append(self, name: str, rows: DataFrame, superseding: Sequence[str] = ()) -> DataFrame:
         """Add `rows` to a table without rewriting its older folders, and return them as written."""
         folder = self.add_folder(name, rows.schema, superseding)
@@ -113,7 +121,8 @@ class Store(Snapshot):
     def publishing(self) -> Iterator[Draft]:
         """Write a draft inside the block; it is published if the block ends without an error.
 
-        Raises FileExistsError, and publishes nothing, if another job has published in the meantime.
+        Raises FileExistsError, and publishes nothing, if another job has published in the meantime. That is a
+        safety net and no lock (see `Folder.creating`), so give a store one writer at a time.
         """
         manifest = copy.deepcopy(self._manifest) | {"version": self.version + 1}
         yield Draft(self.spark, self.root, manifest)

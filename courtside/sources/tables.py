@@ -3,11 +3,14 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.schema import LEAGUE_TABLES, TEAMS, LeagueTable, Table
 from courtside.session import concurrently
-from courtside.sources.csv_files import read_csv
-from courtside.sources.filesystem import Folder
+from courtside.sources.csv_files import FAILED_FIELDS, read_csv
+from courtside.sources.filesystem import Folder, literal_path
+from courtside.sources.keyed_table import WRITTEN_IN, KeyedTable
+from courtside.sources.scratch import materialize
 from courtside.sources.store import Snapshot, Store
 
 # The league tables by name.
@@ -19,12 +22,13 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 
     `folder` either holds a `<name>.parquet`, `<name>.json` or `<name>.csv` (a file, or a folder of them) per table,
     or is a store that a load has published, in which case all the tables come from the same version.
+    A field that does not fit its type is an error.
     """
     store = Store(spark, folder)
     if not store.version:
         files = Folder(spark, folder)
         return [_read_files(spark, files, table) for table in tables]
-    stored = [store.read(table.name) for table in tables]
+    stored = [_stored_table(store, table) for table in tables]
     if TEAMS.name in store and "delivery_id" in store.read(TEAMS.name).columns:
         raise ValueError(f"{folder} holds one league per delivery; open one of them with read_delivery")
     return [rows.select(*table.columns) for table, rows in zip(tables, stored)]
@@ -34,9 +38,16 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_tables(spark, folder, table)[0]
 
 
+def read_tolerantly(spark: SparkSession, folder: str, table: Table) -> tuple[DataFrame, DataFrame | None]:
+    """Like `read_table`, but CSV records with a mistyped field are returned apart, for a load to account for."""
+    if _format_of(Folder(spark, folder), table) == "csv":
+        return _sound_and_mistyped(spark, f"{folder}/{table.name}.csv", table)
+    return read_table(spark, folder, table), None
+
+
 def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
-    """Whether a folder of files holds the table in any format."""
-    return _format_of(Folder(spark, folder), table) is not None
+    """Whether a store, or a folder of files in any format, holds the table."""
+    return table.name in Store(spark, folder) or _format_of(Folder(spark, folder), table) is not None
 
 
 def read_league(spark: SparkSession, folder: str, tables: Sequence[LeagueTable] = LEAGUE_TABLES) -> League:
@@ -45,7 +56,12 @@ def read_league(spark: SparkSession, folder: str, tables: Sequence[LeagueTable]
 
 def stored_league(snapshot: Snapshot) -> League:
     """The six tables of a store, with any columns that its load added."""
-    return {table.name: snapshot.read(table.name) for table in LEAGUE_TABLES}
+    return {table.name: _stored_table(snapshot, table) for table in LEAGUE_TABLES}
+
+
+def takes_upserts(snapshot: Snapshot, table: Table) -> bool:
+    """Whether the table is stored as a `KeyedTable` on its unique key, as the lines are once they have been merged."""
+    return table.name in snapshot and WRITTEN_IN in snapshot.read(table.name).columns
 
 
 def read_delivery(snapshot: Snapshot, delivery_id: int) -> League:
@@ -63,6 +79,12 @@ def for_each_table(
     return dict(zip((table.name for table in tables), concurrently(spark, action, tables)))
 
 
+def _stored_table(snapshot: Snapshot, table: Table) -> DataFrame:
+    if isinstance(table, LeagueTable) and takes_upserts(snapshot, table):
+        return KeyedTable(table.name, table.unique_key).read(snapshot)
+    return snapshot.read(table.name)
+
+
 def _format_of(folder: Folder, table: Table) -> str | None:
     return next((kind for kind in ("parquet", "json", "csv") if folder.contains(f"{table.name}.{kind}")), None)
 
@@ -72,6 +94,14 @@ def _read_files(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
     if kind is None:
         raise FileNotFoundError(f"{folder.path} has no {table.name}.parquet, .json or .csv")
     path = f"{folder.path}/{table.name}.{kind}"
-    if kind == "csv":
-        return read_csv(spark, path, table).select(*table.columns)
-    return spark.read.load(path, format=kind, schema=table.schema, mode="FAILFAST")
+    if kind != "csv":
+        return spark.read.load(literal_path(path), format=kind, schema=table.schema, mode="FAILFAST")
+    sound, mistyped = _sound_and_mistyped(spark, path, table)
+    if record := mistyped.first():
+        raise ValueError(f"record {record.record_no} of {record.file} has mistyped fields: {dict(record[FAILED_FIELDS])}")
+    return sound
+
+
+def _sound_and_mistyped(spark: SparkSession, path: str, table: Table) -> tuple[DataFrame, DataFrame]:
+    rows, is_sound = materialize(read_csv(spark, path, table)), F.size(FAILED_FIELDS) == 0
+    return rows.where(is_sound).select(*table.columns), rows.where(~is_sound)

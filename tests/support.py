@@ -18,6 +18,7 @@ from courtside.sources.store import Draft
 ALL_TABLES = (
     *schema.LEAGUE_TABLES,
     schema.CSV_RECORDS,
+    schema.FEED_RESPONSES,
     schema.TEAM_DIRECTORY,
     schema.GAME_LOG,
     schema.BOX_V3,
@@ -83,6 +84,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query and return how many rows its file scans gave, which leaves out those that they skipped."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {name: spark.conf.get(name) for name in values}
@@ -92,7 +109,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 @contextmanager

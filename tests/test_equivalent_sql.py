@@ -9,7 +9,10 @@ from tests.support import ask_duckdb, assert_same_rows, rows_of
 
 QUERIES = all_queries()
 STATEMENTS = equivalent_sql()
-DATA_SETS = ["awkward_folder", "small_folder", pytest.param("empty_folder", marks=pytest.mark.slow)]
+DATA_SETS = ["awkward_folder", "small_folder", "empty_folder"]
+# These read CSV files and not tables.
+FILE_LOADS = {"csv_folder_load", "csv_folder_reports"}
+FIXED_ROWS = {"points_regression": 7, "import_responses": 6, "import_newest_games": 12}
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +23,7 @@ def results(request, spark):
     def run(name, folder):
         return QUERIES[name](spark, folder).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
         for case in cases
@@ -40,7 +43,7 @@ def test_query_equals_its_sql(request, results, name, data):
         assert result.num_rows, "the awkward league should give every query something to find"
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"csv_folder_load"}))
-def test_a_query_without_sql_copes_with_empty_tables(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).count() == (7 if name == "points_regression" else 0)
+@pytest.mark.parametrize("data", ["empty_folder"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - FILE_LOADS))
+def test_a_query_without_sql_copes_with_empty_tables(results, name, data):
+    assert results[name, data].result().num_rows == FIXED_ROWS.get(name, 0)

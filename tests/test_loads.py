@@ -28,19 +28,13 @@ from courtside.sources.store import Store
 from courtside.sources.tables import read_delivery, read_league, read_table, read_tables
 from tests import tidy_league
 from tests.support import frame, rows_of, stopped_before_writing, write_file, write_tables
+from tests.tidy_league import csv_folder
 
 
 def contents(league):
     return {table: league[table.name].orderBy(table.primary_key).toArrow().to_pylist() for table in LEAGUE_TABLES}
 
 
-def csv_folder(folder, tables):
-    folder.mkdir()
-    for table, rows in tables.items():
-        (folder / f"{table.name}.csv").write_bytes("\r\n".join(tidy_league.csv_lines(table, rows)).encode())
-    return str(folder)
-
-
 def test_a_reset_league_is_empty_and_typed(spark, tmp_path):
     reset_league(Store(spark, tmp_path))
     league = read_league(spark, tmp_path)

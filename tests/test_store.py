@@ -7,7 +7,7 @@ import pytest
 
 from courtside.operators.frames import small_frame
 from courtside.sources.keyed_table import WITHDRAWN, KeyedTable
-from courtside.sources.scratch import materialize, passing_scratch, scratch_folder, shared_folder
+from courtside.sources.scratch import LoopState, materialize, passing_scratch, scratch_folder, shared_folder
 from courtside.sources.store import Store
 from tests.support import rows_of
 
@@ -62,6 +62,13 @@ def test_replacing_deletes_nothing_and_lists_what_is_no_longer_used(spark, tmp_p
     assert (tmp_path / "mine.txt").exists()
 
 
+def test_a_store_whose_path_looks_like_a_pattern_reopens(spark, tmp_path):
+    for name, size in (("league[2024]", 1), ("league2", 2), ("{a,b}*?", 3)):
+        with Store(spark, tmp_path / name).publishing() as draft:
+            draft.replace("a", spark.range(size))
+    assert [Store(spark, tmp_path / name).read("a").count() for name in ("league[2024]", "{a,b}*?")] == [1, 3]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(LookupError, match="'games'"):
         Store(spark, tmp_path).read("games")
@@ -96,6 +103,14 @@ def test_a_passing_block_removes_only_its_own_scratch_folders(spark):
     assert (lasting.exists(), passing.exists()) == (True, False)
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    states, rows, files = LoopState(), spark.range(1), []
+    for _ in range(3):
+        rows = states.store(rows.union(rows))
+        files.append(Path(rows.inputFiles()[0].removeprefix("file:")))
+    assert (rows.count(), [file.exists() for file in files]) == (8, [False, False, True])
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

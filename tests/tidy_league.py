@@ -1,6 +1,7 @@
 """A tiny made-up league that keeps every rule, as tables, CSV records and feeds."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 from courtside import schema
 from courtside.schema import COUNTS, V3_NAMES, Table
@@ -47,6 +48,13 @@ def csv_lines(table: Table, rows: list[dict]) -> list[str]:
     return [csv_record(fields) for fields in [header, *([row[column] for column in header] for row in rows)]]
 
 
+def csv_folder(folder: Path, tables: dict[Table, list[dict]]) -> str:
+    folder.mkdir(parents=True)
+    for table, rows in tables.items():
+        (folder / f"{table.name}.csv").write_bytes("\r\n".join(csv_lines(table, rows)).encode())
+    return str(folder)
+
+
 def delivery(delivery_id: int, tables: dict[Table, list[dict]]) -> list[dict]:
     return [
         dict(zip(schema.CSV_RECORDS.columns, [delivery_id, f"{table.name}.csv", record_no, text, LANDED]))

@@ -1,14 +1,15 @@
 """Each team's best pairs of players, found exactly without forming every pair of every line-up.
 
-A pair cannot have scored more together than its two players scored for the team at all, their *ceilings*.
-Pairing just the few players with the highest ceilings in each game shows what the last place on the list is
-worth at least, the *bar*. Only pairs whose ceilings reach the bar are then counted in full. This is the
-threshold method of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2001).
+A pair need only be noticed in the smallest line-up that it shares. From there on, a player can add no more than their
+points in line-ups of that size or larger: their *ceiling* in that game. So the larger a line-up, the tighter its
+ceilings, and in the largest they are the points themselves. Totalling the pairs among the few highest ceilings of each
+game shows what the last place on the list is worth at least, the *bar*, and only pairs whose ceilings reach it are then
+totalled. This is the prefix filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007).
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.analysis.facts import team_lines
@@ -17,51 +18,62 @@ from courtside.operators.ranking import top
 from courtside.sources.scratch import materialize
 
 _LINE_UP = ["team_id", "api_game_id"]
+_MEMBER = ["team_id", "player_id"]
 
 
 def best_pairs(box: DataFrame, limit: int = 5) -> DataFrame:
     """Each team's pairs of players with the most points in the games that they played together."""
-    lines = materialize(team_lines(box).select(*_LINE_UP, "player_id", "points"))
+    lines = materialize(_with_ceilings(materialize(team_lines(box).select(*_LINE_UP, "player_id", "points"))))
+    return _best(_contenders(lines, limit), lines, limit)
+
+
+def _with_ceilings(lines: DataFrame) -> DataFrame:
+    """Add the `ceiling` and the player's number of `games`. The windows run over a player's distinct line-up sizes."""
+    sized = lookup(lines, lines.groupBy(*_LINE_UP).agg(F.count("*").alias("size")), _LINE_UP)
     # Negative points occur only in faulty feeds, but the bounds have to hold for those too.
-    bounds = lines.groupBy("team_id", "player_id").agg(
-        F.sum(F.greatest("points", F.lit(0))).alias("ceiling"), F.sum(F.least("points", F.lit(0))).alias("floor")
+    gains = F.sum(F.greatest("points", F.lit(0)))
+    member = Window.partitionBy(*_MEMBER)
+    bounds = sized.groupBy(*_MEMBER, "size").agg(
+        F.sum(gains).over(member.orderBy(F.desc("size"))).alias("gains"), F.sum(F.count("*")).over(member).alias("games")
     )
-    entries = lookup(lines, bounds, ["team_id", "player_id"]).select(
-        *_LINE_UP, F.struct("player_id", "points", "ceiling", "floor").alias("one")
-    )
-    one, other = F.col("one"), F.col("other")
-    bar = F.col("bar")
+    ceiling = (F.col("gains") + F.least("points", F.lit(0))).alias("ceiling")
+    return lookup(sized, bounds, [*_MEMBER, "size"]).select(*lines.columns, "games", ceiling)
+
+
+def _contenders(lines: DataFrame, limit: int) -> DataFrame:
+    """The pairs that may be among their team's best."""
+    entries = lines.select(*_LINE_UP, F.struct("games", "player_id", "ceiling").alias("one"))
+    one, other, bar = F.col("one"), F.col("other"), F.col("bar")
+    enough_players = math.ceil((1 + math.sqrt(1 + 8 * limit)) / 2)
+    strongest = top(entries, [one.ceiling.desc(), one.player_id], enough_players, per=_LINE_UP).drop("place")
+    last = _best(_pairs(strongest, strongest), lines, limit).where(F.col("place") == limit)
+    bars = last.select("team_id", last.points.alias("bar"), last.player_a.alias("bar_player"))
 
     # The stronger player of a pair that reaches the bar has at least half of it. With exactly half, the pair
     # can only tie, and then needs an id low enough to win the tie. A team has no bar only if all its line-ups
     # are so small that the trial has paired them completely.
     can_lead = (2 * one.ceiling > bar) | ((2 * one.ceiling == bar) & (one.player_id <= F.col("bar_player")))
-    leads = lookup(entries, _bars(entries, limit), ["team_id"], "left").where(bar.isNull() | can_lead)
-    contenders = _pairs(leads, entries).where(bar.isNull() | (one.ceiling + other.ceiling >= bar))
-    return _best(contenders, F.sum(one.points + other.points), limit)
-
-
-def _bars(entries: DataFrame, limit: int) -> DataFrame:
-    """Per team, points that `limit` of its pairs are sure to reach, and the lower id of the last of them."""
-    one, other = F.col("one"), F.col("other")
-    enough_players = math.ceil((1 + math.sqrt(1 + 8 * limit)) / 2)
-    strongest = top(entries, [one.ceiling.desc(), one.player_id], enough_players, per=_LINE_UP).drop("place")
-    at_least = F.sum(F.greatest(one.points + other.points, F.lit(0))) + F.min(one["floor"] + other["floor"])
-    last = _best(_pairs(strongest, strongest), at_least, limit).where(F.col("place") == limit)
-    return last.select("team_id", F.col("points").alias("bar"), F.col("player_a").alias("bar_player"))
+    leads = lookup(entries, bars, ["team_id"], "left").where(bar.isNull() | can_lead)
+    return _pairs(leads, entries).where(bar.isNull() | (one.ceiling + other.ceiling >= bar))
 
 
 def _pairs(leads: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each lead with the weaker players of the same line-up, so that no pair appears twice."""
+    """Each lead with the weaker players of the same line-up."""
     one, other = F.col("one"), F.col("other")
     weaker = (other.ceiling < one.ceiling) | ((other.ceiling == one.ceiling) & (other.player_id > one.player_id))
     return lookup(entries.withColumnRenamed("one", "other"), leads, _LINE_UP).where(weaker)
 
 
-def _best(pairs: DataFrame, points: Column, limit: int) -> DataFrame:
-    ids = "one.player_id", "other.player_id"
-    totals = pairs.groupBy("team_id", F.least(*ids).alias("player_a"), F.greatest(*ids).alias("player_b")).agg(
-        F.count("*").alias("games"), points.alias("points")
+def _best(pairs: DataFrame, lines: DataFrame, limit: int) -> DataFrame:
+    """Total the pairs over all their games, going through those of whichever player has fewer, and rank them."""
+    rarer, commoner = F.least("one", "other").player_id, F.greatest("one", "other").player_id
+    distinct = pairs.select("team_id", rarer.alias("player_id"), commoner.alias("partner_id")).distinct()
+    partners = lines.select(*_LINE_UP, lines.player_id.alias("partner_id"), lines.points.alias("partner_points"))
+    together = lookup(lookup(lines, distinct, _MEMBER), partners, [*_LINE_UP, "partner_id"])
+
+    ids = "player_id", "partner_id"
+    totals = together.groupBy("team_id", F.least(*ids).alias("player_a"), F.greatest(*ids).alias("player_b")).agg(
+        F.count("*").alias("games"), F.sum(F.col("points") + F.col("partner_points")).alias("points")
     )
     best = top(totals, [F.desc("points"), "player_a", "player_b"], limit, per=["team_id"])
     return best.select("team_id", "place", "player_a", "player_b", "games", "points")

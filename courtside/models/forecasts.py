@@ -4,7 +4,6 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +20,10 @@ DEFAULT_CUTOFF = datetime.date(2021, 7, 1)
 _PENALTY = 1e-3
 # Partial sums reach a fit in varying order; rounding its weights makes reruns predict exactly alike.
 _WEIGHT_PLACES = 6
-_VOCABULARY_SIZE = 1000
+# Logarithms and evidence are added as whole numbers of these units, so that their sums do not depend on order.
+_LOG_UNIT, _EVIDENCE_UNIT = 1e-3, 1e-4
+# A term's figures are damped as if it had also been in this many perfectly ordinary reports.
+_PRIOR_REPORTS = 0.25
 
 
 def home_wins(games: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -> DataFrame:
@@ -67,8 +69,9 @@ def next_game_points(lines: DataFrame, games: DataFrame, cutoff: datetime.date =
 def days_out(injuries: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -> DataFrame:
     """The days until a player's return that each report from `cutoff` on suggests, beside those it states.
 
-    The status and each word of the description multiply the expected absence by a factor of their own, which
-    a linear regression on the logarithm of the stated days finds.
+    The model is Gaussian naive Bayes on the logarithm of the stated days. The status and every word of the description
+    pull the prediction toward their own mean, the harder the less their reports vary. As terms partly say the same, a
+    fitted line then scales their joint pull. Terms are a table that is joined, so there is no limit to their number.
     """
     stated = F.datediff("expected_return_date", "report_date").cast("bigint")
     wording = F.lower(F.upper(F.coalesce("description", F.lit(""))))
@@ -79,10 +82,20 @@ def days_out(injuries: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -> Dat
         .distinct()
         .withColumns({"stated_days": F.when(stated >= 0, stated), "terms": terms})
         .select("injury_id", "player_id", "report_date", "status", "stated_days", "terms")
+        .withColumn("wording", F.md5(F.array_join("terms", " ")))
     )
     known = reports.where((F.col("report_date") < cutoff) & F.isnotnull("stated_days"))
-    later = reports.where(F.col("report_date") >= cutoff)
-    return later.withColumn("predicted_days", _fitted_days(known)).drop("terms")
+    known = known.withColumn("log_days", F.rint(F.log1p("stated_days") / _LOG_UNIT).cast("bigint"))
+    leanings = materialize(_leanings(known, reports.select("wording", "terms").distinct()))
+
+    line = (F.zeroifnull(F.regr_slope("log_days", "leaning")), *(F.zeroifnull(F.avg(x)) for x in ("leaning", "log_days")))
+    *line, longest = lookup(known, leanings, ["wording"]).agg(*line, F.max("stated_days")).first()
+    slope, usual_leaning, usual_log_days = _stable(line)
+    days = F.expm1((usual_log_days + slope * (F.col("leaning") - usual_leaning)) * _LOG_UNIT)
+    # A text that names many injuries at once must not add up to more than was ever stated.
+    predicted = F.least(F.greatest(days, F.lit(0.0)), F.lit(float(longest or 0)))
+    later = lookup(reports.where(F.col("report_date") >= cutoff), leanings, ["wording"])
+    return later.withColumn("predicted_days", predicted).drop("terms", "wording", "leaning")
 
 
 def _record_before(rows: DataFrame, key: str, figure: str, recent_days: int) -> DataFrame:
@@ -120,23 +133,25 @@ def _fitted_score(
     return intercept + sum(weight * F.get("features", place) for place, weight in enumerate(weights))
 
 
-def _fitted_days(known: DataFrame) -> Column:
-    """Fit to reports with stated days and return the prediction from `terms`; 0 without any."""
-    frequencies = known.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = frequencies.orderBy(F.desc("count"), "term").limit(_VOCABULARY_SIZE)
-    vocabulary = [row.term for row in commonest.collect()]
-    if not vocabulary:
-        return F.lit(0.0)
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    examples = vectors.transform(known).withColumn("label", F.log1p("stated_days"))
-    model = LinearRegression(regParam=_PENALTY).fit(examples)
-
-    intercept, *weights = _stable([model.intercept, *model.coefficients])
-    weight_of = F.map_from_arrays(F.lit(vocabulary), F.lit(weights))
-    log_days = F.aggregate("terms", F.lit(intercept), lambda score, term: score + F.zeroifnull(weight_of[term]))
-    # A text that names many injuries at once must not multiply beyond anything that was ever stated.
-    longest = known.agg(F.max("stated_days")).scalar()
-    return F.least(F.greatest(F.expm1(log_days), F.lit(0.0)), longest)
+def _leanings(known: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Per `wording`, how far the `known` reports with its `terms` suggest that it lies from the mean `log_days`."""
+    log_days, reports = F.col("log_days"), F.count("*")
+    count, total, squares = known.agg(reports, F.sum(log_days), F.sum(log_days * log_days)).first()
+    mean, variance = (round(total / count), max(squares / count - (total / count) ** 2, 1.0)) if count else (0, 1.0)
+
+    # A term's spread is a share of the overall variance; one more ordinary report keeps a rare term from seeming exact.
+    excess = log_days - mean
+    scatter = F.sum(excess * excess) - F.sum(excess) ** 2 / reports
+    spread = F.least((scatter / variance + 1) / reports, F.lit(1.0))
+    weights = {"pull": F.sum(excess) / (reports + _PRIOR_REPORTS) / spread, "certainty": 1 / spread - 1}
+    evidence = (
+        known.select(F.explode("terms").alias("term"), log_days)
+        .groupBy("term")
+        .agg(*(F.rint(weight / _EVIDENCE_UNIT).cast("bigint").alias(name) for name, weight in weights.items()))
+    )
+    leaning = F.zeroifnull(F.sum("pull") / (1 / _EVIDENCE_UNIT + F.sum("certainty")))
+    weighed = lookup(wordings.select("wording", F.explode("terms").alias("term")), evidence, ["term"], "left")
+    return weighed.groupBy("wording").agg(leaning.alias("leaning"))
 
 
 def _stable(weights: Sequence[float]) -> list[float]:

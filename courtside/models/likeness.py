@@ -24,6 +24,7 @@ _STYLE_RATES = {
 }
 # k-means can settle in a poor optimum, so it is started several times and the tightest result is kept.
 _SEEDS = (1, 2, 3)
+_MAX_STEPS = 1000
 _MIN_TASKS = 4
 _PLAYERS_PER_TASK = 200_000
 
@@ -60,8 +61,10 @@ def archetypes(lines: DataFrame, styles: int = 5, min_games: int = 10) -> DataFr
         .sortWithinPartitions("player_id")
         .withColumn("features", array_to_vector("scores"))
     )
-    starts = [KMeans(k=styles, seed=seed, initSteps=5, maxIter=50, tol=0.03) for seed in _SEEDS]
+    starts = [KMeans(k=styles, seed=seed, initSteps=5, maxIter=_MAX_STEPS) for seed in _SEEDS]
     fits = concurrently(lines.sparkSession, lambda start: start.fit(players), starts)
+    if any(fit.summary.numIter >= _MAX_STEPS for fit in fits):
+        raise ArithmeticError(f"k-means has not converged after {_MAX_STEPS} steps")
     grouped = min(fits, key=_looseness).transform(players)
 
     sizes = grouped.groupBy("prediction").agg(F.count("*").alias("size"), F.min("player_id").alias("lowest_id"))

@@ -14,16 +14,17 @@ POSITIONS = ("G", "G/F", "F", "F/C", "C")
 _MIDDLE_POSITION = "F"
 _RATES = ("rebounds", "assists", "steals", "blocks", "three_points_attempted")
 _FEATURES = ("height_inches", "weight_lbs", *_RATES)
-# Rates over less playing time than this are mostly noise, and count as missing.
-_MIN_MINUTES = 96
+# Rates over little playing time are mostly noise, so they are weighted by it. After this long they count half.
+_HALF_WEIGHT_MINUTES = 96
 _FOLDS = 5
 
 
 def predict_positions(players: DataFrame, lines: DataFrame) -> DataFrame:
     """Every player's likeliest position, from a model that was fitted without that player's fold."""
-    minutes = F.when(F.sum("minutes_played") >= _MIN_MINUTES, F.sum("minutes_played"))
+    minutes = F.sum("minutes_played")
     per_minute = ((F.sum(count) / minutes).alias(count) for count in _RATES)
-    rates = lines.where(F.col("minutes_played") > 0).groupBy("player_id").agg(*per_minute)
+    weight = (minutes / (minutes + _HALF_WEIGHT_MINUTES)).alias("rate_weight")
+    rates = lines.where(F.col("minutes_played") > 0).groupBy("player_id").agg(*per_minute, weight)
     described = materialize(
         players.join(rates, "player_id", "left").select(
             "player_id",
@@ -31,13 +32,14 @@ def predict_positions(players: DataFrame, lines: DataFrame) -> DataFrame:
             (F.isnotnull("position") & F.col("position").isin(*POSITIONS)).alias("labelled"),
             F.pmod(F.xxhash64("player_id"), F.lit(_FOLDS)).cast("int").alias("fold"),
             *_FEATURES,
+            "rate_weight",
         )
     )
 
     def likelihood(profile: Column) -> Column:
         misfit = sum(
-            F.zeroifnull(F.try_divide((F.col(feature) - profile[feature]) ** 2, profile[f"{feature}_variance"]))
-            for feature in _FEATURES
+            F.zeroifnull(_weight(name) * F.try_divide((F.col(name) - profile[name]) ** 2, profile[f"{name}_variance"]))
+            for name in _FEATURES
         )
         return F.struct((F.log(profile.players) - misfit / 2).alias("score"), profile.position.alias("position"))
 
@@ -47,13 +49,21 @@ def predict_positions(players: DataFrame, lines: DataFrame) -> DataFrame:
     return scored.select("player_id", "position", "labelled", best.alias("predicted_position"))
 
 
+def _weight(feature: str) -> Column:
+    """How much a player's value of the feature counts; null if they have none."""
+    return F.when(F.isnotnull(feature), F.col("rate_weight") if feature in _RATES else 1.0)
+
+
 def _fold_models(labelled: DataFrame) -> DataFrame:
     """Per fold, each position's size and feature means, and the pooled variances, from the other folds."""
     other_folds = F.explode(F.array_except(F.lit(list(range(_FOLDS))), F.array("fold")))
     positions = Window.partitionBy("fold")
 
+    def mean(feature: str, power: int = 1) -> Column:
+        return F.try_divide(F.sum(_weight(feature) * F.col(feature) ** power), F.sum(_weight(feature)))
+
     def pooled_variance(feature: str) -> Column:
-        squares = F.sum(F.var_pop(feature) * F.count(feature)).over(positions)
+        squares = F.sum((mean(feature, 2) - mean(feature) ** 2) * F.sum(_weight(feature))).over(positions)
         # The floor lets a feature decide even if it never varies within a position.
         return F.greatest(F.try_divide(squares, F.sum(F.count(feature)).over(positions)), F.lit(1e-9))
 
@@ -63,7 +73,7 @@ def _fold_models(labelled: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("players"),
             *(pooled_variance(feature).alias(f"{feature}_variance") for feature in _FEATURES),
-            *(F.avg(feature).alias(feature) for feature in _FEATURES),
+            *(mean(feature).alias(feature) for feature in _FEATURES),
         )
     )
     return profiles.groupBy("fold").agg(F.collect_list(F.struct(*profiles.columns)).alias("profiles"))

@@ -1,15 +1,16 @@
 """Strength ratings of teams and players. The ratings are tables throughout, however many there are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.analysis.facts import appearances
 from courtside.ingest.box_scores import corrected_lines, rows_of_games
 from courtside.ingest.games import gather_sides
-from courtside.operators.frames import small_frame, union_all
+from courtside.operators.frames import small_frame
 from courtside.operators.joins import lookup
-from courtside.operators.linear_systems import solve
-from courtside.sources.scratch import materialize
+from courtside.operators.linear_systems import resident_matrix, solve
+from courtside.sources.filesystem import Folder, literal_path
+from courtside.sources.scratch import materialize, scratch_folder
 
 AVERAGE_RATING = 100
 # No rating is further than this from the exact solution. A ridge system has no eigenvalue below its
@@ -44,10 +45,11 @@ def adjusted_margins(games: DataFrame, prior_games: float = 10) -> DataFrame:
         weighted = F.col("games") * F.col("value")
         own = F.struct("team_id", weighted.alias("value"))
         opposed = F.struct(F.col("opponent_id").alias("team_id"), (-weighted).alias("value"))
-        played = lookup(meetings, strengths, team).select("season", F.inline(F.array(own, opposed)))
+        played = with_strengths(strengths).select("season", F.inline(F.array(own, opposed)))
         return played.unionByName(strengths.withColumn("value", prior_games * F.col("value")))
 
-    solved = solve(equations, team, multiply, prior_games * _RATING_ERROR)
+    with resident_matrix(meetings.drop("margin"), team) as with_strengths:
+        solved = solve(equations, team, multiply, prior_games * _RATING_ERROR)
     return solved.select(
         *team, "games", solved.target.alias("total_margin"), (AVERAGE_RATING + solved.solution).alias("rating")
     )
@@ -73,44 +75,54 @@ def player_impact(game_log: DataFrame, box: DataFrame, penalty: float = 20) -> D
     def multiply(effects: DataFrame) -> DataFrame:
         # Going from players to games and back avoids the matrix of all pairs who shared a court.
         signed = F.col("sign") * F.col("value")
-        margins = lookup(sides, effects, ["player_id"]).groupBy("api_game_id").agg(F.sum(signed).alias("value"))
-        played = lookup(sides, margins, ["api_game_id"]).select("player_id", signed.alias("value"))
+        margins = by_player(effects).groupBy("api_game_id").agg(F.sum(signed).alias("value"))
+        played = by_game(margins).select("player_id", signed.alias("value"))
         return played.unionByName(effects.withColumn("value", penalty * F.col("value")))
 
-    solved = solve(equations, ["player_id"], multiply, penalty * _RATING_ERROR)
+    signs = sides.drop("margin")
+    with resident_matrix(signs, ["player_id"]) as by_player, resident_matrix(signs, ["api_game_id"]) as by_game:
+        solved = solve(equations, ["player_id"], multiply, penalty * _RATING_ERROR)
     return solved.select("player_id", "games", (AVERAGE_RATING + solved.solution).alias("rating"))
 
 
 def monthly_elo(games: DataFrame) -> DataFrame:
     """Each team's Elo rating after every month in which it played.
 
-    All of a month's games use the ratings from before it, so there is one parallel step per calendar month.
+    All of a month's games use the ratings from before it, so there is one parallel step per calendar month. A new
+    rating is filed under the month in which its team plays next, so a step reads and writes only the teams that play.
     """
-    meetings = materialize(
+    spark = games.sparkSession
+    meetings = (
         appearances(games.where(F.isnotnull("game_date")))
-        .groupBy(F.trunc("game_date", "month").alias("month_start"), "team_id", "opponent_id")
+        .groupBy(F.unix_date(F.trunc("game_date", "month")).alias("month"), "team_id", "opponent_id")
         .agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
-        .hint("rebalance", "month_start"),
-        partition_by="month_start",
     )
-    months = sorted(row.month_start for row in meetings.select("month_start").distinct().collect())
+    next_month = F.lead("month").over(Window.partitionBy("team_id").orderBy("month"))
+    calendar = meetings.select("team_id", "month").distinct().withColumn("next_month", next_month)
+    meetings = materialize(lookup(meetings, calendar, ["team_id", "month"]).hint("rebalance", "month"), "month")
+    months = sorted(row.month for row in meetings.select("month").distinct().collect())
     own, other = (F.coalesce(rating, F.lit(_FIRST_ELO)) for rating in ("rating", "opponent_rating"))
     expected_wins = F.sum(F.col("games") / (1 + F.pow(10, (other - own) / _ELO_SCALE)))
     stake = F.least(F.lit(_ELO_PER_GAME), _ELO_PER_MONTH / F.sum("games"))
     after_month = [
-        F.max("month_start").alias("month_start"),
         F.sum("games").alias("games"),
         F.sum("wins").alias("wins"),
-        (F.max(own) + F.zeroifnull(stake * (F.sum("wins") - expected_wins))).alias("rating"),
+        (F.max(own) + stake * (F.sum("wins") - expected_wins)).alias("rating"),
     ]
 
-    columns = "team_id bigint, month_start date, games bigint, wins bigint, rating double"
-    history = [small_frame(games.sparkSession, [], columns)]
+    history = Folder(spark, scratch_folder(spark))
+
+    def filed(name: str) -> DataFrame:
+        columns = "team_id bigint, month int, games bigint, wins bigint, rating double"
+        if not history.contains(name):
+            return small_frame(spark, [], columns)
+        return spark.read.schema(columns).parquet(literal_path(f"{history.path}/{name}"))
+
     for month in months:
-        ratings = history[-1].select("team_id", "rating")
-        played = lookup(meetings.where(meetings.month_start == month), ratings, ["team_id"], "left")
+        ratings = filed(f"ratings/next_month={month}").select("team_id", "rating")
+        played = lookup(meetings.where(meetings.month == month), ratings, ["team_id"], "left")
         played = lookup(played, ratings.toDF("opponent_id", "opponent_rating"), ["opponent_id"], "left")
-        # The old ratings join in as rows without games, which carries idle teams forward in the same shuffle.
-        everyone = played.unionByName(ratings, allowMissingColumns=True)
-        history.append(materialize(everyone.groupBy("team_id").agg(*after_month)))
-    return union_all(history).where(F.isnotnull("games"))
+        rated = played.groupBy("team_id", "month", "next_month").agg(*after_month)
+        rated.write.parquet(f"{history.path}/ratings", mode="append", partitionBy="next_month")
+    month_start = F.date_from_unix_date("month").alias("month_start")
+    return filed("ratings").select("team_id", month_start, "games", "wins", "rating")

@@ -4,14 +4,55 @@ MLlib's regressions keep the whole coefficient vector on one machine and broadca
 per team or player, so here the vectors are tables and only three sums per step leave the cluster.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from courtside.sources.scratch import materialize
+from courtside.session import shuffle_partitions
+from courtside.sources.scratch import LoopState
 
 _MAX_STEPS = 1000
+_ENTRIES_PER_PARTITION = 50_000
+
+
+@contextmanager
+def resident_matrix(entries: DataFrame, key: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep a matrix's entries partitioned and sorted by `key` during the block, so that products move only the vector.
+
+    The block gets a function that takes a vector, as rows of key and `value`, and returns the entries with their key's
+    value. A key with over half a partition's worth of entries is salted, and its value is copied to each part.
+    `entries` should be a stored table: that is what a lost executor's partitions are rebuilt from.
+    """
+    size = entries.count()
+    partitions = min(shuffle_partitions(entries.sparkSession), 1 + size // _ENTRIES_PER_PARTITION)
+    most, key_hash = size / (2 * partitions), F.xxhash64(*key)
+    # Fewer than two keys per partition can be that large.
+    hot = dict(entries.groupBy(key_hash).count().where(F.col("count") > most).collect())
+    salts = F.map_from_arrays(
+        F.lit(list(hot)).cast("array<bigint>"), F.lit([math.ceil(n / most) for n in hot.values()]).cast("array<int>")
+    )
+    parts = F.coalesce(F.try_element_at(salts, key_hash), F.lit(1))
+
+    def slot(salt: Column) -> Column:
+        return F.struct(*key, salt.alias("salt")).alias("_slot")
+
+    salted = entries.select("*", slot(F.pmod(F.hash(*entries.columns), parts)))
+    resident = salted.repartition(partitions, "_slot").sortWithinPartitions("_slot").persist()
+
+    def with_values(vector: DataFrame) -> DataFrame:
+        copies = vector.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        dealt = copies.select(slot(F.col("_salt")), "value").repartition(partitions, "_slot")
+        return resident.join(dealt.hint("merge"), "_slot").drop("_slot")
+
+    try:
+        # Spark trusts the partitioning of a cached table only once it has been computed.
+        resident.count()
+        yield with_values
+    finally:
+        resident.unpersist()
 
 
 def solve(
@@ -29,7 +70,8 @@ def solve(
     """
     zero = F.lit(0.0)
     state = equations.withColumns({"solution": zero, "residual": F.col("target").cast("double")})
-    state = materialize(state.withColumns({"direction": zero, "direction_image": zero}))
+    states = LoopState()
+    state = states.store(state.withColumns({"direction": zero, "direction_image": zero}))
     residual = F.col("residual")
     correction = residual / F.col("diagonal")
     last_energy = step = None
@@ -39,11 +81,16 @@ def solve(
         terms = multiply(state.select(*key, correction.alias("value")))
         carried = (F.max(column).alias(column) for column in state.columns if column not in key)
         merged = state.unionByName(terms, allowMissingColumns=True).groupBy(*key)
-        state = materialize(merged.agg(*carried, F.sum("value").alias("image")))
-
-        squared_residual, energy, curvature = state.agg(
-            F.sum(residual * residual), F.sum(residual * correction), F.sum(F.col("image") * correction)
-        ).first()
+        sums = Observation()
+        state = states.store(
+            merged.agg(*carried, F.sum("value").alias("image")).observe(
+                sums,
+                F.sum(residual * residual).alias("squared_residual"),
+                F.sum(residual * correction).alias("energy"),
+                F.sum(F.col("image") * correction).alias("curvature"),
+            )
+        )
+        squared_residual, energy, curvature = map(sums.get.get, ("squared_residual", "energy", "curvature"))
         if (squared_residual or 0.0) <= max_residual**2:
             return state.select(*equations.columns, "solution")
 

@@ -1,12 +1,12 @@
 """Exact nearest neighbours within groups, without comparing all pairs.
 
-A tree built from a bounded sample cuts every group's space into cells of similar population, and Spark shuffles
-the points by cell. A first pass finds how far each point's neighbours within its own cell are. Its true
-neighbours are no further, so the second pass sends the point to just the cells that this radius touches.
+Every group starts as one cell. A cell with too many points is cut by a small tree built from a sample of it, level by
+level and all on the executors, until every cell is small. A first pass then finds how far each point's neighbours
+within its own cell are. Its true neighbours are no further, so the second pass sends the point down the same trees to
+just the cells that this radius touches.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,16 +18,21 @@ from courtside.operators import kd_tree
 from courtside.operators.joins import lookup
 from courtside.operators.kd_tree import KdTree, nearest, search_radii
 from courtside.operators.ranking import top
-from courtside.sources.scratch import materialize
+from courtside.session import shuffle_partitions
+from courtside.sources.scratch import LoopState, materialize
 
 # Ship the tree's code with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kd_tree)
 
-_SAMPLES_PER_CELL = 16
-_MAX_CELLS = 32_768
+_CELL = ["group", "cell"]
+# A `cell` is the path of leaves that leads to it. A negative `radius` keeps a site within its own cell.
+_SITES = "group string, cell string, position array<double>, id bigint, place bigint, radius double"
+_SAMPLES_PER_LEAF = 16
+_SAMPLES_PER_TREE = 4096
+_POINTS_PER_CHUNK = 50_000
 
 
-def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 4000) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 8000) -> DataFrame:
     """Each point's `count` nearest others of its group, by Euclidean distance and then by id.
 
     `points` has a string `group`, a bigint `id` that is unique within it and a `position` array, none of them
@@ -37,23 +42,16 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 400
     # Points at one position share their neighbours, so one of them searches for all, asking for one more than
     # needed because each will strike itself from the list. Only their lowest ids can be anyone's neighbours.
     wanted = count + 1
-    sites = materialize(top(points, ["id"], wanted, per=["group", "position"]))
-    size = sites.count()
-    cell_count = min(1 + size // points_per_cell, _MAX_CELLS)
-    trees = _cell_trees(sites.sample(min(cell_count * _SAMPLES_PER_CELL / (size + 1), 1.0), seed=0))
-    one_cell = KdTree(np.empty((0, 0)), _SAMPLES_PER_CELL)
-
-    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for group, rows in batch.groupby("group"):
-                yield rows.assign(cell=trees.get(group, one_cell).leaf_of(np.stack(rows.position)))
-
-    def send_out(cell: pd.DataFrame) -> pd.DataFrame:
+    sites = top(points, ["id"], wanted, per=["group", "position"])
+    states, levels = LoopState(), []
+    sites = states.store(sites.withColumns({"cell": F.lit(""), "radius": F.lit(-1.0)}))
+    while not (samples := materialize(_samples_of_large_cells(sites, points_per_cell, len(levels)))).isEmpty():
+        levels.append(samples)
+        sites = states.store(_descend(sites, samples))
+
+    def with_radii(cell: pd.DataFrame) -> pd.DataFrame:
         searchers = cell[cell.place == 1]
-        positions = np.stack(searchers.position)
-        radii = search_radii(np.stack(cell.position), positions, wanted)
-        which, cells = trees.get(cell.group.iloc[0], one_cell).leaves_within(positions, radii)
-        return searchers[["group", "position"]].iloc[which].assign(cell=cells, radius=radii[which])
+        return searchers.assign(radius=search_radii(np.stack(cell.position), np.stack(searchers.position), wanted))
 
     def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or cell.empty:
@@ -66,13 +64,12 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 400
 
     def by_cell(rows: DataFrame) -> GroupedData:
         # Searching costs far more than its bytes suggest, so the partitions are not left to be merged by size.
-        return rows.repartition(cell_count + len(trees), "group", "cell").groupBy("group", "cell")
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *_CELL).groupBy(*_CELL)
 
-    site = "group string, position array<double>"
-    located = sites.mapInPandas(locate, f"{site}, id bigint, place bigint, cell bigint")
-    cells = by_cell(located)
-    visits = by_cell(cells.applyInPandas(send_out, f"{site}, cell bigint, radius double"))
-    found = visits.cogroup(cells).applyInPandas(search, f"{site}, other_id bigint, distance double")
+    searchers = materialize(by_cell(sites).applyInPandas(with_radii, _SITES).withColumn("cell", F.lit("")))
+    visits = reduce(lambda rows, samples: materialize(_descend(rows, samples)), levels, searchers)
+    found = by_cell(visits).cogroup(by_cell(sites))
+    found = found.applyInPandas(search, "group string, position array<double>, other_id bigint, distance double")
 
     # Both lists are bounded: `top` has left at most `wanted` rows per position.
     closest = top(found, ["distance", "other_id"], wanted, per=["group", "position"])
@@ -84,9 +81,38 @@ def nearest_neighbours(points: DataFrame, count: int, points_per_cell: int = 400
     return listed.select("group", "id", (listed.pos + 1).cast("bigint").alias("place"), "col.other_id", "col.distance")
 
 
-def _cell_trees(sample: DataFrame) -> dict[str, KdTree]:
-    """A tree per group. The sample only balances the cells; the neighbours found do not depend on it."""
-    positions = defaultdict(list)
-    for group, position in sample.select("group", "position").collect():
-        positions[group].append(position)
-    return {group: KdTree(np.array(positions[group]), _SAMPLES_PER_CELL) for group in positions}
+def _samples_of_large_cells(sites: DataFrame, points_per_cell: int, seed: int) -> DataFrame:
+    """Per cell that must be cut, a bounded `sample` of its positions and the number of `chunks` to cut it in.
+
+    The sample only balances the new cells; the neighbours found do not depend on it.
+    """
+    positions = sites.where("place = 1")
+    large = positions.groupBy(*_CELL).count().where(F.col("count") > points_per_cell)
+    share = F.least(F.lit(2 * _SAMPLES_PER_LEAF / points_per_cell), _SAMPLES_PER_TREE / F.col("count"))
+    drawn = lookup(positions, large, _CELL).where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2**48)) < share * 2**48)
+    return drawn.groupBy(*_CELL).agg(
+        F.sort_array(F.collect_list("position")).alias("sample"),
+        F.ceil(F.max("count") / _POINTS_PER_CHUNK).alias("chunks"),
+    )
+
+
+def _descend(sites: DataFrame, samples: DataFrame) -> DataFrame:
+    """Move the sites of the cells that have a sample into every part that their radius touches."""
+
+    def route(chunk: pd.DataFrame, sampled: pd.DataFrame) -> pd.DataFrame:
+        if chunk.empty:
+            return pd.DataFrame()
+        sample = np.stack(sampled["sample"].iloc[0])
+        tree = KdTree(sample, min(_SAMPLES_PER_LEAF, len(sample) // 2))
+        which, leaves = tree.leaves_within(np.stack(chunk.position), chunk.radius.to_numpy())
+        return chunk.iloc[which].drop(columns="chunk").assign(cell=f"{chunk.cell.iloc[0]}/" + leaves.astype(str))
+
+    chunked = lookup(sites, samples.drop("sample"), _CELL)
+    chunked = chunked.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks")).drop("chunks")
+    copies = samples.select(
+        *(samples[name].alias(name) for name in _CELL),
+        "sample",
+        F.explode(F.sequence(F.lit(0), samples.chunks - 1)).alias("chunk"),
+    )
+    moved = chunked.groupBy(*_CELL, "chunk").cogroup(copies.groupBy(*_CELL, "chunk")).applyInPandas(route, _SITES)
+    return moved.unionByName(lookup(sites, samples.select(*_CELL), _CELL, "left_anti"))

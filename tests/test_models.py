@@ -1,7 +1,7 @@
 """Ratings against dense solutions, estimates against exact answers, and forecasts on held-out data."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -210,6 +210,16 @@ def test_days_out_beat_the_median(spark, medium_folder):
     assert (scored.predicted_days - scored.stated_days).abs().mean() <= 0.8 * (median - scored.stated_days).abs().mean()
 
 
+def test_days_out_learn_from_every_one_of_thousands_of_rare_words(spark):
+    reports = [
+        dict(zip(INJURIES.columns, (word, 1, day, "Out", f"sore w{word} again", day + timedelta(word % 97))))
+        for word in range(8000)
+        for day in (CUTOFF - timedelta(1), CUTOFF)
+    ]
+    scored = forecasts.days_out(frame(spark, INJURIES, reports)).toPandas()
+    assert (scored.predicted_days - scored.stated_days).abs().mean() <= 0.3 * (48 - scored.stated_days).abs().mean()
+
+
 def test_days_out_ignore_case_and_arrangement(spark, awkward_folder):
     injuries = read_table(spark, awkward_folder, INJURIES)
     shouted = injuries.withColumn("description", F.upper(F.coalesce("description", F.lit("")))).repartition(3)
@@ -236,6 +246,20 @@ def test_a_players_own_label_does_not_inform_their_prediction(spark):
         assert dict(rows_of(predicted, "player_id", "predicted_position"))[99] == expected
 
 
+def test_fifty_minutes_on_court_already_inform_a_prediction(spark):
+    positions_by_id = {number: "C" if number % 3 == 0 else "G" for number in range(30)} | {90: None, 91: None}
+    players = frame(spark, PLAYERS, [{"player_id": key, "position": value} for key, value in positions_by_id.items()])
+    lines = [line(n, 1, n, 0, minutes_played=50.0, rebounds=(20 if n % 3 == 0 else 2) + n % 2) for n in positions_by_id]
+    predicted = positions.predict_positions(players, frame(spark, LINES, lines)).where("NOT labelled")
+    assert dict(rows_of(predicted, "player_id", "predicted_position")) == {90: "C", 91: "G"}
+
+
+def test_k_means_that_does_not_converge_is_an_error(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(likeness, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="converged"):
+        queries.player_archetypes(spark, small_folder)
+
+
 def test_archetypes_are_tight_numbered_by_size_and_repeatable(spark, medium_folder):
     lines = read_table(spark, medium_folder, LINES)
     styled = likeness.archetypes(lines).orderBy("player_id").toPandas()

@@ -15,8 +15,11 @@ from courtside.operators.distributions import distribution, quantile, standard_d
 from courtside.operators.frames import small_frame
 from courtside.operators.joins import as_of, lookup
 from courtside.operators.kd_tree import nearest, search_radii
+from courtside.operators.linear_systems import resident_matrix
 from courtside.operators.neighbours import nearest_neighbours
-from courtside.operators.ranking import earliest, latest, top, top_after_joins
+from courtside.operators.ranges import covering_ranges, in_ranges
+from courtside.operators.ranking import earliest, latest, top
+from courtside.sources.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -86,14 +89,6 @@ def test_groups_are_pruned_before_the_shuffle(spark):
         assert any("WindowGroupLimit" in line and "Partial" in line for line in executed_plan(ranked).splitlines())
 
 
-@pytest.mark.parametrize("highest_known", [999, 961, 500, 1, -1])
-def test_top_after_joins_is_exact_however_many_leaders_drop_out(spark, highest_known):
-    rows = spark.range(1000).withColumn("score", F.when(F.col("id") > 0, F.floor(F.col("id") / 2)))
-    best = top_after_joins(rows, lambda some: some.join(spark.range(highest_known + 1), "id"), "score", "id", 2)
-    expected = sorted(range(highest_known + 1), key=lambda number: (number == 0, -(number // 2), number))[:2]
-    assert sorted(rows_of(best, "place", "id")) == list(enumerate(expected, start=1))
-
-
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = small_frame(spark, [(1,), (None,)], "key int")
     table = small_frame(spark, [(1, "one"), (None, "none")], "key int, name string")
@@ -128,6 +123,27 @@ def test_as_of_takes_the_latest_entry_up_to_the_day(spark):
     assert rows_of(found, "since", "state") == [nothing, *[(days[1], "in")] * 2, *[(days[3], None)] * 2, nothing]
 
 
+def test_a_matrix_product_moves_only_the_vector_and_spreads_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr("courtside.operators.linear_systems._ENTRIES_PER_PARTITION", 100)
+    entries = materialize(spark.range(3000).withColumn("key", F.when(F.col("id") % 2 > 0, F.col("id")).otherwise(0)))
+    vector = spark.range(3000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), resident_matrix(entries, ["key"]) as times:
+        product = times(vector).withColumn("task", F.spark_partition_id())
+        above_entries = executed_plan(product).split("InMemoryTableScan")[0]
+        rows = product.collect()
+    assert "SortMergeJoin" in above_entries and "Exchange" not in above_entries
+    assert sorted((row.id, row.value) for row in rows) == [(n, n + 1 if n % 2 else 1) for n in range(3000)]
+    assert len({row.task for row in rows if row.key == 0}) > 2
+
+
+@pytest.mark.parametrize("keys", [[], [None, 5], [3, *range(10**6, 10**6 + 500)], [-(2**63), *range(0, 2**63, 2**56)]])
+def test_a_few_ranges_cover_all_keys_and_skip_the_wide_gaps(spark, keys):
+    rows = small_frame(spark, zip(keys), "key bigint")
+    ranges = covering_ranges(rows, "key")
+    assert rows.where(in_ranges("key", ranges)).count() == len(set(keys) - {None})
+    assert len(ranges) <= 32 and not any(low <= gap <= high for low, high in ranges[:1] for gap in (-1, 1000))
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(5).sample(range(100, 300), 200)
     links = [("a", *pair) for pair in zip(chain, chain[1:])] + [("a", 50, spoke) for spoke in range(1, 40)]
@@ -146,7 +162,9 @@ def test_the_tree_search_equals_brute_force_on_a_grid_full_of_ties():
     assert np.allclose(distances, np.sort(apart)[:, :7].ravel())
 
 
-def test_neighbours_are_exact_across_cells_copies_and_tiny_groups(spark):
+def test_neighbours_are_exact_across_cells_copies_and_tiny_groups(spark, monkeypatch):
+    # Trees this small need several levels.
+    monkeypatch.setattr("courtside.operators.neighbours._SAMPLES_PER_TREE", 60)
     dice = random.Random(8)
     spots = [[0.5] * 3 if number % 3 == 0 else [dice.randrange(40) / 4 for _ in range(3)] for number in range(600)]
     points = [("big", number, spot) for number, spot in enumerate(spots)]

@@ -7,9 +7,12 @@ import pytest
 
 from courtside.analysis import players, teammates
 from courtside.ingest.box_scores import both_layouts
+from courtside.ingest.queries import ingest_advanced_metrics
+from courtside.operators.sequences import number_rows
 from courtside.reports import queries, statistics
 from courtside.reports.ad_hoc import run_sql
 from courtside.schema import BOX_V2, BOX_V3, LINES, MEASURES
+from courtside.sources.scratch import materialize
 from courtside.sources.tables import read_table
 from tests import tidy_league
 from tests.support import ask_duckdb, executed_plan, frame, rows_of, write_tables
@@ -94,6 +97,30 @@ def test_the_top_lines_need_no_shuffle_and_read_four_columns(spark, small_folder
     assert "struct<stat_id:bigint,game_id:bigint,player_id:bigint,points:bigint>" in plan
 
 
+def test_top_scoring_scans_each_table_once(spark, small_folder):
+    assert executed_plan(queries.top_scoring(spark, small_folder)).count("FileScan") == 4
+
+
+def test_statistics_can_be_had_unrounded(spark, tidy_folder):
+    spreads = [queries.stat_summary(spark, tidy_folder, places).collect()[2].points for places in (2, None)]
+    assert spreads == [10.75, pytest.approx((346.75 / 3) ** 0.5, rel=1e-12)]
+
+
+def test_season_means_scan_each_box_table_once_and_take_any_finite_figure(spark, tmp_path, monkeypatch):
+    feeds, plans = tidy_league.feeds(), []
+    feeds[BOX_V3][1] |= {"pie": 1e13, "usage_percentage": -1e300}
+
+    def numbered(means, *arguments):
+        plans.append(executed_plan(means))
+        return number_rows(means, *arguments)
+
+    monkeypatch.setattr("courtside.ingest.season.number_rows", numbered)
+    means = ingest_advanced_metrics(spark, write_tables(tmp_path, feeds)).where("player_id = 10")
+    assert rows_of(means, "player_efficiency_rating", "usage_rate", "offensive_rating") == [(5e12 + 0.5, -5e299, 1.0)]
+    # The third scan is that of the games with their chosen layouts.
+    assert plans[0].count("FileScan") == 3
+
+
 def test_a_game_at_exactly_three_deviations_is_no_standout(spark):
     exactly_three = [13, 7, *[10] * 17]
     careers = {1: exactly_three, 2: [*exactly_three, 10]}
@@ -106,9 +133,26 @@ def test_a_game_at_exactly_three_deviations_is_no_standout(spark):
     assert sorted(rows_of(standouts, "player_id", "points")) == [(2, 7), (2, 13)]
 
 
-def test_best_pairs_cope_with_a_huge_line_up_of_equals(spark):
+@pytest.mark.parametrize("other_game", ["none", "alone", "with a stranger"])
+def test_best_pairs_cope_with_a_huge_line_up_of_equals(spark, other_game, monkeypatch):
     """Twenty thousand players in one line-up make 200 million pairs, which must not be formed."""
-    rows = [tidy_league.box_row("1", "traditional", player, player, team_id=1) for player in range(20_000)]
-    rows.append(tidy_league.box_row("1", "advanced", 0, 0))
-    box = both_layouts(frame(spark, BOX_V3, rows), frame(spark, BOX_V2, []))
+    line_ups = {"all": dict.fromkeys(range(20_000), 1.0)}
+    for player in range(20_000 if other_game != "none" else 0):
+        line_ups[str(player)] = {player: 1.0} | ({-1 - player: 0.0} if other_game == "with a stranger" else {})
+    played = {"feed": "traditional", "team_id": 1, "minutes_text": "9"}
+    rows = [{"api_game_id": game, "feed": "advanced"} for game in line_ups] + [
+        played | {"api_game_id": game, "row_ordinal": player, "person_id": player, "points": points}
+        for game, line_up in line_ups.items()
+        for player, points in line_up.items()
+    ]
+    leads_in_huge_game, pairs = [], teammates._pairs
+
+    def counted_pairs(leads, entries):
+        leads_in_huge_game.append(leads.where("api_game_id = 'all'").count())
+        assert leads_in_huge_game[-1] <= 4
+        return pairs(leads, entries)
+
+    monkeypatch.setattr(teammates, "_pairs", counted_pairs)
+    box = both_layouts(materialize(frame(spark, BOX_V3, rows)), frame(spark, BOX_V2, []))
     assert sorted(rows_of(teammates.best_pairs(box))) == [(1, place, 0, place, 1, 2) for place in range(1, 6)]
+    assert leads_in_huge_game

@@ -17,10 +17,12 @@ from courtside.functions.parsing import has_playing_time, to_date
 from courtside.ingest.box_scores import TRADITIONAL, aligned_v3, is_player_row, whole_counts
 from courtside.ingest.games import MAIN_LEAGUE, gather_sides
 from courtside.operators.joins import lookup
+from courtside.operators.ranges import covering_ranges, in_ranges
 from courtside.operators.ranking import latest, top
 from courtside.reports.league import team_members
 from courtside.reports.totals import SUMMED, added_totals, consistency_figures, line_totals
 from courtside.sources.keyed_table import WITHDRAWN, KeyedTable
+from courtside.sources.scratch import materialize
 from courtside.sources.store import Draft
 from courtside.streaming.runner import publish_batches
 
@@ -83,11 +85,16 @@ def _first_arrivals(lines: DataFrame, draft: Draft) -> DataFrame:
     """Record and return the lines whose `stat_id` has not been counted yet, once each."""
     new = lines.distinct()
     if _COUNTED_LINES in draft:
-        # Ids rise with time, so their range lets the scan skip most of the history.
-        lowest, highest = lines.agg(F.min("stat_id"), F.max("stat_id")).first()
-        counted = draft.read(_COUNTED_LINES).where(F.col("stat_id").between(lowest, highest))
+        # Ids are stored in order, so the scan skips all history but that around the batch's own, even its late ones.
+        counted = draft.read(_COUNTED_LINES).where(in_ranges("stat_id", covering_ranges(lines, "stat_id")))
         new = new.join(counted, "stat_id", "left_anti")
-    return draft.append_batch(_COUNTED_LINES, new)
+    new = materialize(new)
+    draft.append_batch(_COUNTED_LINES, _sorted_ids(new), condense=_sorted_ids)
+    return new
+
+
+def _sorted_ids(lines: DataFrame) -> DataFrame:
+    return lines.select("stat_id").sortWithinPartitions("stat_id")
 
 
 def track_injury_status(injuries: DataFrame, root: str) -> DataStreamWriter:

@@ -14,9 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from courtside.functions.arithmetic import count_or_zero, microseconds
 from courtside.ingest.box_scores import ADVANCED, aligned_v3, is_played_row, is_player_row
 from courtside.operators.joins import lookup
+from courtside.operators.ranges import covering_ranges, in_ranges
 from courtside.operators.ranking import latest
 from courtside.operators.sequences import highest_before, running
 from courtside.sources.keyed_table import KeyedTable
+from courtside.sources.scratch import materialize
 from courtside.sources.store import Draft
 from courtside.streaming.runner import publish_batches
 
@@ -24,8 +26,6 @@ MATCHED_LINES = KeyedTable("matched_lines", ("api_game_id", "row_ordinal"))
 _ARRIVALS = "box_arrivals"
 _FIGURES = ("usage_rate", "offensive_rating")
 _GAME_PLAYER = ["api_game_id", "player_id"]
-# Up to this many advanced rows of one player and game are simply tried against each of their lines.
-_FEW_ADVANCED_ROWS = 8
 
 
 def match_advanced_rows(
@@ -40,30 +40,30 @@ def match_advanced_rows(
     offers = aligned_v3(advanced).where(is_player_row(ADVANCED)).select(*_GAME_PLAYER, landed, figures.alias("figures"))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append_batch(_ARRIVALS, batch)
-        first, last = arrived.agg(F.zeroifnull(F.min("landed")), F.zeroifnull(F.max("landed"))).first()
+        arrived = draft.append_batch(_ARRIVALS, _by_time(batch), condense=_by_time)
+        MATCHED_LINES.upsert(draft, _match(materialize(_affected(draft.read(_ARRIVALS), arrived, reach)), reach))
 
-        def near(distance: int) -> Column:
-            return F.col("landed").between(first - distance, last + distance)
+    return publish_batches(lines.unionByName(offers, allowMissingColumns=True), root, apply)
 
-        # The batch can affect lines within reach of it, and their matches lie within reach of those.
-        nearby = draft.read(_ARRIVALS).where(near(2 * reach) & (F.isnull("line") | near(reach)))
-        affected = lookup(nearby, arrived.select(*_GAME_PLAYER).distinct(), _GAME_PLAYER, "left_semi")
-        MATCHED_LINES.upsert(draft, _match(affected, reach))
 
-    return publish_batches(lines.unionByName(offers, allowMissingColumns=True), root, apply)
+def _by_time(arrivals: DataFrame) -> DataFrame:
+    return arrivals.sortWithinPartitions("landed")
+
+
+def _affected(history: DataFrame, arrived: DataFrame, reach: int) -> DataFrame:
+    """The lines within reach of the new rows, and the advanced rows within reach of those.
+
+    The history is stored by time, so the scan skips everything between the moments at which the new rows landed.
+    """
+    moments = covering_ranges(arrived, "landed")
+    nearby = history.where(in_ranges("landed", moments, 2 * reach))
+    needed = nearby.where(F.isnull("line") | in_ranges("landed", moments, reach))
+    return lookup(needed, arrived.select(*_GAME_PLAYER).distinct(), _GAME_PLAYER, "left_semi").distinct()
 
 
 def _match(rows: DataFrame, reach: int) -> DataFrame:
     """Each line with the last of the player's advanced rows in reach."""
-    offers = rows.where(F.isnotnull("figures")).groupBy(*_GAME_PLAYER).count()
-    crowded = offers.where(F.col("count") > _FEW_ADVANCED_ROWS).select(*_GAME_PLAYER)
-    if crowded.isEmpty():
-        candidates = _by_joining(rows, reach)
-    else:
-        calm, busy = (lookup(rows, crowded, _GAME_PLAYER, how) for how in ("left_anti", "left_semi"))
-        candidates = _by_joining(calm, reach).unionByName(_by_sweeping(busy.distinct(), reach))
-    best = latest(candidates, MATCHED_LINES.key, "figures.row_ordinal")
+    best = latest(_candidates(rows, reach), MATCHED_LINES.key, "figures.row_ordinal")
     return best.select(
         *MATCHED_LINES.key,
         "player_id",
@@ -73,16 +73,8 @@ def _match(rows: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _by_joining(rows: DataFrame, reach: int) -> DataFrame:
-    """Each line with every advanced row in reach, or with none."""
-    lines = rows.where(F.isnotnull("line")).select(*_GAME_PLAYER, "line", "landed")
-    offers = rows.where(F.isnotnull("figures")).select(*_GAME_PLAYER, "figures", F.col("landed").alias("offered"))
-    in_reach = F.when(F.abs(F.col("offered") - F.col("landed")) <= reach, F.col("figures"))
-    return lookup(lines, offers, _GAME_PLAYER, "left").select(*_GAME_PLAYER, "line.*", in_reach.alias("figures"))
-
-
-def _by_sweeping(rows: DataFrame, reach: int) -> DataFrame:
-    """Each line with two candidates, for players with so many rows in a game that pairing them would not do.
+def _candidates(rows: DataFrame, reach: int) -> DataFrame:
+    """Each line with two candidates, however many rows its player has in the game.
 
     Time is cut into blocks as long as a line's window. The window then is the end of one block and the start of
     the next, so a running maximum backward through the first and one forward through the second cover it.

@@ -30,7 +30,8 @@ def stream_player_averages(spark: SparkSession, source: str, destination: str |
     """Every player's running averages and scoring spread, without redelivered lines."""
     lines, players, teams = read_tables(spark, source, LINES, PLAYERS, TEAMS)
     job = partial(jobs.track_player_averages, players=players, teams=teams)
-    return jobs.PLAYER_AVERAGES.read(replay(lines, LINES, "stat_id", job, destination)).drop(*TOTALS)
+    store = replay(lines, LINES, "stat_id", job, destination, fixed_tables=[players, teams])
+    return jobs.PLAYER_AVERAGES.read(store).drop(*TOTALS)
 
 
 def stream_injury_status(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def stream_top_lines(spark: SparkSession, source: str, destination: str | None =
     """Each season's five best scoring performances."""
     lines, games = read_tables(spark, source, LINES, GAMES)
     job = partial(jobs.track_top_lines, games=games)
-    return replay(lines, LINES, "stat_id", job, destination).read(jobs.LEADERBOARD)
+    return replay(lines, LINES, "stat_id", job, destination, fixed_tables=[games]).read(jobs.LEADERBOARD)
 
 
 def stream_weekly_scoring(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:

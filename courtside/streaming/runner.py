@@ -1,7 +1,7 @@
 """Connecting streams to landing folders and stores."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from courtside.schema import Table
-from courtside.sources.filesystem import Folder
+from courtside.session import concurrently
+from courtside.sources.filesystem import Folder, literal_path
 from courtside.sources.scratch import passing_scratch
 from courtside.sources.store import Draft, Store
 
-_LAST_BATCH = "last_batch"
+# Notes in a store: the last batch that was applied, the tables that batches write, and how often the job began anew.
+_LAST_BATCH, _LIVE_TABLES, _FRESH_STARTS = "last_batch", "live_tables", "fresh_starts"
 
 
 def read_landing(spark: SparkSession, folder: str, table: Table, max_bytes_per_batch: int = 2**36) -> DataFrame:
@@ -34,12 +36,26 @@ def publish_batches(stream: DataFrame, root: str, apply: Callable[[DataFrame, Dr
             # The batch must still run, or its stateful operators would not save their state.
             batch.write.format("noop").mode("append").save()
             return
-        with passing_scratch(), store.publishing() as draft:
-            apply(batch, draft)
-            draft.notes[_LAST_BATCH] = batch_no
+        try:
+            with passing_scratch(), store.publishing() as draft:
+                apply(batch.persist(), draft)
+                written = {name for name in draft if draft.folders(name) != store.folders(name)}
+                draft.notes[_LIVE_TABLES] = sorted(written.union(store.notes.get(_LIVE_TABLES, [])))
+                draft.notes[_LAST_BATCH] = batch_no
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
-    return writer.option("checkpointLocation", f"{root}/_checkpoint")
+    return writer.option("checkpointLocation", _own_folder(Store(stream.sparkSession, root), "_checkpoint"))
+
+
+def start_afresh(store: Store) -> None:
+    """Let the store's job begin anew, with empty live tables and a new checkpoint. No file is removed."""
+    with store.publishing() as draft:
+        for name in draft.notes.pop(_LIVE_TABLES, []):
+            draft.drop(name)
+        draft.notes.pop(_LAST_BATCH, None)
+        draft.notes[_FRESH_STARTS] = store.notes.get(_FRESH_STARTS, 0) + 1
 
 
 def replay(
@@ -49,26 +65,60 @@ def replay(
     job: Callable[[DataFrame, str], DataStreamWriter],
     destination: str | None = None,
     instalments: int = 3,
+    fixed_tables: Sequence[DataFrame] = (),
 ) -> Store:
     """Build a live table from history by running its `job` over `rows`, in the order of their `arrival` column.
 
     The rows land in `<destination>/replayed` in instalments. After each, the job resumes from its checkpoint,
-    catches up and stops, as it would under a scheduler. A stopped replay of the same rows carries on where it was.
+    catches up and stops, as it would under a scheduler.
+
+    A second replay into the same destination ends as a first one would. Rows that have not landed yet, because they
+    are new or the last replay was stopped, land as a further instalment. If rows have gone, or one of the
+    `fixed_tables` that the job looks things up in has changed, what is stored no longer holds and the job begins anew.
     """
     spark = rows.sparkSession
-    root = Store(spark, destination).root
-    landing = Folder(spark, f"{root}/replayed")
-    if not landing.contains("cuts.json"):
-        shares = [number / instalments for number in range(1, instalments)]
-        (cuts,) = rows.agg(F.percentile_approx(arrival, shares, accuracy=100).cast("array<string>")).first()
-        landing.create_text("cuts.json", json.dumps(cuts or []))
-    cuts = [F.lit(cut).cast(table.types[arrival]) for cut in json.loads(landing.read_text("cuts.json"))]
+    store, fixed = Store(spark, destination), json.dumps(concurrently(spark, _fingerprint, fixed_tables))
+    landing = Folder(spark, _own_folder(store, "replayed"))
+
+    def landed() -> DataFrame:
+        return spark.read.schema(table.schema).parquet(f"{literal_path(landing.path)}/instalment-*")
+
+    def land(instalment: DataFrame) -> None:
+        with landing.creating(f"instalment-{len(landing.names('instalment-*'))}") as path:
+            instalment.write.parquet(path)
+
+    def catch_up() -> None:
+        stream = read_landing(spark, f"{literal_path(landing.path)}/instalment-*", table)
+        job(stream, store.root).trigger(availableNow=True).start().awaitTermination()
+
+    if landing.contains("fixed.json"):
+        if landing.contains("instalment-0") and landing.read_text("fixed.json") == fixed and _is_within(landed(), rows):
+            if not _is_within(rows, landed()):
+                land(rows.exceptAll(landed()))
+            catch_up()
+            return Store(spark, store.root)
+        start_afresh(store)
+        landing = Folder(spark, _own_folder(store, "replayed"))
+
+    landing.create_text("fixed.json", fixed)
+    shares = [number / instalments for number in range(1, instalments)]
+    (cuts,) = rows.agg(F.percentile_approx(arrival, shares, accuracy=100).cast("array<string>")).first()
+    cuts = [F.lit(cut).cast(table.types[arrival]) for cut in cuts or []]
     arrived_by = [F.lit(False), *(F.isnull(arrival) | (F.col(arrival) <= cut) for cut in cuts), F.lit(True)]
+    for before, now in pairwise(arrived_by):
+        land(rows.where(now & ~before))
+        catch_up()
+    return Store(spark, store.root)
+
+
+def _own_folder(store: Store, name: str) -> str:
+    fresh_starts = store.notes.get(_FRESH_STARTS)
+    return f"{store.root}/{name}-{fresh_starts}" if fresh_starts else f"{store.root}/{name}"
+
+
+def _is_within(some: DataFrame, rows: DataFrame) -> bool:
+    return not some.exceptAll(rows).take(1)
+
 
-    for number, (before, now) in enumerate(pairwise(arrived_by)):
-        if not landing.contains(f"instalment-{number}"):
-            with landing.creating(f"instalment-{number}") as path:
-                rows.where(now & ~before).write.parquet(path)
-        stream = read_landing(spark, f"{root}/replayed/instalment-*", table)
-        job(stream, root).trigger(availableNow=True).start().awaitTermination()
-    return Store(spark, root)
+def _fingerprint(rows: DataFrame) -> str:
+    return str(rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))).first()[0])

@@ -1,20 +1,22 @@
 """The live tables batch by batch, across stops, and in any order of arrival."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from courtside.catalog import equivalent_sql
+from courtside.catalog import all_queries, equivalent_sql
 from courtside.schema import BOX_V3, GAME_LOG, GAMES, INJURIES, LINES, PLAYERS, TEAMS
 from courtside.sources.filesystem import Folder
+from courtside.sources.scratch import materialize
 from courtside.sources.store import Store
-from courtside.streaming import jobs, queries
+from courtside.streaming import jobs, matching, queries
 from courtside.streaming.matching import MATCHED_LINES, match_advanced_rows
 from courtside.streaming.runner import read_landing
-from tests.awkward_league import Dice
-from tests.support import ask_duckdb, assert_same_rows, frame, rows_of, write_file, write_tables
+from tests.awkward_league import Dice, awkward_tables
+from tests.support import ask_duckdb, assert_same_rows, frame, rows_of, rows_scanned, write_file, write_tables
 from tests.tidy_league import LANDED, box_row, league, line, log_row
 
 
@@ -40,14 +42,14 @@ class LiveJob:
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
             patch.setattr(Folder, "create_text", publish_and_stop)
-            self._catch_up()
-        self._catch_up()
+            self.catch_up()
+        self.catch_up()
 
         store = Store(self.spark, self.root)
         assert store.version == version + 1
         return store
 
-    def _catch_up(self):
+    def catch_up(self):
         stream = read_landing(self.spark, str(self.landing), self.table)
         self.job(stream, self.root).trigger(availableNow=True).start().awaitTermination()
 
@@ -164,3 +166,49 @@ def test_a_replay_runs_in_several_batches_and_a_second_one_adds_nothing(spark, a
     for _ in range(2):
         assert_same_rows(rows_of(queries.stream_game_pairing(spark, awkward_folder, tmp_path)), expected)
         assert Store(spark, tmp_path).version == 3
+
+
+def test_a_replay_of_a_grown_source_equals_a_fresh_one(spark, awkward_folder, tmp_path):
+    tables = awkward_tables(seed=1)
+    earlier = {table: tables[table][::2] for table in (GAME_LOG, BOX_V3, LINES, INJURIES)}
+    folder = write_tables(tmp_path / "earlier", tables | earlier)
+
+    def check(name):
+        all_queries()[name](spark, folder, tmp_path / name)
+        grown = all_queries()[name](spark, awkward_folder, tmp_path / name)
+        assert_same_rows(rows_of(grown), rows_of(ask_duckdb(awkward_folder, equivalent_sql()[name])))
+        assert Store(spark, tmp_path / name).version == 4
+
+    with ThreadPoolExecutor(max_workers=7) as pool:
+        assert len(list(pool.map(check, [name for name in all_queries() if name.startswith("stream_")]))) == 7
+
+
+def test_a_replay_begins_anew_if_rows_have_gone_or_a_fixed_table_has_changed(spark, tmp_path):
+    def board(name, tables):
+        leaders = queries.stream_top_lines(spark, write_tables(tmp_path / name, tables), tmp_path / "store")
+        return [stat_id for _, stat_id in sorted(rows_of(leaders, "place", "stat_id"))]
+
+    assert board("one game", league() | {GAMES: league()[GAMES][:1]}) == [1, 2]
+    assert board("both games", league()) == [1, 3, 2, 4]
+    assert board("a line fewer", league() | {LINES: league()[LINES][1:]}) == [3, 2, 4]
+
+
+@pytest.mark.parametrize("module", [jobs, matching], ids=["averages", "matching"])
+def test_one_very_late_row_does_not_drag_in_the_history_since(spark, tmp_path, monkeypatch, module):
+    if module is jobs:
+        members = {table.name: frame(spark, table, league()[table]) for table in (PLAYERS, TEAMS)}
+        live = LiveJob(spark, tmp_path, LINES, partial(jobs.track_player_averages, **members))
+    else:
+        live = LiveJob(spark, tmp_path, BOX_V3, lambda box, root: match_advanced_rows(box, box, root))
+
+    def land(numbers):
+        rows = [line(n, 100, 10, 1) | box_row("1", "traditional", n, 10, landed_at=LANDED + timedelta(n)) for n in numbers]
+        write_file(live.landing / f"{numbers[-1]}.parquet", live.table, rows)
+        live.catch_up()
+
+    for first in range(0, 400, 100):
+        land(range(first, first + 100))
+    scanned = []
+    monkeypatch.setattr(module, "materialize", lambda rows: scanned.append(rows_scanned(rows)) or materialize(rows))
+    land([50, 1000])
+    assert len(scanned) == 1 and 100 <= scanned[0] < 110

@@ -42,7 +42,3 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(text).cast("bigint"), F.col("n_chars").try_cast("bigint"))
     return docs.withColumns(changes)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.documents import shuffle_partitions, unused_name
+from courtside.llm.documents import unused_name
+from courtside.session import shuffle_partitions
 
 _CELLS_PER_PARTITION = 8
 
@@ -18,7 +19,7 @@ def rank_by_fraction(rows: DataFrame, group: Column, fraction: Column, ties: Seq
     sizes of the earlier cells are added. Nothing is sampled, so a repeated task gives the same ranks. Null is a group.
     """
     cell, earlier = unused_name(rows, "cell"), unused_name(rows, "earlier")
-    step = F.floor(fraction * (_CELLS_PER_PARTITION * shuffle_partitions(rows)))
+    step = F.floor(fraction * (_CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
     rows = rows.withColumn(cell, F.struct(group.alias("group"), step.alias("step")))
 
     cells = Window.partitionBy(F.col(cell)["group"])

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from courtside.llm.batches import batch_udf, chunk_slices, raw_bytes, run_bounds, split_words
-from courtside.llm.documents import doc_id, shuffle_partitions, unused_name, whole_text, with_text
+from courtside.llm.documents import doc_id, unused_name, whole_text, with_text
 from courtside.llm.lempel_ziv import ReferenceBlock
 from courtside.llm.window_directory import PLACE, earlier_sources
 from courtside.operators.joins import lookup
+from courtside.session import shuffle_partitions
 
 # A stretch of a document that is to be parsed against a source. The digest tells apart texts that share an id.
 _STRETCH = pa.schema(
@@ -68,7 +69,7 @@ def _with_repeats(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     row = F.struct(docs["*"]).withField("text", F.when(F.isnotnull("text"), ""))
     rows = docs.select(doc_id(), whole_text().alias("text"), row.alias("row"))
     corpus_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    blocks = max(shuffle_partitions(docs), corpus_bytes // block_bytes)
+    blocks = max(shuffle_partitions(docs.sparkSession), corpus_bytes // block_bytes)
 
     dealt = rows.where(F.isnotnull("doc_id")).repartition("doc_id")
     spans = _duplicate_spans(dealt, window, blocks, block_bytes)

@@ -34,7 +34,8 @@ def _with_ceilings(lines: DataFrame) -> DataFrame:
     gains = F.sum(F.greatest("points", F.lit(0)))
     member = Window.partitionBy(*_MEMBER)
     bounds = sized.groupBy(*_MEMBER, "size").agg(
-        F.sum(gains).over(member.orderBy(F.desc("size"))).alias("gains"), F.sum(F.count("*")).over(member).alias("games")
+        F.sum(gains).over(member.orderBy(F.desc("size"))).alias("gains"),
+        F.sum(F.count("*")).over(member).alias("games"),
     )
     ceiling = (F.col("gains") + F.least("points", F.lit(0))).alias("ceiling")
     return lookup(sized, bounds, [*_MEMBER, "size"]).select(*lines.columns, "games", ceiling)

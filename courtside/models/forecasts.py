@@ -88,7 +88,7 @@ def days_out(injuries: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -> Dat
     known = known.withColumn("log_days", F.rint(F.log1p("stated_days") / _LOG_UNIT).cast("bigint"))
     leanings = materialize(_leanings(known, reports.select("wording", "terms").distinct()))
 
-    line = (F.zeroifnull(F.regr_slope("log_days", "leaning")), *(F.zeroifnull(F.avg(x)) for x in ("leaning", "log_days")))
+    line = map(F.zeroifnull, [F.regr_slope("log_days", "leaning"), F.avg("leaning"), F.avg("log_days")])
     *line, longest = lookup(known, leanings, ["wording"]).agg(*line, F.max("stated_days")).first()
     slope, usual_leaning, usual_log_days = _stable(line)
     days = F.expm1((usual_log_days + slope * (F.col("leaning") - usual_leaning)) * _LOG_UNIT)

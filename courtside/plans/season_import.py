@@ -143,7 +143,8 @@ def import_whole(built: BuiltSeason, store: Store, need_box_scores: bool = False
     if need_box_scores:
         both_feeds = F.bool_or(F.col("feed") == TRADITIONAL) & F.bool_or(F.col("feed") == ADVANCED)
         covered = built.box_rows.groupBy("game_id").agg(both_feeds.alias("covered")).where("covered")
-        objections.append(games.join(covered, "game_id", "left_anti").select(*objection(NO_BOX_SCORE, F.col("game_id"))))
+        uncovered = games.join(covered, "game_id", "left_anti")
+        objections.append(uncovered.select(*objection(NO_BOX_SCORE, F.col("game_id"))))
     return load_whole(built.league, store, union_all(objections))
 
 
@@ -191,7 +192,8 @@ def _unreadable(feeds: Feeds, season: str, games: DataFrame, players: DataFrame)
             fills, records = GAMES.name, regular_season(records).where(records.season == season)
         elif feed in (BOX_V3, BOX_V2):
             fills = F.when(records.feed == TRADITIONAL, LINES.name).when(records.feed == ADVANCED, SEASON_METRICS.name)
-            records = lookup(records.where(F.isnotnull(fills)), games.select("api_game_id"), ["api_game_id"], "left_semi")
+            of_games = lookup(records, games.select("api_game_id"), ["api_game_id"], "left_semi")
+            records = of_games.where(F.isnotnull(fills))
         else:
             fills = INJURIES.name if feed is INJURIES else PLAYERS.name
             of_players = lookup(records, players.select("player_id"), ["player_id"], "left_semi")

@@ -17,10 +17,11 @@ def top_scoring(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
 
 
 def top_point_lines(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
-    """The lines with the most points, by id and without any join. A store's copy sorted by points is used if current."""
+    """The lines with the most points, by id and without any join. Uses a store's sorted copy if it is current."""
     store = Store(spark, folder)
-    lines = highest_scoring_lines(store, limit) if LINES_BY_POINTS.is_current(store) else read_table(spark, folder, LINES)
-    return league.top_point_lines(lines, limit)
+    if LINES_BY_POINTS.is_current(store):
+        return league.top_point_lines(highest_scoring_lines(store, limit), limit)
+    return league.top_point_lines(read_table(spark, folder, LINES), limit)
 
 
 def team_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ def file_name_of(table: Table) -> str:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write UTF-8 files with a header each, and numbers without exponents. Null and empty text become an empty field."""
+    """Write UTF-8 files with a header each and no exponents. Null and empty text both become an empty field."""
     numbers = {name: plain_decimal(rows[f"`{name}`"]) for name, sql_type in rows.dtypes if sql_type == "double"}
     rows.withColumns(numbers).write.csv(folder, emptyValue="", **_DIALECT)
 

@@ -50,4 +50,6 @@ def decode(records: DataFrame, table: Table) -> DataFrame:
 def decode_league(records: DataFrame) -> dict[str, DataFrame]:
     """`decode` for all six tables, from one pass over the headers and one that deals the other records out."""
     dealt = materialize(with_field_indexes(records, LEAGUE_TABLES), partition_by="file_name")
-    return {table.name: typed_rows(dealt.where(dealt.file_name == file_name_of(table)), table) for table in LEAGUE_TABLES}
+    return {
+        table.name: typed_rows(dealt.where(dealt.file_name == file_name_of(table)), table) for table in LEAGUE_TABLES
+    }

@@ -98,7 +98,7 @@ def _read_files(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
         return spark.read.load(literal_path(path), format=kind, schema=table.schema, mode="FAILFAST")
     sound, mistyped = _sound_and_mistyped(spark, path, table)
     if record := mistyped.first():
-        raise ValueError(f"record {record.record_no} of {record.file} has mistyped fields: {dict(record[FAILED_FIELDS])}")
+        raise ValueError(f"record {record.record_no} of {record.file} is mistyped: {dict(record[FAILED_FIELDS])}")
     return sound
 
 

@@ -19,7 +19,7 @@ from courtside.sources.deliveries import decode_league
 from courtside.sources.store import Store
 from courtside.sources.tables import read_table
 from tests import tidy_league
-from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
+from tests.support import executed_plan, frame, rows_of, settings
 from tests.tidy_league import box_row, csv_folder
 
 
@@ -71,8 +71,8 @@ def test_delivery_folders_are_loaded_alone_and_reported(spark, tmp_path):
     shown = queries.csv_folder_reports(spark, str(root), tmp_path / "league[2024]").toArrow().to_pylist()
 
     def report(name, *columns):
-        chosen = sorted((row for row in shown if row["report"] == name), key=lambda row: (row["delivery_id"], row["row_no"]))
-        return [tuple(row[column] for column in columns) for row in chosen]
+        in_order = sorted(shown, key=lambda row: (row["delivery_id"], row["row_no"]))
+        return [tuple(row[column] for column in columns) for row in in_order if row["report"] == name]
 
     assert report("rows_loaded", "records", "bad_records", "rows_loaded") == [
         *[(2, 0, 2), (3, 0, 3), (2, 0, 2), (4, 0, 4), (3, 0, 3), (2, 0, 2)],
@@ -97,15 +97,17 @@ def test_mistyped_feed_records_refuse_an_import_or_go_to_its_quarantine(spark, t
     source, destination = csv_folder(tmp_path / "feeds", feeds), tmp_path / "store"
 
     report = queries.import_season(spark, source, destination, profiles=False)
-    assert_same_rows(
-        rows_of(report.where("bad_rows > 0 OR published")),
-        [("player_game_stats", 4, 1, False, 0), ("advanced_player_metrics", 3, 1, False, 0), ("injuries", 3, 1, False, 0)],
-    )
+    assert sorted(rows_of(report.where("bad_rows > 0 OR published"))) == [
+        ("advanced_player_metrics", 3, 1, False, 0),
+        ("injuries", 3, 1, False, 0),
+        ("player_game_stats", 4, 1, False, 0),
+    ]
     assert LINES.name not in Store(spark, destination)
 
     queries.import_season_quarantine(spark, source, destination, injuries=False, profiles=False)
     store = Store(spark, destination)
-    set_aside = [(row.reason, *json.loads(row.row)["failed_fields"][0].values()) for row in store.read(QUARANTINE).collect()]
+    quarantine = rows_of(store.read(QUARANTINE), "reason", "row")
+    set_aside = [(reason, *json.loads(row)["failed_fields"][0].values()) for reason, row in quarantine]
     assert sorted(set_aside) == [("type", "offensive_rating", "1.2E2"), ("type", "points", "3l")]
     assert sorted(rows_of(store.read(LINES.name), "points")) == [(9,), (18,), (31,)]
     with pytest.raises(ValueError, match="record 1 of .*injuries.csv.*2024-02-30"):

@@ -16,8 +16,8 @@ REQUEST = {"league_id": "00", "season": "2023-24", "season_type": "Regular Seaso
 HEADERS = {
     "teams": "id abbreviation full_name",
     "game_log": "GAME_ID GAME_DATE MATCHUP TEAM_ID PTS",
-    "traditional_v3": """personId teamId firstName familyName position minutes points reboundsTotal assists steals blocks
-        turnovers fieldGoalsMade fieldGoalsAttempted threePointersMade threePointersAttempted freeThrowsMade
+    "traditional_v3": """personId teamId firstName familyName position minutes points reboundsTotal assists steals
+        blocks turnovers fieldGoalsMade fieldGoalsAttempted threePointersMade threePointersAttempted freeThrowsMade
         freeThrowsAttempted""",
     "advanced_v3": "personId teamId usagePercentage trueShootingPercentage PIE offensiveRating defensiveRating",
     "traditional_v2": "PLAYER_ID TEAM_ID PLAYER_NAME MIN PTS REB AST STL BLK TO FGM FGA FG3M FG3A FTM FTA",
@@ -78,7 +78,8 @@ def test_fields_are_found_by_the_services_names_and_the_result_can_be_imported(s
 
 def test_every_kind_of_broken_response_is_quarantined_and_only_the_newest_sound_one_counts(spark, tmp_path):
     def advanced(rows, headers='"PLAYER_ID","TEAM_ID","PIE"', game="7", after=""):
-        return {"endpoint": "advanced_v2", "api_game_id": game, "body": f'{{"headers":[{headers}],"rowSet":{rows}}}{after}'}
+        body = f'{{"headers":[{headers}],"rowSet":{rows}}}{after}'
+        return {"endpoint": "advanced_v2", "api_game_id": game, "body": body}
 
     sound = [
         advanced("[[1,1,1]]"),

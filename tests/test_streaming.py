@@ -202,7 +202,9 @@ def test_one_very_late_row_does_not_drag_in_the_history_since(spark, tmp_path, m
         live = LiveJob(spark, tmp_path, BOX_V3, lambda box, root: match_advanced_rows(box, box, root))
 
     def land(numbers):
-        rows = [line(n, 100, 10, 1) | box_row("1", "traditional", n, 10, landed_at=LANDED + timedelta(n)) for n in numbers]
+        rows = [
+            line(n, 100, 10, 1) | box_row("1", "traditional", n, 10, landed_at=LANDED + timedelta(n)) for n in numbers
+        ]
         write_file(live.landing / f"{numbers[-1]}.parquet", live.table, rows)
         live.catch_up()
 

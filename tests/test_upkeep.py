@@ -36,7 +36,8 @@ def test_a_cleanup_gives_every_row_its_first_outcome(spark, tmp_path):
     tables[GAMES] += [tables[GAMES][0] | {"game_id": 102, "away_team_id": 1}]
     tables[LINES] += [*[line(5, 100, 10, 33)] * 3, line(6, 100, 30, 1), line(7, 100, 20, None)]
     first, second, _ = tables[INJURIES]
-    tables[INJURIES] += [first, first | {"description": ""}, second | {"status": "Fit"}, *[first | {"injury_id": None}] * 2]
+    tables[INJURIES] += [first, first | {"description": ""}, second | {"status": "Fit"}]
+    tables[INJURIES] += [first | {"injury_id": None}] * 2
     outcomes = queries.league_cleanup(spark, write_tables(tmp_path / "league", tables), tmp_path / "store")
 
     found = rows_of(outcomes)

@@ -27,7 +27,7 @@ _BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_GOOD_SHARE, _PRIOR_DOCUMENTS = 0.98, 0.4, 0.7, 10
 # The rules are not as independent as the model assumes, so none is trusted beyond this.
 _MAX_ACCURACY = 0.99
-_TOLERANCE = 1e-7
+_TOLERANCE, _MAX_STEPS = 1e-5, 100_000
 
 
 class Rule(NamedTuple):
@@ -109,7 +109,7 @@ def fit_label_model(counts: Mapping[tuple[int, ...], int], n_rules: int) -> Labe
     """Expectation-maximisation over the number of documents per combination of votes, until nothing moves."""
     patterns = sorted(counts.items())
     model = LabelModel(_PRIOR_GOOD_SHARE, [_PRIOR_ON_GOOD] * n_rules, [_PRIOR_ON_BAD] * n_rules)
-    while True:
+    for _ in range(_MAX_STEPS):
         prior, evidence = model.prior_log_odds(), model.evidence()
         # The expected numbers of good and of bad documents on which each rule cast each vote.
         good, bad = ([dict.fromkeys((GOOD, ABSTAIN, BAD), 0.0) for _ in range(n_rules)] for _ in range(2))
@@ -128,6 +128,7 @@ def fit_label_model(counts: Mapping[tuple[int, ...], int], n_rules: int) -> Labe
         model = LabelModel(share, on_good, on_bad)
         if math.dist(before, [share, *on_good, *on_bad]) < _TOLERANCE:
             return model
+    raise ArithmeticError(f"the accuracies have not settled after {_MAX_STEPS} steps")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ _STRETCH = pa.schema(
 )
 _SPAN = pa.schema({"doc_id": pa.int64(), "digest": pa.binary(), "start": pa.int64(), "end": pa.int64()})
 _REPEATS = "n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, new_text string"
+# The directory needs less memory per byte of corpus than a reference block does.
+_BLOCKS_PER_BUCKET = 3
 
 
 def find_repeats(docs: DataFrame, window: int = 13, block_bytes: int = 4 << 20) -> DataFrame:
@@ -71,7 +73,8 @@ def _with_repeats(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     corpus_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     blocks = max(shuffle_partitions(docs.sparkSession), corpus_bytes // block_bytes)
 
-    dealt = rows.where(F.isnotnull("doc_id")).repartition("doc_id")
+    # Spark drops an alias that repeats a name in some branches only, and then no longer sees that they are the same.
+    dealt = rows.where(F.isnotnull("doc_id")).toDF("id", "text", "row").repartition("id").toDF(*rows.columns)
     spans = _duplicate_spans(dealt, window, blocks, block_bytes)
     per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start", "end")).alias("spans"))
     marked = dealt.join(per_doc, "doc_id", "left").unionByName(rows.where(F.isnull("doc_id")), allowMissingColumns=True)
@@ -80,7 +83,8 @@ def _with_repeats(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
 
 def _duplicate_spans(docs: DataFrame, window: int, blocks: int, block_bytes: int) -> DataFrame:
     """The long factors of all documents. Each step takes all columns of `docs`, which lets them share its shuffle."""
-    leads = earlier_sources(docs.sortWithinPartitions("doc_id", "text"), window, blocks)
+    buckets = max(shuffle_partitions(docs.sparkSession), blocks // _BLOCKS_PER_BUCKET)
+    leads = earlier_sources(docs.sortWithinPartitions("doc_id", "text"), window, buckets)
     copies = leads.groupBy("source_id").agg(F.ceil(F.sum(F.length("places")) * 2 / block_bytes).alias("copies"))
 
     per_doc = leads.repartition("doc_id").groupBy("doc_id")

@@ -25,6 +25,8 @@ PLACE = np.dtype("<u4")
 
 _ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", PLACE)])
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Anchors that clash only cause a few needless windows to be filed, so they are cut to this many values per bucket.
+_ANCHORS_PER_BUCKET = 1 << 25
 
 
 def earlier_sources(docs: DataFrame, window: int, buckets: int) -> DataFrame:
@@ -33,7 +35,7 @@ def earlier_sources(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     Every window that occurs in a document with a lower id is listed with such a document. `docs` has no nulls in
     `doc_id` and `text`, and its partitions have a fixed order, so that a repeated task cuts the same chunks.
     """
-    anchors = _filed(docs, partial(_anchor_entries, window=window), buckets)
+    anchors = _filed(docs, partial(_anchor_entries, window=window, buckets=buckets), buckets)
     shared = anchors.groupBy("bucket").applyInArrow(_shared_places, "doc_id bigint, places binary")
     suspects = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("places").alias("places"))
     marked = docs.join(suspects, "doc_id").sortWithinPartitions("doc_id", "text")
@@ -67,9 +69,10 @@ class _Windows:
         return entries
 
 
-def _anchor_entries(rows: pa.RecordBatch, window: int) -> np.ndarray:
+def _anchor_entries(rows: pa.RecordBatch, window: int, buckets: int) -> np.ndarray:
     windows = _Windows(rows, window)
-    return windows.entries(windows.runs[:-1], windows.anchors[windows.runs[:-1]])
+    firsts = windows.runs[:-1]
+    return windows.entries(firsts, windows.anchors[firsts] % np.uint64(buckets * _ANCHORS_PER_BUCKET))
 
 
 def _window_entries(rows: pa.RecordBatch, window: int) -> np.ndarray:

@@ -103,5 +103,6 @@ def _read_files(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
 
 
 def _sound_and_mistyped(spark: SparkSession, path: str, table: Table) -> tuple[DataFrame, DataFrame]:
-    rows, is_sound = materialize(read_csv(spark, path, table)), F.size(FAILED_FIELDS) == 0
+    rows = materialize(read_csv(spark, path, table).sortWithinPartitions("file", "record_no"))
+    is_sound = F.size(FAILED_FIELDS) == 0
     return rows.where(is_sound).select(*table.columns), rows.where(~is_sound)

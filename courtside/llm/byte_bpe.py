@@ -6,116 +6,129 @@ so decoding joins bytes first and reads them as UTF-8 last.
 
 The library costs microseconds per word, and most words have been seen before. Each task therefore cuts its texts into
 fragments at which the split pattern would cut anyway, and has the library encode only the fragments that are new.
+Those that are a plain word need no splitting, so they are mapped to characters here and merged dozens at a time.
 """
 
 import base64
-import json
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Encoding, Tokenizer, models, pre_tokenizers
 
 from courtside.llm.batches import as_binaries, as_lists, batch_udf, bounds_of, chunks, raw_bytes, with_fields
 from courtside.llm.documents import whole_text
 
 # Token ids and offsets are stored as binaries of this type, which is the form that training data loaders map.
 ID_TYPE = np.dtype("<u4")
+# The remembered fragments are hashed anew for every chunk of text, so chunks are larger here than elsewhere.
+TEXT_CHUNK_BYTES = 4 << 20
 
 # The bytes that stand for themselves. The others take the characters from U+0100 on, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _CHARACTER_OF_BYTE = {byte: chr(byte) for byte in _PRINTABLE} | {
     byte: chr(0x100 + n) for n, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))
 }
+_CODE_POINT_OF_BYTE = np.array([ord(_CHARACTER_OF_BYTE[byte]) for byte in range(0x100)], "<u2")
 _BYTE_OF_CHARACTER = {ord(character): byte for byte, character in _CHARACTER_OF_BYTE.items()}
 
 _MAY_END_A_SPACE = np.isin(np.arange(0x100), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(0x100)])
+_IS_MARK = np.isin(np.arange(0x100), list(b".,;:!?\"()#$%&*"))
 _REMEMBERED_BYTES = 6 << 20
-_FRAGMENTS_PER_CALL = 256
+_FRAGMENTS_PER_CALL = 64
 
 
-def load_vocabulary(path: str | Path) -> str:
-    """The definition of a byte-level tokenizer, from a tokenizers `.json` file or a `.tiktoken` file of ranks.
+class Vocabulary(NamedTuple):
+    """A tokenizer's definition and the bytes of its tokens by id: a few megabytes, which travel with the job."""
 
-    Ranks are split by the usual byte-level pattern and have no special tokens. The file is only read here; its
-    definition, a few megabytes, travels with the job.
+    definition: str
+    tokens: pa.Array
+
+
+def load_vocabulary(path: str | Path) -> Vocabulary:
+    """A byte-level tokenizer, from a tokenizers `.json` file or a `.tiktoken` file of ranks.
+
+    Ranks are split by the usual byte-level pattern and have no special tokens. Executors never open the file.
     """
     path = Path(path)
     if path.suffix == ".tiktoken":
         lines = map(bytes.split, path.read_bytes().splitlines())
-        return _from_ranks({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}).to_str()
-    definition = Tokenizer.from_file(str(path)).to_str()
-    parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    strips = any(token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
-    if not is_plain or strips or parts["normalizer"] or parts["truncation"] or parts["padding"]:
+        tokenizer = _from_ranks({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)})
+    else:
+        tokenizer = Tokenizer.from_file(str(path))
+    splitter, special = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if not is_plain or tokenizer.normalizer or tokenizer.truncation or tokenizer.padding:
         raise ValueError(f"{path} is not a byte-level tokenizer that keeps every byte")
-    return definition
+    if any(token.lstrip or token.rstrip or not re.fullmatch(r"<[\w|/]*>", token.content) for token in special):
+        raise ValueError(f"{path} has special tokens that are not simply of the form <name>")
+    return Vocabulary(tokenizer.to_str(), _token_bytes(tokenizer))
 
 
-def encode(docs: DataFrame, vocabulary: str, *, offsets: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = False, round_trip: bool = False) -> DataFrame:
     """Add `n_tokens` and `ids`, a binary of little-endian 32-bit integers, for every whole text. No shuffle.
 
     With `offsets`, `token_starts` and `token_ends` give each token's code points in the same form; tokens that share a
-    character all cover it. A null text is empty. Rows stay as they are, but for columns with the added names.
+    character all cover it. With `round_trip`, the ids are also decoded to `decoded_bytes`, as by `decode` but without a
+    second Python process per task. A null text is empty. Rows stay as they are, but for columns with the added names.
     """
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[dict]:
         encoder = Encoder(vocabulary)
-        for texts in chunks(batches):
+        for texts in chunks(batches, TEXT_CHUNK_BYTES):
             ids, bounds = encoder.encode(texts)
             result = {"n_tokens": np.diff(bounds), "ids": as_binaries(ids, bounds)}
             if offsets:
                 starts, ends = encoder.offsets(texts, ids, bounds)
                 result |= {"token_starts": as_binaries(starts, bounds), "token_ends": as_binaries(ends, bounds)}
+            if round_trip:
+                result["decoded_bytes"] = _spelled(vocabulary.tokens, ids, bounds)
             yield result
 
-    schema = "n_tokens bigint, ids binary" + (", token_starts binary, token_ends binary" if offsets else "")
+    binaries = ["ids", *["token_starts", "token_ends"] * offsets, *["decoded_bytes"] * round_trip]
+    schema = ", ".join(["n_tokens bigint", *(f"{name} binary" for name in binaries)])
     return with_fields(docs, batch_udf(compute, schema)(whole_text()))
 
 
-def decode(rows: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
+def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
     """Add `decoded_bytes`, the exact bytes of the tokens in column `ids`, and `decoded_text`.
 
     Where ids begin or end inside a character, as a piece of a document may, the text shows U+FFFD, while the bytes of
     adjoining pieces still add up to the original. Null ids are empty; an id outside the vocabulary raises.
     """
-    tokens = token_bytes(Tokenizer.from_str(vocabulary))
+    tokens = vocabulary.tokens
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[dict]:
         for binaries in chunks(batches):
             data, bounds = raw_bytes(binaries)
-            spelled, token_bounds = raw_bytes(tokens.take(data.view(ID_TYPE)))
-            yield {"decoded_bytes": as_binaries(spelled, token_bounds[bounds // ID_TYPE.itemsize])}
+            yield {"decoded_bytes": _spelled(tokens, data.view(ID_TYPE), bounds // ID_TYPE.itemsize)}
 
     decoded = with_fields(rows, batch_udf(compute, "decoded_bytes binary")(F.coalesce(ids, F.lit(b""))))
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
-def token_bytes(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of every token, by id."""
-    spelled = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
-    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
-        if number not in spelled:
-            spelled[number] = token.translate(_BYTE_OF_CHARACTER).encode("latin-1")
-    return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
-
-
 class Encoder:
     """One task's tokenizer, with a bounded memory of the fragments that it has encoded."""
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: Vocabulary) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._token_sizes = np.diff(raw_bytes(token_bytes(self._tokenizer))[1])
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._tokens = vocabulary.tokens.cast(pa.binary())
+        data, bounds = raw_bytes(self._tokens)
+        self._token_sizes = np.diff(bounds)
+        # A byte that is part of no longer token merges with nothing, and so keeps words apart.
+        self._separator = np.flatnonzero(np.bincount(data) == 1)[-1]
         self._fragments = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -130,11 +143,10 @@ class Encoder:
     def offsets(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends in its text, in code points."""
         data, text_bounds = raw_bytes(texts)
-        begun_before = bounds_of((data & 0xC0) != 0x80)
+        begun_before = np.cumulative_sum((data & 0xC0) != 0x80, dtype=ID_TYPE, include_initial=True)
         edges = bounds_of(self._token_sizes[ids])
         origin = np.repeat(begun_before[text_bounds[:-1]], np.diff(bounds))
-        starts, ends = begun_before[edges[:-1] + 1] - 1, begun_before[edges[1:]]
-        return (starts - origin).astype(ID_TYPE), (ends - origin).astype(ID_TYPE)
+        return begun_before[1:][edges[:-1]] - 1 - origin, begun_before[edges[1:]] - origin
 
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
         while self._fragments.nbytes > _REMEMBERED_BYTES:
@@ -142,34 +154,69 @@ class Encoder:
             half = len(self._fragments) // 2
             self._fragments, self._ids = self._fragments[:half], self._ids[:half]
         places = pc.index_in(fragments, self._fragments).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = fragments.filter(is_new)
-        places[is_new] = len(self._fragments) + np.arange(len(new))
-        self._fragments = pa.concat_arrays([self._fragments, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        unknown = np.flatnonzero(places < 0)
+        new = fragments.take(unknown)
+        # A word that is a token itself takes the full way, as a vocabulary may prefer it to what its merges give.
+        is_word = pc.and_not(pc.match_substring_regex(new.cast(pa.string()), r"^ ?\pL+$"), pc.is_in(new, self._tokens))
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        words, others = new.filter(is_word), new.filter(~is_word)
+        places[np.append(unknown[is_word], unknown[~is_word])] = len(self._fragments) + np.arange(len(new))
+        self._fragments = pa.concat_arrays([self._fragments, words, others])
+        self._ids = pa.concat_arrays([self._ids, self._merge(words), self._split_and_merge(others)])
         return self._ids.take(places)
 
-    def _tokenize(self, fragments: pa.Array) -> pa.Array:
-        def ids_from(start: int) -> list[int]:
-            some = fragments[start : start + _FRAGMENTS_PER_CALL].cast(pa.string()).to_numpy(False).tolist()
-            return self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-
-        ids = np.fromiter(chain.from_iterable(map(ids_from, range(0, len(fragments), _FRAGMENTS_PER_CALL))), ID_TYPE)
+    def _merge(self, words: pa.Array) -> pa.Array:
+        data, bounds = raw_bytes(words)
+        line = np.insert(data, bounds[1:], self._separator)
+        characters = _CODE_POINT_OF_BYTE[line].tobytes().decode("utf-16-le")
+        bounds = bounds + np.arange(len(bounds))
+        calls = (characters[start:end] for start, end in pairwise([*bounds[:-1:_FRAGMENTS_PER_CALL], bounds[-1]]))
+        ids = _flat_ids(self._merger.encode_batch_fast([text], add_special_tokens=False) for text in calls)
+        id_bounds = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds)
+        return as_lists(np.delete(ids, id_bounds[1:] - 1), id_bounds - np.arange(len(bounds)))
+
+    def _split_and_merge(self, fragments: pa.Array) -> pa.Array:
+        texts = fragments.cast(pa.string()).to_pylist()
+        calls = (texts[start : start + _FRAGMENTS_PER_CALL] for start in range(0, len(texts), _FRAGMENTS_PER_CALL))
+        ids = _flat_ids(
+            self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False) for some in calls
+        )
         return as_lists(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), raw_bytes(fragments)[1]))
 
 
+def _flat_ids(results: Iterator[list[Encoding]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in results), ID_TYPE)
+
+
+def _spelled(tokens: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    data, token_bounds = raw_bytes(tokens.take(ids))
+    return as_binaries(data, token_bounds[bounds])
+
+
 def _fragment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut where a space or line feed follows something that is surely no white space.
+    """Some places at which a match of the split pattern is sure to end. The pattern never looks back.
 
-    No match of the split pattern runs from there on into white space, and the pattern never looks back.
+    They are before white space that follows none, after a lone line feed, and before punctuation after a letter.
     """
-    spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_MAY_END_A_SPACE[data[spaces - 1]]
+    low = np.flatnonzero(data < ord("A"))
+    byte, before, after = data[low], data[low - 1], data.take(low + 1, mode="clip")
+    opens_space = ((byte == 0x20) | (byte == 0x0A)) & ~_MAY_END_A_SPACE[before]
+    is_cut[low] = opens_space | (_IS_MARK[byte] & _IS_ASCII_LETTER[before])
+    is_cut[low[opens_space & (byte == 0x0A) & _IS_ASCII_LETTER[after]] + 1] = True
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of every token, by id."""
+    spelled = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+        if number not in spelled:
+            spelled[number] = token.translate(_BYTE_OF_CHARACTER).encode("latin-1")
+    return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
+
+
 def _from_ranks(ranks: dict[bytes, int]) -> Tokenizer:
     """Ranks merge any two neighbours that spell a token, lowest first, and take a match that is a token whole."""
     ids = {token.decode("latin-1").translate(_CHARACTER_OF_BYTE): rank for token, rank in ranks.items()}

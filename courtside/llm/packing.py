@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import as_binaries, bounds_of, chunk_slices, ranges
-from courtside.llm.byte_bpe import Encoder
+from courtside.llm.byte_bpe import TEXT_CHUNK_BYTES, Encoder, Vocabulary
 from courtside.llm.documents import doc_id, seeded_fraction, whole_text
 from courtside.llm.numbering import rank_by_fraction
 from courtside.llm.packing_plan import Pattern, plan_sequences
@@ -22,7 +22,7 @@ from courtside.sources.scratch import materialize
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, capacity: int, end_id: int, *, with_ids: bool = True, seed: int = 0
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int, *, with_ids: bool = True, seed: int = 0
 ) -> DataFrame:
     """One row per piece: the columns of `cut_pieces`, its `sequence_id` (from 0) and its `offset` there (gapless).
 
@@ -53,7 +53,7 @@ def pack_documents(
     )
 
 
-def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
     """Each document's tokens and `end_id`, as `doc_id`, `piece`, `start`, `length`, `ids` and `ids_crc32`.
 
     A document beyond `capacity` is cut into full pieces, of which only the first may be shorter. A null or empty text
@@ -64,7 +64,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"], TEXT_CHUNK_BYTES)):
             ids, bounds = encoder.encode(rows["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             n_pieces = -(-sizes // capacity)

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.byte_bpe import decode, encode, load_vocabulary
+from courtside.llm.byte_bpe import encode, load_vocabulary
 from courtside.llm.documents import words_of
 from courtside.llm.embedding_dedup import embedding_groups
 from courtside.llm.language_id import fit_language_identifier, identify_languages
@@ -58,13 +58,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, folder: str, *, tokenizer_folder: str | None = None) -> DataFrame:
-    """Per document: its number of multilingual tokens, and digests of their ids and of the bytes they decode to."""
+    """Per document: its number of multilingual tokens, and digests of their ids, their decoding and their offsets."""
     ranks = vocabulary(MULTILINGUAL_VOCABULARY, tokenizer_folder)
-    return decode(encode(read_documents(spark, folder), ranks), ranks).select(
+    return encode(read_documents(spark, folder), ranks, offsets=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        F.crc32(F.concat("token_starts", "token_ends")).alias("offsets_crc32"),
     )
 
 

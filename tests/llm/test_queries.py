@@ -64,11 +64,12 @@ def test_secret_spans(results, texts):
 def test_token_round_trip(results, texts):
     ids = {doc_id: np.array(brute_force.rank_encoding().encode_ordinary(texts[doc_id]), ID_TYPE) for doc_id in texts}
     expected = [(doc_id, len(ids[doc_id]), sha256(ids[doc_id]), sha256(text)) for doc_id, text in texts.items()]
-    assert_same_rows(rows_of(results[queries.token_round_trip]), expected)
+    assert_same_rows(rows_of(results[queries.token_round_trip].drop("offsets_crc32")), expected)
 
 
 def test_packed_pieces(results, texts):
-    tokens = sum(len(brute_force.json_tokenizer().encode(text, add_special_tokens=False)) + 1 for text in texts.values())
+    encoded = brute_force.json_tokenizer().encode_batch(list(texts.values()), add_special_tokens=False)
+    tokens = sum(len(ids) + 1 for ids in encoded)
     lengths, sequences = zip(*rows_of(results[queries.packed_pieces], "length", "sequence_id"))
     assert sum(lengths) == tokens
     assert len(set(sequences)) <= 1.03 * tokens / 1024
@@ -82,7 +83,7 @@ def test_repeated_passages(results, texts):
 
 def test_shard_manifest(results, texts):
     manifest = results[queries.shard_manifest]
-    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in texts.items()]
+    expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for n, text in texts.items()]
     assert_same_rows(rows_of(manifest, "doc_id", "size", "text_crc32", "law", "grown_shard"), expected)
     assert set(np.bincount(manifest["shard"], minlength=16) - len(texts) // 16) <= {0, 1}
 
@@ -90,7 +91,7 @@ def test_shard_manifest(results, texts):
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(results, small_folder):
     labels = dict(rows_of(pq.read_table(f"{small_folder}/labels.parquet"), "doc_id", "quality"))
     verdicts = rows_of(results[queries.quality_verdicts], "doc_id", "kept", "base_failed")
-    assert np.mean([kept == labels[doc_id] for doc_id, kept, failed in verdicts if doc_id in labels and not failed]) > 0.98
+    assert np.mean([kept == labels[n] for n, kept, failed in verdicts if n in labels and not failed]) > 0.98
 
 
 def test_simhash_duplicates(results, texts):
@@ -104,7 +105,8 @@ def test_document_likelihoods(results, texts):
     total, base = brute_force.unigram_scorer(text for doc_id, text in texts.items() if fold(doc_id) != 1)
     expected = [(doc_id, fold(doc_id) == 1, total, *base(text)) for doc_id, text in texts.items()]
     scored = results[queries.document_likelihoods]
-    assert_same_rows(rows_of(scored, "doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"), expected)
+    columns = ("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score")
+    assert_same_rows(rows_of(scored, *columns), expected)
     held_out = scored.to_pandas().query("held_out")
     assert held_out.base_score.sum() < held_out.score.sum() < 0
 

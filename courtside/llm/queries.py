@@ -4,6 +4,7 @@ The results are compact: digests stand in for the texts and token ids that the o
 """
 
 import os
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,9 @@ MIN_COSINE = 0.95
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 FOLDS = 5
 
+# What `repeated_passages` returns, stated for DuckDB with no regard to scale.
+REPEATED_PASSAGES_SQL = (resources.files(__package__) / "sql" / "repeated_passages.sql").read_text(encoding="utf-8")
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")

@@ -42,7 +42,8 @@ def test_the_whole_text_counts_and_another_script_is_rejected(spark, model):
 def test_scores_are_calibrated_where_two_labels_cannot_be_told_apart(spark):
     rows = [(n, prose(n, 60, "bb" if n % 3 == 0 else "aa"), ["bb", "a1", "a2"][n % 3]) for n in range(300)]
     found = predictions(spark, fitted(spark, rows), [prose(-n, 20, name) for name in ("aa", "bb") for n in range(100)])
-    (unsure_score, unsure_accepted), (sure_score, sure_accepted) = np.reshape([row[1:] for row in found], (2, 100, 2)).mean(1)
+    means = np.reshape([row[1:] for row in found], (2, 100, 2)).mean(axis=1)
+    (unsure_score, unsure_accepted), (sure_score, sure_accepted) = means
     assert unsure_score < 0.65 and unsure_accepted < 0.1
     assert sure_score > 0.9 and sure_accepted > 0.9
 

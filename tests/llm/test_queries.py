@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -81,6 +82,13 @@ def test_repeated_passages(results, texts):
     assert_same_rows(rows_of(results[queries.repeated_passages], "doc_id", "kept_sha256"), expected)
 
 
+def test_repeated_passages_equal_their_sql(results, small_folder):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{small_folder}/documents.parquet").create_view("documents")
+        expected = database.sql(queries.REPEATED_PASSAGES_SQL).to_arrow_table()
+    assert_same_rows(rows_of(results[queries.repeated_passages]), rows_of(expected))
+
+
 def test_shard_manifest(results, texts):
     manifest = results[queries.shard_manifest]
     expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for n, text in texts.items()]

@@ -84,8 +84,8 @@ def test_recall_precision_and_calibration_hold_on_unseen_findings(scanner):
 
 def test_the_threshold_drops_as_far_as_recall_demands_on_noisy_labels(spark):
     dice = random.Random(1)
-    keys = [dice.choice(["key=", "id="]) for _ in range(4000)]
-    rows = [(key, random_text(n, 12), None, dice.random() < (0.9 if key == "key=" else 0.2)) for n, key in enumerate(keys)]
+    keys = dice.choices([("key=", 0.9), ("id=", 0.2)], k=4000)
+    rows = [(key, random_text(n, 12), None, dice.random() < chance) for n, (key, chance) in enumerate(keys)]
     findings = small_frame(spark, rows[:3000] + [(None, None, None, True), ("a", "b", "c", None)], FINDINGS)
     strict, lax = (fit_secret_scanner(findings, min_recall=recall, steps=60) for recall in (0.95, 0.5))
     unseen = [(key, value, "") for key, value, _, is_secret in rows[3000:] if is_secret]
@@ -105,7 +105,8 @@ def test_redaction_masks_each_run_of_spans_and_changes_nothing_else(spark, scann
 
 def test_gradients_equal_finite_differences():
     examples, labels = [("key = ", "aB3xY9", " and"), ("", "order_123" * 9, "")], np.array([1.0, 0.0])
-    weights = {name: values.astype(float) for name, values in secret_network.train_network(examples, labels, 2, 0).items()}
+    trained = secret_network.train_network(examples, labels, steps=2, seed=0)
+    weights = {name: values.astype(float) for name, values in trained.items()}
     codes = np.random.default_rng(0).integers(256, size=(2, 30))
 
     def loss(changed):

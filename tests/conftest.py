@@ -1,31 +1,47 @@
+import multiprocessing
 import os
+from concurrent.futures import ProcessPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from courtside.session import start_session
 from tests.awkward_league import awkward_tables
+from tests.sessions import local_session, run_queries
 from tests.support import settings, write_tables
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=_needs_query_result)
+
+
+def _needs_query_result(item):
+    return "query_result" in item.fixturenames
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session(
-        {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
-            # Tests run thousands of short stages, which the JVM's optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # No result may depend on the session's time zone, so the tests use one with daylight saving.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(tmp_path_factory.mktemp("spark"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request, tmp_path_factory):
+    """Starts the hundreds of queries behind `query_result` in a second process, to run during the other tests."""
+    cases = [item.callspec.params for item in request.session.items if _needs_query_result(item)]
+    wanted = [(case["name"], request.getfixturevalue(case["data"])) for case in cases]
+    if not wanted:
+        yield None
+        return
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
+        yield pool.submit(run_queries, tmp_path_factory.mktemp("queries"), wanted)
+
+
+@pytest.fixture
+def query_result(request, running_queries, name, data):
+    """The result of the query `name` over the folder that the fixture `data` gives."""
+    result = running_queries.result()[name, request.getfixturevalue(data)]
+    if isinstance(result, str):
+        pytest.fail(result, pytrace=False)
+    return result
 
 
 @pytest.fixture

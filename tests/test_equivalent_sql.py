@@ -1,7 +1,5 @@
 """Every query with an exact result gives the rows of its plain SQL statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from courtside.catalog import all_queries, equivalent_sql
@@ -15,27 +13,10 @@ FILE_LOADS = {"csv_folder_load", "csv_folder_reports"}
 FIXED_ROWS = {"points_regression": 7, "import_responses": 6, "import_newest_games": 12}
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases' results, computed a few at a time because one small query cannot keep Spark busy."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-
-    def run(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
-
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(request, results, name, data):
-    result = results[name, data].result()
-    expected = ask_duckdb(request.getfixturevalue(data), STATEMENTS[name])
+def test_query_equals_its_sql(request, query_result, name, data):
+    result, expected = query_result, ask_duckdb(request.getfixturevalue(data), STATEMENTS[name])
 
     assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(result), rows_of(expected))
@@ -45,5 +26,5 @@ def test_query_equals_its_sql(request, results, name, data):
 
 @pytest.mark.parametrize("data", ["empty_folder"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - FILE_LOADS))
-def test_a_query_without_sql_copes_with_empty_tables(results, name, data):
-    assert results[name, data].result().num_rows == FIXED_ROWS.get(name, 0)
+def test_a_query_without_sql_copes_with_empty_tables(query_result, name, data):
+    assert query_result.num_rows == FIXED_ROWS.get(name, 0)

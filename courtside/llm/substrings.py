@@ -11,7 +11,6 @@ many blocks as its copies need. The texts are shuffled once, and every step read
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from courtside.llm.batches import batch_udf, chunk_slices, raw_bytes, run_bounds, split_words
+from courtside.llm.batches import batch_udf, chunk_slices, split_words
 from courtside.llm.documents import doc_id, unused_name, whole_text, with_text
 from courtside.llm.lempel_ziv import ReferenceBlock
-from courtside.llm.window_directory import PLACE, earlier_sources
+from courtside.llm.window_directory import suspect_stretches
 from courtside.operators.joins import lookup
 from courtside.session import shuffle_partitions
 
@@ -35,6 +34,8 @@ _SPAN = pa.schema({"doc_id": pa.int64(), "digest": pa.binary(), "start": pa.int6
 _REPEATS = "n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, new_text string"
 # The directory needs less memory per byte of corpus than a reference block does.
 _BLOCKS_PER_BUCKET = 3
+# Roughly; it only balances the blocks.
+_BYTES_PER_WORD = 8
 
 
 def find_repeats(docs: DataFrame, window: int = 13, block_bytes: int = 4 << 20) -> DataFrame:
@@ -84,13 +85,13 @@ def _with_repeats(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
 def _duplicate_spans(docs: DataFrame, window: int, blocks: int, block_bytes: int) -> DataFrame:
     """The long factors of all documents. Each step takes all columns of `docs`, which lets them share its shuffle."""
     buckets = max(shuffle_partitions(docs.sparkSession), blocks // _BLOCKS_PER_BUCKET)
-    leads = earlier_sources(docs.sortWithinPartitions("doc_id", "text"), window, buckets)
-    copies = leads.groupBy("source_id").agg(F.ceil(F.sum(F.length("places")) * 2 / block_bytes).alias("copies"))
+    leads = suspect_stretches(docs.sortWithinPartitions("doc_id", "text"), window, buckets)
+    load = F.sum(F.col("end") - F.col("start")) * _BYTES_PER_WORD
+    copies = leads.groupBy("source_id").agg(F.ceil(load / block_bytes).alias("copies"))
 
-    per_doc = leads.repartition("doc_id").groupBy("doc_id")
-    per_doc = per_doc.agg(F.collect_list(F.struct("source_id", "places")).alias("leads"))
+    per_doc = leads.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "start", "end")).alias("leads"))
     stretches = docs.join(per_doc, "doc_id").mapInArrow(
-        partial(_stretches, window=window), "source_id bigint, doc_id bigint, digest binary, start bigint, text string"
+        _cut_stretches, "source_id bigint, doc_id bigint, digest binary, start bigint, text string"
     )
     stretches = lookup(stretches, copies, ["source_id"]).withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies"))
 
@@ -108,25 +109,15 @@ def _duplicate_spans(docs: DataFrame, window: int, blocks: int, block_bytes: int
     )
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Per document and source, the parts of the text in which the directory's leads lie close together."""
+def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
-        leads = rows["leads"].flatten()
-        data, bounds = raw_bytes(leads.field("places"))
-        sizes = np.diff(bounds) // PLACE.itemsize
-        row = np.repeat(rows["leads"].value_parent_indices().to_numpy(), sizes)
-        source, place = np.repeat(leads.field("source_id").to_numpy(), sizes), data.view(PLACE).astype(np.int64)
-        order = np.lexsort([place, source, row])
-        row, source, place = row[order], source[order], place[order]
-        cuts = run_bounds(row, source, np.cumsum(np.diff(place, prepend=0) > 2 * window))
-        row, source, starts, ends = row[cuts[:-1]], source[cuts[:-1]], place[cuts[:-1]], place[cuts[1:] - 1] + window
-
-        texts, parts = rows["text"].cast(pa.binary()).to_pylist(), []
-        for first, last in pairwise(run_bounds(row)):
-            words = texts[row[first]].split()
-            parts += (b" ".join(words[start:end]) for start, end in zip(starts[first:last], ends[first:last]))
-        digests = pa.array(map(xxh3_64_digest, texts), pa.binary()).take(row)
-        yield pa.record_batch([source, rows["doc_id"].take(row), digests, starts, parts], schema=_STRETCH)
+        stretches = []
+        for row in rows.select(["doc_id", "text", "leads"]).to_pylist():
+            text = row["text"].encode()
+            words, origin = text.split(), {"doc_id": row["doc_id"], "digest": xxh3_64_digest(text)}
+            for lead in row["leads"]:
+                stretches.append(lead | origin | {"text": b" ".join(words[lead["start"] : lead["end"]])})
+        yield pa.RecordBatch.from_pylist(stretches, _STRETCH)
 
 
 def _parse_block(rows: pa.Table, window: int) -> pa.Table:

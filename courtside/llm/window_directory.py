@@ -5,7 +5,8 @@ hash among its half-length runs of words. Equal windows have equal anchors and n
 the anchors is cheap and rules out most text. Only windows whose anchor occurs in two documents are then filed.
 
 Entries travel packed, as one binary per chunk of text and bucket of keys. Each chunk files a key for its lowest
-document only and refers its other documents to that one, so a passage that is everywhere makes no bucket large.
+document only and refers its other documents to that one, so a passage that is everywhere makes no bucket large. The
+answers travel back packed in the same way, by buckets of documents.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,33 +15,42 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 from xxhash import xxh3_64_intdigest
 
 from courtside.llm.batches import as_binaries, bounds_of, chunk_slices, ranges, raw_bytes, run_bounds
 
 # The number of words before a window in its document.
-PLACE = np.dtype("<u4")
-
-_ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", PLACE)])
+_PLACE = np.dtype("<u4")
+_ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", _PLACE)])
+_PACKED = "bucket bigint, entries binary"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Anchors that clash only cause a few needless windows to be filed, so they are cut to this many values per bucket.
 _ANCHORS_PER_BUCKET = 1 << 25
 
 
-def earlier_sources(docs: DataFrame, window: int, buckets: int) -> DataFrame:
-    """Rows of `doc_id`, a lower `source_id`, and the `places` (a binary) of windows whose hash that source has too.
+def suspect_stretches(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+    """Rows of `doc_id`, a lower `source_id`, and the words from `start` to `end` that are worth parsing against it.
 
-    Every window that occurs in a document with a lower id is listed with such a document. `docs` has no nulls in
+    Every window that occurs in a document with a lower id lies in a stretch for such a document. `docs` has no nulls in
     `doc_id` and `text`, and its partitions have a fixed order, so that a repeated task cuts the same chunks.
     """
-    anchors = _filed(docs, partial(_anchor_entries, window=window, buckets=buckets), buckets)
-    shared = anchors.groupBy("bucket").applyInArrow(_shared_places, "doc_id bigint, places binary")
-    suspects = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+
+    def look_up(rows: DataFrame, entries_of: Callable, answer: Callable[[np.ndarray], np.ndarray]) -> GroupedData:
+        def answer_bucket(bucket: pa.Table) -> pa.Table:
+            answers = answer(_unpack(bucket))
+            return _packed(answers, answers["doc_id"].view(np.uint64) * _ODD_MULTIPLIER >> np.uint64(32), buckets)
+
+        filed = rows.mapInArrow(partial(_file, entries_of=entries_of, buckets=buckets), _PACKED)
+        return filed.groupBy("bucket").applyInArrow(answer_bucket, _PACKED).groupBy("bucket")
+
+    anchors = look_up(docs, partial(_anchor_entries, window=window, buckets=buckets), _shared)
+    suspects = anchors.applyInArrow(_places_per_document, "doc_id bigint, places binary")
     marked = docs.join(suspects, "doc_id").sortWithinPartitions("doc_id", "text")
-    windows = _filed(marked, partial(_window_entries, window=window), buckets)
-    return windows.groupBy("bucket").applyInArrow(_later_places, "doc_id bigint, source_id bigint, places binary")
+    windows = look_up(marked, partial(_window_entries, window=window), _with_earlier_holder)
+    return windows.applyInArrow(
+        lambda bucket: _stretches(bucket, window), "doc_id bigint, source_id bigint, start bigint, end bigint"
+    )
 
 
 class _Windows:
@@ -77,9 +87,8 @@ def _anchor_entries(rows: pa.RecordBatch, window: int, buckets: int) -> np.ndarr
 
 def _window_entries(rows: pa.RecordBatch, window: int) -> np.ndarray:
     windows = _Windows(rows, window)
-    data, bounds = raw_bytes(rows["places"].flatten())
-    per_row = np.diff(bounds[bounds_of(rows["places"].value_lengths().to_numpy())]) // PLACE.itemsize
-    marked = data.view(PLACE) + np.repeat(windows.word_bounds[:-1], per_row)
+    data, bounds = raw_bytes(rows["places"])
+    marked = data.view(_PLACE) + np.repeat(windows.word_bounds[:-1], np.diff(bounds) // _PLACE.itemsize)
     is_shared = np.isin(windows.starts[windows.runs[:-1]], marked, kind="table")
     chosen = ranges(windows.runs[:-1][is_shared], np.diff(windows.runs)[is_shared])
     starts = windows.starts[chosen]
@@ -90,41 +99,55 @@ def _sequence_hashes(columns) -> np.ndarray:
     return reduce(lambda hashes, words: (hashes ^ (hashes >> np.uint64(29))) * _ODD_MULTIPLIER + words, columns)
 
 
-def _filed(docs: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> DataFrame:
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
-            entries, lowest, highest = _with_holders(entries_of(rows))
-            # Documents that share a key within the chunk meet under a key of their own, salted by the lowest of them.
-            local = entries[lowest != highest]
-            local["key"] = _sequence_hashes([local["key"], lowest[lowest != highest].view(np.uint64)])
-            entries = np.concatenate([entries[entries["doc_id"] == lowest], local])
-
-            bucket = (entries["key"] % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket)
-            entries, bounds = entries.take(order), run_bounds(bucket[order])
-            packed = pa.array([_pack(entries[start:end]) for start, end in pairwise(bounds)], pa.binary())
-            yield pa.record_batch({"bucket": bucket[order[bounds[:-1]]], "entries": packed})
-
-    return docs.mapInArrow(file, "bucket bigint, entries binary")
-
-
-def _shared_places(bucket: pa.Table) -> pa.Table:
-    entries, lowest, highest = _with_holders(_unpack(bucket))
-    shared = entries[lowest != highest]
-    return _places_by(shared["place"], doc_id=shared["doc_id"])
-
-
-def _later_places(bucket: pa.Table) -> pa.Table:
-    entries, lowest, _ = _with_holders(_unpack(bucket))
-    is_later = entries["doc_id"] > lowest
-    return _places_by(entries["place"][is_later], doc_id=entries["doc_id"][is_later], source_id=lowest[is_later])
-
-
-def _places_by(places: np.ndarray, **keys: np.ndarray) -> pa.Table:
-    order = np.lexsort([places, *keys.values()])
-    bounds = run_bounds(*(key[order] for key in keys.values()))
-    firsts = {name: key[order[bounds[:-1]]] for name, key in keys.items()}
-    return pa.table({**firsts, "places": as_binaries(places[order], bounds)})
+def _file(
+    batches: Iterator[pa.RecordBatch], entries_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int
+) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
+        entries, lowest, highest = _with_holders(entries_of(rows))
+        # Documents that share a key within the chunk meet under a key of their own, salted by the lowest of them.
+        local = entries[lowest != highest]
+        local["key"] = _sequence_hashes([local["key"], lowest[lowest != highest].view(np.uint64)])
+        entries = np.concatenate([entries[entries["doc_id"] == lowest], local])
+        yield from _packed(entries, entries["key"], buckets).to_batches()
+
+
+def _shared(entries: np.ndarray) -> np.ndarray:
+    """The entries whose key two documents have. The key is blanked, as it is no longer needed."""
+    entries, lowest, highest = _with_holders(entries)
+    entries["key"] = 0
+    return entries[lowest != highest]
+
+
+def _with_earlier_holder(entries: np.ndarray) -> np.ndarray:
+    """The entries whose key a lower document has, with the id of that document in place of the key."""
+    entries, lowest, _ = _with_holders(entries)
+    entries["key"] = lowest.view(np.uint64)
+    return entries[entries["doc_id"] > lowest]
+
+
+def _places_per_document(bucket: pa.Table) -> pa.Table:
+    answers = _unpack(bucket)
+    order = np.lexsort([answers["place"], answers["doc_id"]])
+    doc_ids, places = answers["doc_id"][order], answers["place"][order]
+    bounds = run_bounds(doc_ids)
+    return pa.table({"doc_id": doc_ids[bounds[:-1]], "places": as_binaries(places, bounds)})
+
+
+def _stretches(bucket: pa.Table, window: int) -> pa.Table:
+    """Per document and source, the parts of the text in which the answered windows lie close together."""
+    answers = _unpack(bucket)
+    answers = answers.take(np.lexsort([answers["place"], answers["key"], answers["doc_id"]]))
+    places = answers["place"].astype(np.int64)
+    bounds = run_bounds(answers["doc_id"], answers["key"], np.cumsum(np.diff(places, prepend=0) > 2 * window))
+    first, last = bounds[:-1], bounds[1:] - 1
+    return pa.table(
+        {
+            "doc_id": answers["doc_id"][first],
+            "source_id": answers["key"][first].view(np.int64),
+            "start": places[first],
+            "end": places[last] + window,
+        }
+    )
 
 
 def _with_holders(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,9 +158,14 @@ def _with_holders(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return entries, np.repeat(lowest, np.diff(bounds)), np.repeat(highest, np.diff(bounds))
 
 
-def _pack(entries: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that the shuffle's compression removes the unused ones."""
-    return entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
+def _packed(entries: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.Table:
+    """A row per bucket: all first bytes, then all second bytes and so on, so that compression drops the unused ones."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    # Nearby ids side by side compress better still.
+    order = np.argsort(bucket << 32 | entries["doc_id"] & 0xFFFFFFFF)
+    rows, bounds = entries.take(order).view(np.uint8).reshape(-1, _ENTRY.itemsize), run_bounds(bucket[order])
+    planes = pa.array([rows[start:end].T.tobytes() for start, end in pairwise(bounds)], pa.binary())
+    return pa.table({"bucket": bucket[order[bounds[:-1]]], "entries": planes})
 
 
 def _unpack(bucket: pa.Table) -> np.ndarray:

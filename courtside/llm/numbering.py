@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtside.llm.documents import unused_name
 from courtside.session import shuffle_partitions
 
-_CELLS_PER_PARTITION = 8
+_CELLS_PER_PARTITION = 2
 
 
 def rank_by_fraction(rows: DataFrame, group: Column, fraction: Column, ties: Sequence[str], name: str) -> DataFrame:

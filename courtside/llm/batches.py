@@ -72,13 +72,19 @@ def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words between ASCII white space, every word in turn as an index into them, and the bounds."""
+def all_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Every word between ASCII white space in turn, and the bounds of each text's words."""
     parts = pc.ascii_split_whitespace(texts)
     flat = parts.flatten()
     is_word = np.diff(raw_bytes(flat)[1]) > 0
-    words = flat.filter(is_word).dictionary_encode()
-    return words.dictionary, words.indices.to_numpy(), bounds_of(is_word)[parts.offsets.to_numpy()]
+    return flat.filter(is_word), bounds_of(is_word)[parts.offsets.to_numpy()]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct ones of `all_words`, every word in turn as an index into them, and the bounds."""
+    words, bounds = all_words(texts)
+    encoded = words.dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy(), bounds
 
 
 def bounds_of(sizes) -> np.ndarray:

@@ -19,7 +19,7 @@ from courtside.llm.learning import Adam, Weights, random_weights, sigmoid
 END = 0
 WINDOW = 16
 
-_MOST_LANES = 384
+_MOST_LANES = 800
 _FEWEST_LANES = 16
 _WANTED_UPDATES = 64
 # States lie within [-1, 1], so these limits keep every logit's exponential within single precision.
@@ -30,9 +30,9 @@ def initial_weights(frequencies: np.ndarray, hidden: int, seed: int) -> Weights:
     """A network that begins as the unigram model of `frequencies`, a square array of class by member."""
     rng, classes = np.random.default_rng(seed), len(frequencies)
     # The last feature of an output layer's input is always 1, so its weight is the bias.
-    by_class, by_member = np.zeros((classes, hidden + 1), "f"), np.zeros((classes, classes, hidden + 1), "f")
-    by_class[..., -1] = np.log(frequencies.sum(axis=1) / frequencies.sum())
-    by_member[..., -1] = np.log(frequencies / frequencies.sum(axis=1, keepdims=True))
+    by_class, by_member = np.zeros((hidden + 1, classes), "f"), np.zeros((classes, hidden + 1, classes), "f")
+    by_class[-1] = np.log(frequencies.sum(axis=1) / frequencies.sum())
+    by_member[:, -1] = np.log(frequencies / frequencies.sum(axis=1, keepdims=True))
     return {
         "embedding": random_weights(rng, 0.1, classes * classes, hidden),
         "input": random_weights(rng, hidden**-0.5, 3 * hidden, hidden),
@@ -50,9 +50,9 @@ def train(weights: Weights, optimiser: Adam, stream: np.ndarray, rate: float) ->
     for _, window in _windows(weights, stream, np.linspace(0, len(stream), lanes + 1).astype(np.int64)):
         optimiser.step(window.gradients(), rate)
         for layer in (weights["class"], weights["member"]):
-            hidden = layer.shape[-1] - 1
-            limits = np.array([_LOGIT_LIMIT / hidden] * hidden + [_BIAS_LIMIT], layer.dtype)
-            np.clip(layer, -limits, limits, out=layer)
+            slopes, biases = layer[..., :-1, :], layer[..., -1, :]
+            for part, limit in ((slopes, _LOGIT_LIMIT / slopes.shape[-2]), (biases, _BIAS_LIMIT)):
+                np.clip(part, -limit, limit, out=part)
 
 
 def log_probabilities(weights: Weights, stream: np.ndarray) -> np.ndarray:
@@ -88,12 +88,11 @@ class Window:
         self._weights, self._inputs = weights, inputs
         hidden = len(state)
         self._embedded = weights["embedding"].take(inputs, axis=0)
-        driven = weights["input"] @ self._embedded.transpose(0, 2, 1)
-        driven += weights["bias"]
         self._continues = (inputs != END).astype(state.dtype)
         features = np.ones((*inputs.shape, hidden + 1), state.dtype)
         self._steps = []
-        for step, drive in enumerate(driven):
+        for step, embedded in enumerate(self._embedded):
+            drive = weights["input"] @ embedded.T + weights["bias"]
             before = state * self._continues[step]
             echo = weights["recurrent"] @ before
             gates = sigmoid(drive[: 2 * hidden] + echo[: 2 * hidden])
@@ -107,13 +106,13 @@ class Window:
         places = np.flatnonzero(counted)
         self.order = places[np.argsort(targets.ravel()[places], kind="stable")]
         self._features = features.reshape(-1, hidden + 1).take(self.order, axis=0)
-        n_classes = len(weights["class"])
+        n_classes = len(weights["member"])
         classes, members = np.divmod(targets.ravel()[self.order], n_classes)
         self._groups = [(classes[start], slice(start, end)) for start, end in pairwise(run_bounds(classes).tolist())]
         self._odds = np.empty((2, len(places), n_classes), state.dtype)
-        np.matmul(self._features, weights["class"].T, out=self._odds[0])
+        np.matmul(self._features, weights["class"], out=self._odds[0])
         for group, rows in self._groups:
-            np.matmul(self._features[rows], weights["member"][group].T, out=self._odds[1, rows])
+            np.dot(self._features[rows], weights["member"][group], out=self._odds[1, rows])
         np.exp(self._odds, out=self._odds)
         self._totals = self._odds @ np.ones(n_classes, state.dtype)
         self._right = np.arange(2 * len(places)) * n_classes + np.concatenate([classes, members])
@@ -124,36 +123,37 @@ class Window:
     def gradients(self) -> Weights:
         """Of the mean negative log probability. This uses up the window."""
         weights, (n_steps, lanes), hidden = self._weights, self._inputs.shape, len(self.last_state)
-        errors = np.divide(self._odds, self._totals[..., None], out=self._odds)
+        errors = np.multiply(self._odds, 1 / self._totals[..., None], out=self._odds)
         errors.ravel()[self._right] -= 1
-        gradients = {name: np.zeros_like(weights[name]) for name in ("member", "recurrent")}
-        gradients["class"] = errors[0].T @ self._features
-        from_output = errors[0] @ weights["class"]
+        gradients = {name: np.zeros_like(values) for name, values in weights.items()}
+        gradients["class"] = self._features.T @ errors[0]
+        from_output = errors[0] @ weights["class"][:-1].T
+        member_slopes = weights["member"][:, :-1].transpose(0, 2, 1).copy()
         for group, rows in self._groups:
-            np.matmul(errors[1, rows].T, self._features[rows], out=gradients["member"][group])
-            from_output[rows] += errors[1, rows] @ weights["member"][group]
-        by_step = np.zeros((n_steps, lanes, hidden + 1), errors.dtype)
-        by_step.reshape(-1, hidden + 1)[self.order] = from_output
-
-        by_drive = np.empty((n_steps, 3 * hidden, lanes), errors.dtype)
-        by_state = np.zeros_like(self.last_state)
+            np.dot(self._features[rows].T, errors[1, rows], out=gradients["member"][group])
+            from_output[rows] += np.dot(errors[1, rows], member_slopes[group])
+        by_step = np.zeros((n_steps, lanes, hidden), from_output.dtype)
+        by_step.reshape(-1, hidden)[self.order] = from_output
+
+        by_embedded = np.empty((hidden, n_steps, lanes))
+        by_state, drive = np.zeros_like(self.last_state), np.empty((3 * hidden, lanes), from_output.dtype)
+        all_lanes = np.ones((lanes, 1), drive.dtype)
         for step in reversed(range(n_steps)):
             before, echo, gates, proposal = self._steps[step]
-            by_state += by_step[step, :, :hidden].T
+            by_state += by_step[step].T
             kept = by_state * gates[:hidden]
-            drive = by_drive[step]
             np.multiply(by_state - kept, 1 - proposal * proposal, out=drive[2 * hidden :])
             np.multiply(by_state, before - proposal, out=drive[:hidden])
             np.multiply(drive[2 * hidden :], echo, out=drive[hidden : 2 * hidden])
             drive[: 2 * hidden] *= gates * (1 - gates)
-            by_echo = drive.copy()
-            by_echo[2 * hidden :] *= gates[hidden:]
-            gradients["recurrent"] += by_echo @ before.T
-            by_state = (kept + weights["recurrent"].T @ by_echo) * self._continues[step]
-
-        gradients["bias"] = by_drive.sum(axis=0).sum(axis=1, keepdims=True)
-        gradients["input"] = (by_drive @ self._embedded).sum(axis=0)
-        by_embedded = (weights["input"].T @ by_drive).transpose(1, 0, 2).reshape(hidden, -1)
-        inputs, n_symbols = self._inputs.ravel().astype(np.int64), len(weights["embedding"])
-        gradients["embedding"] = np.array([np.bincount(inputs, row, n_symbols) for row in by_embedded], errors.dtype).T
-        return {name: np.ascontiguousarray(gradient) / len(self.order) for name, gradient in gradients.items()}
+            gradients["bias"] += drive @ all_lanes
+            gradients["input"] += drive @ self._embedded[step]
+            by_embedded[:, step] = weights["input"].T @ drive
+            drive[2 * hidden :] *= gates[hidden:]
+            gradients["recurrent"] += drive @ before.T
+            by_state = (kept + weights["recurrent"].T @ drive) * self._continues[step]
+
+        inputs = self._inputs.ravel().astype(np.intp)
+        for column, plane in zip(gradients["embedding"].T, by_embedded):
+            column[:] = np.bincount(inputs, plane.ravel(), len(column))
+        return {name: gradient / len(self.order) for name, gradient in gradients.items()}

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.batches import as_lists, bounds_of, chunks, raw_bytes, split_words, sums
+from courtside.llm.batches import all_words, as_lists, bounds_of, chunks, raw_bytes, split_words, sums
 from courtside.llm.documents import doc_id, seeded_fraction, whole_text
 from courtside.llm.gru import END, initial_weights, log_probabilities, train
 from courtside.llm.learning import Adam, Weights
@@ -181,15 +181,17 @@ def _score(
 ) -> Iterator[pa.RecordBatch]:
     """All of both scores but the log counts of the `rare` words, which are beyond the lexicon."""
     log_counts = np.append(np.log10(lexicon.counts + _ADDED_COUNT), 0)
+    # A word's share of its symbol is its count over the symbol's total, or all of it where the symbol is its own.
+    shared_log_counts = log_counts * (np.arange(len(log_counts)) >= lexicon.n_own)
+    log_totals = np.append(np.zeros(1 + lexicon.n_own), np.log10(ending_counts))
     for batch in batches:
         streams, in_head, in_ending, rare = [], [], [], []
         for part in _tokenized(batch["text"], lexicon):
             streams.append(part.stream())
-            share = np.where(part.has_own_symbol, 0, log_counts[part.ranks] - np.log10(ending_counts)[part.endings])
-            in_ending.append(sums(share[part.tokens], part.bounds))
-            in_head.append(sums(log_counts[part.ranks][part.tokens], part.bounds))
-            is_rare = (part.ranks < 0)[part.tokens]
-            rare.append(as_lists(part.words.take(part.tokens[is_rare]), bounds_of(is_rare)[part.bounds]))
+            in_ending.append(sums(shared_log_counts[part.ranks] - log_totals[part.symbols], part.bounds))
+            in_head.append(sums(log_counts[part.ranks], part.bounds))
+            places = np.flatnonzero(part.ranks < 0)
+            rare.append(as_lists(part.words.take(places), np.searchsorted(places, part.bounds)))
         stream = np.concatenate(streams)
         bounds = np.append(0, np.flatnonzero(stream == END) + 1)
         by_symbol = np.add.reduceat(log_probabilities(weights, stream), bounds[:-1], dtype=np.float64)
@@ -205,17 +207,16 @@ def _score(
 
 
 class _Tokens:
-    """The words of some texts, as `split_words` gives them, and each distinct word's rank in the lexicon, or -1."""
+    """The words of some texts, each with its rank in the lexicon, or -1, and its symbol."""
 
     def __init__(self, texts: pa.Array, lexicon: Lexicon) -> None:
-        self.words, self.tokens, self.bounds = split_words(pc.ascii_lower(texts))
+        self.words, self.bounds = all_words(pc.ascii_lower(texts))
         self.ranks = pc.index_in(self.words, lexicon.words).fill_null(-1).to_numpy()
-        self.endings = _endings(self.words, lexicon.n_endings)
-        self.has_own_symbol = (self.ranks >= 0) & (self.ranks < lexicon.n_own)
-        self._symbols = 1 + np.where(self.has_own_symbol, self.ranks, lexicon.n_own + self.endings)
+        endings = lexicon.n_own + _endings(self.words, lexicon.n_endings)
+        self.symbols = 1 + np.where((self.ranks >= 0) & (self.ranks < lexicon.n_own), self.ranks, endings)
 
     def stream(self) -> np.ndarray:
-        return np.insert(self._symbols.astype(np.uint16)[self.tokens], self.bounds[1:], END)
+        return np.insert(self.symbols.astype(np.uint16), self.bounds[1:], END)
 
 
 def _tokenized(texts: pa.Array, lexicon: Lexicon) -> Iterator[_Tokens]:
@@ -224,5 +225,5 @@ def _tokenized(texts: pa.Array, lexicon: Lexicon) -> Iterator[_Tokens]:
 
 def _endings(words: pa.Array, n_endings: int) -> np.ndarray:
     data, bounds = raw_bytes(words)
-    last, before = data[bounds[1:] - 1], np.where(np.diff(bounds) > 1, data[np.maximum(bounds[1:] - 2, 0)], 0)
-    return (((before.astype(np.int64) * 256 + last) * 2_654_435_761 >> 16) % n_endings).astype(np.int32)
+    pairs = data[bounds[1:] - 2].astype(np.uint16) * (np.diff(bounds) > 1) << 8 | data[bounds[1:] - 1]
+    return ((np.arange(1 << 16) * 2_654_435_761 >> 16) % n_endings).astype(np.int32).take(pairs)

@@ -6,7 +6,11 @@ Weights = dict[str, np.ndarray]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * values) + 0.5
+    result = 0.5 * values
+    np.tanh(result, out=result)
+    result += 1
+    result *= 0.5
+    return result
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

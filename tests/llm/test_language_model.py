@@ -41,8 +41,8 @@ def test_lanes_and_windows_equal_one_step_at_a_time():
             update, reset = (1 / (1 + np.exp(-drive[gate] - echo[gate])) for gate in (0, 1))
             state = update * state + (1 - update) * np.tanh(drive[2] + reset * echo[2])
             features, (group, member) = np.append(state, 1), divmod(symbol, CLASSES)
-            chance = softmax(weights["class"] @ features)[group] * softmax(weights["member"][group] @ features)[member]
-            expected.append(math.log(chance))
+            groups, members = (softmax(features @ layer) for layer in (weights["class"], weights["member"][group]))
+            expected.append(math.log(groups[group] * members[member]))
     assert gru.log_probabilities(weights, np.concatenate(texts)) == pytest.approx(expected)
 
 
@@ -87,8 +87,8 @@ def test_the_probabilities_of_all_first_tokens_add_up_to_one(spark):
     model = fit_language_model(documents(spark, [(1, text)]), classes=4, epochs=0, head_words=20)
     seen = sorted(set(brute_force.words(text, lower=True)))
     unseen = [f"unseen{one}{other}" for one, other in product(ascii_lowercase, repeat=2)]
-    scored = sorted(rows_of(score_documents(documents(spark, enumerate(["", *seen, *unseen])), model), "doc_id", "score"))
-    end, *words = (10**score for _, score in scored)
+    scored = score_documents(documents(spark, enumerate(["", *seen, *unseen])), model)
+    end, *words = (10**score for _, score in sorted(rows_of(scored, "doc_id", "score")))
     # Untrained, the network ignores its state. Unseen words with the same hashed ending are one event.
     events = words[: len(seen)] + list({float(f"{chance:.4g}") for chance in words[len(seen) :]}) * 2
     assert end + sum(events) / end == pytest.approx(1, abs=1e-4)

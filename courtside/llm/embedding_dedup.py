@@ -2,8 +2,11 @@
 
 In each of several tables, the signs of a vector's projections name its bucket. Cosines are computed bucket by bucket
 as matrix products, and a pair counts only in the first table where it meets. Pairs never leave a task: it returns
-each vector's number of links and one link towards its lowest relative. Identical vectors are hashed once, and a
-crowded bucket is cut into parts whose tiles go to different tasks.
+each vector's number of links and one link towards its lowest relative.
+
+Identical vectors are hashed once. Near copies crowd a bucket, but those within half the threshold's angle of one pivot
+are all linked by the triangle inequality, so such a clique is counted without comparing its members. What remains of a
+crowded bucket is cut into parts, whose tiles go to different tasks.
 """
 
 import math
@@ -56,20 +59,24 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         .withColumns({"dimensions": F.size("vector"), "signatures": _signatures(F.col("vector"), bits, tables, seed)})
     )
+    cliques = materialize(_cliques(distinct, min_cosine, part_size))
+    distinct = distinct.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
     tiles = _tiles(distinct, part_size).groupBy(*_BUCKET, "low_part", "high_part")
     found = materialize(
         tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), "node bigint, links bigint, lowest bigint")
     )
 
+    members = distinct.select("digest", "node", "clique", "copies")
+    links = found.select("node", "lowest").union(cliques)
     nodes = (
-        distinct.select("digest", "node", "copies")
+        lookup(members, members.groupBy("clique").agg(F.sum("copies").alias("clique_size")), ["clique"])
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(found, "node", "lowest"), "node", "left")
+        .join(connected_components(links, "node", "lowest"), "node", "left")
     )
     component = F.coalesce("component", "node", "vec_id")
     return lookup(vectors.drop("vector"), nodes, ["digest"], "left").select(
         "vec_id",
-        (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+        (F.zeroifnull("links") + F.zeroifnull(F.col("clique_size") - 1)).alias("n_links"),
         component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
     )
@@ -100,29 +107,67 @@ def _signatures(vector: Column, bits: int, tables: int, seed: int) -> Column:
     return batch_udf(compute, "signatures array<bigint>")(vector)["signatures"]
 
 
+def _in_tables() -> Column:
+    return F.posexplode("signatures").alias("table", "signature")
+
+
+def _cliques(distinct: DataFrame, min_cosine: float, part_size: int) -> DataFrame:
+    """Each `node` that lies close to the pivot of its most crowded bucket, with that pivot as its `clique`."""
+    entries = distinct.select("node", "dimensions", _in_tables())
+    crowd = F.struct(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("pivot"))
+    crowded = entries.groupBy(*_BUCKET).agg(crowd.alias("crowd")).where(F.col("crowd.size") > part_size)
+    chosen = lookup(entries, crowded, _BUCKET).groupBy("node").agg(F.max("crowd")["pivot"].alias("clique"))
+    pivots = distinct.select(F.col("node").alias("clique"), F.col("vector").alias("pivot"))
+
+    def dot(one: str, other: str) -> Column:
+        products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    # The margin outweighs any rounding, and vectors of extreme size are left to the tiles.
+    least_cosine = math.cos(math.acos(min_cosine) / 2) + 1e-9
+    norms = F.sqrt(dot("vector", "vector")), F.sqrt(dot("pivot", "pivot"))
+    is_near = dot("vector", "pivot") >= least_cosine * norms[0] * norms[1]
+    offered = lookup(distinct.join(chosen, "node"), pivots, ["clique"])
+    return offered.where(is_near & (F.least(*norms) > 1e-100) & (F.greatest(*norms) < 1e100)).select("node", "clique")
+
+
 def _tiles(distinct: DataFrame, part_size: int) -> DataFrame:
-    """Each vector once per table and tile. Bucket sizes are found without moving any vector."""
-    in_table = F.posexplode("signatures").alias("table", "signature")
-    entries = distinct.select("node", "dimensions", in_table)
-    crowded = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / part_size).alias("parts")).where("parts > 1")
+    """Each vector once per table and tile. Bucket sizes are found without moving any vector.
+
+    The largest clique of a crowded bucket fills its last parts, which need no tiles among themselves.
+    """
+    entries = distinct.select("node", "clique", "dimensions", _in_tables())
+    size, largest = F.sum("count"), F.max("count")
+    loose_parts = F.ceil((size - largest) / part_size)
+    split = F.struct(
+        F.max(F.struct("count", "clique"))["clique"].alias("clique"),
+        loose_parts.alias("loose_parts"),
+        (loose_parts + F.ceil(largest / part_size)).alias("parts"),
+    )
+    buckets = entries.groupBy(*_BUCKET, "clique").count().groupBy(*_BUCKET)
+    crowded = buckets.agg(split.alias("split"), size.alias("size")).where(F.col("size") > part_size)
     splits = lookup(entries, crowded, _BUCKET).groupBy("node")
-    splits = splits.agg(F.map_from_entries(F.collect_list(F.struct("table", "parts"))).alias("parts_by_table"))
+    splits = splits.agg(F.map_from_entries(F.collect_list(F.struct("table", "split"))).alias("splits"))
 
-    parts = F.coalesce(F.try_element_at("parts_by_table", F.col("table")), F.lit(1))
+    split, draw = F.try_element_at("splits", F.col("table")), F.xxhash64("node")
+    loose_parts, parts = (F.coalesce(split[name], F.lit(1)) for name in ("loose_parts", "parts"))
+    in_largest = F.col("clique") == split["clique"]
+    part = F.when(in_largest, loose_parts + F.pmod(draw, parts - loose_parts)).otherwise(F.pmod(draw, loose_parts))
+    n_partners = F.when(in_largest, loose_parts).otherwise(parts)
     return (
         distinct.join(splits, "node", "left")
-        .select("*", in_table)
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("*", _in_tables())
+        .withColumn("part", part)
+        .withColumn("partner", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
-        .select(*_BUCKET, "low_part", "high_part", "part", "node", "copies", "signatures", "vector")
+        .select(*_BUCKET, "low_part", "high_part", "part", "node", "clique", "copies", "signatures", "vector")
     )
 
 
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("node")
     table, low_part, high_part = (tile[name][0].as_py() for name in ("table", "low_part", "high_part"))
-    nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
+    nodes, cliques, copies, parts = (tile[name].to_numpy() for name in ("node", "clique", "copies", "part"))
     points = _matrix(tile["vector"].combine_chunks())
     norms = np.linalg.norm(points, axis=1)
 
@@ -131,8 +176,8 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     rows, columns = np.nonzero(np.triu(is_close, 1) if low_part == high_part else is_close)
     one, other = low[rows], high[columns]
     signatures = from_lists(tile["signatures"].combine_chunks())[0].reshape(len(nodes), -1)
-    for earlier in signatures.T[:table]:
-        is_new = earlier[one] != earlier[other]
+    for counted_in in (cliques, *signatures.T[:table]):
+        is_new = counted_in[one] != counted_in[other]
         one, other = one[is_new], other[is_new]
 
     links = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))

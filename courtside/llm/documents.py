@@ -19,8 +19,12 @@ def words_of(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """A join key that leads a verdict back to its rows even where ids are null or reused for different texts."""
-    return F.struct(doc_id(), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    """A join key that leads a verdict back to its rows even where ids are null or reused for different texts.
+
+    Both fields may be null, as they may once they are stored. So a join needs no cast, which would cost a shuffle.
+    """
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64(F.col("text").cast("string")))
+    return F.struct(doc_id(), text_hash.alias("text_hash"))
 
 
 def seeded_fraction(seed: int, *columns: Column | str) -> Column:

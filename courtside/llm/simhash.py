@@ -66,7 +66,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     numbered = docs.withColumn(key, document_key()).withColumn(
         nth, F.row_number().over(Window.partitionBy(key).orderBy(key))
     )
-    return numbered.where(F.col(nth) == 1).join(kept.select(key), key, "left_semi").drop(key, nth)
+    # The kept keys are unique. An inner join stays above the window and shares its shuffle.
+    return numbered.where(F.col(nth) == 1).join(kept.select(key), key).drop(key, nth)
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int, tree_size: int = 2048) -> DataFrame:

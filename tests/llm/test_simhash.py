@@ -11,7 +11,7 @@ from courtside.llm.simhash import drop_near_duplicates, fingerprint_links, simha
 from courtside.operators.frames import small_frame
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
 MASK = 2**64 - 1
 
@@ -60,3 +60,10 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark):
     assert_same_rows([(doc_id, value & MASK, component) for doc_id, value, component in found], expected)
     survivors = with_clashing_columns(documents(spark, first.values()), "component_id")
     assert_same_rows(rows_of(drop_near_duplicates(docs)), rows_of(survivors))
+
+
+def test_the_filter_shuffles_the_texts_once(spark, small_folder):
+    kept = drop_near_duplicates(spark.read.parquet(f"{small_folder}/documents.parquet"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_the_texts, texts_and_below = executed_plan(kept).split("FileScan", 1)
+    assert above_the_texts.count("Exchange") == 1 and "text#" in texts_and_below.splitlines()[0]

@@ -14,7 +14,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Per kind of secret: its pattern, the group that is the span, and the least length of that.
+# Per kind of secret: its pattern, the group that is the secret itself, and the least length of that.
 SECRET_RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -35,9 +35,9 @@ def sha256(data):
     return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
 
 
-def base_secrets(text):
+def base_secrets(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in SECRET_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -55,7 +55,7 @@ def texts(small_folder):
 
 def test_secret_spans(results, texts):
     def expected(doc_id, text):
-        spans = brute_force.base_secrets(text)
+        spans = brute_force.base_secrets(text, whole_matches=True)
         listed, kinds = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
         return doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed), listed
 

@@ -101,7 +101,8 @@ def days_out(injuries: DataFrame, cutoff: datetime.date = DEFAULT_CUTOFF) -> Dat
 def _record_before(rows: DataFrame, key: str, figure: str, recent_days: int) -> DataFrame:
     """Per key and game day, the number of games and the total of a figure on earlier days only.
 
-    The windows run over days, not games, so the calendar bounds them for even the busiest key.
+    The windows run over days, not games, so the calendar bounds them for even the busiest key. The result is about as
+    long as `rows`, but Spark guesses its size from a few compressed columns, so it is marked as not to be broadcast.
     """
     days = rows.groupBy(key, "game_date").agg(F.count("*").alias("games"), F.sum(figure).alias("total"))
     by_day = Window.partitionBy(key).orderBy("game_date")
@@ -111,7 +112,7 @@ def _record_before(rows: DataFrame, key: str, figure: str, recent_days: int) ->
         for span, start in spans.items()
         for column in ("games", "total")
     )
-    return days.select(key, "game_date", *sums)
+    return days.select(key, "game_date", *sums).hint("merge")
 
 
 def _damped_mean(span: str, prior_games: int) -> Column:

@@ -1,14 +1,15 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from courtside import schema
 from courtside.operators.frames import small_frame
@@ -100,6 +101,39 @@ def rows_scanned(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+class Exchange(NamedTuple):
+    is_broadcast: bool
+    columns: list[str]
+    rows: int
+
+
+@contextmanager
+def recorded_exchanges() -> Iterator[list[Exchange]]:
+    """The shuffles and broadcasts behind every Parquet table that the block writes."""
+    found, write = [], DataFrameWriter.parquet
+
+    def below(node) -> Iterator[Exchange]:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from below(node.plan())
+        elif name in ("Exchange", "BroadcastExchange"):
+            rows = node.metrics().apply("shuffleRecordsWritten" if name == "Exchange" else "numOutputRows").value()
+            yield Exchange(name != "Exchange", list(node.schema().fieldNames()), rows)
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        writer._df.collect()
+        found.extend(list(below(writer._df._jdf.queryExecution().executedPlan())))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {name: spark.conf.get(name) for name in values}

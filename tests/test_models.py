@@ -13,7 +13,7 @@ from courtside.catalog import sql_over_views
 from courtside.models import forecasts, likeness, positions, queries, regression
 from courtside.schema import GAMES, INJURIES, LINES, MEASURES, METRICS, PLAYERS
 from courtside.sources.tables import read_table, read_tables
-from tests.support import ask_duckdb, assert_same_rows, frame, rows_of
+from tests.support import ask_duckdb, assert_same_rows, frame, recorded_exchanges, rows_of
 from tests.tidy_league import league, line
 
 CUTOFF = forecasts.DEFAULT_CUTOFF
@@ -287,3 +287,12 @@ def test_there_are_as_many_archetypes_as_kinds_of_player_up_to_five(spark, kinds
     lines = [line(game, game, player, scored) for player, scored in enumerate(points) for game in range(10)]
     styled = likeness.archetypes(frame(spark, LINES, lines)).orderBy("player_id")
     assert [archetype for (archetype,) in rows_of(styled, "archetype")] == [1] * 40 + list(range(2, kinds + 1))
+
+
+def test_the_form_of_every_game_day_is_never_broadcast(spark):
+    games, lines = (frame(spark, source, league()[source]) for source in (GAMES, LINES))
+    with recorded_exchanges() as exchanges:
+        forecasts.home_wins(games)
+        forecasts.next_game_points(lines, games)
+    of_forms = [exchange for exchange in exchanges if {"home_form", "away_form", "features"} & set(exchange.columns)]
+    assert of_forms and not any(exchange.is_broadcast for exchange in of_forms)

@@ -64,7 +64,7 @@ def quarantine_deliveries(records: DataFrame, store: Store) -> DataFrame:
     decoded = decode_league(records)
 
     def screened(table: LeagueTable, parents: League) -> DataFrame:
-        rows = materialize(screen(table, decoded[table.name], parents, DELIVERY))
+        rows = screen(table, materialize(decoded[table.name]), parents, DELIVERY)
         return first_claim_wins(table, rows, F.col("record_no"), DELIVERY)
 
     with store.publishing() as draft:

@@ -60,7 +60,7 @@ def append_delivered_games(records: DataFrame, teams: DataFrame, store: Store) -
     Stored rows are neither checked nor rewritten. A game that is delivered several times is taken from its first
     sound record. All other records are stored in `refused_games` with the rule that they break.
     """
-    offered = screen(GAMES, decode(records, GAMES), {TEAMS.name: teams})
+    offered = screen(GAMES, materialize(decode(records, GAMES)), {TEAMS.name: teams})
     offered = with_match_flag(offered, store.read(GAMES.name).select("game_id").distinct(), "stored")
     outcome = F.when(is_loaded() & F.col("stored"), PRIMARY_KEY).otherwise(F.col("outcome"))
     offered = materialize(offered.withColumn("outcome", outcome))

@@ -10,7 +10,6 @@ from courtside.quality.rules import violations
 from courtside.quality.screening import is_loaded
 from courtside.reports.league import headline_reports
 from courtside.schema import GENERATIONS, LEAGUE_TABLES, LeagueTable
-from courtside.sources.scratch import materialize
 from courtside.sources.store import Draft, Store
 from courtside.sources.tables import League, for_each_table
 
@@ -61,14 +60,15 @@ def load_sound_rows(
 ) -> League:
     """Write the loaded rows of the six tables, parents first, and return all rows with their outcomes.
 
-    `screened` gives a table's rows with an `outcome`, decided against the tables that are loaded so far.
+    `screened` gives a table's rows with an `outcome`, decided against the tables that are loaded so far. They are
+    read once for the table and again by the caller, so any costly step behind them should be stored.
     """
     outcomes = {}
     for generation in GENERATIONS:
         loaded = {name: draft.read(name) for name in outcomes}
 
         def load(table: LeagueTable, parents: League = loaded) -> DataFrame:
-            rows = materialize(screened(table, parents))
+            rows = screened(table, parents)
             draft.replace(table.name, rows.where(is_loaded()).select(*scope, *table.columns))
             return rows
 

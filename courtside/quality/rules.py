@@ -2,6 +2,9 @@
 
 `scope` names columns that divide the tables into leagues of their own, such as `delivery_id`: keys need be
 unique, and parents present, only within a scope. A null breaks no rule but `required` and `primary_key`.
+
+Rules that span rows are checked on the key columns alone, and the offending keys are stored. Once Spark can see how
+few they are, it joins them back without shuffling the rows or broadcasting a whole parent table.
 """
 
 from collections.abc import Sequence
@@ -11,10 +14,11 @@ from pyspark.sql import functions as F
 
 from courtside.functions.logic import any_of, names_that_hold, present
 from courtside.operators.frames import union_all
-from courtside.operators.joins import with_match_flag
+from courtside.operators.joins import lookup, with_match_flag
 from courtside.schema import LEAGUE_TABLES, LeagueTable
 from courtside.sources.csv_files import FAILED_FIELDS
-from courtside.sources.tables import League
+from courtside.sources.scratch import materialize
+from courtside.sources.tables import League, for_each_table
 
 TYPE = "type"
 REQUIRED = "required"
@@ -58,24 +62,29 @@ def row_faults(table: LeagueTable, rows: DataFrame) -> dict[str, Column]:
 
 def with_orphan_flag(table: LeagueTable, rows: DataFrame, parents: League, scope: Sequence[str] = ()) -> DataFrame:
     """Add `orphan`: whether the row names a parent that is not among `parents`."""
-    rows = rows.withColumn("orphan", F.lit(False))
+    flagged = rows.withColumn("orphan", F.lit(False))
     for column, parent in table.foreign_keys.items():
-        ids = parents[parent.name].select(*scope, F.col(parent.primary_key).alias(column)).distinct()
-        orphan = F.col("orphan") | (F.isnotnull(column) & ~F.col("has_parent"))
-        rows = with_match_flag(rows, ids, "has_parent").withColumn("orphan", orphan).drop("has_parent")
-    return rows
+        ids = parents[parent.name].select(*scope, F.col(parent.primary_key).alias(column))
+        known = ids.where(present(*ids.columns)).withColumn("known", F.lit(True))
+        named = rows.where(F.isnotnull(column)).select(*ids.columns, F.lit(False))
+        keys = known.union(named).groupBy(*ids.columns).agg(F.bool_or("known").alias("known"))
+        missing = materialize(keys.where(~F.col("known")).drop("known"))
+        flagged = with_match_flag(flagged, missing, "lacks_parent", match_nulls=True)
+        flagged = flagged.withColumn("orphan", F.col("orphan") | F.col("lacks_parent")).drop("lacks_parent")
+    return flagged
 
 
-def with_shared_key_flags(table: LeagueTable, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add `shares_id` and `shares_unique_key`: whether another of the rows has the same one."""
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stored table of the values of `key` that more than one row has."""
+    return materialize(rows.groupBy(*key).count().where(F.col("count") > 1).drop("count"))
 
-    def repeated(*key: str) -> DataFrame:
-        return rows.groupBy(*scope, *key).count().where(F.col("count") > 1).drop("count")
 
-    flagged = with_match_flag(rows, repeated(table.primary_key), "shares_id")
+def with_shared_key_flags(table: LeagueTable, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add `shares_id` and `shares_unique_key`: whether another of the rows has the same one."""
+    flagged = with_match_flag(rows, repeated_keys(rows, [*scope, table.primary_key]), "shares_id")
     if not table.unique_key:
         return flagged.withColumn("shares_unique_key", F.lit(False))
-    return with_match_flag(flagged, repeated(*table.unique_key), "shares_unique_key")
+    return with_match_flag(flagged, repeated_keys(rows, [*scope, *table.unique_key]), "shares_unique_key")
 
 
 def violations(
@@ -108,4 +117,5 @@ def violations(
             F.posexplode(names_that_hold(faults)).alias("rule_no", "rule"),
         )
 
-    return union_all(map(of_table, tables)).withColumn("first_of_row", F.col("rule_no") == 0).drop("rule_no")
+    found = for_each_table(league[tables[0].name].sparkSession, of_table, tables)
+    return union_all(found.values()).withColumn("first_of_row", F.col("rule_no") == 0).drop("rule_no")

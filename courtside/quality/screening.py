@@ -16,6 +16,7 @@ from courtside.quality.rules import (
     PRIMARY_KEY,
     REQUIRED,
     UNIQUE,
+    repeated_keys,
     row_faults,
     with_orphan_flag,
     with_shared_key_flags,
@@ -51,12 +52,15 @@ def later_entry_wins(table: LeagueTable, screened: DataFrame, reverse: bool = Fa
 
     With `reverse` the lowest id wins. Identical rows come back as one row per outcome, with their number in `copies`.
     """
-    versions = materialize(screened.groupBy(*screened.columns).agg(F.count("*").alias("copies")))
+    # A passing row whose id occurs once has no copy, so only the other rows need to be compared whole.
+    flagged = with_match_flag(screened, repeated_keys(screened, [table.primary_key]), "repeats_id")
+    is_single = is_loaded() & ~F.col("repeats_id")
+    versions = materialize(flagged.where(~is_single).groupBy(*screened.columns).agg(F.count("*").alias("copies")))
     passing = versions.where(is_loaded())
-    shared_ids = passing.groupBy(table.primary_key).count().where("count > 1").drop("count")
     outcome = F.when(F.col("shares_id"), PRIMARY_KEY).otherwise(LOADED)
-    originals = with_match_flag(passing, materialize(shared_ids), "shares_id")
-    originals = originals.withColumns({"outcome": outcome, "copies": F.lit(1)}).drop("shares_id")
+    originals = with_match_flag(passing, repeated_keys(passing, [table.primary_key]), "shares_id")
+    originals = originals.withColumn("outcome", outcome).select(*screened.columns)
+    originals = originals.union(flagged.where(is_single).select(*screened.columns)).withColumn("copies", F.lit(1))
     if table.unique_key:
         turn = F.col(table.primary_key) if reverse else F.bitwise_not(table.primary_key)
         originals = _lowest_turn_wins(originals, table.unique_key, turn, UNIQUE)
@@ -69,7 +73,7 @@ def agreed_claim_wins(table: LeagueTable, screened: DataFrame) -> DataFrame:
 
     Identical rows come back as one row per outcome, with their number in `copies`.
     """
-    versions = screened.groupBy(*screened.columns).agg(F.count("*").alias("copies"))
+    versions = materialize(screened.groupBy(*screened.columns).agg(F.count("*").alias("copies")))
     conflict = first_that_holds({PRIMARY_KEY: F.col("shares_id"), UNIQUE: F.col("shares_unique_key")})
     original = F.struct(F.coalesce(conflict, F.lit(LOADED)).alias("outcome"), F.lit(1).cast("bigint").alias("copies"))
     repeats = F.struct(F.lit(PRIMARY_KEY).alias("outcome"), (F.col("copies") - 1).alias("copies"))

@@ -14,7 +14,16 @@ from courtside.reports.queries import top_point_lines, top_scoring
 from courtside.schema import CSV_RECORDS, GAMES, INJURIES, LINES, PLAYERS, SEASON_METRICS, TEAMS
 from courtside.sources.store import Store
 from courtside.sources.tables import read_league, stored_league
-from tests.support import assert_same_rows, frame, rows_of, rows_scanned, stopped_before_writing, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    recorded_exchanges,
+    rows_of,
+    rows_scanned,
+    settings,
+    stopped_before_writing,
+    write_tables,
+)
 from tests.tidy_league import delivery, feeds, league, line
 
 
@@ -135,3 +144,23 @@ def test_reads_from_the_sorted_copies_skip_most_rows(spark, many_slices, medium_
     for table, read in reads:
         assert 0 < rows_scanned(read) < tables[table.name].count() / 3
     assert rows_of(top_point_lines(spark, tmp_path)) == rows_of(top_point_lines(spark, medium_folder))
+
+
+def long_league(game_ids):
+    """The tidy league with the given games in place of its own, and one line in each."""
+    tables = league()
+    game, first_line = tables[GAMES][0], tables[LINES][0]
+    tables[GAMES] = [game | {"game_id": n} for n in game_ids]
+    tables[LINES] = [first_line | {"stat_id": n, "game_id": n} for n in game_ids]
+    return tables
+
+
+@pytest.mark.parametrize("broadcast_limit", ["3k", "10m"])
+def test_a_cleanup_moves_only_doubtful_lines_whole_and_broadcasts_no_parents(spark, tmp_path, broadcast_limit):
+    tables = long_league(range(3000))
+    tables[LINES] += [tables[LINES][0], tables[LINES][0] | {"stat_id": -1, "game_id": -1}]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), recorded_exchanges() as exchanges:
+        outcomes = queries.league_cleanup(spark, write_tables(tmp_path, tables))
+    counts = outcomes.where(outcomes.table_name == LINES.name).groupBy("outcome").sum("row_count")
+    assert dict(rows_of(counts)) == {"published": 3000, "copy": 1, "foreign_key": 1}
+    assert max(exchange.rows for exchange in exchanges if exchange.is_broadcast or "points" in exchange.columns) <= 3

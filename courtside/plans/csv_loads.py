@@ -21,7 +21,7 @@ from courtside.plans.loading import (
 from courtside.quality.rules import violations
 from courtside.quality.screening import first_claim_wins, is_loaded, screen
 from courtside.schema import LeagueTable
-from courtside.sources.deliveries import RECORD_COLUMNS, decode_league, read_league_folder
+from courtside.sources.deliveries import RECORD_COLUMNS, decode, decode_league, read_league_folder
 from courtside.sources.scratch import materialize
 from courtside.sources.store import Store
 from courtside.sources.tables import League, for_each_table
@@ -31,7 +31,12 @@ DELIVERY = ("delivery_id",)
 
 def load_folder(folder: str, store: Store) -> DataFrame:
     """Replace the stored league with the six files `<table>.csv` of a folder, unless a record is bad."""
-    return load_whole(_typed_league(read_league_folder(store.spark, folder)), store)
+
+    def typed(table: LeagueTable) -> DataFrame:
+        # Reading each table's files apart saves sorting the records of all six by table.
+        return materialize(decode(read_league_folder(store.spark, folder, [table]), table).drop("record_text"))
+
+    return load_whole(for_each_table(store.spark, typed), store)
 
 
 def rebuild_deliveries(records: DataFrame, store: Store, deliveries: DataFrame | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV deliveries: sets of six files, each set a league of its own, as one row per record of each file."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ _TABLE_FILE = f"/({'|'.join(re.escape(file_name_of(table)) for table in LEAGUE_T
 _DELIVERY_FOLDER = r"-?\d{1,19}"
 
 
-def read_league_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the six files `<table>.csv` of one folder, all of which must exist."""
-    records = read_records(spark, *(f"{folder}/{file_name_of(table)}" for table in LEAGUE_TABLES))
+def read_league_folder(spark: SparkSession, folder: str, tables: Sequence[Table] = LEAGUE_TABLES) -> DataFrame:
+    """The records of the files `<table>.csv` of one folder, all of which must exist."""
+    records = read_records(spark, *(f"{folder}/{file_name_of(table)}" for table in tables))
     return records.withColumn("file_name", F.regexp_extract("file", _TABLE_FILE, 1))
 
 

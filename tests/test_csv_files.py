@@ -19,7 +19,7 @@ from courtside.sources.deliveries import decode_league
 from courtside.sources.store import Store
 from courtside.sources.tables import read_table
 from tests import tidy_league
-from tests.support import executed_plan, frame, rows_of, settings
+from tests.support import executed_plan, frame, recorded_exchanges, rows_of, settings
 from tests.tidy_league import box_row, csv_folder
 
 
@@ -118,3 +118,25 @@ def test_all_six_kinds_of_delivered_file_take_two_scans(spark, small_folder):
     assert executed_plan(check_types(spark, small_folder)).count("FileScan") == 2
     decoded = decode_league(read_table(spark, small_folder, CSV_RECORDS))
     assert not any(small_folder in file for rows in decoded.values() for file in rows.inputFiles())
+
+
+def test_a_folder_load_shuffles_only_the_text_of_records_that_span_lines(spark, tmp_path):
+    tables = tidy_league.league()
+    report = tables[INJURIES][0]
+    tables[INJURIES] = [report | {"injury_id": n, "description": "sore" if n else "left\nknee"} for n in range(50)]
+    for table, rows in tables.items():
+        write_csv(frame(spark, table, rows).coalesce(1), str(tmp_path / f"{table.name}.csv"))
+    with recorded_exchanges() as exchanges:
+        loaded = dict(rows_of(queries.csv_folder_load(spark, str(tmp_path)), "table_name", "rows_loaded"))
+    assert loaded == {table.name: len(rows) for table, rows in tables.items()}
+    assert all(exchange.rows <= 2 for exchange in exchanges if {"line", "record_text"} & set(exchange.columns))
+
+
+def test_quotes_and_record_numbers_carry_over_from_batch_to_batch(spark, tmp_path):
+    records = ["id,text", *(f'{n},"one' + "\n" * (n % 5) + 'two"' for n in range(40))]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n\n".join(records))
+    small = {"spark.sql.execution.arrow.maxBytesPerBatch": "400", "spark.sql.files.maxPartitionBytes": "200"}
+    with settings(spark, small | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = rows_of(read_records(spark, str(tmp_path)), "record_no", "record_text")
+    assert sorted(found) == sorted([*enumerate(records)] * 2)

@@ -8,7 +8,7 @@ from courtside.ingest.box_scores import corrected_lines, rows_of_games
 from courtside.ingest.games import gather_sides
 from courtside.operators.frames import small_frame
 from courtside.operators.joins import lookup
-from courtside.operators.linear_systems import resident_matrix, solve
+from courtside.operators.linear_systems import resident_gram_matrix, resident_matrix, solve
 from courtside.sources.filesystem import Folder, literal_path
 from courtside.sources.scratch import materialize, scratch_folder
 
@@ -65,23 +65,19 @@ def player_impact(game_log: DataFrame, box: DataFrame, penalty: float = 20) -> D
     )
     side = F.when(F.col("team_id") == F.col("home_team_id"), 1).when(F.col("team_id") == F.col("away_team_id"), -1)
     lines = corrected_lines(rows_of_games(box, games).withColumn("sign", side), "sign", "margin")
-    sides = materialize(lines.where(F.isnotnull("sign")).select("api_game_id", "player_id", "sign", "margin"))
+    sides = materialize(
+        lines.where(F.isnotnull("sign")).select("api_game_id", "player_id", "team_id", "sign", "margin")
+    )
     equations = sides.groupBy("player_id").agg(
         F.count("*").alias("games"),
         F.sum(sides.sign * sides.margin).alias("target"),
         (F.count("*") + penalty).alias("diagonal"),
     )
 
-    def multiply(effects: DataFrame) -> DataFrame:
-        # Going from players to games and back avoids the matrix of all pairs who shared a court.
-        signed = F.col("sign") * F.col("value")
-        margins = by_player(effects).groupBy("api_game_id").agg(F.sum(signed).alias("value"))
-        played = by_game(margins).select("player_id", signed.alias("value"))
-        return played.unionByName(effects.withColumn("value", penalty * F.col("value")))
-
-    signs = sides.drop("margin")
-    with resident_matrix(signs, ["player_id"]) as by_player, resident_matrix(signs, ["api_game_id"]) as by_game:
-        solved = solve(equations, ["player_id"], multiply, penalty * _RATING_ERROR)
+    # Going from players to games and back avoids the matrix of all pairs who shared a court. A game has two teams and
+    # a player has few, so nearly all the adding up happens within teams.
+    with resident_gram_matrix(sides, row="api_game_id", column="player_id", weight="sign", group="team_id") as multiply:
+        solved = solve(equations, ["player_id"], multiply, penalty * _RATING_ERROR, ridge=penalty)
     return solved.select("player_id", "games", (AVERAGE_RATING + solved.solution).alias("rating"))
 
 

@@ -8,14 +8,16 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from courtside.operators.joins import lookup
 from courtside.session import shuffle_partitions
-from courtside.sources.scratch import LoopState
+from courtside.sources.scratch import LoopState, materialize
 
 _MAX_STEPS = 1000
 _ENTRIES_PER_PARTITION = 50_000
+_ENTRIES_PER_BLOCK = 50_000
 
 
 @contextmanager
@@ -27,7 +29,7 @@ def resident_matrix(entries: DataFrame, key: Sequence[str]) -> Iterator[Callable
     `entries` should be a stored table: that is what a lost executor's partitions are rebuilt from.
     """
     size = entries.count()
-    partitions = min(shuffle_partitions(entries.sparkSession), 1 + size // _ENTRIES_PER_PARTITION)
+    partitions = _partitions(entries, size)
     most, key_hash = size / (2 * partitions), F.xxhash64(*key)
     # Fewer than two keys per partition can be that large.
     hot = dict(entries.groupBy(key_hash).count().where(F.col("count") > most).collect())
@@ -55,15 +57,79 @@ def resident_matrix(entries: DataFrame, key: Sequence[str]) -> Iterator[Callable
         resident.unpersist()
 
 
+@contextmanager
+def resident_gram_matrix(
+    entries: DataFrame, *, row: str, column: str, weight: str, group: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep a matrix X in place, and give a function that multiplies a vector by X and then by X's transpose.
+
+    Vectors are rows of `column` and `value`. The argument has every column of X once; the result's rows are yet to be
+    added up. The entries of a `group` form a block that adds up its own terms, so a product shuffles one number per
+    row and column of each block, not one per entry. Any grouping gives the same product, and the best has each row and
+    column in few groups. A large group is cut into a grid of blocks. `entries` should be a stored table.
+    """
+    partitions = _partitions(entries, entries.count())
+    grids = entries.groupBy(group).agg(F.ceil(F.sqrt(F.count("*") / _ENTRIES_PER_BLOCK)).alias("_grid"))
+    gridded = lookup(entries, materialize(grids.where("_grid > 1")), [group], "left", match_nulls=True)
+    cell = (F.pmod(F.hash(side), F.coalesce("_grid", F.lit(1))) for side in (row, column))
+    blocks = gridded.select(F.hash(group, *cell).alias("block"), row, column, F.col(weight).alias("weight"))
+
+    def packed(target: str, source: str) -> DataFrame:
+        """Per block, the terms of each target's sum. Both sides are known by their `place` within the block."""
+        place, source_place = (F.dense_rank().over(Window.partitionBy("block").orderBy(by)) for by in (target, source))
+        return (
+            blocks.repartition(partitions, "block")
+            .withColumns({"source_place": source_place, "place": place})
+            .groupBy("block", F.col(target).alias("id"), "place")
+            .agg(F.collect_list(F.struct("source_place", "weight")).alias("terms"))
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("id", "place", "terms")).alias("targets"))
+            .sortWithinPartitions("block")
+            .persist()
+        )
+
+    def added_up(target: Column) -> Column:
+        total = F.aggregate(
+            target.terms, F.lit(0.0), lambda so_far, term: so_far + term.weight * F.get("values", term.source_place - 1)
+        )
+        return F.struct(target.id.alias("id"), target.place.alias("place"), total.alias("value"))
+
+    def block_sums(matrix: DataFrame, values: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("place", "value"))).value.alias("values")
+        dealt = values.repartition(partitions, "block").groupBy("block").agg(in_order)
+        return matrix.join(dealt.hint("merge"), "block").select("block", F.inline(F.transform("targets", added_up)))
+
+    def multiply(vector: DataFrame) -> DataFrame:
+        parts = block_sums(by_row, in_blocks(vector))
+        whole = parts.withColumn("value", F.sum("value").over(Window.partitionBy("id")))
+        return block_sums(by_column, whole).select(F.col("id").alias(column), "value")
+
+    by_row, by_column = packed(row, column), packed(column, row)
+    try:
+        # Spark trusts the partitioning of a cached table only once it has been computed.
+        by_row.count()
+        by_column.count()
+        places = by_column.select("block", F.inline("targets")).select("block", "place", F.col("id").alias(column))
+        with resident_matrix(materialize(places), [column]) as in_blocks:
+            yield multiply
+    finally:
+        by_row.unpersist()
+        by_column.unpersist()
+
+
 def solve(
-    equations: DataFrame, key: Sequence[str], multiply: Callable[[DataFrame], DataFrame], max_residual: float
+    equations: DataFrame,
+    key: Sequence[str],
+    multiply: Callable[[DataFrame], DataFrame],
+    max_residual: float,
+    ridge: float = 0.0,
 ) -> DataFrame:
     """Solve A x = b for a symmetric positive definite A by preconditioned conjugate gradients.
 
     `equations` has one row per unknown: its `key`, A's `diagonal` entry and b's `target`. It comes back with
     `solution` added. `multiply` takes a vector as rows of key and `value` and returns A times it in the same
     form, where rows with the same key are yet to be added up. The iteration ends once the Euclidean length
-    of b - A x is at most `max_residual`.
+    of b - A x is at most `max_residual`. `ridge` is a part of every diagonal entry that `multiply` leaves out.
 
     The arrangement is that of Chronopoulos and Gear (1989), which needs one pass over A and one reduction
     per step.
@@ -81,9 +147,10 @@ def solve(
         terms = multiply(state.select(*key, correction.alias("value")))
         carried = (F.max(column).alias(column) for column in state.columns if column not in key)
         merged = state.unionByName(terms, allowMissingColumns=True).groupBy(*key)
+        image = F.sum("value") + ridge * (F.max("residual") / F.max("diagonal"))
         sums = Observation()
         state = states.store(
-            merged.agg(*carried, F.sum("value").alias("image")).observe(
+            merged.agg(*carried, image.alias("image")).observe(
                 sums,
                 F.sum(residual * residual).alias("squared_residual"),
                 F.sum(residual * correction).alias("energy"),
@@ -109,3 +176,7 @@ def solve(
         ).drop("image")
 
     raise ArithmeticError(f"the residual is still above {max_residual} after {_MAX_STEPS} steps")
+
+
+def _partitions(entries: DataFrame, size: int) -> int:
+    return min(shuffle_partitions(entries.sparkSession), 1 + size // _ENTRIES_PER_PARTITION)

@@ -15,7 +15,7 @@ from courtside.operators.distributions import distribution, quantile, standard_d
 from courtside.operators.frames import small_frame
 from courtside.operators.joins import as_of, lookup
 from courtside.operators.kd_tree import nearest, search_radii
-from courtside.operators.linear_systems import resident_matrix
+from courtside.operators.linear_systems import resident_gram_matrix, resident_matrix
 from courtside.operators.neighbours import nearest_neighbours
 from courtside.operators.ranges import covering_ranges, in_ranges
 from courtside.operators.ranking import earliest, latest, top
@@ -136,6 +136,20 @@ def test_a_matrix_product_moves_only_the_vector_and_spreads_a_hot_key(spark, mon
     assert len({row.task for row in rows if row.key == 0}) > 2
 
 
+def test_a_gram_product_equals_the_dense_one_however_the_entries_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr("courtside.operators.linear_systems._ENTRIES_PER_PARTITION", 100)
+    monkeypatch.setattr("courtside.operators.linear_systems._ENTRIES_PER_BLOCK", 40)
+    dice = np.random.default_rng(0)
+    matrix, values = dice.integers(-1, 2, (30, 20)), dice.standard_normal(20)
+    groups = ["large", "large", "large", "small", None]
+    cells = [(r, c, int(weight), dice.choice(groups)) for (r, c), weight in np.ndenumerate(matrix) if weight]
+    entries = materialize(small_frame(spark, cells, "r int, c int, w int, g string"))
+    vector = small_frame(spark, enumerate(values.tolist()), "c int, value double")
+    with resident_gram_matrix(entries, row="r", column="c", weight="w", group="g") as times:
+        product = rows_of(times(vector).groupBy("c").sum("value"))
+    assert_same_rows(product, enumerate((matrix.T @ matrix @ values).tolist()))
+
+
 @pytest.mark.parametrize("keys", [[], [None, 5], [3, *range(10**6, 10**6 + 500)], [-(2**63), *range(0, 2**63, 2**56)]])
 def test_a_few_ranges_cover_all_keys_and_skip_the_wide_gaps(spark, keys):
     rows = small_frame(spark, zip(keys), "key bigint")

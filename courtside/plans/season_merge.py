@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.logic import any_of
 from courtside.operators.frames import columns_or_nulls, union_all
 from courtside.operators.sequences import number_rows
 from courtside.plans.loading import VIOLATIONS
@@ -34,13 +35,15 @@ def merge_league(imported: League, store: Store, set_aside: DataFrame | None = N
     def changed(table: LeagueTable, *actions: str) -> DataFrame:
         return changes[table.name].where(F.col("action").isin(*actions)).select(*table.columns)
 
+    replaced = for_each_table(store.spark, lambda table: materialize(changed(table, UPDATED).select(table.primary_key)))
+
     def merged(table: LeagueTable) -> DataFrame:
-        others = stored[table.name].join(changed(table, UPDATED), table.primary_key, "left_anti")
+        others = stored[table.name].join(replaced[table.name], table.primary_key, "left_anti")
         return others.select(*table.columns).union(changed(table, UPDATED, INSERTED))
 
     def write(table: LeagueTable, draft: Draft) -> DataFrame:
         # A new season usually only adds rows, and then the files of earlier seasons stay as they are.
-        if stored[table.name].columns == table.columns and changed(table, UPDATED).isEmpty():
+        if stored[table.name].columns == table.columns and replaced[table.name].isEmpty():
             return draft.append(table.name, changed(table, INSERTED))
         return draft.replace(table.name, merged(table))
 
@@ -68,7 +71,13 @@ def merged_rows(store: Store) -> DataFrame:
         )
         for table, stored in zip(LEAGUE_TABLES, stored_league(store).values())
     )
-    logged = rows.join(store.read(MERGE_LOG), ["table_name", "row_id"], "left").fillna({"action": KEPT})
+    log = store.read(MERGE_LOG)
+    # Rows beyond the span of their table's logged ids were kept, and need not be joined to find that out.
+    spans = log.groupBy("table_name").agg(F.min("row_id"), F.max("row_id")).collect()
+    within = [(F.col("table_name") == name) & F.col("row_id").between(low, high) for name, low, high in spans]
+    in_span = any_of([F.lit(False), *within]).eqNullSafe(True)
+    logged = rows.where(in_span).join(log, ["table_name", "row_id"], "left")
+    logged = logged.unionByName(rows.where(~in_span), allowMissingColumns=True).fillna({"action": KEPT})
     return logged.select("table_name", "row_id", "imported_id", "action", *_SHOWN)
 
 
@@ -76,11 +85,12 @@ def _changes(table: LeagueTable, stored: DataFrame, imported: DataFrame) -> Data
     """The imported rows under their final ids, with their `imported_id` and `action`."""
     row_id, values = table.primary_key, F.struct(*table.columns[1:])
     key = list(table.unique_key) if table in _RENUMBERED else [row_id]
-    # Narrowing the large table to the imported keys first spares it the shuffle that an outer join would force.
-    matches = stored.join(imported, key, "left_semi").select(*key, F.col(row_id).alias("old_id"), values.alias("old"))
+    # The two tables meet by their keys alone. While few of those are shared, neither one's whole rows are shuffled.
+    shared = materialize(imported.select(*key).join(stored.select(*key).hint("merge"), key, "left_semi"))
+    matches = stored.join(shared, key, "left_semi").select(*key, F.col(row_id).alias("old_id"), values.alias("old"))
     action = F.when(F.isnull("old_id"), INSERTED).when(values == F.col("old"), UNCHANGED).otherwise(UPDATED)
-    offered = imported.join(matches, key, "left").withColumns({"imported_id": F.col(row_id), "action": action})
-    offered = materialize(offered.drop("old"))
+    offered = imported.join(materialize(matches), key, "left")
+    offered = materialize(offered.withColumns({"imported_id": F.col(row_id), "action": action}).drop("old"))
     if table not in _RENUMBERED:
         return offered
     highest = stored.agg(F.zeroifnull(F.max(row_id))).first()[0]

@@ -164,3 +164,18 @@ def test_a_cleanup_moves_only_doubtful_lines_whole_and_broadcasts_no_parents(spa
     counts = outcomes.where(outcomes.table_name == LINES.name).groupBy("outcome").sum("row_count")
     assert dict(rows_of(counts)) == {"published": 3000, "copy": 1, "foreign_key": 1}
     assert max(exchange.rows for exchange in exchanges if exchange.is_broadcast or "points" in exchange.columns) <= 3
+
+
+def test_a_merge_of_new_games_does_not_move_the_stored_lines_whole(spark, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    with store.publishing() as draft:
+        write_league(draft, frames(spark, long_league(range(6000))))
+    imported = read_league(spark, write_tables(tmp_path / "season", long_league(range(6000, 9000))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}), recorded_exchanges() as exchanges:
+        assert merge_league(imported, store)
+        merged_rows(store).write.parquet(str(tmp_path / "rows"))
+    lines = spark.read.parquet(str(tmp_path / "rows")).where(F.col("table_name") == LINES.name)
+    assert dict(rows_of(lines.groupBy("action").count())) == {"kept": 6000, "inserted": 3000}
+    of_lines = [exchange for exchange in exchanges if "points" in exchange.columns]
+    assert not any("rebounds" in exchange.columns for exchange in of_lines)
+    assert max(exchange.rows for exchange in of_lines) == sum(rows.count() for rows in imported.values())

Take fewer passes over the league in merge_imported_season

Symptom: merge_imported_season read the source lines seven times, and went over the stored lines again for every key rule.
Evidence: At sf0.01 it read 904,219 rows in 330 scans and 436 stages, shuffled 4.7 MB, took 34 CPU s and at most 67 MB in a task. It passed 1,500 MB of Spark driver memory before reaching larger inputs.
Fix: Find missing parents and repeated ids in one pass, list rejected rows from the stored doubtful ones, pick the played box rows once, add up rows built from the counts at hand, leave out joins with empty key tables, and let the final listing's filters reach the scan.
Effect: at 1 GB of input CPU 2540 -> 2255 s, shuffle 6.19 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.59 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10650 -> 8238 s, shuffle 74.51 -> 53.21 GB, spill 3.09 -> 1.71 GB, read 48.99 -> 33.64 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 2432 -> 2108 s, shuffle 8.75 -> 9.55 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 6.24 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.frames import union_all
 from courtside.plans.loading import QUARANTINE, load_sound_rows, rejected_rows
+from courtside.quality.rules import faulty_ids
 from courtside.quality.screening import later_entry_wins, screen
 from courtside.schema import LEAGUE_TABLES, TEAMS, LeagueTable
 from courtside.sources.store import Store
@@ -21,7 +22,9 @@ def clean_league(league: League, store: Store) -> DataFrame:
     """
 
     def screened(table: LeagueTable, parents: League) -> DataFrame:
-        return later_entry_wins(table, screen(table, league[table.name], parents), reverse=table is TEAMS)
+        rows = league[table.name]
+        ids = faulty_ids({**parents, table.name: rows}, [table])
+        return later_entry_wins(table, screen(table, rows, parents, ids=ids), ids, reverse=table is TEAMS)
 
     with store.publishing() as draft:
         quarantine = draft.replace(QUARANTINE, rejected_rows(load_sound_rows(draft, screened)))

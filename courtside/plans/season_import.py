@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.ingest.box_scores import ADVANCED, TRADITIONAL, both_layouts
+from courtside.ingest.box_scores import ADVANCED, TRADITIONAL, both_layouts, is_played_row
 from courtside.ingest.games import build_games, newest_games, regular_season
 from courtside.ingest.season import build_lines, build_metrics, build_players, injuries_of, season_rows
 from courtside.ingest.teams import build_teams, major_league_alignment
@@ -33,6 +33,7 @@ from courtside.schema import (
     GAMES,
     INJURIES,
     LINES,
+    METRICS,
     PLAYER_PROFILES,
     PLAYERS,
     SEASON_METRICS,
@@ -111,11 +112,13 @@ def build_season(feeds: Feeds, season: str, max_games: int | None = None) -> Bui
     games = build_games(feeds.game_log, season)
     games = materialize(games if max_games is None else newest_games(games, max_games))
     rows = season_rows(games, feeds.box)
+    # Players and lines come from the same rows, which are picked out of all the feeds' seasons once.
+    played = materialize(rows.where(is_played_row()).drop(*METRICS))
     builders = {
         TEAMS: lambda: materialize(build_teams(feeds.directory, feeds.alignment)),
-        PLAYERS: lambda: materialize(build_players(rows, feeds.profiles)),
+        PLAYERS: lambda: materialize(build_players(played, feeds.profiles)),
         GAMES: lambda: games.select(*GAMES.columns),
-        LINES: lambda: build_lines(rows),
+        LINES: lambda: build_lines(played),
         SEASON_METRICS: lambda: build_metrics(rows, season),
     }
     built = for_each_table(spark, lambda table: builders[table](), list(builders))
@@ -171,12 +174,12 @@ def import_with_quarantine(built: BuiltSeason, store: Store) -> DataFrame:
     unreadable = built.unreadable.withColumns({"reason": F.lit(TYPE), "copies": F.lit(1), "row_id": F.lit(None)})
     with store.publishing() as draft:
         outcomes = load_sound_rows(draft, screened)
-        report = tally(
-            rows_built=tagged_rows(outcomes, "copies").union(unreadable.select("table_name", "copies")),
+        counts = tally(
             rows_rejected=draft.replace(QUARANTINE, rejected_rows(outcomes).unionByName(unreadable)),
             rows_loaded=tagged_rows(stored_league(draft)),
         )
-        return draft.replace(LOAD_REPORT, report)
+        rows_built = (counts.rows_rejected + counts.rows_loaded).alias("rows_built")
+        return draft.replace(LOAD_REPORT, counts.select("table_name", rows_built, "rows_rejected", "rows_loaded"))
 
 
 def _alignment(spark: SparkSession, folder: str) -> DataFrame:

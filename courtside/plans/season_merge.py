@@ -36,14 +36,17 @@ def merge_league(imported: League, store: Store, set_aside: DataFrame | None = N
         return changes[table.name].where(F.col("action").isin(*actions)).select(*table.columns)
 
     replaced = for_each_table(store.spark, lambda table: materialize(changed(table, UPDATED).select(table.primary_key)))
+    only_grows = {name: ids.isEmpty() for name, ids in replaced.items()}
 
     def merged(table: LeagueTable) -> DataFrame:
-        others = stored[table.name].join(replaced[table.name], table.primary_key, "left_anti")
+        others = stored[table.name]
+        if not only_grows[table.name]:
+            others = others.join(replaced[table.name], table.primary_key, "left_anti")
         return others.select(*table.columns).union(changed(table, UPDATED, INSERTED))
 
     def write(table: LeagueTable, draft: Draft) -> DataFrame:
         # A new season usually only adds rows, and then the files of earlier seasons stay as they are.
-        if stored[table.name].columns == table.columns and replaced[table.name].isEmpty():
+        if stored[table.name].columns == table.columns and only_grows[table.name]:
             return draft.append(table.name, changed(table, INSERTED))
         return draft.replace(table.name, merged(table))
 
@@ -73,11 +76,13 @@ def merged_rows(store: Store) -> DataFrame:
     )
     log = store.read(MERGE_LOG)
     # Rows beyond the span of their table's logged ids were kept, and need not be joined to find that out.
+    # Both filters are plain comparisons, so each scan skips the files that lie wholly on the other side.
     spans = log.groupBy("table_name").agg(F.min("row_id"), F.max("row_id")).collect()
     within = [(F.col("table_name") == name) & F.col("row_id").between(low, high) for name, low, high in spans]
-    in_span = any_of([F.lit(False), *within]).eqNullSafe(True)
+    in_span = any_of([F.lit(False), *within])
+    beyond = rows.where(~in_span | F.isnull("row_id"))
     logged = rows.where(in_span).join(log, ["table_name", "row_id"], "left")
-    logged = logged.unionByName(rows.where(~in_span), allowMissingColumns=True).fillna({"action": KEPT})
+    logged = logged.unionByName(beyond, allowMissingColumns=True).fillna({"action": KEPT})
     return logged.select("table_name", "row_id", "imported_id", "action", *_SHOWN)
 
 
@@ -96,4 +101,4 @@ def _changes(table: LeagueTable, stored: DataFrame, imported: DataFrame) -> Data
     highest = stored.agg(F.zeroifnull(F.max(row_id))).first()[0]
     new = number_rows(offered.where(F.isnull("old_id")).drop(row_id), ["imported_id"], row_id)
     matched = offered.where(F.isnotnull("old_id")).withColumn(row_id, F.col("old_id"))
-    return matched.unionByName(new.withColumn(row_id, F.col(row_id) + highest))
+    return matched.unionByName(new.withColumns({row_id: F.col(row_id) + highest, "action": F.lit(INSERTED)}))

@@ -8,6 +8,7 @@ few they are, it joins them back without shuffling the rows or broadcasting a wh
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from courtside.operators.frames import union_all
 from courtside.operators.joins import lookup, with_match_flag
 from courtside.schema import LEAGUE_TABLES, LeagueTable
 from courtside.sources.csv_files import FAILED_FIELDS
-from courtside.sources.scratch import materialize
+from courtside.sources.scratch import materialize, materialize_parts
 from courtside.sources.tables import League, for_each_table
 
 TYPE = "type"
@@ -29,6 +30,14 @@ PRIMARY_KEY = "primary_key"
 UNIQUE = "unique"
 
 
+@dataclass(frozen=True)
+class FaultyIds:
+    """By table name, stored tables of the ids that several rows have, and of those that rows name but none has."""
+
+    repeated: League
+    missing: League
+
+
 def rules_of(table: LeagueTable) -> list[str]:
     """The rules that a typed row of the table can break."""
     declared = {
@@ -60,15 +69,54 @@ def row_faults(table: LeagueTable, rows: DataFrame) -> dict[str, Column]:
     return faults | {rule: value.isNotNull() for rule, value in bad_values(table).items()}
 
 
-def with_orphan_flag(table: LeagueTable, rows: DataFrame, parents: League, scope: Sequence[str] = ()) -> DataFrame:
-    """Add `orphan`: whether the row names a parent that is not among `parents`."""
+def faulty_ids(
+    league: League, tables: Sequence[LeagueTable], scope: Sequence[str] = (), *, references_only: bool = False
+) -> FaultyIds:
+    """Check the ids and the references of the `tables` together, in one pass over each of them and of their parents.
+
+    Both checks come down to counting the rows that own an id: it is at fault unless there is exactly one.
+    With `references_only`, the parents' ids alone are counted.
+    """
+    parents = [parent for table in tables for parent in table.foreign_keys.values()]
+    owning = list(dict.fromkeys(parents if references_only else [*tables, *parents]))
+
+    def mention(table: LeagueTable, column: str, owns: Column) -> Column:
+        table_no = F.lit(owning.index(table)).alias("table_no")
+        return F.struct(table_no, F.col(column).alias("id"), owns.alias("owns"))
+
+    def mentions(table: LeagueTable) -> DataFrame:
+        found = [mention(table, table.primary_key, present(*scope, table.primary_key))] if table in owning else []
+        if table in tables:
+            found += [mention(parent, column, F.lit(False)) for column, parent in table.foreign_keys.items()]
+        return league[table.name].select(*scope, F.inline(F.array(*found))).where(F.isnotnull("id"))
+
+    counted = union_all(map(mentions, dict.fromkeys([*tables, *parents])))
+    counted = counted.groupBy(*scope, "table_no", "id").agg(F.count_if("owns").alias("owners"))
+    part = F.concat_ws("_", F.when(F.col("owners") == 0, "missing").otherwise("repeated"), "table_no")
+    parts = materialize_parts(
+        counted.where("owners <> 1").select(*scope, "id", part.alias("part")),
+        "part",
+        (f"{fault}_{table_no}" for fault in ("repeated", "missing") for table_no in range(len(owning))),
+    )
+
+    def by_table(fault: str) -> League:
+        return {
+            table.name: parts[f"{fault}_{table_no}"].withColumnRenamed("id", table.primary_key)
+            for table_no, table in enumerate(owning)
+        }
+
+    return FaultyIds(by_table("repeated"), by_table("missing"))
+
+
+def with_orphan_flag(
+    table: LeagueTable, rows: DataFrame, parents: League, scope: Sequence[str] = (), ids: FaultyIds | None = None
+) -> DataFrame:
+    """Add `orphan`: whether the row names a parent that is not among `parents`. Known faulty `ids` save a pass."""
+    if ids is None and table.foreign_keys:
+        ids = faulty_ids({**parents, table.name: rows}, [table], scope, references_only=True)
     flagged = rows.withColumn("orphan", F.lit(False))
     for column, parent in table.foreign_keys.items():
-        ids = parents[parent.name].select(*scope, F.col(parent.primary_key).alias(column))
-        known = ids.where(present(*ids.columns)).withColumn("known", F.lit(True))
-        named = rows.where(F.isnotnull(column)).select(*ids.columns, F.lit(False))
-        keys = known.union(named).groupBy(*ids.columns).agg(F.bool_or("known").alias("known"))
-        missing = materialize(keys.where(~F.col("known")).drop("known"))
+        missing = ids.missing[parent.name].withColumnRenamed(parent.primary_key, column)
         flagged = with_match_flag(flagged, missing, "lacks_parent", match_nulls=True)
         flagged = flagged.withColumn("orphan", F.col("orphan") | F.col("lacks_parent")).drop("lacks_parent")
     return flagged
@@ -79,12 +127,21 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return materialize(rows.groupBy(*key).count().where(F.col("count") > 1).drop("count"))
 
 
-def with_shared_key_flags(table: LeagueTable, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add `shares_id` and `shares_unique_key`: whether another of the rows has the same one."""
-    flagged = with_match_flag(rows, repeated_keys(rows, [*scope, table.primary_key]), "shares_id")
-    if not table.unique_key:
-        return flagged.withColumn("shares_unique_key", F.lit(False))
-    return with_match_flag(flagged, repeated_keys(rows, [*scope, *table.unique_key]), "shares_unique_key")
+def with_shared_key_flags(
+    table: LeagueTable, rows: DataFrame, scope: Sequence[str] = (), ids: FaultyIds | None = None
+) -> DataFrame:
+    """Add `shares_id` and `shares_unique_key`: whether another row has the same one. Known faulty `ids` save a pass."""
+    is_counted = ids is not None and table.name in ids.repeated
+    shared = {"shares_id": ids.repeated[table.name] if is_counted else repeated_keys(rows, [*scope, table.primary_key])}
+    if table.unique_key:
+        shared["shares_unique_key"] = repeated_keys(rows, [*scope, *table.unique_key])
+    for flag in ("shares_id", "shares_unique_key"):
+        if flag in shared and not shared[flag].isEmpty():
+            rows = with_match_flag(rows, shared[flag], flag)
+        else:
+            # With no join in the way, a filter for the rows' other faults reaches the scan and skips sound files.
+            rows = rows.withColumn(flag, F.lit(False))
+    return rows
 
 
 def violations(
@@ -98,12 +155,14 @@ def violations(
     `first_of_row` is true on one violation of each bad row, for counting rows. All the rows that share a key
     are bad, and a parent counts as present even if it is bad. `locate_by` names more columns to report.
     """
+    # Tables without children are the large ones. Their ids are counted apart, so that no task holds those of several.
+    ids = faulty_ids(league, tables, scope, references_only=True) if any(t.foreign_keys for t in tables) else None
 
     def of_table(table: LeagueTable) -> DataFrame:
         # A row's own faults are found first, so that only its keys and these flags go through the joins.
         own = row_faults(table, league[table.name])
         rows = league[table.name].withColumns(own)
-        rows = with_orphan_flag(table, with_shared_key_flags(table, rows, scope), league, scope)
+        rows = with_orphan_flag(table, with_shared_key_flags(table, rows, scope, ids), league, scope, ids)
         faults = {rule: F.col(rule) for rule in own} | {
             FOREIGN_KEY: F.col("orphan"),
             PRIMARY_KEY: F.isnull(table.primary_key) | F.col("shares_id"),

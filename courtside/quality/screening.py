@@ -16,6 +16,7 @@ from courtside.quality.rules import (
     PRIMARY_KEY,
     REQUIRED,
     UNIQUE,
+    FaultyIds,
     repeated_keys,
     row_faults,
     with_orphan_flag,
@@ -33,12 +34,14 @@ def is_loaded() -> Column:
     return F.col("outcome") == LOADED
 
 
-def screen(table: LeagueTable, rows: DataFrame, parents: League, scope: Sequence[str] = ()) -> DataFrame:
+def screen(
+    table: LeagueTable, rows: DataFrame, parents: League, scope: Sequence[str] = (), ids: FaultyIds | None = None
+) -> DataFrame:
     """Reject rows that are faulty in themselves, have no id or lack a parent. Repeated keys still pass."""
     faults = row_faults(table, rows) | {FOREIGN_KEY: F.col("orphan")}
     faults[REQUIRED] |= F.isnull(table.primary_key)
     outcome = F.coalesce(first_that_holds(faults), F.lit(LOADED))
-    return with_orphan_flag(table, rows, parents, scope).withColumn("outcome", outcome).drop("orphan")
+    return with_orphan_flag(table, rows, parents, scope, ids).withColumn("outcome", outcome).drop("orphan")
 
 
 def first_claim_wins(table: LeagueTable, screened: DataFrame, turn: Column, scope: Sequence[str] = ()) -> DataFrame:
@@ -47,23 +50,34 @@ def first_claim_wins(table: LeagueTable, screened: DataFrame, turn: Column, scop
     return _lowest_turn_wins(screened, [*scope, *table.unique_key], turn, UNIQUE) if table.unique_key else screened
 
 
-def later_entry_wins(table: LeagueTable, screened: DataFrame, reverse: bool = False) -> DataFrame:
+def later_entry_wins(table: LeagueTable, screened: DataFrame, ids: FaultyIds, reverse: bool = False) -> DataFrame:
     """Load identical passing rows once, none of those that still share an id, and the highest id of a unique key.
 
     With `reverse` the lowest id wins. Identical rows come back as one row per outcome, with their number in `copies`.
     """
     # A passing row whose id occurs once has no copy, so only the other rows need to be compared whole.
-    flagged = with_match_flag(screened, repeated_keys(screened, [table.primary_key]), "repeats_id")
+    flagged = with_match_flag(screened, ids.repeated[table.name], "repeats_id")
     is_single = is_loaded() & ~F.col("repeats_id")
-    versions = materialize(flagged.where(~is_single).groupBy(*screened.columns).agg(F.count("*").alias("copies")))
+    if table.unique_key:
+        # Rows that may still lose their unique key are stored too, so listing the rejected ones takes no further pass.
+        is_contested = (F.count("*") > 1) & F.bool_or(~F.col("repeats_id"))
+        claims = flagged.where(is_loaded()).groupBy(*table.unique_key).agg(is_contested.alias("contested"))
+        flagged = with_match_flag(flagged, materialize(claims.where("contested").drop("contested")), "has_rival")
+        is_certain = is_single & ~F.col("has_rival")
+        doubtful = materialize(flagged.where(~is_certain))
+    else:
+        is_certain, doubtful = is_single, flagged.where(~is_single)
+    versions = materialize(doubtful.where(~is_single).groupBy(*screened.columns).agg(F.count("*").alias("copies")))
     passing = versions.where(is_loaded())
     outcome = F.when(F.col("shares_id"), PRIMARY_KEY).otherwise(LOADED)
     originals = with_match_flag(passing, repeated_keys(passing, [table.primary_key]), "shares_id")
     originals = originals.withColumn("outcome", outcome).select(*screened.columns)
-    originals = originals.union(flagged.where(is_single).select(*screened.columns)).withColumn("copies", F.lit(1))
     if table.unique_key:
         turn = F.col(table.primary_key) if reverse else F.bitwise_not(table.primary_key)
-        originals = _lowest_turn_wins(originals, table.unique_key, turn, UNIQUE)
+        rivals = doubtful.where(is_single).select(*screened.columns)
+        originals = _lowest_turn_wins(originals.union(rivals), table.unique_key, turn, UNIQUE)
+    certain = flagged.where(is_certain).withColumn("outcome", F.lit(LOADED)).select(*screened.columns)
+    originals = originals.union(certain).withColumn("copies", F.lit(1))
     repeats = passing.where("copies > 1").withColumns({"outcome": F.lit(COPY), "copies": F.col("copies") - 1})
     return originals.unionByName(repeats).unionByName(versions.where(~is_loaded()))
 

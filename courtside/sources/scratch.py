@@ -1,14 +1,15 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.sources.filesystem import TemporaryFolder, literal_path
+from courtside.operators.frames import small_frame
+from courtside.sources.filesystem import Folder, TemporaryFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,6 +59,24 @@ def materialize(rows: DataFrame, partition_by: str | None = None, compression: s
     return _written(rows, scratch_folder(rows.sparkSession), partitionBy=partition_by, compression=compression)
 
 
+def materialize_parts(rows: DataFrame, by: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Like `materialize`, as one table for each of the `names`: plain words that the column `by` may hold.
+
+    Spark would plan a filter on one table by the size of the whole. Here it knows each part's own size, and leaves out
+    any join with a part that is empty.
+    """
+    spark, schema = rows.sparkSession, rows.drop(by).schema
+    parts, empty = Folder(spark, f"{scratch_folder(spark)}/rows"), small_frame(spark, [], schema.toDDL())
+    rows.write.parquet(parts.path, partitionBy=by)
+
+    def opened(part: str) -> DataFrame:
+        if not parts.contains(part):
+            return empty
+        return spark.read.schema(schema).parquet(literal_path(f"{parts.path}/{part}"))
+
+    return {name: opened(f"{by}={name}") for name in names}
+
+
 class LoopState:
     """Like `materialize`, for the successive states of a loop: once a state is stored, the one before it is removed."""
 

@@ -134,6 +134,28 @@ def recorded_exchanges() -> Iterator[list[Exchange]]:
         yield found
 
 
+@contextmanager
+def recorded_passes(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """The query behind every Parquet table and checkpoint that the block writes."""
+    found, frame_type = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame_type.checkpoint
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        found.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        patch.setattr(frame_type, "checkpoint", lambda rows: found.append(rows) or checkpoint(rows))
+        yield found
+
+
+def passes_over(passes: Iterable[DataFrame], rows: DataFrame) -> int:
+    """How many of the recorded passes read a file of the rows."""
+    files = set(rows.inputFiles())
+    return sum(not files.isdisjoint(query.inputFiles()) for query in passes)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {name: spark.conf.get(name) for name in values}

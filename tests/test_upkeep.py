@@ -10,14 +10,17 @@ from courtside.plans import incremental, lookups, queries
 from courtside.plans.layouts import write_layouts
 from courtside.plans.loading import QUARANTINE, VIOLATIONS, write_league
 from courtside.plans.season_merge import MERGE_LOG, merge_league, merged_rows
+from courtside.quality.rules import violations
 from courtside.reports.queries import top_point_lines, top_scoring
-from courtside.schema import CSV_RECORDS, GAMES, INJURIES, LINES, PLAYERS, SEASON_METRICS, TEAMS
+from courtside.schema import BOX_V2, CSV_RECORDS, GAMES, INJURIES, LINES, PLAYERS, SEASON_METRICS, TEAMS
 from courtside.sources.store import Store
-from courtside.sources.tables import read_league, stored_league
+from courtside.sources.tables import read_league, read_tables, stored_league
 from tests.support import (
     assert_same_rows,
     frame,
+    passes_over,
     recorded_exchanges,
+    recorded_passes,
     rows_of,
     rows_scanned,
     settings,
@@ -179,3 +182,66 @@ def test_a_merge_of_new_games_does_not_move_the_stored_lines_whole(spark, tmp_pa
     of_lines = [exchange for exchange in exchanges if "points" in exchange.columns]
     assert not any("rebounds" in exchange.columns for exchange in of_lines)
     assert max(exchange.rows for exchange in of_lines) == sum(rows.count() for rows in imported.values())
+
+
+def test_a_merge_takes_few_passes_over_its_source(spark, tmp_path):
+    source = write_tables(tmp_path, league() | feeds())
+    with recorded_passes(spark) as passes:
+        queries.merge_imported_season(spark, source)
+    assert [passes_over(passes, rows) for rows in read_tables(spark, source, LINES, GAMES, BOX_V2)] == [4, 3, 2]
+
+
+def test_merged_lines_are_listed_in_one_read_and_not_read_whole_to_be_checked(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.publishing() as draft:
+        write_league(draft, frames(spark, long_league(range(600))))
+    assert merge_league(frames(spark, long_league(range(600, 900))), store)
+    stored = stored_league(store)
+    assert rows_scanned(merged_rows(store)) == sum(rows.count() for rows in [*stored.values(), store.read(MERGE_LOG)])
+    assert rows_scanned(violations(stored, tables=[LINES])) == 0
+
+
+def test_a_cleanup_settles_unique_keys_among_copies_conflicts_and_null_ids(spark, tmp_path):
+    copied_wins = [line(1, 100, 10, 1), *[line(2, 100, 10, 2)] * 2]
+    copied_loses = [*[line(3, 100, 20, 3)] * 2, line(4, 100, 20, 4)]
+    both_copied = [line(5, 101, 10, 5), line(6, 101, 10, 6)] * 2
+    rivals_fail = [line(7, 101, 11, 7), line(8, 101, 11, 8), line(8, 101, 11, 9), line(None, 101, 11, 1)]
+    twin_fails = [line(9, 101, 20, 1), line(9, None, 20, 1), line(10, 10, 100, 1)]
+    lines = [*copied_wins, *copied_loses, *both_copied, *rivals_fail, *twin_fails]
+    outcomes = queries.league_cleanup(spark, write_tables(tmp_path, league() | {LINES: lines}))
+    assert_same_rows(
+        rows_of(outcomes.where(outcomes.table_name == LINES.name), "row_id", "outcome", "row_count"),
+        [
+            *((row_id, "published", 1) for row_id in (2, 4, 6, 7, 9)),
+            *((row_id, "unique", 1) for row_id in (1, 3, 5)),
+            *((row_id, "copy", 1) for row_id in (2, 3, 5, 6)),
+            (8, "primary_key", 2),
+            (None, "required", 1),
+            (9, "required", 1),
+            (10, "foreign_key", 1),
+        ],
+    )
+
+
+def test_ids_count_within_their_own_table_and_scope_and_nulls_match_nothing(spark):
+    def delivered(delivery_id, tables):
+        whole = frames(spark, dict.fromkeys(league(), []) | tables)
+        return {name: rows.withColumn("delivery_id", F.lit(delivery_id).cast("bigint")) for name, rows in whole.items()}
+
+    tables = league()
+    odd_lines = [line(10, 100, 10, 1), line(None, None, 10, 1), line(None, None, 10, 1), line(3, 10, 100, 1)]
+    first = delivered(1, tables | {PLAYERS: [*tables[PLAYERS], tables[PLAYERS][0]], LINES: odd_lines})
+    second = delivered(2, {LINES: [line(10, 100, 10, 1)]})
+    unnamed = delivered(None, {TEAMS: tables[TEAMS] * 2, GAMES: tables[GAMES][:1]})
+    together = {name: rows.union(second[name]).union(unnamed[name]) for name, rows in first.items()}
+    assert_same_rows(
+        rows_of(violations(together, ["delivery_id"]), "delivery_id", "table_name", "row_id", "rule"),
+        [
+            *[(1, PLAYERS.name, 10, "primary_key")] * 2,
+            *[(1, LINES.name, None, "required"), (1, LINES.name, None, "primary_key")] * 2,
+            (1, LINES.name, 3, "foreign_key"),
+            (2, LINES.name, 10, "foreign_key"),
+            (None, GAMES.name, 100, "foreign_key"),
+        ],
+    )
+    assert violations(together, ["delivery_id"], tables=[TEAMS]).isEmpty()

@@ -47,7 +47,7 @@ def rebuild_deliveries(records: DataFrame, store: Store, deliveries: DataFrame |
     decoded = _typed_league(records)
     with store.publishing() as draft:
         found = draft.replace(VIOLATIONS, violations(decoded, DELIVERY, locate_by=["record_no"]))
-        rejected = found.select(*DELIVERY).distinct()
+        rejected = materialize(found.select(*DELIVERY).distinct())
         accepted = {name: lookup(rows, rejected, DELIVERY, "left_anti") for name, rows in decoded.items()}
         counts = tally(
             records.select(*DELIVERY).distinct() if deliveries is None else deliveries,

@@ -50,7 +50,21 @@ def decode(records: DataFrame, table: Table) -> DataFrame:
 
 def decode_league(records: DataFrame) -> dict[str, DataFrame]:
     """`decode` for all six tables, from one pass over the headers and one that deals the other records out."""
-    dealt = materialize(with_field_indexes(records, LEAGUE_TABLES), partition_by="file_name")
+    if "file" in records.columns:
+        # Picking the headers out of records that are yet to be put together from lines would do all that work twice.
+        dealt = with_field_indexes(_stored_by_table(records), LEAGUE_TABLES)
+    else:
+        dealt = materialize(with_field_indexes(records, LEAGUE_TABLES), partition_by="file_name")
     return {
         table.name: typed_rows(dealt.where(dealt.file_name == file_name_of(table)), table) for table in LEAGUE_TABLES
     }
+
+
+def _stored_by_table(records: DataFrame) -> DataFrame:
+    """The same records, stored so that a filter for the headers, or for one table's other records, reads only those."""
+    is_header, part = F.col("record_no") == 0, F.col("part")
+    parted = records.withColumn("part", F.when(is_header, "headers").otherwise(F.col("file_name")))
+    stored = materialize(parted, partition_by="part")
+    headers = stored.where((part == "headers") & is_header)
+    below = stored.where((part != "headers") & ~is_header).withColumn("file_name", part)
+    return headers.union(below).drop("part")

@@ -15,11 +15,20 @@ from courtside.quality.queries import check_types
 from courtside.schema import BOX_V2, BOX_V3, CSV_RECORDS, GAME_LOG, INJURIES, LINES, SEASON_METRICS
 from courtside.sources.csv_files import read_csv, write_csv
 from courtside.sources.csv_records import read_records
-from courtside.sources.deliveries import decode_league
+from courtside.sources.deliveries import decode_league, read_delivery_folders
 from courtside.sources.store import Store
 from courtside.sources.tables import read_table
 from tests import tidy_league
-from tests.support import executed_plan, frame, recorded_exchanges, rows_of, settings
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    frame,
+    passes_over,
+    recorded_exchanges,
+    recorded_passes,
+    rows_of,
+    settings,
+)
 from tests.tidy_league import box_row, csv_folder
 
 
@@ -140,3 +149,29 @@ def test_quotes_and_record_numbers_carry_over_from_batch_to_batch(spark, tmp_pat
     with settings(spark, small | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = rows_of(read_records(spark, str(tmp_path)), "record_no", "record_text")
     assert sorted(found) == sorted([*enumerate(records)] * 2)
+
+
+def test_the_records_of_delivery_folders_are_put_together_once(spark, tmp_path):
+    csv_folder(tmp_path / "1", tidy_league.league())
+    records, _ = read_delivery_folders(spark, str(tmp_path))
+    with recorded_passes(spark) as passes:
+        decoded = decode_league(records)
+    assert passes_over([*passes, *decoded.values()], records) == 1
+
+
+def test_empty_files_odd_headers_and_repeated_records_are_decoded_as_delivered(spark, tmp_path):
+    files = {
+        "1": '"a\nnote",status,injury_id\nx,Out,1\nx,Out,1\n,,\n',
+        "2": "injury_id,status\n",
+        "3": "",
+        "4": "\n\ninjury_id\n7",
+    }
+    for delivery, text in files.items():
+        (tmp_path / delivery).mkdir()
+        (tmp_path / delivery / "injuries.csv").write_text(text)
+    decoded = decode_league(read_delivery_folders(spark, str(tmp_path))[0])
+    assert_same_rows(
+        rows_of(decoded[INJURIES.name], "delivery_id", "record_no", "injury_id", "status"),
+        [(1, 1, 1, "Out"), (1, 2, 1, "Out"), (1, 3, None, None), (4, 1, 7, None)],
+    )
+    assert decoded[LINES.name].isEmpty()

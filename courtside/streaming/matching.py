Sort only players with several rows in stream_advanced_match

Symptom: stream_advanced_match joined each batch to itself through the history, then doubled, sorted, stored and reread all of its rows.
Evidence: On 2.2 million box rows it read 35.0 million rows in 40 scans and 63 stages, shuffled 580 MB, took 101 CPU s and at most 61 MB in a task.
Fix: Search only earlier batches for affected rows. Settle a player with one line and one advanced row in a single aggregation, and put only the other players' rows in order of time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1795 -> 939 s, shuffle 6.41 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.95 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 403 -> 185 MB; at 6 GB of input CPU 7342 -> 2969 s, shuffle 39.98 -> 10.25 GB, spill 0.00 -> 0.00 GB, read 19.76 -> 11.68 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1714 -> 1358 s, shuffle 6.19 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.07 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 403 -> 185 MB.

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from courtside.functions.arithmetic import count_or_zero, microseconds
+from courtside.functions.logic import present
 from courtside.ingest.box_scores import ADVANCED, aligned_v3, is_played_row, is_player_row
 from courtside.operators.joins import lookup
 from courtside.operators.ranges import covering_ranges, in_ranges
 from courtside.operators.ranking import latest
 from courtside.operators.sequences import highest_before, running
 from courtside.sources.keyed_table import KeyedTable
-from courtside.sources.scratch import materialize
+from courtside.sources.scratch import materialize, materialize_parts
 from courtside.sources.store import Draft
 from courtside.streaming.runner import publish_batches
 
@@ -26,6 +27,7 @@ MATCHED_LINES = KeyedTable("matched_lines", ("api_game_id", "row_ordinal"))
 _ARRIVALS = "box_arrivals"
 _FIGURES = ("usage_rate", "offensive_rating")
 _GAME_PLAYER = ["api_game_id", "player_id"]
+_PAIR, _SEVERAL = "pair", "several"
 
 
 def match_advanced_rows(
@@ -40,8 +42,10 @@ def match_advanced_rows(
     offers = aligned_v3(advanced).where(is_player_row(ADVANCED)).select(*_GAME_PLAYER, landed, figures.alias("figures"))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        arrived = draft.append_batch(_ARRIVALS, _by_time(batch), condense=_by_time)
-        MATCHED_LINES.upsert(draft, _match(materialize(_affected(draft.read(_ARRIVALS), arrived, reach)), reach))
+        rows = draft.append_batch(_ARRIVALS, _by_time(batch), condense=_by_time)
+        if earlier := draft.folders(_ARRIVALS)[:-1]:
+            rows = rows.unionByName(materialize(_affected(draft.read(_ARRIVALS, earlier), rows, reach)))
+        MATCHED_LINES.upsert(draft, _match(rows, reach))
 
     return publish_batches(lines.unionByName(offers, allowMissingColumns=True), root, apply)
 
@@ -51,19 +55,27 @@ def _by_time(arrivals: DataFrame) -> DataFrame:
 
 
 def _affected(history: DataFrame, arrived: DataFrame, reach: int) -> DataFrame:
-    """The lines within reach of the new rows, and the advanced rows within reach of those.
+    """The earlier lines within reach of the new rows, and the earlier advanced rows within reach of any such line.
 
     The history is stored by time, so the scan skips everything between the moments at which the new rows landed.
     """
     moments = covering_ranges(arrived, "landed")
     nearby = history.where(in_ranges("landed", moments, 2 * reach))
     needed = nearby.where(F.isnull("line") | in_ranges("landed", moments, reach))
-    return lookup(needed, arrived.select(*_GAME_PLAYER).distinct(), _GAME_PLAYER, "left_semi").distinct()
+    return lookup(needed, arrived.select(*_GAME_PLAYER).distinct(), _GAME_PLAYER, "left_semi")
 
 
 def _match(rows: DataFrame, reach: int) -> DataFrame:
-    """Each line with the last of the player's advanced rows in reach."""
-    best = latest(_candidates(rows, reach), MATCHED_LINES.key, "figures.row_ordinal")
+    """Each line with the last of the player's advanced rows in reach.
+
+    A player usually has one row of each kind in a game, and one comparison settles those. Only the rows of players
+    with copies or corrections need to be put in order of time.
+    """
+    players = materialize_parts(_per_player(rows), "kind", [_PAIR, _SEVERAL])
+    timed = rows.where(F.isnotnull("landed"))
+    several = lookup(timed, players[_SEVERAL].select(*_GAME_PLAYER), _GAME_PLAYER, "left_semi").distinct()
+    candidates = _paired(players[_PAIR], reach).unionByName(_candidates(several, reach))
+    best = latest(candidates, MATCHED_LINES.key, "figures.row_ordinal")
     return best.select(
         *MATCHED_LINES.key,
         "player_id",
@@ -73,6 +85,32 @@ def _match(rows: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _per_player(rows: DataFrame) -> DataFrame:
+    """A row per game and player. If its `kind` is a pair, it holds their only line and only advanced row, or nulls."""
+    players = (
+        rows.where(present(*_GAME_PLAYER))
+        .groupBy(*_GAME_PLAYER)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max("line.row_ordinal").alias("row_ordinal"),
+            F.max("line.points").alias("points"),
+            F.max(F.when(F.isnotnull("line"), F.col("landed"))).alias("landed"),
+            F.max("figures.row_ordinal").alias("advanced_ordinal"),
+            *(F.max(f"figures.{figure}").alias(figure) for figure in _FIGURES),
+            F.max(F.when(F.isnull("line"), F.col("landed"))).alias("advanced_landed"),
+        )
+    )
+    feeds = F.isnotnull("row_ordinal").cast("int") + F.isnotnull("advanced_ordinal").cast("int")
+    return players.withColumn("kind", F.when(F.col("row_count") == feeds, _PAIR).otherwise(_SEVERAL)).drop("row_count")
+
+
+def _paired(pairs: DataFrame, reach: int) -> DataFrame:
+    """The line of each pair, with the figures of its advanced row if that is in reach."""
+    in_reach = F.col("advanced_landed").between(F.col("landed") - reach, F.col("landed") + reach)
+    figures = F.when(in_reach, F.struct(F.col("advanced_ordinal").alias("row_ordinal"), *_FIGURES))
+    return pairs.where(F.isnotnull("landed")).select(*_GAME_PLAYER, "row_ordinal", "points", figures.alias("figures"))
+
+
 def _candidates(rows: DataFrame, reach: int) -> DataFrame:
     """Each line with two candidates, however many rows its player has in the game.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from courtside.catalog import all_queries, equivalent_sql
+from courtside.operators.sequences import running
 from courtside.schema import BOX_V3, GAME_LOG, GAMES, INJURIES, LINES, PLAYERS, TEAMS
 from courtside.sources.filesystem import Folder
 from courtside.sources.scratch import materialize
@@ -214,3 +215,41 @@ def test_one_very_late_row_does_not_drag_in_the_history_since(spark, tmp_path, m
     monkeypatch.setattr(module, "materialize", lambda rows: scanned.append(rows_scanned(rows)) or materialize(rows))
     land([50, 1000])
     assert len(scanned) == 1 and 100 <= scanned[0] < 110
+
+
+def matched_after(spark, folder, *batches):
+    live = LiveJob(spark, folder, BOX_V3, lambda box, root: match_advanced_rows(box, box, root))
+    for number, rows in enumerate(batches):
+        write_file(live.landing / f"{number}.parquet", BOX_V3, rows)
+        live.catch_up()
+    return rows_of(MATCHED_LINES.read(Store(spark, live.root)), "row_ordinal", "player_id", "usage_rate")
+
+
+def advanced_row(ordinal, player, **values):
+    return box_row("1", "advanced", ordinal, player, usage_percentage=float(ordinal), **values)
+
+
+def test_only_players_with_several_rows_of_a_feed_are_put_in_order_of_time(spark, tmp_path, monkeypatch):
+    ordered = set()
+
+    def record_and_run(rows, *arguments, **figures):
+        ordered.update(rows_of(rows.select("player_id")))
+        return running(rows, *arguments, **figures)
+
+    monkeypatch.setattr(matching, "running", record_and_run)
+    rows = [row for n in range(20) for row in (box_row("1", "traditional", n, n), advanced_row(n, n))]
+    matched = matched_after(spark, tmp_path, [*rows, advanced_row(50, 7)])
+    assert sorted(matched) == [(n, n, 50.0 if n == 7 else n) for n in range(20)]
+    assert ordered == {(7,)}
+
+
+def test_matching_of_copies_nulls_and_shared_ordinals(spark, tmp_path):
+    def played(ordinal, player, **values):
+        return box_row("1", "traditional", ordinal, player) | values
+
+    lines = [played(1, 1), played(1, 1), played(2, 2, landed_at=None), played(3, 3), played(4, 4, api_game_id=None)]
+    lines += [played(5, 5), played(5, 6), *[played(7, 7, landed_at=None)] * 2]
+    later = [advanced_row(n, n) for n in (1, 2, 6, 7, 8, 9)] + [advanced_row(3, 3, landed_at=None), played(None, 8)]
+    assert_same_rows(
+        matched_after(spark, tmp_path, lines, later), [(1, 1, 1.0), (3, 3, None), (5, 6, 6.0), (None, 8, 8.0)]
+    )
